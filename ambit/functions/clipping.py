@@ -1,0 +1,167 @@
+"""Cutting single edges by a buffer, in closed form.
+
+Edges are straight in degrees, and so are the sides of a buffer. Scaled by the buffer's radii, its
+vertices lie (almost) on the unit circle. A line therefore enters the buffer through one of the two
+sides at the vertex nearest to where it enters that circle, and only those two need testing.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from ambit.functions import plane
+from ambit.functions.geometry import make_ring
+from ambit.functions.metrics import SIDE_ANGLE, SIDES, Metric
+from ambit.functions.sql import between_ends, derive, double, keep_where
+
+# Up to this radius in metres, the scaled vertices stay within DISTORTION of the unit circle.
+MAX_RADIUS = 25_000
+DISTORTION = 0.0025
+
+# Squared scaled distances below which a point is surely inside, and above which surely outside.
+SURELY_INSIDE = double((math.cos(SIDE_ANGLE / 2) - DISTORTION) ** 2)
+SURELY_OUTSIDE = double((1 + DISTORTION) ** 2)
+
+# The boundary counts as inside, and so does what misses it by the rounding of a coordinate.
+ROUNDING_METRES = 2e-8
+
+FRAME = ("lon", "lat", "buffer_size", "datum", "lon_radius", "slack")
+
+
+def scaled_square(east: str, north: str) -> str:
+    """The squared length of an offset in degrees, in units of the buffer's radius."""
+    return f"(pow(({east}) * per_lon, 2) + pow(({north}) * per_lat, 2))"
+
+
+def box_inside(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """True only if the box lies wholly inside the buffer."""
+    return f"({scaled_square(f'greatest(lon - {xmin}, {xmax} - lon)', f'greatest(lat - {ymin}, {ymax} - lat)')} <= {SURELY_INSIDE})"
+
+
+def box_near(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """False only if the box lies wholly outside the buffer."""
+    return f"({scaled_square(plane.gap('lon', xmin, xmax), plane.gap('lat', ymin, ymax))} <= {SURELY_OUTSIDE})"
+
+
+def _depth(start: tuple[str, str], end: tuple[str, str], x: str, y: str) -> str:
+    """Not negative if the point lies on the inner side of the buffer's side start->end."""
+    return f"({plane.leftness(*start, *end, x, y)} + slack)"
+
+
+def rim_side(metric: Metric, x: str, y: str, reach: str) -> str:
+    """The side that decides about a point at the squared scaled distance `reach`; null if it is clear anyway."""
+    return f"CASE WHEN {reach} >= {SURELY_INSIDE} AND {reach} <= {SURELY_OUTSIDE} THEN floor({metric.bearing(x, y)}) END"
+
+
+def is_inside(metric: Metric, x: str, y: str, reach: str, side: str) -> str:
+    return f"if({side} IS NULL, {reach} < 1, {_depth(metric.vertex(side), metric.vertex(f'{side} + 1'), x, y)} >= 0)"
+
+
+def _both_ends(**formulas: Callable[[int, int], str]) -> dict[str, str]:
+    """Each formula for end 1 facing end 2, and for end 2 facing end 1."""
+    return {f"{name}{own}": formula(own, 3 - own) for name, formula in formulas.items() for own in (1, 2)}
+
+
+def clip_edges(pairs: DataFrame, metric: Metric, columns: Sequence[str]) -> DataFrame:
+    """Cut the edge (x1, y1)->(x2, y2) of each row by the row's buffer; a point is an edge with equal ends.
+
+    Gives `columns`, `inside1` and `inside2` for the two ends, `meets`, and the stretch inside from
+    (`start_lon`, `start_lat`) to (`end_lon`, `end_lat`). Edges that miss the buffer are dropped unless
+    they pass to its west. Whether a vertex is inside depends on that vertex alone, so consecutive
+    edges always agree.
+    """
+    located = derive(
+        pairs,
+        **_both_ends(u=lambda own, _: f"(x{own} - lon) * per_lon", v=lambda own, _: f"(y{own} - lat) * per_lat"),
+        du="(x2 - x1) * per_lon",
+        dv="(y2 - y1) * per_lat",
+        **_both_ends(reach=lambda own, _: f"u{own} * u{own} + v{own} * v{own}"),
+        span="du * du + dv * dv",
+        towards="-(u1 * du + v1 * dv)",
+        **_both_ends(side=lambda own, _: rim_side(metric, f"x{own}", f"y{own}", f"reach{own}")),
+        near=f"reach1 <= {SURELY_OUTSIDE} OR reach2 <= {SURELY_OUTSIDE} "
+        f"OR towards > 0 AND towards < span AND (reach1 - {SURELY_OUTSIDE}) * span <= towards * towards",
+    )
+    carried = [*dict.fromkeys([*columns, *FRAME, "x1", "y1", "x2", "y2"])]
+    scaled = ("u1", "v1", "du", "dv", "reach1", "reach2", "span", "towards", "side1", "side2", "near")
+    westward = "(y1 >= lat) != (y2 >= lat) AND (x1 < lon OR x2 < lon)"
+    aimed = derive(
+        keep_where(located, f"near OR {westward}", *carried, *scaled),
+        **_both_ends(inside=lambda own, _: is_inside(metric, f"x{own}", f"y{own}", f"reach{own}", f"side{own}")),
+        half_chord="sqrt(greatest(towards * towards + (1 - reach1) * span, 0D))",
+        at1="towards - half_chord",
+        at2="towards + half_chord",
+        **_both_ends(
+            corner=lambda own, _: f"CASE WHEN near AND span > 0 AND NOT inside{own} "
+            f"THEN rint(atan2(v1 * span + dv * at{own}, u1 * span + du * at{own}) * {double(1 / SIDE_ANGLE)}) END"
+        ),
+    )
+    carried += ["inside1", "inside2"]
+
+    def depth(side: int, own: int, end: int) -> str:
+        return _depth((f"lon{own}_{side}", f"lat{own}_{side}"), (f"lon{own}_{side + 1}", f"lat{own}_{side + 1}"), f"x{end}", f"y{end}")
+
+    def fraction(here: str, there: str) -> str:
+        return f"if({here} >= 0, 0D, if({there} >= 0, {here} / ({here} - {there}), 2D))"
+
+    corners = {
+        f"{axis}{own}_{k}": value for own in (1, 2) for k in range(3) for axis, value in zip(("lon", "lat"), metric.vertex(f"corner{own} + {k - 1}"))
+    }
+    clipped = derive(
+        keep_where(aimed, "true", *carried, "corner1", "corner2"),
+        **corners,
+        **_both_ends(
+            here_a=lambda own, _: depth(0, own, own),
+            there_a=lambda own, other: depth(0, own, other),
+            here_b=lambda own, _: depth(1, own, own),
+            there_b=lambda own, other: depth(1, own, other),
+            outside=lambda own, _: f"if(inside{own}, 0D, "
+            f"greatest({fraction(f'here_a{own}', f'there_a{own}')}, {fraction(f'here_b{own}', f'there_b{own}')}))",
+        ),
+    )
+    meets = "inside1 OR inside2 OR outside1 + outside2 <= 1"
+    return keep_where(
+        clipped,
+        f"{meets} OR {westward}",
+        *carried,
+        f"{meets} AS meets",
+        f"{between_ends('x1', 'x2', 'outside1')} AS start_lon",
+        f"{between_ends('y1', 'y2', 'outside1')} AS start_lat",
+        f"{between_ends('x2', 'x1', 'outside2')} AS end_lon",
+        f"{between_ends('y2', 'y1', 'outside2')} AS end_lat",
+    )
+
+
+def west_winding() -> str:
+    """Summed over the clipped edges of a polygon: 1 if it covers the buffer's west vertex, else 0."""
+    before = plane.west_crossing("x1", "y1", "start_lon", "start_lat", "lon", "lat")
+    after = plane.west_crossing("end_lon", "end_lat", "x2", "y2", "lon", "lat")
+    return f"if(meets, {before} + {after}, {plane.west_crossing('x1', 'y1', 'x2', 'y2', 'lon', 'lat')})"
+
+
+def crossing(metric: Metric, lon: str, lat: str) -> str:
+    """A point where a polygon's boundary crosses the buffer's, sortable by its direction."""
+    return f"named_struct('bearing', {metric.bearing(lon, lat)}, 'x', {lon}, 'y', {lat})"
+
+
+def rim_paths(metric: Metric) -> str:
+    """The stretches of the buffer's boundary inside a polygon, as an array of open rings.
+
+    Each leads anticlockwise from one of the sorted `exits` to the next of the sorted `entries`.
+    `winding` tells whether the west vertex, where the order begins, lies on such a stretch.
+    """
+    lon, lat = metric.vertex("k")
+    whole = make_ring(*metric.outline())
+    entry = "entries[pmod(i + winding, size(exits))]"
+    last = f"greatest(ceil({entry}.bearing) + {SIDES} * floor((i + winding) / size(exits)), floor(leaving.bearing) + 1)"
+    arcs = f"transform(exits, (leaving, i) -> struct(leaving AS head, {entry} AS tail, floor(leaving.bearing) AS low, {last} AS high))"
+    path = make_ring(
+        *(
+            f"transform(sequence(arc.low, arc.high), k -> CASE k WHEN arc.low THEN arc.head.{axis} WHEN arc.high THEN arc.tail.{axis} ELSE {value} END)"
+            for axis, value in (("x", lon), ("y", lat))
+        )
+    )
+    return f"(CASE WHEN size(exits) > 0 THEN transform({arcs}, arc -> {path}) WHEN winding != 0 THEN array({whole}) ELSE array() END)"
