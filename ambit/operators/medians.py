@@ -38,6 +38,11 @@ def median_without(own: str) -> str:
     return f"if(n_values % 2 = 0, {below}, ({below} + {above}) / 2)"
 
 
+def exact_median(rows: DataFrame, column: str) -> float | None:
+    middles = _ranked_across_tasks(rows.selectExpr("0 AS everything", f"{column} AS value"), ["everything"])
+    return middles.selectExpr("max(if(n_values % 2 = 0, (lower + middle) / 2, middle))").first()[0]
+
+
 def _sorted_in_memory(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     gathered = rows.groupBy(*keys).agg(F.expr("collect_list(series) AS members"))
     by_slot = "transform(members[0], (unused, slot) -> sort_array(array_compact(transform(members, series -> series[slot]))))"

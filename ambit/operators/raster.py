@@ -79,7 +79,7 @@ def covered_share(buffers: Buffers, polygons: DataFrame, n_lines: int = 200) ->
         half_width=f"(cos({double(SIDE_ANGLE / 2)}) - north * sin(facing)) / cos(facing)",
         east=clamp(f"(x1 + (x2 - x1) * ({metric.lat_at('(north * buffer_size)')} - y1) / (y2 - y1) - lon) * per_lon", "-half_width", "half_width"),
     )
-    steps = crossings.groupBy(*keys, "line", "east").agg(F.expr("sum(if(y1 > y2, 1, -1)) AS step")).where("step != 0")
+    steps = crossings.groupBy(*keys, "line", "half_width", "east").agg(F.expr("sum(if(y1 > y2, 1, -1)) AS step")).where("step != 0")
     sweep = f"OVER (PARTITION BY {', '.join(keys)}, line ORDER BY east)"
-    stretches = steps.selectExpr(*keys, f"sum(step) {sweep} AS depth", f"lead(east) {sweep} - east AS width").where("depth > 0")
+    stretches = steps.selectExpr(*keys, f"sum(step) {sweep} AS depth", f"coalesce(lead(east) {sweep}, half_width) - east AS width").where("depth > 0")
     return stretches.groupBy(*keys).agg(F.expr(f"least(1D, sum(width) * {double(2 / n_lines / buffer_area(1))}) AS share"))
