@@ -45,6 +45,11 @@ def valid_shapes(rows: DataFrame, *columns: str) -> DataFrame:
     return valid_geometry(rows).where("n_vertices > 0").selectExpr("geom_type", *columns, *GEOMETRY_COLUMNS)
 
 
+def labels_of(shapes: DataFrame) -> list[str]:
+    """The columns that are not geometry."""
+    return [name for name in shapes.columns if name not in GEOMETRY_COLUMNS]
+
+
 def from_hex(text: str) -> str:
     """The bytes of hexadecimal text. Malformed text gives no bytes, which is unreadable geometry."""
     return f"(CASE WHEN length({text}) % 2 = 0 THEN coalesce(unhex({text}), X'') WHEN {text} IS NOT NULL THEN X'' END)"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def double(number: float) -> str:
@@ -21,6 +22,12 @@ def derive(rows: DataFrame, **formulas: str) -> DataFrame:
     return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
 
 
+def aggregate(rows: DataFrame, key: Iterable[str], **formulas: str) -> DataFrame:
+    """One row per key, which may be made of expressions, with a column per aggregate formula."""
+    totals = (F.expr(f"{formula} AS {name}") for name, formula in formulas.items())
+    return rows.groupBy(*map(F.expr, key)).agg(*totals)
+
+
 def keep_where(rows: DataFrame, condition: str, *columns: str) -> DataFrame:
     """The given columns of the rows that meet a condition on derived columns.
 

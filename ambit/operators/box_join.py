@@ -54,7 +54,7 @@ class GriddedBoxes:
         self._bytes = dict(ranges.groupBy("slot").agg(F.expr(n_bytes)).collect())
         self._cells = _cells(ranges, rows.columns, "right")
 
-    def join(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+    def join(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = (), condition: str = "true") -> DataFrame:
         """All columns of both sides, for the pairs whose boxes share a point and whose `on` columns are equal."""
         homes = sorted(slot for slot in self._bytes if slot % 2 == 0) or [0]
         slots = [[slot for slot in homes if slot >= 2 * own] + [2 * own + 1] * (own > 0) for own in range(len(self._grid.cell_sizes))]
@@ -62,7 +62,7 @@ class GriddedBoxes:
         overlap = "left_west <= right_east AND right_west <= left_east AND left_south <= right_north AND right_south <= left_north"
         return (
             balanced_join(cells, self._cells, ["grid_cell", *on], right_bytes=sum(self._bytes.values()))
-            .where(f"(left_border | right_border) = 3 AND {overlap}")
+            .where(f"(left_border | right_border) = 3 AND {overlap} AND ({condition})")
             .selectExpr(*others.columns, *(name for name in self._columns if name not in on))
         )
 

@@ -9,13 +9,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ambit.functions.clipping import MAX_RADIUS, ROUNDING_METRES
 from ambit.functions.geometry import make_ring
 from ambit.functions.metrics import PLANAR, SIDE_ANGLE, Metric
 from ambit.functions.sql import derive, double
 from ambit.operators.box_join import Grid, GriddedBoxes
+from ambit.operators.clipping import MAX_RADIUS, ROUNDING_METRES
 from ambit.operators.joins import balanced_join
-from ambit.sources.scratch import materialize
 
 RADII = (100, 500, 1000)
 
@@ -47,9 +46,9 @@ class Buffers:
         """The rows with the buffer as a geometry, `polygon`."""
         return self.framed().selectExpr(*self.rows.columns, f"array(array({make_ring(*self.metric.outline())})) AS polygon")
 
-    def join(self, others: DataFrame, box: Sequence[str]) -> DataFrame:
+    def join(self, others: DataFrame, box: Sequence[str], condition: str = "true") -> DataFrame:
         """Pairs of a framed buffer and a row of `others` whose bounding boxes overlap."""
-        return self._gridded.join(others, box)
+        return self._gridded.join(others, box, condition=condition)
 
     @cached_property
     def _gridded(self) -> GriddedBoxes:
@@ -80,4 +79,5 @@ def per_location(by_position: DataFrame, locations: DataFrame) -> DataFrame:
 
 def for_every_location(by_position: DataFrame, locations: DataFrame) -> DataFrame:
     """Every location with its position's row, or with nulls; rows match on all columns that both tables have."""
-    return balanced_join(locations, materialize(by_position), [name for name in locations.columns if name in by_position.columns], "left")
+    key = [name for name in locations.columns if name in by_position.columns]
+    return balanced_join(locations.select(key).distinct().join(by_position, key, "left"), locations, key)

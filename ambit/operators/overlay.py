@@ -8,16 +8,15 @@ piece is bounded by the polygon's edges inside the buffer and the buffer's rim i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ambit.functions import clipping, geometry
-from ambit.functions.geometry import BOX, GEOMETRY_COLUMNS
-from ambit.functions.sql import derive, indexes
+from ambit.functions import geometry
+from ambit.functions.geometry import BOX, labels_of
+from ambit.functions.sql import aggregate, derive, indexes
+from ambit.operators import clipping
 from ambit.operators.buffers import Buffers
+from ambit.operators.clipping import EDGE, STRETCH
 from ambit.operators.runs import SHADOW_BOX, split_edges, split_runs
 
-_STRETCH = ("start_lon", "start_lat", "end_lon", "end_lat")
-
 
 def overlay(buffers: Buffers, shapes: DataFrame) -> DataFrame:
     """One row per buffer and shape that share a point, with the columns of both but no geometry.
@@ -26,50 +25,69 @@ def overlay(buffers: Buffers, shapes: DataFrame) -> DataFrame:
     inside. `shapes` holds valid geometry of any kinds and columns that tell its rows apart. It is
     read twice, so it should be stored or materialized.
     """
-    labels, metric = _labels(shapes), buffers.metric
     shapes = shapes.where("n_vertices > 0")
-    keys = [*buffers.rows.columns, *labels]
-
-    measured = shapes.selectExpr(*labels, *BOX, f"{geometry.measure(metric)} AS value")
-    whole = buffers.join(measured, BOX).where(clipping.box_inside(*BOX)).selectExpr(*keys, "value", "true AS within")
-
-    counted = derive(shapes, n_edges="n_vertices - if(geom_type = 'point', 0, size(flatten(parts)))")
-    edges = clipped_edges(buffers, counted, f"NOT {clipping.box_inside(*BOX)}")
-    share = f"CASE WHEN NOT meets THEN 0D WHEN geom_type = 'polygon' THEN {metric.edge_area(*_STRETCH)} ELSE {metric.edge_length(*_STRETCH)} END"
-    pairs = _gather(edges, keys, buffers, f"sum({share}) AS edge_total", "count_if(inside1 AND inside2) = max(n_edges) AS within")
-    rim_total = f"aggregate({clipping.rim_paths(metric)}, 0D, (total, path) -> total + {geometry.sum_over_edges('path', metric.edge_area)})"
-    value = f"CASE geom_type WHEN 'polygon' THEN greatest(edge_total + {rim_total}, 0D) WHEN 'line' THEN edge_total ELSE 1D END"
-    return whole.unionByName(pairs.selectExpr(*keys, f"{value} AS value", "within"))
+    return _whole_shapes(buffers, shapes).unionByName(_cut_shapes(buffers, shapes))
 
 
-def clipped_edges(buffers: Buffers, shapes: DataFrame, condition: str = "true") -> DataFrame:
+def clipped_edges(buffers: Buffers, shapes: DataFrame, *run_columns: str, condition: str = "true") -> DataFrame:
     """The edges that may matter to each buffer, cut as `clipping.clip_edges` describes."""
-    runs = buffers.join(split_runs(shapes), SHADOW_BOX).where(f"{condition} AND {clipping.box_near(*SHADOW_BOX)}")
-    return clipping.clip_edges(split_edges(runs), buffers.metric, [*buffers.rows.columns, *_labels(shapes), "part_no", "segment_no"])
+    runs = buffers.join(split_runs(shapes), SHADOW_BOX, f"{condition} AND {clipping.box_near(*SHADOW_BOX)}")
+    return clipping.clip_edges(split_edges(runs), buffers.metric, [*_pair_key(buffers, shapes), *run_columns])
 
 
 def piece_boundaries(buffers: Buffers, polygons: DataFrame) -> DataFrame:
     """One row per buffer and polygon that meet, with `boundary`: the directed edges around their shared piece."""
-    keys = [*buffers.rows.columns, *_labels(polygons)]
-    stretches = "collect_list(CASE WHEN meets THEN struct(start_lon AS x1, start_lat AS y1, end_lon AS x2, end_lat AS y2) END) AS stretches"
-    pairs = _gather(clipped_edges(buffers, polygons), keys, buffers, stretches)
-    path_edges = f"transform({indexes('size(path.xs) - 1')}, e -> struct(path.xs[e] AS x1, path.ys[e] AS y1, path.xs[e + 1] AS x2, path.ys[e + 1] AS y2))"
-    return pairs.selectExpr(*keys, f"concat(stretches, flatten(transform({clipping.rim_paths(buffers.metric)}, path -> {path_edges}))) AS boundary")
+
+    def edge(*values: str) -> str:
+        return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, EDGE))})"
+
+    key = _pair_key(buffers, polygons)
+    stretches = f"collect_list(CASE WHEN meets THEN {edge(*STRETCH)} END)"
+    pairs = _gather(clipped_edges(buffers, polygons), key, buffers, stretches=stretches)
+    path_edge = edge("path.xs[e]", "path.ys[e]", "path.xs[e + 1]", "path.ys[e + 1]")
+    path_edges = f"transform({indexes('size(path.xs) - 1')}, e -> {path_edge})"
+    rim = f"flatten(transform({clipping.rim_paths(buffers.metric)}, path -> {path_edges}))"
+    return pairs.selectExpr(*key, f"concat(stretches, {rim}) AS boundary")
 
 
-def _labels(shapes: DataFrame) -> list[str]:
-    return [name for name in shapes.columns if name not in GEOMETRY_COLUMNS]
+def _pair_key(buffers: Buffers, shapes: DataFrame) -> list[str]:
+    """The shapes' numbers come first: edges arrive in that order, which makes grouping them cheap."""
+    types = dict(shapes.dtypes)
+    return sorted([*labels_of(shapes), *buffers.rows.columns], key=lambda name: types.get(name) == "string")
+
+
+def _whole_shapes(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+    measured = shapes.selectExpr(*labels_of(shapes), *BOX, f"{geometry.measure(buffers.metric)} AS value")
+    pairs = buffers.join(measured, BOX, clipping.box_inside(*BOX))
+    return pairs.selectExpr(*_pair_key(buffers, shapes), "value", "true AS within")
+
+
+def _cut_shapes(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+    key, metric = _pair_key(buffers, shapes), buffers.metric
+    counted = derive(shapes, n_edges="n_vertices - if(geom_type = 'point', 0, size(flatten(parts)))")
+    pairs = _gather(
+        clipped_edges(buffers, counted, condition=f"NOT {clipping.box_inside(*BOX)}"),
+        key,
+        buffers,
+        edge_total=f"sum(if(meets, if(filled, {metric.edge_area(*STRETCH)}, {metric.edge_length(*STRETCH)}), 0D))",
+        within="count_if(inside1 AND inside2) = max(n_edges)",
+    )
+    path_area = geometry.sum_over_edges("path", metric.edge_area)
+    area = f"greatest(aggregate({clipping.rim_paths(metric)}, edge_total, (total, path) -> total + {path_area}), 0D)"
+    value = f"CASE geom_type WHEN 'polygon' THEN {area} WHEN 'line' THEN edge_total ELSE 1D END"
+    return pairs.selectExpr(*key, f"{value} AS value", "within")
 
 
-def _gather(edges: DataFrame, keys: list[str], buffers: Buffers, *totals: str) -> DataFrame:
+def _gather(edges: DataFrame, key: list[str], buffers: Buffers, **totals: str) -> DataFrame:
     """Group clipped edges by pair, keeping the pairs that meet. No list outgrows the shape's own vertices."""
-    entry, leaving = clipping.crossing(buffers.metric, *_STRETCH[:2]), clipping.crossing(buffers.metric, *_STRETCH[2:])
-    aggregates = (
-        *totals,
-        "bool_or(meets) AS meets",
-        f"int(sum(if(geom_type = 'polygon', {clipping.west_winding()}, 0))) AS winding",
-        f"sort_array(collect_list(CASE WHEN geom_type = 'polygon' AND meets AND NOT inside1 THEN {entry} END)) AS entries",
-        f"sort_array(collect_list(CASE WHEN geom_type = 'polygon' AND meets AND NOT inside2 THEN {leaving} END)) AS exits",
+    entry, leaving = clipping.crossing(buffers.metric, *STRETCH[:2]), clipping.crossing(buffers.metric, *STRETCH[2:])
+    pairs = aggregate(
+        edges,
+        key,
+        **totals,
+        meets="bool_or(meets)",
+        winding=f"int(sum(if(filled, {clipping.west_winding()}, 0)))",
+        entries=f"sort_array(collect_list(CASE WHEN filled AND meets AND NOT inside1 THEN {entry} END))",
+        exits=f"sort_array(collect_list(CASE WHEN filled AND meets AND NOT inside2 THEN {leaving} END))",
     )
-    pairs = edges.groupBy(*keys).agg(*map(F.expr, aggregates)).where("meets OR winding != 0")
-    return derive(pairs, datum=buffers.metric.datum, lon_radius=buffers.metric.lon_radius)
+    return derive(pairs.where("meets OR winding != 0"), datum=buffers.metric.datum, lon_radius=buffers.metric.lon_radius)

@@ -20,27 +20,33 @@ SHADOW_BOX = ("run_west", "run_south", "shadow_east", "run_north")
 
 
 def split_runs(shapes: DataFrame) -> DataFrame:
-    """Replace `parts` by the run columns. Polygon runs are directed with the interior on their left."""
-    kept = [name for name in shapes.columns if name != "parts"]
+    """Replace `parts` by the run columns. Polygon runs are `filled`, and directed with the interior on their left."""
+    kept = [*(name for name in shapes.columns if name != "parts"), "filled"]
     rings = (
-        shapes.selectExpr(*kept, "posexplode(parts) AS (part_no, part)")
+        shapes.selectExpr(*kept[:-1], "geom_type = 'polygon' AS filled", "posexplode(parts) AS (part_no, part)")
         .selectExpr(*kept, "part_no", "posexplode(part) AS (ring_no, ring)")
         .selectExpr(
             *kept,
             "part_no",
             "ring.xs AS ring_xs",
             "ring.ys AS ring_ys",
-            f"geom_type = 'polygon' AND {is_anticlockwise('ring')} != (ring_no = 0) AS backwards",
-            "CASE WHEN geom_type = 'polygon' THEN array_max(ring.xs) END AS ring_east",
+            f"filled AND {is_anticlockwise('ring')} != (ring_no = 0) AS backwards",
+            "CASE WHEN filled THEN array_max(ring.xs) END AS ring_east",
         )
     )
-    last = f"least(start + {EDGES_PER_RUN}, size(ring_xs) - 1)"
-    places = f"if(backwards, sequence({last}, start), sequence(start, {last}))"
-    run = f"struct(start AS first_vertex, transform({places}, i -> ring_xs[i]) AS xs, transform({places}, i -> ring_ys[i]) AS ys)"
-    starts = f"sequence(0, greatest(size(ring_xs) - 2, 0), {EDGES_PER_RUN})"
-    return rings.selectExpr(*kept, "part_no", "ring_east", f"inline(transform({starts}, start -> {run}))").selectExpr(
+    places = f"sequence(start, least(start + {EDGES_PER_RUN}, size(ring_xs) - 1))"
+    piece = f"struct(start AS start, transform({places}, i -> ring_xs[i]) AS xs, transform({places}, i -> ring_ys[i]) AS ys)"
+    pieces = f"transform(sequence(0, size(ring_xs) - 2, {EDGES_PER_RUN}), start -> {piece})"
+    whole = "array(struct(0 AS start, ring_xs AS xs, ring_ys AS ys))"
+    runs = rings.selectExpr(
+        *kept, "part_no", "backwards", "ring_east", f"inline(if(size(ring_xs) > {EDGES_PER_RUN + 1}, {pieces}, {whole}))"
+    )
+    return runs.selectExpr(
         *kept,
-        *RUN_COLUMNS[:4],
+        "part_no",
+        "start AS first_vertex",
+        "if(backwards, reverse(xs), xs) AS xs",
+        "if(backwards, reverse(ys), ys) AS ys",
         "array_min(xs) AS run_west",
         "array_min(ys) AS run_south",
         "array_max(xs) AS run_east",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.geometry import valid_geometry
 from ambit.operators.joins import balanced_join
+from ambit.sources.scratch import materialize
 from ambit.sources.tables import ALL_TAGS
 
 FEATURE_TYPE = ("geom_type", "geo_feature", "feature_type")
@@ -33,10 +34,10 @@ def tag_columns(rows: DataFrame) -> list[str]:
     return [tag for tag in ALL_TAGS if tag in rows.columns]
 
 
-def column_tags(columns: Sequence[str], prefix: str = "") -> str:
+def column_tags(columns: Sequence[str]) -> str:
     """The non-null values of tag columns as an array of (geo_feature, feature_type)."""
-    pairs = (f"struct('{TAG_NAMES.get(tag, tag)}' AS geo_feature, {prefix}`{tag}` AS feature_type)" for tag in columns)
-    return f"filter(array({', '.join(pairs)}), tag -> tag.feature_type IS NOT NULL)"
+    pairs = {tag: f"struct('{TAG_NAMES.get(tag, tag)}' AS geo_feature, `{tag}` AS feature_type)" for tag in columns}
+    return f"concat({', '.join(f'if(`{tag}` IS NULL, array(), array({pair}))' for tag, pair in pairs.items())})"
 
 
 def listed_tags(text: str) -> str:
@@ -61,7 +62,7 @@ def frequent_features(rows: DataFrame, tags: str, rare_up_to: int = RARE_UP_TO)
     Rows with bad geometry still count towards a value's frequency. Each geometry is decoded once,
     however many tags it has, and not at all if none of them could be kept.
     """
-    frequent = count_tags(rows, tags).where(is_kept("n_rows", rare_up_to)).drop("n_rows")
+    frequent = materialize(count_tags(rows, tags).where(is_kept("n_rows", rare_up_to)).drop("n_rows"))
     tagged = rows.selectExpr("geom_type", "ogc_fid", "osm_id", "wkb_geometry", f"{tags} AS tags")
     valid = valid_geometry(tagged.where(f"exists(tags, tag -> tag.feature_type != '{UNSPECIFIC}')"))
     return balanced_join(valid.selectExpr("*", "inline(tags)").drop("tags"), frequent, FEATURE_TYPE)

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions import clipping
 from ambit.functions.geometry import BOX
 from ambit.functions.sql import double
+from ambit.operators import clipping
 from ambit.operators.buffers import RADII, per_location, position_buffers, positions_of
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, measure_context
@@ -41,7 +41,7 @@ def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features:
     identity = (*FEATURE_TYPE, "ogc_fid", *BOX, "xxhash64(parts, transform(flatten(parts), ring -> size(ring.xs)), transform(parts, part -> size(part))) AS digest")
     both = old_features.selectExpr(*identity).unionByName(new_features.selectExpr(*identity))
     changed = both.groupBy(*both.columns).agg(F.expr("count(*) AS n_tables")).where("n_tables = 1").select(*BOX)
-    reached = position_buffers(sensors, [max(RADII)]).join(changed, BOX).where(clipping.box_near(*BOX))
+    reached = position_buffers(sensors, [max(RADII)]).join(changed, BOX, clipping.box_near(*BOX))
     return materialize(per_location(positions_of(reached), sensors).select(sensors.columns))
 
 
