@@ -26,19 +26,26 @@ ZONE_SERIES = {
 }
 
 
+def _squashing(lat: str) -> str:
+    return f"(1 - {double(ECCENTRICITY2)} * pow(sin(radians({lat})), 2))"
+
+
 def meridional_radius(lat: str) -> str:
-    return f"({double(SEMI_MAJOR * (1 - ECCENTRICITY2))} * pow(1 - {double(ECCENTRICITY2)} * pow(sin(radians({lat})), 2), -1.5D))"
+    return f"({double(SEMI_MAJOR * (1 - ECCENTRICITY2))} * pow({_squashing(lat)}, -1.5D))"
 
 
 def parallel_radius(lat: str) -> str:
     """The radius of the circle of latitude."""
-    return f"({double(SEMI_MAJOR)} * cos(radians({lat})) / sqrt(1 - {double(ECCENTRICITY2)} * pow(sin(radians({lat})), 2)))"
+    return f"({double(SEMI_MAJOR)} * cos(radians({lat})) / sqrt({_squashing(lat)}))"
 
 
 def short_edge_length(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     """Length by the curvature at the middle of the edge; good to a millimetre for a few kilometres."""
     middle = f"(({lat1} + {lat2}) * 0.5D)"
-    return plane.length(f"{parallel_radius(middle)} * radians({lon2} - {lon1})", f"{meridional_radius(middle)} * radians({lat2} - {lat1})")
+    return plane.length(
+        f"{parallel_radius(middle)} * radians({lon2} - {lon1})",
+        f"{meridional_radius(middle)} * radians({lat2} - {lat1})",
+    )
 
 
 def edge_area(lon1: str, lat1: str, lon2: str, lat2: str) -> str:

@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 
 from ambit.functions import mercator
 from ambit.functions.metrics import Metric
-from ambit.functions.sql import indexes
+from ambit.functions.sql import array_sum, indexes
 from ambit.kernels import rings, simplify, wkb
 
 PARTS_TYPE = "array<array<struct<xs: array<double>, ys: array<double>>>>"
 BOX = ("xmin", "ymin", "xmax", "ymax")
 GEOMETRY_COLUMNS = ("n_vertices", *BOX, "parts")
 
-_DECODED_TYPE = f"struct<status: string, reason: string, n_vertices: int, {', '.join(f'{side}: double' for side in BOX)}, parts: {PARTS_TYPE}>"
+_DECODED_TYPE = (
+    "status string, reason string, n_vertices int, "
+    f"xmin double, ymin double, xmax double, ymax double, parts {PARTS_TYPE}"
+)
+
+
+def _once(function: Callable, result_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that Catalyst takes for nondeterministic, and so does not copy to each use of its result."""
+    return F.arrow_udf(function, result_type).asNondeterministic()
 
 
 def with_geometry(rows: DataFrame) -> DataFrame:
@@ -30,9 +38,8 @@ def with_geometry(rows: DataFrame) -> DataFrame:
     Adds the geometry columns, `status` (missing, unreadable, invalid or valid) and the `reason` for
     any status but valid. No input makes it fail.
     """
-    # Marked nondeterministic only so that Catalyst does not run it a second time inside filters.
-    decode = F.arrow_udf(wkb.decode, _DECODED_TYPE).asNondeterministic()
-    return rows.withColumn("decoded", decode("geom_type", "wkb_geometry")).selectExpr(*rows.columns, "decoded.*")
+    decoded = _once(wkb.decode, _DECODED_TYPE)("geom_type", "wkb_geometry")
+    return rows.withColumn("decoded", decoded).selectExpr(*rows.columns, "decoded.*")
 
 
 def valid_geometry(rows: DataFrame) -> DataFrame:
@@ -52,7 +59,8 @@ def labels_of(shapes: DataFrame) -> list[str]:
 
 def from_hex(text: str) -> str:
     """The bytes of hexadecimal text. Malformed text gives no bytes, which is unreadable geometry."""
-    return f"(CASE WHEN length({text}) % 2 = 0 THEN coalesce(unhex({text}), X'') WHEN {text} IS NOT NULL THEN X'' END)"
+    return f"""(CASE WHEN length({text}) % 2 = 0 THEN coalesce(unhex({text}), X'')
+                     WHEN {text} IS NOT NULL THEN X'' END)"""
 
 
 def to_wkb(geom_type: str, parts: str) -> Column:
@@ -70,19 +78,17 @@ def repaired(parts: str) -> Column:
     return F.arrow_udf(rings.repair, PARTS_TYPE)(F.expr(parts))
 
 
-def simplified_places(xs: str, ys: str, tolerance: float) -> Column:
-    """The places of the vertices that Douglas-Peucker simplification keeps of a line."""
-    return F.arrow_udf(simplify.kept_vertices, "array<int>")(F.expr(xs), F.expr(ys), F.lit(float(tolerance)))
+def simplified_places(parts: str, tolerance: float) -> Column:
+    """For each part of a line, the places of the vertices that Douglas-Peucker simplification keeps."""
+    return _once(simplify.kept_vertices, "array<array<int>>")(F.expr(parts), F.lit(float(tolerance)))
 
 
 def make_ring(xs: str, ys: str) -> str:
     return f"named_struct('xs', {xs}, 'ys', {ys})"
 
 
-def make_point(lon: str, lat: str) -> dict[str, str]:
-    """The geometry columns of a single point."""
-    parts = f"array(array({make_ring(f'array({lon})', f'array({lat})')}))"
-    return dict(zip(GEOMETRY_COLUMNS, ("1", lon, lat, lon, lat, parts)))
+def make_point(lon: str, lat: str) -> str:
+    return f"array(array({make_ring(f'array({lon})', f'array({lat})')}))"
 
 
 def _map_rings(parts: str, xs: str, ys: str) -> str:
@@ -111,7 +117,8 @@ def sum_over_edges(ring: str, term: Callable[[str, str, str, str], str]) -> str:
 
 
 def is_anticlockwise(ring: str) -> str:
-    return f"({sum_over_edges(ring, lambda x1, y1, x2, y2: f'({x1} - {x2}) * ({y1} + {y2} - 2 * {ring}.ys[0])')} > 0)"
+    doubled_area = sum_over_edges(ring, lambda x1, y1, x2, y2: f"({x1} - {x2}) * ({y1} + {y2} - 2 * {ring}.ys[0])")
+    return f"({doubled_area} > 0)"
 
 
 def length(parts: str, metric: Metric) -> str:
@@ -120,10 +127,12 @@ def length(parts: str, metric: Metric) -> str:
 
 def area(parts: str, metric: Metric) -> str:
     """Shells minus holes, however the rings wind."""
-    signed = f"transform(part, (ring, place) -> if(place = 0, 1, -1) * abs({sum_over_edges('ring', metric.edge_area)}))"
-    return f"aggregate(flatten(transform({parts}, part -> {signed})), 0D, (total, share) -> total + share)"
+    signed = f"if(place = 0, 1, -1) * abs({sum_over_edges('ring', metric.edge_area)})"
+    return array_sum(f"flatten(transform({parts}, part -> transform(part, (ring, place) -> {signed})))")
 
 
 def measure(metric: Metric) -> str:
     """What a whole shape counts for: 1 for points, a line's length or a polygon's area."""
-    return f"(CASE geom_type WHEN 'line' THEN {length('parts', metric)} WHEN 'polygon' THEN {area('parts', metric)} ELSE 1D END)"
+    return f"""(CASE geom_type WHEN 'line' THEN {length("parts", metric)}
+                               WHEN 'polygon' THEN {area("parts", metric)}
+                               ELSE 1D END)"""

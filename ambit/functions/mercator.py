@@ -7,6 +7,8 @@ from ambit.functions.sql import double
 
 RADIUS_METRES = 6378137
 RADIUS = double(RADIUS_METRES)
+# No usable location lies farther than this from the origin on either axis.
+EXTENT = 2.0**25
 
 
 def x(lon: str) -> str:

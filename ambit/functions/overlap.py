@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ambit.functions import plane
 from ambit.functions.metrics import SIDE_ANGLE, SIDES, buffer_area
-from ambit.functions.sql import derive, double, keep_where
+from ambit.functions.sql import array_sum, derive, double, keep_where
 
 _STEP = double(SIDE_ANGLE)
 _APOTHEM = double(math.cos(SIDE_ANGLE / 2))
@@ -30,14 +30,16 @@ def with_overlap_share(offsets: DataFrame, at_least: float) -> DataFrame:
     chord = f"""CASE v WHEN -1 THEN 2 * {_APOTHEM} / cos({_STEP} / 2 - tilt) WHEN {_TOP} THEN 0D
                 ELSE cos({_elevation("v")}) + ({_APOTHEM} - {height} * sin({facing})) / cos({facing}) END"""
     low, high = "levels[i].common", "levels[i + 1].common"
-    mean = f"CASE WHEN {high} >= 0 THEN ({low} + {high}) / 2 WHEN {low} > 0 THEN {low} * {low} / ({low} - {high}) / 2 ELSE 0D END"
+    mean = f"""CASE WHEN {high} >= 0 THEN ({low} + {high}) / 2
+                    WHEN {low} > 0 THEN {low} * {low} / ({low} - {high}) / 2
+                    ELSE 0D END"""
     shares = derive(
         offsets,
         shift=plane.length("dx", "dy"),
         turn=f"pmod(atan2(dy, dx), {_STEP})",
         tilt=f"least(turn, {_STEP} - turn)",
         levels=f"transform(sequence(-1, {_TOP}), v -> struct({height} AS height, {chord} - shift AS common))",
-        half=f"aggregate(sequence(0, {_TOP}), 0D, (total, i) -> total + (levels[i + 1].height - levels[i].height) * {mean})",
+        half=array_sum(f"transform(sequence(0, {_TOP}), i -> (levels[i + 1].height - levels[i].height) * {mean})"),
         share=f"least(1D, half * {double(2 / buffer_area(1))})",
     )
     return keep_where(shares, f"share >= {double(at_least)}", *offsets.columns, "share")

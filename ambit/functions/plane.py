@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from ambit.functions.sql import clamp
 
 
@@ -19,9 +21,27 @@ def gap(value: str, low: str, high: str) -> str:
     return f"greatest({low} - {value}, {value} - {high}, 0D)"
 
 
+def box_of(x1: str, y1: str, x2: str, y2: str) -> tuple[str, ...]:
+    return f"least({x1}, {x2})", f"least({y1}, {y2})", f"greatest({x1}, {x2})", f"greatest({y1}, {y2})"
+
+
+def boxes_meet(first: Sequence[str], second: Sequence[str]) -> str:
+    return " AND ".join(f"{first[i]} <= {second[i + 2]} AND {second[i]} <= {first[i + 2]}" for i in (0, 1))
+
+
+def segments_meet(first: Sequence[str], second: Sequence[str]) -> str:
+    """Whether two segments, each given as (x1, y1, x2, y2), share a point."""
+    straddles = (
+        f"signum({leftness(*line, *ends[:2])}) * signum({leftness(*line, *ends[2:])}) <= 0"
+        for line, ends in ((first, second), (second, first))
+    )
+    return " AND ".join([boxes_meet(box_of(*first), box_of(*second)), *straddles])
+
+
 def segment_distance(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
     dx, dy = f"({x2} - {x1})", f"({y2} - {y1})"
-    along = clamp(f"(({x} - {x1}) * {dx} + ({y} - {y1}) * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1e-300D)", "0D", "1D")
+    squared = f"greatest({dx} * {dx} + {dy} * {dy}, 1e-300D)"
+    along = clamp(f"(({x} - {x1}) * {dx} + ({y} - {y1}) * {dy}) / {squared}", "0D", "1D")
     return length(f"{x} - {x1} - {along} * {dx}", f"{y} - {y1} - {along} * {dy}")
 
 
@@ -31,4 +51,6 @@ def west_crossing(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
     Summed over a boundary with the interior on its left, that is 1 inside and 0 outside.
     """
     left = leftness(x1, y1, x2, y2, x, y)
-    return f"(CASE WHEN ({y1} >= {y}) = ({y2} >= {y}) THEN 0 WHEN {y1} >= {y} THEN int({left} > 0) ELSE -int({left} < 0) END)"
+    return f"""(CASE WHEN ({y1} >= {y}) = ({y2} >= {y}) THEN 0
+                     WHEN {y1} >= {y} THEN int({left} > 0)
+                     ELSE -int({left} < 0) END)"""

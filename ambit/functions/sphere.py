@@ -13,7 +13,8 @@ HALF_CIRCUMFERENCE = math.pi * MEAN_RADIUS
 def distance(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     """Metres between two positions in degrees, by the haversine formula."""
     north, east = (f"pow(sin(radians({b} - {a}) * 0.5D), 2)" for a, b in ((lat1, lat2), (lon1, lon2)))
-    return f"({double(2 * MEAN_RADIUS)} * asin(sqrt(least(1D, {north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}))))"
+    haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
+    return f"({double(2 * MEAN_RADIUS)} * asin(sqrt(least(1D, {haversine}))))"
 
 
 def cartesian(lon: str, lat: str) -> dict[str, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def double(number: float) -> str:
     """A double literal; Spark would read a bare `0.1` as a decimal."""
-    return f"{float(number)!r}D"
+    return f"{float(number)!r}D" if number >= 0 else f"({float(number)!r}D)"
 
 
 def doubles(numbers: Iterable[float]) -> str:
@@ -42,6 +42,16 @@ def indexes(count: str) -> str:
     return f"if({count} > 0, sequence(0, {count} - 1), array())"
 
 
+def array_sum(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, term) -> total + term)"
+
+
+def cells_around(value: str, margin: float, width: float) -> str:
+    """The numbers of the cells of one axis that lie within `margin` of a value."""
+    low, high = (f"floor(({value} {sign} {double(margin)}) / {double(width)})" for sign in "-+")
+    return f"sequence({low}, {high})"
+
+
 def clamp(value: str, low: str | int, high: str | int) -> str:
     return f"least(greatest({value}, {low}), {high})"
 

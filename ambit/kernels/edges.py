@@ -61,7 +61,9 @@ def edges_to_the_west(
     """Pairs (point, edge) of one group where a ray going west, just above the point, crosses the edge."""
     heights = point_group + 1j * points.imag
     order = np.argsort(heights)
-    low, high = (np.searchsorted(heights[order], group + 1j * extreme(a.imag, b.imag)) for extreme in (np.minimum, np.maximum))
+    low, high = (
+        np.searchsorted(heights[order], group + 1j * extreme(a.imag, b.imag)) for extreme in (np.minimum, np.maximum)
+    )
     found = []
     for edge, rank in _expand(low, high):
         point = order[rank]
@@ -70,7 +72,9 @@ def edges_to_the_west(
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def split_edges(a: np.ndarray, b: np.ndarray, edge: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_edges(
+    a: np.ndarray, b: np.ndarray, edge: np.ndarray, cut: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stretches (edge, start, end) from each cut to the next one on its edge, or to the edge's end."""
     order = np.lexsort((cut.imag, cut.real, np.abs(cut - a[edge]), edge))
     edge, start = edge[order], cut[order]

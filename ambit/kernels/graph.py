@@ -53,13 +53,15 @@ def _positions(rows: pa.Table, prefix: str = "") -> np.ndarray:
 
 def shortest_paths(seeds: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
     """Dijkstra's search: extend each `start`'s known distances to nodes (lon, lat) along the arcs, up to `limit`."""
-    positions, numbers = np.unique(np.concatenate([_positions(arcs), _positions(arcs, "next_"), _positions(seeds)]), return_inverse=True)
+    mentioned = np.concatenate([_positions(arcs), _positions(arcs, "next_"), _positions(seeds)])
+    positions, numbers = np.unique(mentioned, return_inverse=True)
     tails, heads, seeded = (part.tolist() for part in np.split(numbers, [len(arcs), 2 * len(arcs)]))
     onward = [[] for _ in positions]
     for tail, head, length in zip(tails, heads, arcs["length"].to_pylist()):
         onward[tail].append((head, length))
     queues, seed_row = defaultdict(list), {}
-    for row, (start, node, distance) in enumerate(zip(seeds["start"].to_pylist(), seeded, seeds["distance"].to_pylist())):
+    known = zip(seeds["start"].to_pylist(), seeded, seeds["distance"].to_pylist())
+    for row, (start, node, distance) in enumerate(known):
         queues[start].append((distance, node))
         seed_row[start] = row
 

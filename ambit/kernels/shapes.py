@@ -46,7 +46,8 @@ def from_lists(shapes: list[list[list]]) -> Shapes:
     parts = [part for shape in shapes for part in shape]
     rings = [ring for part in parts for ring in part]
     vertices = np.array([vertex for ring in rings for vertex in ring], float).reshape(-1, 2)
-    return Shapes(vertices[:, 0], vertices[:, 1], *(offsets_of([len(item) for item in level]) for level in (rings, parts, shapes)))
+    offsets = (offsets_of([len(item) for item in level]) for level in (rings, parts, shapes))
+    return Shapes(vertices[:, 0], vertices[:, 1], *offsets)
 
 
 def from_arrow(shapes: pa.Array) -> Shapes:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from ambit.kernels.shapes import offsets_of, owners_of
+from ambit.kernels.shapes import from_arrow, owners_of
 
 
-def kept_vertices(xs: pa.Array, ys: pa.Array, tolerances: pa.Array) -> pa.Array:
-    """For each non-empty line, the places of the vertices that stay."""
-    offsets = offsets_of(xs.value_lengths().to_numpy())
+def kept_vertices(lines: pa.Array, tolerances: pa.Array) -> pa.Array:
+    """For each part of each valid line, the places of the vertices that stay."""
+    shapes = from_arrow(lines)
+    offsets, points = shapes.ring_offsets, shapes.x + 1j * shapes.y
     line = owners_of(offsets)
-    points = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
-    tolerance = tolerances.to_numpy()[line]
+    tolerance = tolerances.to_numpy()[owners_of(shapes.vertex_offsets)]
     kept = np.zeros(len(points), bool)
     kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
 
@@ -36,4 +36,5 @@ def kept_vertices(xs: pa.Array, ys: pa.Array, tolerances: pa.Array) -> pa.Array:
 
     places = np.flatnonzero(kept)
     numbers = (places - offsets[line[places]]).astype(np.int32)
-    return pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), pa.array(numbers))
+    by_part = pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), pa.array(numbers))
+    return pa.ListArray.from_arrays(shapes.shape_offsets, by_part)

@@ -61,7 +61,9 @@ class _Inspection:
         point = np.select([in_line[touch], *(sides[:, touch] == 0)], [shared_from[touch], a[j], b[j], a[i], b[i]])
         return np.concatenate([i, j]), np.tile(point, 2)
 
-    def check_nesting(self, ring: np.ndarray, a: np.ndarray, b: np.ndarray, edge: np.ndarray, contact: np.ndarray) -> None:
+    def check_nesting(
+        self, ring: np.ndarray, a: np.ndarray, b: np.ndarray, edge: np.ndarray, contact: np.ndarray
+    ) -> None:
         """Between two contacts a ring stays on one side of every other ring, so one probe there decides."""
         several = (np.bincount(self.shape, minlength=len(self.reason)) > 1) & self.open_case
         first = np.flatnonzero((np.diff(ring, prepend=-1) > 0) & several[self.shape[ring]])

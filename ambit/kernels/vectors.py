@@ -26,7 +26,9 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def closest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """For each point, the numbers of its nearest centres, nearest first."""
     portions = np.array_split(points, 1 + len(points) * len(centres) // DISTANCES_AT_ONCE)
-    return np.concatenate([np.argsort(squared_distances(portion, centres), axis=1, kind="stable")[:, :count] for portion in portions])
+    return np.concatenate(
+        [np.argsort(squared_distances(portion, centres), axis=1, kind="stable")[:, :count] for portion in portions]
+    )
 
 
 def closest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
@@ -40,7 +42,14 @@ def cluster_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iter
         nearest = closest(points, centres, 1)[:, 0]
         members = nearest == np.arange(len(centres))[:, None]
         costs = members @ ((points - centres[nearest]) ** 2).sum(axis=1)
-        yield pa.record_batch({"cluster": np.arange(len(centres)), "size": members.sum(axis=1), "cost": costs, "total": as_lists(members @ points)})
+        yield pa.record_batch(
+            {
+                "cluster": np.arange(len(centres)),
+                "size": members.sum(axis=1),
+                "cost": costs,
+                "total": as_lists(members @ points),
+            }
+        )
 
 
 def best_matches(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
@@ -49,4 +58,10 @@ def best_matches(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
     nearest = closest(points, candidates, count) if len(points) and len(candidates) else np.zeros((len(points), 0), int)
     distances = np.array([np.linalg.norm(points - candidates[column], axis=1) for column in nearest.T])
     query_ids = np.repeat(queries["query_id"].to_numpy(), nearest.shape[1])
-    return pa.table({"query_id": query_ids, "item_id": items["item_id"].to_numpy()[nearest.ravel()], "distance": distances.T.ravel()})
+    return pa.table(
+        {
+            "query_id": query_ids,
+            "item_id": items["item_id"].to_numpy()[nearest.ravel()],
+            "distance": distances.T.ravel(),
+        }
+    )

@@ -58,7 +58,8 @@ def parse(blobs: list[bytes | None], codes: np.ndarray) -> tuple[Shapes, np.ndar
     ring_sizes = np.array([len(ring) // 16 for ring in rings], int)
     words = np.frombuffer(b"".join(rings), "<u8")
     numbers = np.where(np.repeat(np.array(swapped, bool), 2 * ring_sizes), words.byteswap(), words).view("<f8")
-    return Shapes(numbers[0::2], numbers[1::2], offsets_of(ring_sizes), offsets_of(part_sizes), offsets_of(shape_sizes)), unreadable
+    offsets = map(offsets_of, (ring_sizes, part_sizes, shape_sizes))
+    return Shapes(numbers[0::2], numbers[1::2], *offsets), unreadable
 
 
 def decode(kinds: pa.Array, blobs: pa.Array) -> pa.Array:
@@ -72,7 +73,11 @@ def decode(kinds: pa.Array, blobs: pa.Array) -> pa.Array:
     status[missing], reason[missing] = "missing", "no geometry"
 
     n_vertices = np.diff(shapes.vertex_offsets)
-    columns = {"status": pa.array(status, pa.string()), "reason": pa.array(reason, pa.string()), "n_vertices": pa.array(n_vertices)}
+    columns = {
+        "status": pa.array(status, pa.string()),
+        "reason": pa.array(reason, pa.string()),
+        "n_vertices": pa.array(n_vertices),
+    }
     for bound, extreme in (("min", np.minimum), ("max", np.maximum)):
         for axis, values in (("x", shapes.x), ("y", shapes.y)):
             limits = np.zeros(len(codes))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ambit.functions.sql import aggregate
 from ambit.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -24,5 +24,10 @@ def report(store: Store, name: str, summary: DataFrame) -> None:
 
 def errors_beside_baseline(predictions: DataFrame, baseline: str, *groups: str) -> DataFrame:
     """The mean absolute errors of `predicted_pm25` and of a baseline column, where there is an `observed_pm25`."""
-    aggregates = ("count(*) AS n_observations", "avg(abs(predicted_pm25 - observed_pm25)) AS mae", f"avg(abs({baseline} - observed_pm25)) AS baseline_mae")
-    return predictions.where("observed_pm25 IS NOT NULL").groupBy(*groups).agg(*map(F.expr, aggregates))
+    return aggregate(
+        predictions.where("observed_pm25 IS NOT NULL"),
+        groups,
+        n_observations="count(*)",
+        mae="avg(abs(predicted_pm25 - observed_pm25))",
+        baseline_mae=f"avg(abs({baseline} - observed_pm25))",
+    )

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions.sql import clamp, derive, double
+from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.models.evaluation import errors_beside_baseline, report
 from ambit.operators.medians import exact_median
 from ambit.plans.context import CONTEXT_COLUMN
@@ -26,7 +26,8 @@ from ambit.sources.tables import union_all
 
 REGRESSION_FOLDS = 5
 CLASSIFIER_FOLDS = 3
-# Classifier folds are a checkerboard of map blocks, this many to a degree, so that neighbours do not give each other away.
+# Classifier folds are a checkerboard of map blocks, this many to a degree, so that neighbours do
+# not give each other away.
 BLOCKS_PER_DEGREE = 64
 RIDGE_PENALTY = 0.1
 LOGISTIC_PENALTY = 0.3
@@ -35,7 +36,9 @@ MAX_SELECTED_COLUMNS = 30
 
 def with_predictors(vectors: DataFrame) -> DataFrame:
     """Replace `features` by `predictors`: their square roots, which tame the long tails of counts and areas."""
-    return vectors.withColumn("predictors", array_to_vector(F.expr("transform(array_append(features, 0D), value -> sqrt(round(value, 3)))"))).drop("features")
+    # The closing zero keeps the vector from being empty where the map has no features.
+    roots = F.expr("transform(array_append(features, 0D), value -> if(value < 0.001D, 0D, sqrt(value)))")
+    return vectors.withColumn("predictors", array_to_vector(roots)).drop("features")
 
 
 @dataclass(frozen=True)
@@ -49,24 +52,30 @@ class ContextRegression:
     @classmethod
     def fit(cls, examples: DataFrame) -> ContextRegression:
         lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
-        varies = lowest is not None and lowest < highest
-        return cls(LinearRegression(featuresCol="predictors", regParam=RIDGE_PENALTY).fit(examples) if varies else None, lowest, highest)
+        if lowest == highest:
+            return cls(None, lowest, highest)
+        return cls(LinearRegression(featuresCol="predictors", regParam=RIDGE_PENALTY).fit(examples), lowest, highest)
 
     def predict(self, places: DataFrame) -> DataFrame:
         """Add the `estimate` of the label; null if there was nothing to learn from."""
         if self.model is None:
-            return derive(places, estimate="double(NULL)" if self.lowest is None else double(self.lowest))
-        return derive(self.model.transform(places), estimate=clamp("prediction", double(self.lowest), double(self.highest))).drop("prediction")
+            return places.withColumn("estimate", F.lit(self.lowest).cast("double"))
+        estimate = clamp("prediction", double(self.lowest), double(self.highest))
+        return derive(self.model.transform(places), estimate=estimate).drop("prediction")
 
     def as_table(self, spark: SparkSession, dictionary: Dictionary) -> DataFrame:
         """The weight of the square root of each context column, beside the intercept and the range of the label."""
         weights = self.model.coefficients.toArray()[:-1] if self.model else np.zeros(len(dictionary))
-        constants = {"intercept": self.model.intercept if self.model else self.lowest, "lowest": self.lowest, "highest": self.highest}
-        return dictionary.frame(spark, weight=weights).withColumns({name: F.lit(value).cast("double") for name, value in constants.items()})
+        intercept = self.model.intercept if self.model else self.lowest
+        constants = {"intercept": intercept, "lowest": self.lowest, "highest": self.highest}
+        table = dictionary.frame(spark, weight=weights)
+        return table.withColumns({name: F.lit(value).cast("double") for name, value in constants.items()})
 
 
 def _levels_with_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionary]:
-    (vectors, dictionary), levels = side_by_side(spark, partial(sensor_vectors, spark, data_dir), partial(sensor_levels, spark, data_dir))
+    (vectors, dictionary), levels = side_by_side(
+        spark, partial(sensor_vectors, spark, data_dir), partial(sensor_levels, spark, data_dir)
+    )
     return levels.join(vectors.select("sensor_id", "features"), "sensor_id"), dictionary
 
 
@@ -77,7 +86,8 @@ def land_use_regression(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = Store(spark, out_dir)
     levels, dictionary = _levels_with_vectors(spark, data_dir)
-    examples = materialize(derive(with_predictors(levels), label="log1p(level)", fold=f"int(pmod(sensor_id, {REGRESSION_FOLDS}))"))
+    fold_of_sensor = f"int(pmod(sensor_id, {REGRESSION_FOLDS}))"
+    examples = materialize(derive(with_predictors(levels), label="log1p(level)", fold=fold_of_sensor))
 
     def validate(fold: int) -> DataFrame:
         training = examples.where(f"fold != {fold}")
@@ -88,7 +98,9 @@ def land_use_regression(spark: SparkSession, data_dir: str, out_dir: str | None
         store.replace("land_use_model", ContextRegression.fit(examples).as_table(spark, dictionary))
 
     _, *folds = side_by_side(spark, store_model, *(partial(validate, fold) for fold in range(REGRESSION_FOLDS)))
-    predictions = union_all(folds).selectExpr("sensor_id", "fold", "level AS observed_pm25", "expm1(estimate) AS predicted_pm25", "baseline")
+    predictions = union_all(folds).selectExpr(
+        "sensor_id", "fold", "level AS observed_pm25", "expm1(estimate) AS predicted_pm25", "baseline"
+    )
     report(store, "fold_errors", errors_beside_baseline(predictions, "baseline", "fold"))
     return predictions.drop("baseline")
 
@@ -101,7 +113,8 @@ def high_pm25_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     levels, _ = _levels_with_vectors(spark, data_dir)
     fold = f"int(pmod(floor({BLOCKS_PER_DEGREE} * lon) + floor({BLOCKS_PER_DEGREE} * lat), {CLASSIFIER_FOLDS}))"
     examples = materialize(derive(with_predictors(levels), fold=fold))
-    examples = derive(examples, is_high=f"level - {double(exact_median(examples, 'level') or 0)} > 1e-6D", label="double(is_high)")
+    median = double(exact_median(examples, "level") or 0)
+    examples = derive(examples, is_high=f"level - {median} > 1e-6D", label="double(is_high)")
 
     def validate(number: int) -> DataFrame:
         training, held_out = examples.where(f"fold != {number}"), examples.where(f"fold = {number}")
@@ -112,8 +125,10 @@ def high_pm25_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
         return model.transform(held_out).select(*held_out.columns, vector_to_array("probability")[1].alias("chance"))
 
     predictions = union_all(side_by_side(spark, *(partial(validate, number) for number in range(CLASSIFIER_FOLDS))))
-    predictions = predictions.selectExpr("sensor_id", "fold", "is_high", "chance AS probability", "chance > 0.5D AS predicted_high")
-    accuracy = predictions.groupBy("fold").agg(F.expr("count(*) AS n_sensors"), F.expr("avg(double(predicted_high = is_high)) AS accuracy"))
+    predictions = predictions.selectExpr(
+        "sensor_id", "fold", "is_high", "chance AS probability", "chance > 0.5D AS predicted_high"
+    )
+    accuracy = aggregate(predictions, ["fold"], n_sensors="count(*)", accuracy="avg(double(predicted_high = is_high))")
     report(Store(spark, out_dir), "fold_accuracy", accuracy)
     return predictions
 
@@ -125,10 +140,15 @@ def context_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     near-copies only one gets the credit.
     """
     levels, dictionary = _levels_with_vectors(spark, data_dir)
-    rows = materialize(levels.select(array_to_vector(F.expr("transform(array_append(features, level), value -> round(value, 4))")).alias("row")))
-    gains = _stepwise_gains(Correlation.corr(rows, "row").first()[0].toArray()) if rows.count() > 1 else np.zeros(len(dictionary))
+    # Rounding makes a column that differs only in its last bits exactly constant.
+    row = F.expr("transform(array_append(features, level), value -> rint(value * 1e4D))")
+    rows = materialize(levels.select(array_to_vector(row).alias("row")))
+    gains = np.zeros(len(dictionary))
+    if rows.count() > 1:
+        gains = _stepwise_gains(Correlation.corr(rows, "row").first()[0].toArray())
     ranks = np.argsort(np.argsort(-gains, kind="stable")).astype(np.int32) + 1
-    return dictionary.frame(spark, importance=gains / (gains.sum() or 1), importance_rank=ranks).select(*CONTEXT_COLUMN, "importance", "importance_rank")
+    weighted = dictionary.frame(spark, importance=gains / (gains.sum() or 1), importance_rank=ranks)
+    return weighted.select(*CONTEXT_COLUMN, "importance", "importance_rank")
 
 
 def _stepwise_gains(correlations: np.ndarray) -> np.ndarray:

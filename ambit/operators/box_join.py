@@ -13,15 +13,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ambit.functions.sql import clamp, derive, double
+from ambit.functions import plane
+from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.operators.joins import balanced_join, row_bytes
 
 _CELL_BITS = 28
-_SIDES = ("west", "south", "east", "north")
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class Grid:
     @property
     def cell_sizes(self) -> list[float]:
         finest = max(self.cell_size, 4 * self.extent / 2**_CELL_BITS)
-        return [finest * self.ratio**level for level in range(max(1, math.ceil(math.log(2 * self.extent / finest, self.ratio))))]
+        n_levels = max(1, math.ceil(math.log(2 * self.extent / finest, self.ratio)))
+        return [finest * self.ratio**level for level in range(n_levels)]
 
 
 class GriddedBoxes:
@@ -51,15 +52,16 @@ class GriddedBoxes:
         slots = [[2 * own, *(2 * level + 1 for level in levels[own + 1 :] if not meets_only_points)] for own in levels]
         ranges = _cell_ranges(rows, box, "right", grid, slots)
         n_bytes = f"sum((last_column - first_column + 1) * (last_row - first_row + 1) * ({row_bytes(rows)} + 48))"
-        self._bytes = dict(ranges.groupBy("slot").agg(F.expr(n_bytes)).collect())
+        self._bytes = dict(aggregate(ranges, ["slot"], n_bytes=n_bytes).collect())
         self._cells = _cells(ranges, rows.columns, "right")
 
     def join(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = (), condition: str = "true") -> DataFrame:
         """All columns of both sides, for the pairs whose boxes share a point and whose `on` columns are equal."""
         homes = sorted(slot for slot in self._bytes if slot % 2 == 0) or [0]
-        slots = [[slot for slot in homes if slot >= 2 * own] + [2 * own + 1] * (own > 0) for own in range(len(self._grid.cell_sizes))]
+        levels = range(len(self._grid.cell_sizes))
+        slots = [[slot for slot in homes if slot >= 2 * own] + ([2 * own + 1] if own else []) for own in levels]
         cells = _cells(_cell_ranges(others, box, "left", self._grid, slots), others.columns, "left")
-        overlap = "left_west <= right_east AND right_west <= left_east AND left_south <= right_north AND right_south <= left_north"
+        overlap = plane.boxes_meet(_box_columns("left"), _box_columns("right"))
         return (
             balanced_join(cells, self._cells, ["grid_cell", *on], right_bytes=sum(self._bytes.values()))
             .where(f"(left_border | right_border) = 3 AND {overlap} AND ({condition})")
@@ -68,25 +70,42 @@ class GriddedBoxes:
 
 
 def box_join(
-    left: DataFrame, left_box: Sequence[str], right: DataFrame, right_box: Sequence[str], grid: Grid, on: Sequence[str] = ()
+    left: DataFrame,
+    left_box: Sequence[str],
+    right: DataFrame,
+    right_box: Sequence[str],
+    grid: Grid,
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """Join two tables whose boxes overlap; `right` should be the smaller one."""
     return GriddedBoxes(right, right_box, grid, meets_only_points=len(left_box) == 2).join(left, left_box, on)
 
 
+def _box_columns(side: str) -> list[str]:
+    return [f"{side}_{name}" for name in ("west", "south", "east", "north")]
+
+
 def _cell_ranges(rows: DataFrame, box: Sequence[str], side: str, grid: Grid, slots: list[list[int]]) -> DataFrame:
-    """One row per box and slot that it visits, with the range of cells that it covers there."""
-    west, south, east, north = names = [f"{side}_{name}" for name in _SIDES]
-    boxes = derive(rows, **{name: clamp(box[place % len(box)], double(-grid.extent), double(grid.extent)) for place, name in enumerate(names)})
-    sizes = grid.cell_sizes
-    visits = [f"array({', '.join(f'struct({slot} AS slot, {double(1 / sizes[slot // 2])} AS per_cell)' for slot in own)})" for own in slots]
-    chosen = visits[0]
-    if len(box) == 4 and len(sizes) > 1:
-        limits = [double(size * grid.ratio) for size in sizes[:-1]]
-        fits = (f"WHEN {east} - {west} <= {limit} AND {north} - {south} <= {limit} THEN {own}" for limit, own in zip(limits, visits))
-        chosen = f"CASE {' '.join(fits)} ELSE {visits[-1]} END"
+    """One row per box and slot that it visits, with the range of cells that it covers there.
+
+    `slots` lists the slots to visit for a box of each level.
+    """
+    west, south, east, north = names = _box_columns(side)
+    limits, sizes = (double(-grid.extent), double(grid.extent)), grid.cell_sizes
+    boxes = derive(rows, **{name: clamp(value, *limits) for name, value in zip(names, cycle(box))})
+
+    def visits(level: int) -> str:
+        structs = (f"struct({slot} AS slot, {double(1 / sizes[slot // 2])} AS per_cell)" for slot in slots[level])
+        return f"array({', '.join(structs)})"
+
+    chosen = visits(0)
+    if len(box) == 4:
+        for level, size in enumerate(sizes[1:], 1):
+            too_large = f"{east} - {west} > {double(size)} OR {north} - {south} > {double(size)}"
+            chosen = f"if({too_large}, {visits(level)}, {chosen})"
     bounds = zip(("first_column", "first_row", "last_column", "last_row"), names)
-    return derive(boxes.selectExpr("*", f"inline({chosen})"), **{bound: f"floor({name} * per_cell)" for bound, name in bounds})
+    visiting = boxes.selectExpr("*", f"inline({chosen})")
+    return derive(visiting, **{bound: f"floor({name} * per_cell)" for bound, name in bounds})
 
 
 def _cells(ranges: DataFrame, columns: list[str], side: str) -> DataFrame:
@@ -96,7 +115,7 @@ def _cells(ranges: DataFrame, columns: list[str], side: str) -> DataFrame:
         .selectExpr("*", "posexplode(sequence(first_row, last_row, 1L)) AS (up, grid_row)")
         .selectExpr(
             *columns,
-            *(f"{side}_{name}" for name in _SIDES),
+            *_box_columns(side),
             f"shiftleft(shiftleft(bigint(slot), {_CELL_BITS}) + grid_column, {_CELL_BITS}) + grid_row AS grid_cell",
             f"if(across = 0, 1, 0) | if(up = 0, 2, 0) AS {side}_border",
         )

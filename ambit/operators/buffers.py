@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ambit.functions.geometry import make_ring
+from ambit.functions.mercator import RADIUS_METRES
 from ambit.functions.metrics import PLANAR, SIDE_ANGLE, Metric
 from ambit.functions.sql import derive, double
 from ambit.operators.box_join import Grid, GriddedBoxes
@@ -18,7 +19,7 @@ from ambit.operators.joins import balanced_join
 
 RADII = (100, 500, 1000)
 
-_METRES_PER_DEGREE = math.radians(6378137)
+_METRES_PER_DEGREE = math.radians(RADIUS_METRES)
 _BOX = tuple(f"{axis} {sign} 1.01D * {axis}_radius" for sign in "-+" for axis in ("lon", "lat"))
 
 
@@ -44,7 +45,8 @@ class Buffers:
 
     def with_polygons(self) -> DataFrame:
         """The rows with the buffer as a geometry, `polygon`."""
-        return self.framed().selectExpr(*self.rows.columns, f"array(array({make_ring(*self.metric.outline())})) AS polygon")
+        polygon = f"array(array({make_ring(*self.metric.outline())}))"
+        return self.framed().selectExpr(*self.rows.columns, f"{polygon} AS polygon")
 
     def join(self, others: DataFrame, box: Sequence[str], condition: str = "true") -> DataFrame:
         """Pairs of a framed buffer and a row of `others` whose bounding boxes overlap."""
@@ -60,7 +62,7 @@ def draw_buffers(locations: DataFrame, radii: Sequence[int] = RADII, metric: Met
     if not radii or any(radius != int(radius) or not 0 < radius <= MAX_RADIUS for radius in radii):
         raise ValueError(f"radii must be whole metres from 1 to {MAX_RADIUS}, not {radii!r}")
     radii = sorted({int(radius) for radius in radii})
-    return Buffers(locations.selectExpr("*", f"explode(array({', '.join(map(str, radii))})) AS buffer_size"), radii, metric)
+    return Buffers(derive(locations, buffer_size=f"explode(array({', '.join(map(str, radii))}))"), radii, metric)
 
 
 def position_buffers(locations: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR) -> Buffers:

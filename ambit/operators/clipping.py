@@ -18,6 +18,7 @@ from ambit.functions import plane
 from ambit.functions.geometry import make_ring
 from ambit.functions.metrics import SIDE_ANGLE, SIDES, Metric
 from ambit.functions.sql import between_ends, derive, double, keep_where
+from ambit.operators.runs import EDGE
 
 # Up to this radius in metres, the scaled vertices stay within DISTORTION of the unit circle.
 MAX_RADIUS = 25_000
@@ -30,7 +31,6 @@ SURELY_OUTSIDE = double((1 + DISTORTION) ** 2)
 # The boundary counts as inside, and so does what misses it by the rounding of a coordinate.
 ROUNDING_METRES = 2e-8
 
-EDGE = ("x1", "y1", "x2", "y2")
 STRETCH = ("start_lon", "start_lat", "end_lon", "end_lat")
 
 _FRAME = ("lon", "lat", "buffer_size", "datum", "lon_radius", "slack")
@@ -53,6 +53,12 @@ def box_near(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
     return f"({_scaled_square(plane.gap('lon', xmin, xmax), plane.gap('lat', ymin, ymax))} <= {SURELY_OUTSIDE})"
 
 
+def contains(metric: Metric, x: str, y: str) -> str:
+    """Whether a point lies in the buffer or on its boundary."""
+    reach, side = _scaled_square(f"({x} - lon)", f"({y} - lat)"), f"floor({metric.bearing(x, y)})"
+    return f"({reach} <= {SURELY_OUTSIDE} AND ({reach} < {SURELY_INSIDE} OR {_behind_side(metric, side, x, y)}))"
+
+
 def clip_edges(pairs: DataFrame, metric: Metric, columns: Sequence[str]) -> DataFrame:
     """Cut the `EDGE` of each row by the row's buffer; a point is an edge with equal ends.
 
@@ -65,9 +71,8 @@ def clip_edges(pairs: DataFrame, metric: Metric, columns: Sequence[str]) -> Data
     meets = "inside1 OR inside2 OR outside1 + outside2 <= 1"
     ends = (between_ends(f"{axis}{own}", f"{axis}{3 - own}", f"outside{own}") for own in (1, 2) for axis in "xy")
     stretch = (f"{value} AS {name}" for value, name in zip(ends, STRETCH))
-    return keep_where(
-        _approach(aimed, metric), f"{meets} OR {_WESTWARD}", *carried, "inside1", "inside2", f"{meets} AS meets", *stretch
-    )
+    results = ("inside1", "inside2", f"{meets} AS meets", *stretch)
+    return keep_where(_approach(aimed, metric), f"{meets} OR {_WESTWARD}", *carried, *results)
 
 
 def _both_ends(**formulas: Callable[[int], str]) -> dict[str, str]:
@@ -75,9 +80,13 @@ def _both_ends(**formulas: Callable[[int], str]) -> dict[str, str]:
     return {f"{name}{end}": formula(end) for name, formula in formulas.items() for end in (1, 2)}
 
 
-def _depth(start: Sequence[str], stop: Sequence[str], end: int) -> str:
-    """Not negative if that end of the edge lies on the inner side of the buffer's side start->stop."""
-    return f"({plane.leftness(*start, *stop, f'x{end}', f'y{end}')} + slack)"
+def _depth(start: Sequence[str], stop: Sequence[str], x: str, y: str) -> str:
+    """Not negative if the point lies on the inner side of the buffer's side start->stop."""
+    return f"({plane.leftness(*start, *stop, x, y)} + slack)"
+
+
+def _behind_side(metric: Metric, side: str, x: str, y: str) -> str:
+    return f"{_depth(metric.vertex(side), metric.vertex(f'{side} + 1'), x, y)} >= 0"
 
 
 def _locate(pairs: DataFrame, metric: Metric, carried: list[str]) -> DataFrame:
@@ -105,7 +114,7 @@ def _locate(pairs: DataFrame, metric: Metric, carried: list[str]) -> DataFrame:
 
 
 def _aim(located: DataFrame, metric: Metric, carried: list[str]) -> DataFrame:
-    """Whether each end is `inside`; if not, the `corner` nearest to where the edge's line enters the circle from there."""
+    """Whether each end is `inside`; if not, the `corner` nearest to where the line from there enters the circle."""
     aimed = derive(
         located,
         half_chord="sqrt(greatest(towards * towards + (1 - reach1) * span, 0D))",
@@ -113,7 +122,7 @@ def _aim(located: DataFrame, metric: Metric, carried: list[str]) -> DataFrame:
         at2="towards + half_chord",
         **_both_ends(
             inside=lambda end: f"if(side{end} IS NULL, reach{end} < 1, "
-            f"{_depth(metric.vertex(f'side{end}'), metric.vertex(f'side{end} + 1'), end)} >= 0)",
+            f"{_behind_side(metric, f'side{end}', f'x{end}', f'y{end}')})",
             corner=lambda end: f"CASE WHEN near AND span > 0 AND NOT inside{end} "
             f"THEN rint(atan2(v1 * span + dv * at{end}, u1 * span + du * at{end}) * {double(1 / SIDE_ANGLE)}) END",
         ),
@@ -131,8 +140,8 @@ def _approach(aimed: DataFrame, metric: Metric) -> DataFrame:
         fractions = []
         for k in range(2):
             here, there = f"here{end}_{k}", f"there{end}_{k}"
-            formulas[here] = _depth(corners[k], corners[k + 1], end)
-            formulas[there] = _depth(corners[k], corners[k + 1], 3 - end)
+            formulas[here] = _depth(corners[k], corners[k + 1], f"x{end}", f"y{end}")
+            formulas[there] = _depth(corners[k], corners[k + 1], f"x{3 - end}", f"y{3 - end}")
             fractions.append(f"if({here} >= 0, 0D, if({there} >= 0, {here} / ({here} - {there}), 2D))")
         formulas[f"outside{end}"] = f"if(inside{end}, 0D, greatest({', '.join(fractions)}))"
     return derive(aimed, **formulas)

@@ -3,45 +3,47 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ambit.functions.sql import aggregate, derive
 from ambit.kernels.graph import local_leaders
-from ambit.operators.joins import balanced_join
+from ambit.operators.joins import ROW_OVERHEAD_BYTES, balanced_join
 from ambit.settings import setting
 from ambit.sources.scratch import materialize
 
+# A link brings at most two rows of two numbers into a table of leaders.
+_LEADER_BYTES_PER_LINK = 2 * (ROW_OVERHEAD_BYTES + 16)
 
-def label_components(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add `component` to `members`: an arbitrary number shared by all whose `node` is connected by links (a, b).
+
+def with_components(members: DataFrame, node: str, links: DataFrame, **totals: str) -> DataFrame:
+    """Add aggregates over each member's component: all members whose `node` is connected to its own by links (a, b).
 
     The graph is contracted pass by pass. Every task merges the nodes that its own share of the links
     connects, and the links between the merged nodes go to the next pass, so the graph shrinks by a
-    steady factor. Rebalancing splits the links of a hub over several tasks.
+    steady factor however long its chains are.
     """
-    labels = None
+    members = derive(members, component=node)
     links = materialize(links.where("a != b").select("a", "b"))
-    seed = 0
-    while not links.isEmpty():
-        seed += 1
-        arcs = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
-        propose = partial(local_leaders, edges_at_once=setting(links.sparkSession, "rowsInMemory"), seed=seed)
-        proposals = arcs.mapInArrow(propose, "node bigint, leader bigint")
-        leaders = materialize(proposals.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader")))
-        labels = leaders if labels is None else materialize(_follow(labels, "leader", leaders))
-        merged = _follow(_follow(links, "a", leaders), "b", leaders)
-        links = materialize(merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    unlinked = members.selectExpr("*", f"{node} AS component")
-    return unlinked if labels is None else _follow(unlinked, "component", labels)
-
-
-def summarize_components(members: DataFrame, *aggregates: str) -> DataFrame:
-    """Add aggregates over each `component` to all its members, however large it is."""
-    members = materialize(members)
-    return balanced_join(members, members.groupBy("component").agg(*map(F.expr, aggregates)), ["component"]).drop("component")
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    followed = balanced_join(rows, leaders.selectExpr(f"node AS {column}", "leader AS next_leader"), [column], "left")
-    return followed.selectExpr(*(f"coalesce(next_leader, {name}) AS {name}" if name == column else name for name in rows.columns))
+    for seed in count(1):
+        if not (n_links := links.count()):
+            break
+        follow = partial(_follow, leaders=_leaders(links, seed), leader_bytes=n_links * _LEADER_BYTES_PER_LINK)
+        members = materialize(follow(members, "component"))
+        merged = follow(follow(links, "a"), "b").where("a != b")
+        links = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return balanced_join(members, aggregate(members, ["component"], **totals), ["component"]).drop("component")
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """A `leader` for every `node`, from its own component. Rebalancing splits a hub's links over several tasks."""
+    arcs = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
+    propose = partial(local_leaders, edges_at_once=setting(links.sparkSession, "rowsInMemory"), seed=seed)
+    proposals = arcs.mapInArrow(propose, "node bigint, leader bigint")
+    return materialize(aggregate(proposals, ["node"], leader=f"min_by(leader, xxhash64(leader, {seed}))"))
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, leader_bytes: int) -> DataFrame:
+    followed = balanced_join(rows, leaders.withColumnRenamed("node", column), [column], "left", leader_bytes)
+    return followed.selectExpr(*rows.drop(column).columns, f"coalesce(leader, {column}) AS {column}")

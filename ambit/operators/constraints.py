@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from ambit.functions.sql import aggregate
 
 _EXAMPLES = 5
 
@@ -14,14 +15,15 @@ class ConstraintError(ValueError):
     """A table breaks its primary key or has nulls where none are allowed."""
 
 
-def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: `n_rows`, and `n_incomplete` for those with a null in any column."""
+def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with several rows (`n_rows`) or with a null in any column (`n_incomplete`)."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in rows.columns)
-    return rows.groupBy(*key).agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({incomplete}) AS n_incomplete"))
+    counts = aggregate(rows, key, n_rows="count(*)", n_incomplete=f"count_if({incomplete})")
+    return counts.where("n_rows > 1 OR n_incomplete > 0")
 
 
 def enforce_key(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """Return `rows` if `key` is unique and nothing is null; otherwise fail with a few examples."""
-    if broken := key_counts(rows, key).where("n_rows > 1 OR n_incomplete > 0").take(_EXAMPLES):
+    if broken := key_violations(rows, key).take(_EXAMPLES):
         raise ConstraintError(f"{table} breaks its constraints, for example at {[row.asDict() for row in broken]}")
     return rows

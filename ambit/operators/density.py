@@ -9,40 +9,46 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions import sphere
-from ambit.functions.sql import derive, double
+from ambit.functions.sql import aggregate, cells_around, derive, double
 from ambit.kernels.spacing import surely_kept
-from ambit.operators.components import label_components, summarize_components
+from ambit.operators.buffers import for_every_location
+from ambit.operators.components import with_components
 from ambit.operators.joins import balanced_join
-from ambit.operators.neighbours import AS_CENTRE, CENTRE, FROM_CENTRE, pairs_within
+from ambit.operators.neighbours import AS_CENTRE, DISTANCE_TO_CENTRE, FROM_CENTRE, POSITION, delegates, pairs_within
 from ambit.sources.scratch import materialize
-from ambit.sources.tables import union_all
+from ambit.sources.tables import SCHEMAS, union_all
 
-_TILE_RADII = 64
+_RADII_PER_TILE = 64
 _LOWEST_PER_CELL = 16
 
 
 def density_clusters(sensors: DataFrame, radius: float, min_sensors: int) -> DataFrame:
     """DBSCAN (Ester et al. 1996): each sensor's `sensor_role` and `cluster_id`, the lowest core id of its cluster."""
-    positions = sensors.groupBy("lon", "lat").agg(F.expr("count(*) AS n_sensors"), F.expr("min(sensor_id) AS first_id"))
-    positions = derive(positions, cell=sphere.close_cell("lon", "lat", radius))
-    cells = positions.groupBy("cell").agg(F.expr("min(first_id) AS node"), F.expr(f"sum(n_sensors) >= {min_sensors} AS dense"))
+    positions = aggregate(sensors, POSITION, n_sensors="count(*)", first_id="min(sensor_id)")
+    positions = derive(positions, cell=sphere.close_cell(*POSITION, radius))
+    cells = aggregate(positions, ["cell"], node="min(first_id)", dense=f"sum(n_sensors) >= {min_sensors}")
     spots = materialize(balanced_join(positions, cells, ["cell"]).drop("cell"))
 
     # Whoever is in a dense cell is core. The others are few per cell, so they can afford to list their neighbours.
     sparse = spots.where("NOT dense").selectExpr(*AS_CENTRE)
-    neighbours = materialize(pairs_within(spots.select("lon", "lat", "n_sensors"), sparse, radius))
-    counts = neighbours.groupBy(*CENTRE).agg(F.expr("sum(n_sensors) AS n_near")).selectExpr(*FROM_CENTRE, "n_near")
-    cores = materialize(spots.join(counts, ["lon", "lat"], "left").where(f"dense OR n_near >= {min_sensors}").select("lon", "lat", "first_id", "node"))
-
-    clustered = summarize_components(label_components(cores, "node", _cell_links(cores, radius)), "min(first_id) AS cluster_id")
-    clustered = clustered.select("lon", "lat", "cluster_id")
-    beside_core = balanced_join(neighbours, clustered, ["lon", "lat"]).selectExpr(*FROM_CENTRE, "cluster_id", "false AS core")
-    roles = derive(clustered, core="true").unionByName(beside_core).groupBy("lon", "lat")
-    roles = roles.agg(F.expr("if(bool_or(core), 'core', 'border') AS role"), F.expr("min(cluster_id) AS cluster_id"))
-    return balanced_join(sensors, materialize(roles), ["lon", "lat"], "left").selectExpr("sensor_id", "coalesce(role, 'noise') AS sensor_role", "cluster_id")
+    neighbours = pairs_within(spots.select(*POSITION, "n_sensors"), sparse, radius)
+    counted = spots.join(aggregate(neighbours, FROM_CENTRE, n_near="sum(n_sensors)"), list(POSITION), "left")
+    cores = materialize(counted.where(f"dense OR n_near >= {min_sensors}").select(*POSITION, "first_id", "node"))
+
+    clustered = with_components(cores, "node", _cell_links(cores, radius), cluster_id="min(first_id)")
+    clustered = clustered.select(*POSITION, "cluster_id")
+    beside_core = neighbours.join(clustered, list(POSITION)).selectExpr(*FROM_CENTRE, "cluster_id", "false AS core")
+    roles = aggregate(
+        derive(clustered, core="true").unionByName(beside_core),
+        POSITION,
+        role="if(bool_or(core), 'core', 'border')",
+        cluster_id="min(cluster_id)",
+    )
+    return for_every_location(roles, sensors).selectExpr(
+        "sensor_id", "coalesce(role, 'noise') AS sensor_role", "cluster_id"
+    )
 
 
 def _cell_links(cores: DataFrame, radius: float) -> DataFrame:
@@ -51,37 +57,41 @@ def _cell_links(cores: DataFrame, radius: float) -> DataFrame:
     Most are proved or ruled out by the distances to one delegate per cell. Only the members that leave
     a pair of cells in doubt are compared one by one.
     """
-    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in sphere.cartesian("lon", "lat").values())
-    aggregates = ("min_by(lon, first_id) AS centre_lon", "min_by(lat, first_id) AS centre_lat", f"{double(radius)} + 1.01D * sqrt({diagonal}) AS reach")
-    delegates = cores.groupBy(F.expr("node AS other")).agg(*map(F.expr, aggregates))
-    sightings = pairs_within(cores, delegates, "reach", typical_radius=2 * radius).where("node != other")
-    sightings = materialize(
-        sightings.selectExpr("least(node, other) AS a", "greatest(node, other) AS b", "node", "lon", "lat", f"distance <= {double(radius)} AS proved")
-    )
-    proved = sightings.where("proved").select("a", "b").distinct()
-    doubtful = balanced_join(sightings, proved, ["a", "b"], "left_anti")
-    compared = balanced_join(doubtful.where("node = a"), doubtful.where("node = b").selectExpr("a", "b", *AS_CENTRE), ["a", "b"])
-    return proved.unionByName(compared.where(f"{sphere.distance(*CENTRE, 'lon', 'lat')} <= {double(radius)}").select("a", "b").distinct())
+    link, metres = ("a", "b"), double(radius)
+    seen = pairs_within(cores, delegates(cores, "node AS other"), f"{metres} + span", 2 * radius)
+    seen = materialize(derive(seen.where("node != other"), a="least(node, other)", b="greatest(node, other)"))
+    proved = seen.where(f"distance <= {metres}").select(*link).distinct()
+    doubtful = materialize(balanced_join(seen.select(*link, "node", *POSITION), proved, link, "left_anti"))
+    compared = balanced_join(doubtful.where("node = a"), doubtful.where("node = b").selectExpr(*link, *AS_CENTRE), link)
+    return proved.unionByName(compared.where(f"{DISTANCE_TO_CENTRE} <= {metres}").select(*link).distinct())
 
 
 def spaced_subset(sensors: DataFrame, radius: float) -> DataFrame:
     """The sensors that stay if, in order of `sensor_id`, each is dropped when a kept one lies within `radius`.
 
-    Every pass settles what each map tile can settle by itself, from the lowest few ids of each cell in
-    and around it, and then removes all sensors near those kept. Long chains advance a tile per pass.
+    Every pass settles what each map tile can settle by itself, and then removes all sensors near those
+    kept. A chain of sensors that depend on each other advances by a whole tile per pass.
     """
-    tile, margin = double(_TILE_RADII * radius), double(2.01 * radius)
-    axes = sphere.cartesian("lon", "lat")
-    decide = partial(surely_kept, radius=radius, sphere_radius=sphere.MEAN_RADIUS)
     undecided, kept = sensors, [sensors.limit(0)]
     while not undecided.isEmpty():
-        place = f"row_number() OVER (PARTITION BY {sphere.close_cell('lon', 'lat', radius)} ORDER BY sensor_id) AS place"
-        visitors = derive(undecided.selectExpr("*", place).where(f"place <= {_LOWEST_PER_CELL}"), **axes)
-        for axis in axes:
-            visitors = visitors.selectExpr("*", f"explode(sequence(floor(({axis} - {margin}) / {tile}), floor(({axis} + {margin}) / {tile}))) AS tile_{axis}")
-        at_home = " AND ".join(f"tile_{axis} = floor({axis} / {tile})" for axis in axes)
-        tiles = derive(visitors, at_home=at_home, hides_more=f"place = {_LOWEST_PER_CELL}").groupBy(*(f"tile_{axis}" for axis in axes))
-        kept.append(materialize(tiles.applyInArrow(lambda rows: decide(rows), "sensor_id bigint, lon double, lat double")))
+        kept.append(materialize(_settle_tiles(undecided, radius)))
         settled = pairs_within(undecided, kept[-1].selectExpr(*AS_CENTRE), radius)
         undecided = materialize(undecided.join(settled, "sensor_id", "left_anti"))
     return union_all(kept)
+
+
+def _settle_tiles(undecided: DataFrame, radius: float) -> DataFrame:
+    """The sensors that are surely kept, judging by the lowest few ids of each cell in and around their tile.
+
+    That bounds a tile's rows. The higher ids of a full cell wait for a later pass.
+    """
+    width, axes = _RADII_PER_TILE * radius, sphere.cartesian(*POSITION)
+    cell = sphere.close_cell(*POSITION, radius)
+    ranked = derive(undecided, place=f"row_number() OVER (PARTITION BY {cell} ORDER BY sensor_id)")
+    visitors = derive(ranked.where(f"place <= {_LOWEST_PER_CELL}"), **axes, hides_more=f"place = {_LOWEST_PER_CELL}")
+    for axis in axes:
+        visitors = visitors.selectExpr("*", f"explode({cells_around(axis, 2.01 * radius, width)}) AS tile_{axis}")
+    at_home = " AND ".join(f"tile_{axis} = floor({axis} / {double(width)})" for axis in axes)
+    tiles = derive(visitors, at_home=at_home).groupBy(*(f"tile_{axis}" for axis in axes))
+    decide = partial(surely_kept, radius=radius, sphere_radius=sphere.MEAN_RADIUS)
+    return tiles.applyInArrow(lambda rows: decide(rows), SCHEMAS["sensor_locations"])

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ambit.functions.sql import clamp, derive
+from ambit.functions.sql import aggregate, clamp, derive
 from ambit.settings import setting
 from ambit.sources.scratch import materialize
 
@@ -16,6 +16,18 @@ from ambit.sources.scratch import materialize
 MAX_HOT_KEYS = 100_000
 MAX_PIECES_PER_KEY = 10_000
 
+ROW_OVERHEAD_BYTES = 32
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the memory that a row takes in a join's hash table."""
+    values = (_value_bytes(field.name, field.dataType) for field in rows.schema)
+    return f"({' + '.join([f'{ROW_OVERHEAD_BYTES}L', *values])})"
+
+
+def table_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr(f"sum({row_bytes(rows)})").first()[0] or 0
+
 
 def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
@@ -27,55 +39,62 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return f"16 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8"
 
 
-def row_bytes(rows: DataFrame) -> str:
-    """SQL for the memory that a row takes in a join's hash table."""
-    return f"({' + '.join(['32L', *(_value_bytes(field.name, field.dataType) for field in rows.schema)])})"
+def task_count(spark: SparkSession) -> int:
+    """Enough partitions for a table of any size to occupy every core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of rows that are few but costly, which Spark would pack into one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(F.expr, key))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", right_bytes: int | None = None) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", right_bytes: int | None = None
+) -> DataFrame:
     """Join on `keys`: by broadcast if `right` measures under the limit, otherwise by a salted shuffle.
 
     `how` is inner, left, left_semi or left_anti. Both sides may be evaluated more than once, so they
-    should be cheap or materialized. Pass `right_bytes` if the size has been measured already.
+    should be cheap or materialized. Pass `right_bytes` if a bound on the size is known already.
     """
-    if right_bytes is None:
-        right_bytes = right.selectExpr(f"sum({row_bytes(right)})").first()[0] or 0
-    if right_bytes <= setting(left.sparkSession, "broadcastBytes"):
+    limit = setting(left.sparkSession, "broadcastBytes")
+    if (table_bytes(right) if right_bytes is None else right_bytes) <= limit:
         return left.join(F.broadcast(right), list(keys), how)
-    return _salted_join(left, right, keys, how)
+
+    left, right = (derive(rows, key_digest=f"xxhash64({', '.join(keys)})") for rows in (left, right))
+    right_counts = materialize(aggregate(right, ["key_digest"], n_right="count(*)"))
+    # Often the bare keys still fit, and spare the shuffle all rows without a partner.
+    if how in ("inner", "left_semi") and table_bytes(right_counts) <= limit:
+        left = left.join(F.broadcast(right_counts), "key_digest", "left_semi")
+    hot = _hot_keys(left, right_counts, split_right=how == "inner")
+    salted_left, salted_right = _salted(left, hot, "left", "right"), _salted(right, hot, "right", "left")
+    salts = ("left_salt", "right_salt")
+    return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Cut each hot key's rows into a grid of pieces: a left row visits one row of it, a right row one column."""
-    digest = f"xxhash64({', '.join(keys)}) AS key_digest"
-    sides = left.selectExpr(digest, "true AS on_left").unionByName(right.selectExpr(digest, "false AS on_left"))
-    load = sides.groupBy("key_digest").agg(F.expr("count_if(on_left) AS n_left"), F.expr("count_if(NOT on_left) AS n_right"))
-    # Only an inner join may split the right side: other joins must show a left row all its partners at once.
-    right_share = "sqrt(pieces * n_right / greatest(n_left, 1))" if how == "inner" else "1"
+def _hot_keys(left: DataFrame, right_counts: DataFrame, split_right: bool) -> DataFrame:
+    """The keys with too much work for one task, and into how many pieces to cut each side of them.
+
+    Only an inner join may split the right side: the others must show a left row all its partners at once.
+    """
+    counts = aggregate(left, ["key_digest"], n_left="count(*)").join(right_counts, "key_digest", "full").fillna(0)
+    right_share = "sqrt(pieces * n_right / greatest(n_left, 1))" if split_right else "1"
     grid = derive(
-        load,
+        counts,
         work="double(n_left) * n_right + n_left + n_right",
         pieces=f"least(ceil(work / {setting(left.sparkSession, 'rowsPerTask')}), {MAX_PIECES_PER_KEY})",
         right_pieces=clamp(f"bigint({right_share})", 1, "pieces"),
         left_pieces="ceil(pieces / right_pieces)",
     )
-    hot = materialize(grid.where("pieces > 1").orderBy(F.desc("work")).limit(MAX_HOT_KEYS).select("key_digest", "left_pieces", "right_pieces"))
-
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.selectExpr("*", digest)
-            .join(F.broadcast(hot), "key_digest", "left")
-            .selectExpr(
-                *rows.columns,
-                f"if({own}_pieces > 1, pmod(xxhash64({', '.join(rows.columns)}), {own}_pieces), 0) AS {own}_salt",
-                f"explode(sequence(0L, coalesce({other}_pieces, 1) - 1)) AS {other}_salt",
-            )
-        )
-
-    joined = salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), [*keys, "left_salt", "right_salt"], how)
-    return joined.drop("left_salt", "right_salt")
+    heaviest = grid.where("pieces > 1").orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
+    return materialize(heaviest.select("key_digest", "left_pieces", "right_pieces"))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """A row of a hot key falls in one piece of its own side, and is copied to every piece of the other."""
+    columns = rows.drop("key_digest").columns
+    return rows.join(F.broadcast(hot), "key_digest", "left").selectExpr(
+        *columns,
+        f"if({own}_pieces > 1, pmod(xxhash64({', '.join(columns)}), {own}_pieces), 0) AS {own}_salt",
+        f"explode(sequence(0L, coalesce({other}_pieces, 1) - 1)) AS {other}_salt",
+    )

@@ -5,30 +5,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ambit.operators.joins import balanced_join
+from ambit.functions.sql import aggregate, derive
 from ambit.operators.ordering import in_blocks
-from ambit.settings import setting
 from ambit.sources.scratch import materialize
 
 # The three values around the middle of n sorted ones, by their distance from place n div 2.
 _MIDDLE = {"lower": -1, "middle": 0, "upper": 1}
-_SLOTS_PER_SERIES = 24
 
 
-def middle_by_slot(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """Per group and `slot` of the arrays in `series`: `n_values` that are not null, and the three middle ones.
+def middle_values(values: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`n_values` and the three middle ones of column `value` per key, ranked across tasks."""
+    group = ", ".join(key)
+    blocks = materialize(in_blocks(aggregate(values, [*key, "value"], copies="count(*)"), *key, "value"))
+    offsets = derive(
+        aggregate(blocks, [*key, "block"], n_here="sum(copies)"),
+        n_values=f"sum(n_here) OVER (PARTITION BY {group})",
+        n_before=f"sum(n_here) OVER (PARTITION BY {group} ORDER BY block) - n_here",
+    )
+    ranked = derive(
+        blocks.join(offsets, [*key, "block"]),
+        n_up_to=f"n_before + sum(copies) OVER (PARTITION BY {group}, block ORDER BY value)",
+    )
+    picks = {name: f"min(if(n_up_to > n_values div 2 + {offset}, value, NULL))" for name, offset in _MIDDLE.items()}
+    return aggregate(ranked, [*key, "n_values"], **picks)
 
-    `sizes` bounds each group's number of rows, `n_series`, by some of the keys. Small groups are sorted
-    as arrays; those too large for that are ranked across tasks.
+
+def middle_values_by_slot(rows: DataFrame, key: Sequence[str], small_groups: bool) -> DataFrame:
+    """`middle_values` for each `slot` of the equally long arrays in `series`, nulls left out.
+
+    Groups known to be small are sorted as arrays, which is much faster.
     """
-    crowded = sizes.where(f"n_series > {setting(rows.sparkSession, 'rowsInMemory') // _SLOTS_PER_SERIES}").drop("n_series")
-    if crowded.isEmpty():
-        return _sorted_in_memory(rows, keys)
-    small, large = (balanced_join(rows, crowded, crowded.columns, how) for how in ("left_anti", "left_semi"))
-    values = large.selectExpr(*keys, "posexplode(series) AS (slot, value)").where("value IS NOT NULL")
-    return _sorted_in_memory(small, keys).unionByName(_ranked_across_tasks(values, [*keys, "slot"]))
+    if not small_groups:
+        values = rows.selectExpr(*key, "posexplode(series) AS (slot, value)").where("value IS NOT NULL")
+        return middle_values(values, [*key, "slot"])
+    in_slot = "sort_array(array_compact(transform(members, series -> series[slot])))"
+    slots = aggregate(rows, key, members="collect_list(series)").selectExpr(
+        *key, f"posexplode(transform(members[0], (unused, slot) -> {in_slot})) AS (slot, sorted)"
+    )
+    picks = {name: f"get(sorted, int(size(sorted) div 2) + {offset})" for name, offset in _MIDDLE.items()}
+    return derive(slots, n_values="bigint(size(sorted))", **picks).drop("sorted")
 
 
 def median_without(own: str) -> str:
@@ -39,22 +55,5 @@ def median_without(own: str) -> str:
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
-    middles = _ranked_across_tasks(rows.selectExpr("0 AS everything", f"{column} AS value"), ["everything"])
+    middles = middle_values(rows.selectExpr("0 AS everything", f"{column} AS value"), ["everything"])
     return middles.selectExpr("max(if(n_values % 2 = 0, (lower + middle) / 2, middle))").first()[0]
-
-
-def _sorted_in_memory(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    gathered = rows.groupBy(*keys).agg(F.expr("collect_list(series) AS members"))
-    by_slot = "transform(members[0], (unused, slot) -> sort_array(array_compact(transform(members, series -> series[slot]))))"
-    picks = (f"get(sorted, int(size(sorted) div 2) + {offset}) AS {name}" for name, offset in _MIDDLE.items())
-    return gathered.selectExpr(*keys, f"posexplode({by_slot}) AS (slot, sorted)").selectExpr(*keys, "slot", "bigint(size(sorted)) AS n_values", *picks)
-
-
-def _ranked_across_tasks(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = ", ".join(keys)
-    blocks = materialize(in_blocks(values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies")), *keys, "value"))
-    offsets = blocks.groupBy(*keys, "block").agg(F.expr("sum(copies) AS size"))
-    offsets = offsets.selectExpr(*keys, "block", f"sum(size) OVER (PARTITION BY {group}) AS n_values", f"sum(size) OVER (PARTITION BY {group} ORDER BY block) - size AS skipped")
-    ranked = blocks.join(offsets, [*keys, "block"]).selectExpr("*", f"skipped + sum(copies) OVER (PARTITION BY {group}, block ORDER BY value) AS passed")
-    picks = (F.expr(f"min(if(passed > n_values div 2 + {offset}, value, NULL)) AS {name}") for name, offset in _MIDDLE.items())
-    return ranked.groupBy(*keys, "n_values").agg(*picks)

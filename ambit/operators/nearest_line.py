@@ -2,68 +2,79 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions import geometry, mercator, plane
-from ambit.functions.sql import clamp, derive, double
+from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.operators.joins import balanced_join, row_bytes, spread
+from ambit.operators.neighbours import POSITION
 from ambit.operators.ordering import first_per_key
-from ambit.operators.runs import edges_of
+from ambit.operators.runs import EDGE, edges_of
 from ambit.sources.scratch import materialize
 
 # Cell widths as powers of two metres, from the four quadrants of the world down to 256 m.
 _CELL_BITS = (26, 20, 16, 12, 8)
-_EDGE = ("x1", "y1", "x2", "y2")
-
-
-def _cell(bits: int, x: str, y: str) -> str:
-    limit = 2 ** _CELL_BITS[0]
-    column, row = (f"shiftright({clamp(f'floor({value})', -limit, limit - 1)}, {bits})" for value in (x, y))
-    return f"shiftleft({column}, 32) + {row}"
 
 
 def nearest_lines(positions: DataFrame, lines: DataFrame, tie: float) -> DataFrame:
     """For distinct positions (`lon`, `lat`): the Web Mercator `distance` to the nearest line, and its columns.
 
-    Lines within `tie` of the least distance are equally near, and the lowest `ogc_fid` wins. The search
-    descends a pyramid of cells, each with the box around its segments and one point on them. On every
-    level the nearest such point bounds the distance, and only cells whose box is no farther are opened.
+    Lines within `tie` of the least distance are equally near, and the lowest `ogc_fid` wins.
     """
-    labels = [name for name in lines.columns if name not in ("geom_type", *geometry.GEOMETRY_COLUMNS)]
+    labels = geometry.labels_of(lines.drop("geom_type"))
     edges = edges_of(lines.selectExpr("geom_type", *labels, f"{geometry.to_mercator('parts')} AS parts"))
-    segments = materialize(first_per_key(edges.select(*labels, *_EDGE), _EDGE, "ogc_fid"))
-    pyramid = _pyramid(segments)
-    level_bytes = dict(pyramid.groupBy("bits").agg(F.expr(f"sum({row_bytes(pyramid)})")).collect())
-
-    quadrants = ", ".join(_cell(_CELL_BITS[0], x, y) for x in ("-1D", "1D") for y in ("-1D", "1D"))
-    open_cells = spread(positions, "lon", "lat").selectExpr(
-        "lon", "lat", f"{mercator.x('lon')} AS x", f"{mercator.y('lat')} AS y", f"explode(array({quadrants})) AS cell"
-    )
-    bound = f"min({plane.length('x - anchor_x', 'y - anchor_y')}) OVER (PARTITION BY lon, lat) + {double(2 * tie)} AS bound"
-    for bits in _CELL_BITS[1:]:
-        children = balanced_join(open_cells.drop("bound"), pyramid.where(f"bits = {bits}"), ["cell"], right_bytes=level_bytes.get(bits, 0))
-        promising = children.selectExpr("*", bound).where(f"{plane.length(plane.gap('x', 'west', 'east'), plane.gap('y', 'south', 'north'))} <= bound")
-        open_cells = promising.selectExpr("lon", "lat", "x", "y", "bound", "child AS cell")
+    segments = materialize(first_per_key(edges.select(*labels, *EDGE), EDGE, "ogc_fid"))
 
     leaves = derive(segments, cell=_cell(_CELL_BITS[-1], "x1", "y1"))
-    measured = derive(balanced_join(leaves, materialize(open_cells), ["cell"]), gap=plane.segment_distance(*_EDGE, "x", "y"))
-    candidates = materialize(measured.where("gap <= bound").select("lon", "lat", *labels, "gap"))
-    least = candidates.groupBy("lon", "lat").agg(F.expr("min(gap) AS distance"))
-    tied = balanced_join(candidates, least, ["lon", "lat"]).where(f"gap <= distance + {double(tie)}").drop("gap")
-    return first_per_key(tied, ["lon", "lat"], "ogc_fid")
+    pairs = balanced_join(leaves, _promising_cells(positions, _pyramid(segments), tie), ["cell"])
+    measured = derive(pairs, gap=plane.segment_distance(*EDGE, "x", "y")).where("gap <= bound")
+    candidates = materialize(measured.select(*POSITION, *labels, "gap"))
+    compared = balanced_join(candidates, aggregate(candidates, POSITION, distance="min(gap)"), POSITION)
+    return first_per_key(compared.where(f"gap <= distance + {double(tie)}").drop("gap"), POSITION, "ogc_fid")
+
+
+def _cell(bits: int, x: str, y: str) -> str:
+    limit = 2 ** _CELL_BITS[0]
+    column, row = (f"shiftright({clamp(f'floor({value})', -limit, limit - 1)}, {bits})" for value in (x, y))
+    return f"shiftleft({column}, 32) + {row}"
 
 
 def _pyramid(segments: DataFrame) -> DataFrame:
+    """Every `child` of every `cell`, with the box around its segments and one point on them, the anchor."""
     levels = (
-        f"struct({bits} AS bits, {_cell(above, 'x1', 'y1')} AS cell, {_cell(bits, 'x1', 'y1')} AS child)" for above, bits in zip(_CELL_BITS, _CELL_BITS[1:])
+        f"struct({bits} AS bits, {_cell(above, 'x1', 'y1')} AS cell, {_cell(bits, 'x1', 'y1')} AS child)"
+        for above, bits in pairwise(_CELL_BITS)
     )
-    aggregates = (
-        "min(least(x1, x2)) AS west",
-        "min(least(y1, y2)) AS south",
-        "max(greatest(x1, x2)) AS east",
-        "max(greatest(y1, y2)) AS north",
-        "min(x1) AS anchor_x",
-        "min_by(y1, x1) AS anchor_y",
+    cells = aggregate(
+        segments.selectExpr(*EDGE, f"inline(array({', '.join(levels)}))"),
+        ["bits", "cell", "child"],
+        west="min(least(x1, x2))",
+        south="min(least(y1, y2))",
+        east="max(greatest(x1, x2))",
+        north="max(greatest(y1, y2))",
+        anchor_x="min(x1)",
+        anchor_y="min_by(y1, x1)",
     )
-    return materialize(segments.selectExpr(*_EDGE, f"inline(array({', '.join(levels)}))").groupBy("bits", "cell", "child").agg(*map(F.expr, aggregates)))
+    return materialize(cells)
+
+
+def _promising_cells(positions: DataFrame, pyramid: DataFrame, tie: float) -> DataFrame:
+    """Descend to the finest cells that may hold a position's nearest line.
+
+    On every level the nearest anchor gives a `bound`, and only cells whose box is no farther are opened.
+    """
+    level_bytes = dict(aggregate(pyramid, ["bits"], n_bytes=f"sum({row_bytes(pyramid)})").collect())
+    quadrants = ", ".join(_cell(_CELL_BITS[0], x, y) for x in ("-1D", "1D") for y in ("-1D", "1D"))
+    sites = derive(spread(positions, *POSITION), x=mercator.x("lon"), y=mercator.y("lat"))
+    bound = f"min({plane.length('x - anchor_x', 'y - anchor_y')}) OVER (PARTITION BY lon, lat) + {double(2 * tie)}"
+    to_box = plane.length(plane.gap("x", "west", "east"), plane.gap("y", "south", "north"))
+
+    opened = derive(sites, cell=f"explode(array({quadrants}))")
+    for bits in _CELL_BITS[1:]:
+        level = pyramid.where(f"bits = {bits}")
+        children = balanced_join(opened.drop("bound"), level, ["cell"], right_bytes=level_bytes.get(bits, 0))
+        promising = derive(children, bound=bound).where(f"{to_box} <= bound")
+        opened = promising.selectExpr(*sites.columns, "bound", "child AS cell")
+    return materialize(opened)

@@ -3,74 +3,110 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions import sphere
-from ambit.functions.sql import derive, double
+from ambit.functions.sql import aggregate, derive, double
 from ambit.operators.box_join import Grid, box_join
 from ambit.operators.joins import balanced_join, spread
 from ambit.operators.ordering import in_blocks
 from ambit.sources.scratch import materialize
 
+POSITION = ("lon", "lat")
 CENTRE = ("centre_lon", "centre_lat")
 AS_CENTRE = ("lon AS centre_lon", "lat AS centre_lat")
 FROM_CENTRE = ("centre_lon AS lon", "centre_lat AS lat")
+DISTANCE_TO_CENTRE = sphere.distance(*CENTRE, *POSITION)
 
 _ANY_RADIUS = Grid(1e-5, ratio=4)
+_CELLS_PER_RADIUS = 8
 
 
-def pairs_within(points: DataFrame, centres: DataFrame, radius: float | str, typical_radius: float | None = None) -> DataFrame:
+def pairs_within(
+    points: DataFrame, centres: DataFrame, radius: float | str, typical_radius: float | None = None
+) -> DataFrame:
     """The points (`lon`, `lat`) at most `radius` metres from each centre (`centre_lon`, `centre_lat`).
 
-    Gives the columns of both and their `distance`. The radius may be a column of the centres, best
-    with a `typical_radius`. Callers pass one row per distinct position on at least one side, so that
-    a crowd at one spot does not pair up with itself.
+    Gives the columns of both and their `distance`. The radius may be a formula on the centres' columns,
+    best with a `typical_radius`. Callers pass one row per distinct position on at least one side, so
+    that a crowd at one spot does not pair up with itself.
     """
     if not isinstance(radius, str):
         radius, typical_radius = double(radius), radius
+    half_width = "degrees(asin(sin(radians(half_height)) / cos(radians(centre_lat))))"
     boxed = derive(
         centres,
-        half_height=f"degrees({radius} / {double(sphere.MEAN_RADIUS)}) + 1e-9D",
-        half_width="if(abs(centre_lat) + half_height < 89.9D, degrees(asin(sin(radians(half_height)) / cos(radians(centre_lat)))), 360D)",
+        half_height=f"degrees(({radius}) / {double(sphere.MEAN_RADIUS)}) + 1e-9D",
+        half_width=f"if(abs(centre_lat) + half_height < 89.9D, {half_width}, 360D)",
     )
     # A circle that crosses the 180th meridian gets a second box on the other side.
     wraps = "half_width < 360 AND abs(centre_lon) + half_width >= 180"
-    boxed = boxed.selectExpr("*", f"explode(if({wraps}, array(centre_lon, centre_lon - 360 * signum(centre_lon)), array(centre_lon))) AS middle")
+    middles = f"if({wraps}, array(centre_lon, centre_lon - 360 * signum(centre_lon)), array(centre_lon))"
     box = ("middle - half_width", "centre_lat - half_height", "middle + half_width", "centre_lat + half_height")
     grid = Grid(1.5 * math.degrees(typical_radius / sphere.MEAN_RADIUS)) if typical_radius else _ANY_RADIUS
-    pairs = box_join(points, ("lon", "lat"), boxed, box, grid)
-    return pairs.selectExpr(*centres.columns, *points.columns, f"{sphere.distance(*CENTRE, 'lon', 'lat')} AS distance").where(f"distance <= {radius}")
+    pairs = box_join(points, POSITION, derive(boxed, middle=f"explode({middles})"), box, grid)
+    measured = pairs.selectExpr(*centres.columns, *points.columns, f"{DISTANCE_TO_CENTRE} AS distance")
+    return measured.where(f"distance <= {radius}")
+
+
+def delegates(sites: DataFrame, cell: str, **totals: str) -> DataFrame:
+    """For each small cell: one member's position as its centre, a `span` that no member lies beyond, and totals."""
+    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in sphere.cartesian(*POSITION).values())
+    centre = {"centre_lon": "min(lon)", "centre_lat": "min(struct(lon, lat)).lat"}
+    return aggregate(sites, [cell], **centre, span=f"1.01D * sqrt({diagonal})", **totals)
+
+
+def totals_within(sites: DataFrame, radius: float, columns: Sequence[str]) -> DataFrame:
+    """For sites at distinct positions: the sums of `columns` over all sites within `radius`, itself included.
+
+    A small cell that lies wholly within the radius counts with its own sums, so the members of a
+    crowd are not paired with one another. Only the cells on the circle are opened.
+    """
+    sums, metres = {name: f"sum({name})" for name in columns}, double(radius)
+    members = derive(sites, cell=sphere.close_cell(*POSITION, radius / _CELLS_PER_RADIUS))
+    positions = spread(sites.select(*POSITION), *POSITION)
+    seen = pairs_within(positions, delegates(members, "cell", **sums), f"{metres} + span", radius)
+    whole, cut = seen.where(f"distance + span <= {metres}"), seen.where(f"distance + span > {metres}")
+    opened = balanced_join(cut.select(*POSITION, "cell"), members.selectExpr("cell", *AS_CENTRE, *columns), ["cell"])
+    inside = opened.where(f"{DISTANCE_TO_CENTRE} <= {metres}")
+    return aggregate(whole.unionByName(inside, allowMissingColumns=True), POSITION, **sums)
 
 
 def nearest_neighbours(sensors: DataFrame, k: int) -> DataFrame:
     """Each sensor's `k` nearest others at any distance, ties going to the lower `sensor_id`.
 
-    The sensors next to a position along a space-filling curve bound its search radius, so a search is
-    narrow in a crowd and wide in the countryside. Of the sensors at one position, only the k + 1
-    lowest can be anybody's neighbour.
+    The search runs once per position, and of the sensors at one position only the k + 1 lowest can be
+    anybody's neighbour.
     """
-    lowest = sensors.selectExpr("*", "row_number() OVER (PARTITION BY lon, lat ORDER BY sensor_id) AS place").where(f"place <= {k + 1}")
-    # Binary digits read in base 4 leave a gap after each bit, into which the other axis fits.
-    spaced = [f"bigint(conv(bin(floor(({axis} + 180) * {2**22})), 4, 10))" for axis in ("lon", "lat")]
-    eligible = materialize(derive(lowest, curve=f"{spaced[0]} + 2 * {spaced[1]}"))
+    ranked = derive(sensors, place="row_number() OVER (PARTITION BY lon, lat ORDER BY sensor_id)")
+    eligible = materialize(ranked.where(f"place <= {k + 1}"))
+    others = spread(eligible, "sensor_id").selectExpr("sensor_id AS neighbour_id", *POSITION)
+    candidates = derive(
+        pairs_within(others, _search_radii(eligible, k), "bound"),
+        place=f"row_number() OVER (PARTITION BY {', '.join(CENTRE)} ORDER BY distance, neighbour_id)",
+    )
+    closest = "sort_array(collect_list(struct(distance, neighbour_id)))"
+    shortlists = aggregate(candidates.where(f"place <= {k + 1}"), FROM_CENTRE, closest=closest)
+    without_itself = f"slice(filter(closest, other -> other.neighbour_id != sensor_id), 1, {k})"
+    return (
+        balanced_join(shortlists, sensors, POSITION)
+        .selectExpr("sensor_id", f"posexplode({without_itself}) AS (place, other)")
+        .selectExpr("sensor_id", "place + 1 AS neighbour_rank", "other.neighbour_id", "other.distance")
+    )
+
+
+def _search_radii(eligible: DataFrame, k: int) -> DataFrame:
+    """For each position, a `bound` within which lie k + 1 sensors: narrow in a crowd and wide in the countryside.
 
+    It comes from the sensors beside it along a space-filling curve.
+    """
+    # Binary digits read in base 4 leave a gap after each bit, into which the other axis fits.
+    spaced = [f"bigint(conv(bin(floor(({axis} + 180) * {2**22})), 4, 10))" for axis in POSITION]
+    blocks = in_blocks(derive(eligible, curve=f"{spaced[0]} + 2 * {spaced[1]}"), "curve", "sensor_id")
     window = f"PARTITION BY block ORDER BY curve, sensor_id ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING"
-    along_curve = in_blocks(eligible, "curve", "sensor_id").selectExpr("*", f"collect_list(struct(lon, lat)) OVER ({window}) AS beside")
-    distances = f"sort_array(transform(beside, other -> {sphere.distance('lon', 'lat', 'other.lon', 'other.lat')}))"
-    bound = f"coalesce(get({distances}, {k}), {double(sphere.HALF_CIRCUMFERENCE)}) + 1e-6D AS bound"
-    centres = materialize(along_curve.where("place = 1").selectExpr(*AS_CENTRE, bound))
-
-    candidates = pairs_within(spread(eligible).selectExpr("sensor_id AS neighbour_id", "lon", "lat"), centres, "bound")
-    place = f"row_number() OVER (PARTITION BY {', '.join(CENTRE)} ORDER BY distance, neighbour_id) AS place"
-    shortlists = (
-        candidates.selectExpr("*", place)
-        .where(f"place <= {k + 1}")
-        .groupBy(*CENTRE)
-        .agg(F.expr("sort_array(collect_list(struct(distance, neighbour_id))) AS closest"))
-        .selectExpr(*FROM_CENTRE, "closest")
-    )
-    others = f"slice(filter(closest, other -> other.neighbour_id != sensor_id), 1, {k})"
-    ranked = balanced_join(shortlists, sensors, ["lon", "lat"]).selectExpr("sensor_id", f"posexplode({others}) AS (place, other)")
-    return ranked.selectExpr("sensor_id", "place + 1 AS neighbour_rank", "other.neighbour_id", "other.distance")
+    along_curve = derive(blocks, beside=f"collect_list(struct(lon, lat)) OVER ({window})").where("place = 1")
+    distances = f"sort_array(transform(beside, other -> {sphere.distance(*POSITION, 'other.lon', 'other.lat')}))"
+    bound = f"coalesce(get({distances}, {k}), {double(sphere.HALF_CIRCUMFERENCE)}) + 1e-6D"
+    return materialize(along_curve.selectExpr(*AS_CENTRE, f"{bound} AS bound"))

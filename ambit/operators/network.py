@@ -2,75 +2,98 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions import mercator
-from ambit.functions.sql import derive, double
+from ambit.functions.sql import aggregate, cells_around, derive, double
 from ambit.kernels.graph import shortest_paths
-from ambit.operators.joins import balanced_join
+from ambit.operators.joins import balanced_join, task_count
 from ambit.operators.ordering import in_blocks
 from ambit.operators.runs import edges_of
 from ambit.settings import setting
 from ambit.sources.scratch import materialize
 
-_STARTS_PER_TASK = 32
+_STARTS_PER_TEAM = 32
 _TILE = ("tile_x", "tile_y")
+_ARC = ("lon", "lat", "next_lon", "next_lat")
 
 
 def arcs_of(roads: DataFrame) -> DataFrame:
-    """The distinct arcs (`lon`, `lat`) -> (`next_lon`, `next_lat`); repeated or reversed roads add nothing."""
+    """The distinct arcs (`lon`, `lat`) -> (`next_lon`, `next_lat`), each with its Web Mercator `length`."""
     edges = edges_of(roads.select("geom_type", "parts")).where("x1 != x2 OR y1 != y2")
-    both_ways = ", ".join(f"struct(x{a} AS lon, y{a} AS lat, x{b} AS next_lon, y{b} AS next_lat)" for a, b in ((1, 2), (2, 1)))
-    return edges.selectExpr(f"inline(array({both_ways}))").distinct()
+    arcs = edges.selectExpr(f"stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS ({', '.join(_ARC)})").distinct()
+    return derive(arcs, length=mercator.edge_length(*_ARC))
+
+
+def network_totals(starts: DataFrame, arcs: DataFrame, radii: Sequence[int]) -> DataFrame:
+    """For each `start` and `buffer_size`: `n_nodes` and `road_length` within that distance along the arcs.
+
+    An edge is travelled from both its ends with whatever distance is left there, up to its length.
+    """
+    reached = materialize(reachable_nodes(starts, arcs, max(radii)))
+    ends = "struct(lon AS x, lat AS y), struct(next_lon AS x, next_lat AS y)"
+    edges = aggregate(
+        balanced_join(reached, arcs, ["lon", "lat"]),
+        ["start", f"least({ends}) AS one_end", f"greatest({ends}) AS other_end"],
+        length="min(length)",
+        near="min(distance)",
+        far="if(count(*) = 2, max(distance), double('inf'))",
+    )
+    key, sizes = ["start", "buffer_size"], f"explode(array({', '.join(map(str, sorted(set(radii))))}))"
+    travelled = "least(length, greatest(buffer_size - near, 0D) + greatest(buffer_size - far, 0D))"
+    lengths = aggregate(derive(edges, buffer_size=sizes), key, road_length=f"sum({travelled})")
+    counts = aggregate(derive(reached, buffer_size=sizes), key, n_nodes="count_if(distance <= buffer_size)")
+    return counts.join(lengths, key)
 
 
 def reachable_nodes(starts: DataFrame, arcs: DataFrame, limit: float) -> DataFrame:
     """(`start`, `lon`, `lat`, `distance`) for every node within `limit` of a start node along the arcs.
 
-    `starts` has a unique `start` and its node's `lon` and `lat`; `arcs` has a Web Mercator `length`.
-    No path leaves the circle around its start, so a few starts of one tile and the arcs in and around
-    that tile make a task. A tile with too many arcs for one task is cut into strips, which then hand
-    their distances to each other until none improves.
+    `starts` has a unique `start` and its node's `lon` and `lat`. No path leaves the circle around its
+    start, so a team of a few starts from one tile and the arcs in and around that tile make a task. A
+    tile with too many arcs for one task is cut into strips, which hand their distances to each other
+    until none improves.
     """
-    size, margin = double(2 * limit), double(1.001 * limit)
-    x, y = mercator.x("lon"), mercator.y("lat")
-    homes = derive(starts, tile_x=f"floor({x} / {size})", tile_y=f"floor({y} / {size})", distance="0D")
-    nearby = arcs
-    for name, value in zip(_TILE, (x, y)):
-        nearby = nearby.selectExpr("*", f"explode(sequence(floor(({value} - {margin}) / {size}), floor(({value} + {margin}) / {size}))) AS {name}")
-    teams = homes.groupBy(*_TILE).agg(F.expr(f"ceil(count(*) / {_STARTS_PER_TASK}) AS n_teams"))
-    crowded = f"count(*) > {setting(arcs.sparkSession, 'rowsInMemory')} AS crowded"
-    tiles = materialize(teams.join(nearby.groupBy(*_TILE).agg(F.expr(crowded)), list(_TILE)))
-
-    known = derive(balanced_join(homes, tiles, _TILE), team="pmod(xxhash64(start), n_teams)")
+    width, x, y = 2 * limit, mercator.x("lon"), mercator.y("lat")
+    homes = derive(starts, tile_x=f"floor({x} / {double(width)})", tile_y=f"floor({y} / {double(width)})")
+    nearby = derive(arcs, tile_x=f"explode({cells_around(x, 1.001 * limit, width)})")
+    nearby = derive(nearby, tile_y=f"explode({cells_around(y, 1.001 * limit, width)})")
+    teams = aggregate(homes, _TILE, n_teams=f"ceil(count(*) / {_STARTS_PER_TEAM})")
+    loads = aggregate(nearby, _TILE, crowded=f"count(*) > {setting(arcs.sparkSession, 'rowsInMemory')}")
+    tiles = materialize(teams.join(loads, list(_TILE)))
+
+    known = derive(balanced_join(homes, tiles, _TILE), team="pmod(xxhash64(start), n_teams)", distance="0D")
     nearby = balanced_join(nearby, tiles, _TILE)
-    reached = _extend(derive(known.where("NOT crowded"), block="0"), derive(nearby.where("NOT crowded"), block="0"), limit)
+    reached = _extend(*(derive(rows.where("NOT crowded"), block="0") for rows in (known, nearby)), limit)
     if not tiles.where("crowded").isEmpty():
-        strips = materialize(in_blocks(nearby.where("crowded"), *_TILE, "lon", "lat", "next_lon"))
-        reached = reached.unionByName(_extend_across_strips(known.where("crowded").select(reached.columns), strips, limit))
+        strips = materialize(in_blocks(nearby.where("crowded"), *_TILE, *_ARC))
+        seeds = known.where("crowded").select(reached.columns)
+        reached = reached.unionByName(_extend_across_strips(seeds, strips, limit))
     return reached.drop(*_TILE, "team")
 
 
 def _extend(known: DataFrame, arcs: DataFrame, limit: float) -> DataFrame:
     task = (*_TILE, "team", "block")
-    arcs = arcs.selectExpr(*_TILE, "explode(sequence(0L, n_teams - 1)) AS team", "block", "lon", "lat", "next_lon", "next_lat", "length")
-    known = known.select(*task, "start", "lon", "lat", "distance")
-    n_tasks = max(arcs.sparkSession.sparkContext.defaultParallelism, int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    seeds, roads = (rows.toDF(*rows.columns).repartition(n_tasks, *task).groupBy(*task) for rows in (known, arcs))
+    seeds = known.select(*task, "start", "lon", "lat", "distance")
+    arcs = derive(arcs, team="explode(sequence(0L, n_teams - 1))").select(*task, *_ARC, "length")
+    # Fresh column ids keep the two sides apart, which descend from the same tables.
+    left, right = (
+        rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession), *task).groupBy(*task)
+        for rows in (seeds, arcs)
+    )
     search = partial(shortest_paths, limit=limit)
-    schema = "tile_x bigint, tile_y bigint, team bigint, block int, start bigint, lon double, lat double, distance double"
-    return seeds.cogroup(roads).applyInArrow(lambda left, right: search(left, right), schema).drop("block")
+    return left.cogroup(right).applyInArrow(lambda own, roads: search(own, roads), seeds.schema).drop("block")
 
 
 def _extend_across_strips(known: DataFrame, strips: DataFrame, limit: float) -> DataFrame:
     blocks = materialize(strips.select(*_TILE, "block").distinct())
-    node = [name for name in known.columns if name != "distance"]
+    node = known.drop("distance").columns
     known = materialize(derive(known, improved="true"))
     while not (frontier := known.where("improved")).isEmpty():
         offers = derive(_extend(balanced_join(frontier, blocks, _TILE), strips, limit), before="double('inf')")
-        merged = known.selectExpr(*node, "distance", "distance AS before").unionByName(offers).groupBy(*node)
-        known = materialize(merged.agg(F.expr("min(distance) AS distance"), F.expr("min(distance) < min(before) AS improved")))
+        both = known.selectExpr(*node, "distance", "distance AS before").unionByName(offers)
+        known = materialize(aggregate(both, node, distance="min(distance)", improved="min(distance) < min(before)"))
     return known.drop("improved")

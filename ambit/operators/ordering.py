@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from ambit.functions.sql import aggregate, derive
+from ambit.operators.joins import task_count
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -19,7 +21,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 def _pick(rows: DataFrame, key: Sequence[str], function: str, order: str) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in key)
-    picked = rows.groupBy(*key).agg(F.expr(f"{function}(struct({others}), {order}) AS picked"))
+    picked = aggregate(rows, key, picked=f"{function}(struct({others}), {order})")
     return picked.selectExpr(*(name if name in key else f"picked.{name}" for name in rows.columns))
 
 
@@ -29,6 +31,4 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     Blocks are about equal in size however skewed the columns are, so a window over a block is safe
     where a window over a key is not.
     """
-    spark = rows.sparkSession
-    n_blocks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionByRange(n_blocks, *order).selectExpr("*", "spark_partition_id() AS block")
+    return derive(rows.repartitionByRange(task_count(rows.sparkSession), *order), block="spark_partition_id()")

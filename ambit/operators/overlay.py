@@ -7,6 +7,8 @@ piece is bounded by the polygon's edges inside the buffer and the buffer's rim i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ambit.functions import geometry
@@ -14,8 +16,9 @@ from ambit.functions.geometry import BOX, labels_of
 from ambit.functions.sql import aggregate, derive, indexes
 from ambit.operators import clipping
 from ambit.operators.buffers import Buffers
-from ambit.operators.clipping import EDGE, STRETCH
-from ambit.operators.runs import SHADOW_BOX, split_edges, split_runs
+from ambit.operators.clipping import STRETCH
+from ambit.operators.copies import merge_copies
+from ambit.operators.runs import EDGE, SHADOW_BOX, split_edges, split_runs
 
 
 def overlay(buffers: Buffers, shapes: DataFrame) -> DataFrame:
@@ -29,6 +32,12 @@ def overlay(buffers: Buffers, shapes: DataFrame) -> DataFrame:
     return _whole_shapes(buffers, shapes).unionByName(_cut_shapes(buffers, shapes))
 
 
+def overlay_totals(buffers: Buffers, shapes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`n_shapes` and their total `value` per buffer and `by`. Piles of copies of a shape are measured once."""
+    pairs = overlay(buffers, merge_copies(shapes.where("n_vertices > 0")))
+    return aggregate(pairs, [*buffers.rows.columns, *by], n_shapes="sum(n_copies)", value="sum(value * n_copies)")
+
+
 def clipped_edges(buffers: Buffers, shapes: DataFrame, *run_columns: str, condition: str = "true") -> DataFrame:
     """The edges that may matter to each buffer, cut as `clipping.clip_edges` describes."""
     runs = buffers.join(split_runs(shapes), SHADOW_BOX, f"{condition} AND {clipping.box_near(*SHADOW_BOX)}")
@@ -90,4 +99,5 @@ def _gather(edges: DataFrame, key: list[str], buffers: Buffers, **totals: str) -
         entries=f"sort_array(collect_list(CASE WHEN filled AND meets AND NOT inside1 THEN {entry} END))",
         exits=f"sort_array(collect_list(CASE WHEN filled AND meets AND NOT inside2 THEN {leaving} END))",
     )
-    return derive(pairs.where("meets OR winding != 0"), datum=buffers.metric.datum, lon_radius=buffers.metric.lon_radius)
+    meeting = pairs.where("meets OR winding != 0")
+    return derive(meeting, datum=buffers.metric.datum, lon_radius=buffers.metric.lon_radius)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ambit.functions import geometry, mercator, plane
+from ambit.functions import geometry, plane
 from ambit.functions.metrics import SIDE_ANGLE, buffer_area
-from ambit.functions.sql import between_ends, clamp, derive, double
+from ambit.functions.sql import aggregate, between_ends, clamp, derive, double
 from ambit.operators.buffers import Buffers
-from ambit.operators.runs import SHADOW_BOX, edges_of, split_edges, split_runs
+from ambit.operators.runs import EDGE, SHADOW_BOX, edges_of, split_edges, split_runs
 
 _NEGLIGIBLE_METRES = "1e-6D"
 
@@ -19,28 +18,33 @@ _NEGLIGIBLE_METRES = "1e-6D"
 def measure_per_cell(shapes: DataFrame, labels: Sequence[str], cell_size: float) -> DataFrame:
     """The total `value` per Web Mercator square (`cell_x`, `cell_y`) and `labels`, which include `geom_type`.
 
-    Edges are cut at the cell borders. Each piece of a polygon's edge adds the area to its east within
-    its cell and passes its height on to the rest of the row, so cells without any vertex are filled
-    by a running sum over at most one row of the world.
+    Edges are cut at the cell borders. Each piece of a polygon's edge adds the area to its east to its
+    `own` cell and lets its height `carry` on to the rest of the row, so cells without any vertex are
+    filled by a running sum over at most one row of the world.
     """
     size = double(cell_size)
-    cell = f"struct(floor({mercator.x('part[0].xs[0]')} / {size}) AS cell_x, floor({mercator.y('part[0].ys[0]')} / {size}) AS cell_y)"
-    points = shapes.where("geom_type = 'point'").selectExpr(*labels, f"inline(array_distinct(transform(parts, part -> {cell})))", "1D AS own", "0D AS carry")
-
-    projected = shapes.where("geom_type != 'point' AND n_vertices > 0").selectExpr(*labels, f"{geometry.to_mercator('parts')} AS parts")
-    pieces = _cut(_cut(edges_of(projected), "y", size), "x", size).selectExpr(
-        *labels,
-        "cell_x",
-        "cell_y",
-        f"if(geom_type = 'line', {plane.length('x2 - x1', 'y2 - y1')}, (y1 - y2) * ((cell_x + 1) * {size} - (x1 + x2) / 2)) AS own",
-        "if(geom_type = 'line', 0D, y1 - y2) AS carry",
+    projected = shapes.where("n_vertices > 0").selectExpr(*labels, f"{geometry.to_mercator('parts')} AS parts")
+    cell = f"struct(floor(part[0].xs[0] / {size}) AS cell_x, floor(part[0].ys[0] / {size}) AS cell_y)"
+    points = projected.where("geom_type = 'point'").selectExpr(
+        *labels, f"inline(array_distinct(transform(parts, part -> {cell})))", "1D AS own", "0D AS carry"
+    )
+    area_to_the_east = f"(y1 - y2) * ((cell_x + 1) * {size} - (x1 + x2) / 2)"
+    pieces = derive(
+        _cut(_cut(edges_of(projected.where("geom_type != 'point'")), "y", size), "x", size),
+        own=f"if(filled, {area_to_the_east}, {plane.length('x2 - x1', 'y2 - y1')})",
+        carry="if(filled, y1 - y2, 0D)",
     )
-    touched = pieces.unionByName(points).groupBy(*labels, "cell_x", "cell_y").agg(F.expr("sum(own) AS own"), F.expr("sum(carry) AS carry"))
+    both = pieces.select(points.columns).unionByName(points)
+    touched = aggregate(both, [*labels, "cell_x", "cell_y"], own="sum(own)", carry="sum(carry)")
+
     row = f"OVER (PARTITION BY {', '.join(labels)}, cell_y ORDER BY cell_x)"
-    swept = touched.selectExpr("*", f"sum(carry) {row} AS height", f"lead(cell_x) {row} AS next_x")
+    swept = derive(touched, height=f"sum(carry) {row}", next_x=f"lead(cell_x) {row}")
     last_x = f"if(height > {_NEGLIGIBLE_METRES}, coalesce(next_x - 1, cell_x), cell_x)"
-    return swept.selectExpr("*", f"explode(sequence(cell_x, {last_x})) AS x").selectExpr(
-        "int(x) AS cell_x", "int(cell_y) AS cell_y", *labels, f"if(x = cell_x, own + (height - carry) * {size}, height * {size}) AS value"
+    return derive(swept, x=f"explode(sequence(cell_x, {last_x}))").selectExpr(
+        "int(x) AS cell_x",
+        "int(cell_y) AS cell_y",
+        *labels,
+        f"if(x = cell_x, own + (height - carry) * {size}, height * {size}) AS value",
     )
 
 
@@ -48,38 +52,50 @@ def _cut(edges: DataFrame, axis: str, size: str) -> DataFrame:
     """Cut edges where they cross a multiple of `size` on one axis, and number the strips `cell_<axis>`."""
     start, end, cell = f"{axis}1", f"{axis}2", f"cell_{axis}"
     other = "x" if axis == "y" else "y"
-    kept = [name for name in edges.columns if name not in ("x1", "y1", "x2", "y2")]
     strips = edges.selectExpr("*", f"explode(sequence(floor({start} / {size}), floor({end} / {size}))) AS {cell}")
-    columns = []
+    ends = []
     for number in (1, 2):
         bounded = clamp(f"{axis}{number}", f"{cell} * {size}", f"({cell} + 1) * {size}")
         moved = between_ends(f"{other}1", f"{other}2", f"({bounded} - {start}) / ({end} - {start})")
-        columns += [f"{bounded} AS {axis}{number}", f"if({start} = {end}, {other}{number}, {moved}) AS {other}{number}"]
-    return strips.selectExpr(*kept, cell, *columns)
+        ends.append(f"{bounded} AS {axis}{number}")
+        ends.append(f"if({start} = {end}, {other}{number}, {moved}) AS {other}{number}")
+    return strips.selectExpr(*edges.drop(*EDGE).columns, cell, *ends)
 
 
 def covered_share(buffers: Buffers, polygons: DataFrame, n_lines: int = 200) -> DataFrame:
-    """The `share` of each buffer under at least one polygon, for the buffers with a polygon near.
+    """The `share` of each buffer under at least one polygon, for the buffers that have any.
 
     The union is exact along `n_lines` evenly spaced west-east lines through the buffer: the depth rises
     where a line enters a polygon and falls where it leaves one. Copies of a polygon merge into one step.
     """
-    keys, metric = buffers.rows.columns, buffers.metric
-    heights = {f"height{end}": f"({metric.northing(f'y{end}')} / buffer_size + 1) * {double(n_lines / 2)} - 0.5D" for end in (1, 2)}
+    key = buffers.rows.columns
+    crossings = _scan_crossings(buffers, polygons, n_lines)
+    steps = aggregate(crossings, [*key, "line", "half_width", "east"], step="sum(if(y1 > y2, 1, -1))")
+    sweep = f"OVER (PARTITION BY {', '.join(key)}, line ORDER BY east)"
+    stretches = derive(
+        steps.where("step != 0"), depth=f"sum(step) {sweep}", width=f"coalesce(lead(east) {sweep}, half_width) - east"
+    )
+    share = f"least(1D, sum(width) * {double(2 / n_lines / buffer_area(1))})"
+    return aggregate(stretches.where("depth > 0"), key, share=share)
+
+
+def _scan_crossings(buffers: Buffers, polygons: DataFrame, n_lines: int) -> DataFrame:
+    """How far `east` of the centre each edge crosses each scan `line`: in radii, and at most its `half_width`."""
+    metric, step = buffers.metric, double(SIDE_ANGLE)
+
+    def in_lines(lat: str) -> str:
+        return f"({metric.northing(lat)} / buffer_size + 1) * {double(n_lines / 2)} - 0.5D"
+
     edges = derive(
         split_edges(buffers.join(split_runs(polygons.select("geom_type", "parts")), SHADOW_BOX)),
-        **heights,
-        lowest="greatest(ceil(least(height1, height2)), 0)",
-        highest=f"least(ceil(greatest(height1, height2)), {n_lines}) - 1",
+        lowest=f"greatest(ceil({in_lines('least(y1, y2)')}), 0)",
+        highest=f"least(ceil({in_lines('greatest(y1, y2)')}), {n_lines}) - 1",
     )
-    crossings = derive(
-        edges.selectExpr("*", "explode(CASE WHEN lowest <= highest THEN sequence(lowest, highest) END) AS line"),
+    crossing_lon = f"x1 + (x2 - x1) * ({metric.lat_at('(north * buffer_size)')} - y1) / (y2 - y1)"
+    return derive(
+        derive(edges, line="explode(CASE WHEN lowest <= highest THEN sequence(lowest, highest) END)"),
         north=f"(line + 0.5D) * {double(2 / n_lines)} - 1",
-        facing=f"(floor(asin(north) / {double(SIDE_ANGLE)}) + 0.5D) * {double(SIDE_ANGLE)}",
-        half_width=f"(cos({double(SIDE_ANGLE / 2)}) - north * sin(facing)) / cos(facing)",
-        east=clamp(f"(x1 + (x2 - x1) * ({metric.lat_at('(north * buffer_size)')} - y1) / (y2 - y1) - lon) * per_lon", "-half_width", "half_width"),
+        facing=f"(floor(asin(north) / {step}) + 0.5D) * {step}",
+        half_width=f"(cos({step} / 2) - north * sin(facing)) / cos(facing)",
+        east=clamp(f"({crossing_lon} - lon) * per_lon", "-half_width", "half_width"),
     )
-    steps = crossings.groupBy(*keys, "line", "half_width", "east").agg(F.expr("sum(if(y1 > y2, 1, -1)) AS step")).where("step != 0")
-    sweep = f"OVER (PARTITION BY {', '.join(keys)}, line ORDER BY east)"
-    stretches = steps.selectExpr(*keys, f"sum(step) {sweep} AS depth", f"coalesce(lead(east) {sweep}, half_width) - east AS width").where("depth > 0")
-    return stretches.groupBy(*keys).agg(F.expr(f"least(1D, sum(width) * {double(2 / n_lines / buffer_area(1))}) AS share"))

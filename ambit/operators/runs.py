@@ -12,7 +12,7 @@ from ambit.functions.geometry import is_anticlockwise
 
 EDGES_PER_RUN = 16
 
-RUN_COLUMNS = ("part_no", "first_vertex", "xs", "ys", "run_west", "run_south", "run_east", "run_north", "shadow_east")
+EDGE = ("x1", "y1", "x2", "y2")
 RUN_BOX = ("run_west", "run_south", "run_east", "run_north")
 # A point lies in a polygon if an odd number of edges pass west of it. A polygon's run therefore
 # matters to all that lies east of it, as far as its ring reaches: its shadow.
@@ -20,7 +20,10 @@ SHADOW_BOX = ("run_west", "run_south", "shadow_east", "run_north")
 
 
 def split_runs(shapes: DataFrame) -> DataFrame:
-    """Replace `parts` by the run columns. Polygon runs are `filled`, and directed with the interior on their left."""
+    """Replace `parts` by runs: `part_no`, `first_vertex`, the vertices `xs` and `ys`, and the two boxes.
+
+    The runs of a polygon are `filled`, and directed with the interior on their left.
+    """
     kept = [*(name for name in shapes.columns if name != "parts"), "filled"]
     rings = (
         shapes.selectExpr(*kept[:-1], "geom_type = 'polygon' AS filled", "posexplode(parts) AS (part_no, part)")
@@ -35,12 +38,12 @@ def split_runs(shapes: DataFrame) -> DataFrame:
         )
     )
     places = f"sequence(start, least(start + {EDGES_PER_RUN}, size(ring_xs) - 1))"
-    piece = f"struct(start AS start, transform({places}, i -> ring_xs[i]) AS xs, transform({places}, i -> ring_ys[i]) AS ys)"
+    xs, ys = (f"transform({places}, i -> ring_{name}[i]) AS {name}" for name in ("xs", "ys"))
+    piece = f"struct(start AS start, {xs}, {ys})"
     pieces = f"transform(sequence(0, size(ring_xs) - 2, {EDGES_PER_RUN}), start -> {piece})"
     whole = "array(struct(0 AS start, ring_xs AS xs, ring_ys AS ys))"
-    runs = rings.selectExpr(
-        *kept, "part_no", "backwards", "ring_east", f"inline(if(size(ring_xs) > {EDGES_PER_RUN + 1}, {pieces}, {whole}))"
-    )
+    cut = f"inline(if(size(ring_xs) > {EDGES_PER_RUN + 1}, {pieces}, {whole}))"
+    runs = rings.selectExpr(*kept, "part_no", "backwards", "ring_east", cut)
     return runs.selectExpr(
         *kept,
         "part_no",
@@ -60,12 +63,19 @@ def split_edges(runs: DataFrame) -> DataFrame:
 
     For lines, `segment_no` is the edge's place in its part.
     """
-    kept = [name for name in runs.columns if name not in RUN_COLUMNS[1:]]
+    kept = [name for name in runs.columns if name not in ("first_vertex", "xs", "ys", *RUN_BOX, *SHADOW_BOX)]
     following = "least(edge_no + 1, size(xs) - 1)"
     return (
         runs.selectExpr("*", "posexplode(xs) AS (edge_no, x1)")
         .where("edge_no = 0 OR edge_no < size(xs) - 1")
-        .selectExpr(*kept, "first_vertex + edge_no AS segment_no", "x1", "get(ys, edge_no) AS y1", f"get(xs, {following}) AS x2", f"get(ys, {following}) AS y2")
+        .selectExpr(
+            *kept,
+            "first_vertex + edge_no AS segment_no",
+            "x1",
+            "get(ys, edge_no) AS y1",
+            f"get(xs, {following}) AS x2",
+            f"get(ys, {following}) AS y2",
+        )
     )
 
 

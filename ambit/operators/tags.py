@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions.geometry import valid_geometry
+from ambit.functions.sql import aggregate
 from ambit.operators.joins import balanced_join
 from ambit.sources.scratch import materialize
-from ambit.sources.tables import ALL_TAGS
 
 FEATURE_TYPE = ("geom_type", "geo_feature", "feature_type")
 
@@ -30,10 +29,6 @@ def is_kept(n_rows: str, rare_up_to: int = RARE_UP_TO) -> str:
     return f"({n_rows} > {rare_up_to} AND feature_type != '{UNSPECIFIC}')"
 
 
-def tag_columns(rows: DataFrame) -> list[str]:
-    return [tag for tag in ALL_TAGS if tag in rows.columns]
-
-
 def column_tags(columns: Sequence[str]) -> str:
     """The non-null values of tag columns as an array of (geo_feature, feature_type)."""
     pairs = {tag: f"struct('{TAG_NAMES.get(tag, tag)}' AS geo_feature, `{tag}` AS feature_type)" for tag in columns}
@@ -45,15 +40,17 @@ def listed_tags(text: str) -> str:
 
     Text that is not wholly of that form has no pairs, and a repeated key keeps its first value.
     """
-    keys, values = (rf"transform(regexp_extract_all({text}, r'{_PAIR}', {group}), raw -> regexp_replace(raw, r'(?s)\\(.)', '$1'))" for group in (1, 2))
-    first_values = "transform(array_distinct(found.names), name -> struct(name AS geo_feature, found.texts[int(array_position(found.names, name)) - 1] AS feature_type))"
-    pairs = f"transform(array(struct({keys} AS names, {values} AS texts)), found -> {first_values})[0]"
+    unescaped = r"regexp_replace(raw, r'(?s)\\(.)', '$1')"
+    keys, values = (f"transform(regexp_extract_all({text}, r'{_PAIR}', {n}), raw -> {unescaped})" for n in (1, 2))
+    first_value = "found.texts[int(array_position(found.names, name)) - 1]"
+    tags = f"transform(array_distinct(found.names), name -> struct(name AS geo_feature, {first_value} AS feature_type))"
+    pairs = f"transform(array(struct({keys} AS names, {values} AS texts)), found -> {tags})[0]"
     return f"if(regexp_replace({text}, r'{_PAIR}', '') = '', {pairs}, array())"
 
 
 def count_tags(rows: DataFrame, tags: str) -> DataFrame:
     """`n_rows` per feature type, where `tags` is SQL for each row's array of tags. Reads no geometry."""
-    return rows.selectExpr("geom_type", f"inline({tags})").groupBy(*FEATURE_TYPE).agg(F.count("*").alias("n_rows"))
+    return aggregate(rows.selectExpr("geom_type", f"inline({tags})"), FEATURE_TYPE, n_rows="count(*)")
 
 
 def frequent_features(rows: DataFrame, tags: str, rare_up_to: int = RARE_UP_TO) -> DataFrame:

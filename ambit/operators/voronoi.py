@@ -1,25 +1,27 @@
-"""Voronoi cells in Web Mercator, bounded by a buffer."""
+"""Voronoi cells in Web Mercator, bounded by a buffer.
+
+A cell is an array of corners (x, y) around its position. Each corner also holds the offset (dx, dy)
+of the rival whose border leads on from it, or zeros for the buffer's own rim.
+"""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions import mercator, plane
 from ambit.functions.metrics import SIDE_ANGLE, SIDES
-from ambit.functions.sql import derive, double
+from ambit.functions.sql import aggregate, array_sum, derive, double, doubles
 from ambit.operators.box_join import Grid, box_join
 from ambit.operators.joins import balanced_join, spread
+from ambit.operators.neighbours import POSITION
 from ambit.sources.scratch import materialize
 
 # Widths in metres of the squares whose delegates give a first idea of each cell's size.
-_SQUARE_SIZES = (256, 64, 16, 4, 1, 0.25)
-_WORLD = Grid(0.5, extent=2.0**25, ratio=4)
-
-# A cell is an array of corners around its position. Each also names the rival whose border leads on from it.
-_CORNER = "named_struct('x', {}, 'y', {}, 'dx', {}, 'dy', {})"
+_SQUARE_WIDTHS = (256, 64, 16, 4, 1, 0.25)
+_ANY_REACH = Grid(0.5, extent=mercator.EXTENT, ratio=4)
+_CELL_TYPE = "array<struct<x: double, y: double, dx: double, dy: double>>"
 
 
 def cell_areas(positions: DataFrame, radius: float, rivals_at_once: int = 2000) -> DataFrame:
@@ -28,66 +30,82 @@ def cell_areas(positions: DataFrame, radius: float, rivals_at_once: int = 2000)
     A cell is its buffer cut by one half-plane per rival. A position with very many rivals has them
     cut in portions first, and keeps only those that shape the cell of their portion.
     """
-    sites = derive(spread(positions, "lon", "lat"), x=mercator.x("lon"), y=mercator.y("lat"))
+    sites = derive(spread(positions, *POSITION), x=mercator.x("lon"), y=mercator.y("lat"))
     others = sites.selectExpr("x AS rival_x", "y AS rival_y")
-    pairs = box_join(others, ("rival_x", "rival_y"), _with_reach(sites, radius), ("x - reach", "y - reach", "x + reach", "y + reach"), _WORLD)
-    offsets = pairs.selectExpr("lon", "lat", "rival_x - x AS dx", "rival_y - y AS dy", "reach")
-    rivals = materialize(offsets.where(f"{plane.length('dx', 'dy')} <= reach").drop("reach"))
+    box = ("x - reach", "y - reach", "x + reach", "y + reach")
+    pairs = box_join(others, others.columns, _with_reach(sites, radius), box, _ANY_REACH)
+    offsets = derive(pairs, dx="rival_x - x", dy="rival_y - y").where(f"{plane.length('dx', 'dy')} <= reach")
+    rivals = materialize(offsets.select(*POSITION, "dx", "dy"))
 
-    portions = rivals.groupBy("lon", "lat").agg(F.expr(f"ceil(count(*) / greatest({rivals_at_once}, sqrt(count(*)))) AS n_portions"))
-    crowded = portions.where("n_portions > 1")
+    n_portions = f"ceil(count(*) / greatest({rivals_at_once}, sqrt(count(*))))"
+    crowded = aggregate(rivals, POSITION, n_portions=n_portions).where("n_portions > 1")
     if not crowded.isEmpty():
-        marked = balanced_join(rivals, crowded, ["lon", "lat"], "left")
+        marked = balanced_join(rivals, crowded, POSITION, "left")
         divided = derive(marked.where("n_portions > 1"), portion="pmod(xxhash64(dx, dy), n_portions)")
-        shaping = _cells(divided, ["lon", "lat", "portion"], radius).selectExpr("lon", "lat", "inline(corners)")
-        rivals = marked.where("n_portions IS NULL").select(rivals.columns).unionByName(shaping.select(rivals.columns).distinct())
-    following = "corners[(i + 1) % size(corners)]"
-    area = f"aggregate(transform(corners, (corner, i) -> corner.x * {following}.y - corner.y * {following}.x), 0D, (total, term) -> total + term) / 2"
-    return _cells(rivals, ["lon", "lat"], radius).selectExpr("lon", "lat", f"{area} AS area")
+        shaping = _cells(divided, [*POSITION, "portion"], radius).selectExpr(*POSITION, "inline(cell)")
+        undivided = marked.where("n_portions IS NULL").drop("n_portions")
+        rivals = undivided.unionByName(shaping.select(rivals.columns).distinct())
+
+    following = "cell[(i + 1) % size(cell)]"
+    doubled = f"transform(cell, (corner, i) -> corner.x * {following}.y - corner.y * {following}.x)"
+    return _cells(rivals, list(POSITION), radius).selectExpr(*POSITION, f"{array_sum(doubled)} / 2 AS area")
 
 
 def _with_reach(sites: DataFrame, radius: float) -> DataFrame:
     """Add `reach`, beyond which no rival matters.
 
     Within a sector of 60 degrees, a cell ends no farther out than any rival in that sector, and a
-    rival matters only up to twice the cell's extent.
+    rival matters only up to twice the cell's extent. One delegate from each of the 25 squares around
+    a site, at several scales, is enough to find such rivals.
     """
+    square = ["width", "square_x", "square_y"]
     squares = derive(
-        sites.selectExpr("*", f"explode(array({', '.join(map(double, _SQUARE_SIZES))})) AS width"),
+        derive(sites, width=f"explode({doubles(_SQUARE_WIDTHS)})"),
         square_x="floor(x / width)",
         square_y="floor(y / width)",
         off_centre=plane.length("x / width - square_x - 0.5D", "y / width - square_y - 0.5D"),
     )
-    square = ["width", "square_x", "square_y"]
-    delegates = squares.groupBy(*square).agg(F.expr("min(struct(off_centre, x, y)) AS delegate"))
-    around = squares.selectExpr("*", "explode(sequence(0, 24)) AS place").selectExpr(
+    around = derive(squares, place="explode(sequence(0, 24))").selectExpr(
         *sites.columns, "width", "square_x + place % 5 - 2 AS square_x", "square_y + place div 5 - 2 AS square_y"
     )
     seen = derive(
-        balanced_join(around, delegates, square),
+        balanced_join(around, aggregate(squares, square, delegate="min(struct(off_centre, x, y))"), square),
         gap=plane.length("delegate.x - x", "delegate.y - y"),
         sector="pmod(floor(atan2(delegate.y - y, delegate.x - x) * 3 / pi()), 6)",
     )
     extents = (f"least(min(if(sector = {sector} AND gap > 0, gap, NULL)), {double(radius)})" for sector in range(6))
-    return materialize(seen.groupBy(*sites.columns).agg(F.expr(f"2.001D * greatest({', '.join(extents)}) AS reach")))
+    return materialize(aggregate(seen, sites.columns, reach=f"2.001D * greatest({', '.join(extents)})"))
+
+
+def _cells(rivals: DataFrame, key: list[str], radius: float) -> DataFrame:
+    """The `cell` left of the buffer after each rival, nearest first, has taken its half-plane."""
+    corners = (
+        _corner(double(radius * math.cos(k * SIDE_ANGLE)), double(radius * math.sin(k * SIDE_ANGLE)), "0D", "0D")
+        for k in range(SIDES)
+    )
+    buffer = f"CAST(array({', '.join(corners)}) AS {_CELL_TYPE})"
+    nearest_first = "sort_array(collect_list(struct(dx * dx + dy * dy AS square, dx, dy)))"
+    gathered = aggregate(spread(rivals, *key), key, rivals=nearest_first)
+    return gathered.selectExpr(*key, f"aggregate(rivals, {buffer}, (cell, rival) -> {_cut_by_rival()}) AS cell")
+
+
+def _corner(x: str, y: str, dx: str, dy: str) -> str:
+    return f"struct({x} AS x, {y} AS y, {dx} AS dx, {dy} AS dy)"
 
 
-def _cells(rivals: DataFrame, keys: list[str], radius: float) -> DataFrame:
-    """The `corners` left of the buffer after each rival (`dx`, `dy`), nearest first, has taken its half-plane."""
-    angles = (k * SIDE_ANGLE for k in range(SIDES))
-    buffer = ", ".join(_CORNER.format(double(radius * math.cos(angle)), double(radius * math.sin(angle)), "0D", "0D") for angle in angles)
+def _cut_by_rival() -> str:
+    """`cell` without what is nearer to `rival`: one step of Sutherland-Hodgman clipping."""
 
     def beyond(corner: str) -> str:
         return f"(({corner}.x - rival.dx / 2) * rival.dx + ({corner}.y - rival.dy / 2) * rival.dy)"
 
     following = "cell[(i + 1) % size(cell)]"
-    sides = f"transform(cell, (corner, i) -> struct(corner AS a, {following} AS b, {beyond('corner')} AS over_a, {beyond(following)} AS over_b))"
-    cut = [f"side.a.{axis} + (side.b.{axis} - side.a.{axis}) * side.over_a / (side.over_a - side.over_b)" for axis in "xy"]
+    side = f"struct(corner AS a, {following} AS b, {beyond('corner')} AS over_a, {beyond(following)} AS over_b)"
+    share = "side.over_a / (side.over_a - side.over_b)"
+    cut = [f"side.a.{axis} + (side.b.{axis} - side.a.{axis}) * {share}" for axis in "xy"]
     remains = f"""CASE WHEN side.over_a <= 0 AND side.over_b <= 0 THEN array(side.a)
-                       WHEN side.over_a <= 0 THEN array(side.a, {_CORNER.format(*cut, "rival.dx", "rival.dy")})
-                       WHEN side.over_b <= 0 THEN array({_CORNER.format(*cut, "side.a.dx", "side.a.dy")})
+                       WHEN side.over_a <= 0 THEN array(side.a, {_corner(*cut, "rival.dx", "rival.dy")})
+                       WHEN side.over_b <= 0 THEN array({_corner(*cut, "side.a.dx", "side.a.dy")})
                        ELSE array() END"""
-    step = f"if(exists(cell, corner -> {beyond('corner')} > 0), flatten(transform({sides}, side -> {remains})), cell)"
-    start = f"CAST(array({buffer}) AS array<struct<x: double, y: double, dx: double, dy: double>>)"
-    gathered = spread(rivals, *keys).groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(dx * dx + dy * dy AS square, dx, dy))) AS rivals"))
-    return gathered.selectExpr(*keys, f"aggregate(rivals, {start}, (cell, rival) -> {step}) AS corners")
+    clipped = f"flatten(transform(transform(cell, (corner, i) -> {side}), side -> {remains}))"
+    return f"if(exists(cell, corner -> {beyond('corner')} > 0), {clipped}, cell)"

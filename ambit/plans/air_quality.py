@@ -1,4 +1,7 @@
-"""PM2.5 in space: between neighbours, by district, on the grid and against the map context."""
+"""PM2.5 in space: between neighbours, by district, on the grid and against the map context.
+
+Distances are great-circle metres. Sensors that share a position are combined before any are paired.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +9,23 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambit.functions import time
-from ambit.functions.sql import clamp, derive, double
+from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.operators.buffers import per_location, positions_of
 from ambit.operators.joins import balanced_join, spread
-from ambit.operators.medians import median_without, middle_by_slot
-from ambit.operators.neighbours import AS_CENTRE, CENTRE, FROM_CENTRE, pairs_within
+from ambit.operators.medians import median_without, middle_values_by_slot
+from ambit.operators.neighbours import AS_CENTRE, CENTRE, FROM_CENTRE, POSITION, pairs_within, totals_within
+from ambit.operators.ordering import first_per_key
 from ambit.operators.polygons import points_in_polygons
 from ambit.plans.context import CONTEXT_COLUMN, measure_context
 from ambit.plans.features import districts, map_features
 from ambit.plans.readings import hourly_means, located_hourly_means, sensor_levels
-from ambit.plans.vectors import MIN_DEVIATION
+from ambit.plans.vectors import MIN_DEVIATION, column_moments
 from ambit.session import side_by_side
+from ambit.settings import setting
 from ambit.sources.scratch import materialize
-from ambit.sources.tables import read_grid, read_sensors
+from ambit.sources.tables import read_grid, read_sensors, union_all
 
 NEIGHBOUR_METRES = 1000
 MIN_NEIGHBOURS = 3
@@ -29,104 +33,169 @@ MIN_HOURS_PER_DAY = 18
 # The z-score beyond which a neighbourhood is significant at the 5% level.
 SIGNIFICANT = 1.96
 
+# Sums of three 32-bit hashes of its positions, which tell one neighbourhood from another.
+_NEIGHBOURHOOD = ("mark_0", "mark_1", "mark_2")
+
 
 def sensors_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """`sensor_id` and `district_fid` for every district that a sensor stands in or on the border of."""
     sensors = read_sensors(spark, data_dir)
-    return materialize(per_location(points_in_polygons(positions_of(sensors), districts(spark, data_dir)), sensors).select("sensor_id", "district_fid"))
+    by_position = points_in_polygons(positions_of(sensors), districts(spark, data_dir))
+    return materialize(per_location(by_position, sensors).select("sensor_id", "district_fid"))
 
 
 def district_daily_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 per district. Every sensor with enough hours on a day weighs the same, however often it reports."""
-    days = derive(hourly_means(spark, data_dir), observed_day=time.day_of_hour("hour")).groupBy("sensor_id", "observed_day")
-    daily = days.agg(F.expr("avg(pm25) AS pm25"), F.expr("count(*) AS n_hours")).where(f"n_hours >= {MIN_HOURS_PER_DAY}")
-    by_district = daily.join(sensors_in_districts(spark, data_dir), "sensor_id").groupBy("district_fid", "observed_day")
-    return by_district.agg(*map(F.expr, ("count(*) AS n_sensors", "avg(pm25) AS mean_pm25", "max(pm25) AS max_pm25")))
+    sensor_day = ["sensor_id", f"{time.day_of_hour('hour')} AS observed_day"]
+    daily = aggregate(hourly_means(spark, data_dir), sensor_day, pm25="avg(pm25)", n_hours="count(*)")
+    return aggregate(
+        daily.where(f"n_hours >= {MIN_HOURS_PER_DAY}").join(sensors_in_districts(spark, data_dir), "sensor_id"),
+        ["district_fid", "observed_day"],
+        n_sensors="count(*)",
+        mean_pm25="avg(pm25)",
+        max_pm25="max(pm25)",
+    )
 
 
 def neighbour_agreement(spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES) -> DataFrame:
     """Compare each sensor with the hourly median of its neighbours, to expose indoor or badly calibrated devices.
 
-    The middle values are found once per position, with its own sensors included. Leaving one sensor out
-    only shifts the median among those, so a crowd at one position is not compared pair by pair.
+    Sensors in a crowd have the same neighbourhood, themselves included, and its middle values are found
+    once. Leaving one sensor out only shifts the median among those.
     """
-    means = derive(located_hourly_means(spark, data_dir), day="floor(hour / 24)", slot="int(pmod(hour, 24))")
-    by_slot = ", ".join(f"max(if(slot = {slot}, pm25, NULL))" for slot in range(24))
-    days = means.groupBy("sensor_id", "day").agg(F.expr(f"array({by_slot}) AS series"))
     sensors = read_sensors(spark, data_dir)
-    near = materialize(pairs_within(spread(sensors, "sensor_id"), positions_of(sensors).selectExpr(*AS_CENTRE), radius).selectExpr("sensor_id", *FROM_CENTRE))
-    sizes = near.groupBy("lon", "lat").agg(F.expr("count(*) AS n_series"))
-    middles = middle_by_slot(balanced_join(near, days, ["sensor_id"]), ["lon", "lat", "day"], sizes).where(f"n_values > {MIN_NEIGHBOURS}")
-    compared = balanced_join(means, materialize(middles), ["lon", "lat", "day", "slot"])
-    aggregates = ("count(*) AS n_hours", "avg(pm25) AS own_mean", f"avg({median_without('pm25')}) AS neighbour_mean")
-    return compared.groupBy("sensor_id").agg(*map(F.expr, aggregates)).selectExpr("*", "try_divide(own_mean, neighbour_mean) AS ratio")
+    means, neighbourhoods = side_by_side(
+        spark, partial(located_hourly_means, spark, data_dir), partial(_neighbourhoods, sensors, radius)
+    )
+    means = derive(means, day="floor(hour / 24)", slot="int(pmod(hour, 24))")
+    middles = _hourly_middles(means, sensors, neighbourhoods, radius)
+    compared = balanced_join(balanced_join(means, neighbourhoods, POSITION), middles, [*_NEIGHBOURHOOD, "day", "slot"])
+    benchmark = f"avg({median_without('pm25')})"
+    averages = aggregate(compared, ["sensor_id"], n_hours="count(*)", own_mean="avg(pm25)", neighbour_mean=benchmark)
+    return derive(averages, ratio="try_divide(own_mean, neighbour_mean)")
 
 
-def _position_hours(means: DataFrame) -> DataFrame:
-    return means.groupBy("lon", "lat", "hour").agg(F.expr("count(*) AS n_sensors"), F.expr("sum(pm25) AS total"))
+def _neighbourhoods(sensors: DataFrame, radius: int) -> DataFrame:
+    """The positions with enough sensors near them, with their number `n_near` and the marks of that set."""
+    marks = {name: f"shiftright(xxhash64({seed}, lon, lat), 32)" for seed, name in enumerate(_NEIGHBOURHOOD)}
+    sites = derive(aggregate(sensors, POSITION, n_near="count(*)"), **marks)
+    return materialize(totals_within(sites, radius, ["n_near", *marks]).where(f"n_near > {MIN_NEIGHBOURS}"))
 
 
-def _weighted_sums(position_hours: DataFrame, pairs: DataFrame, powers: Sequence[int]) -> DataFrame:
-    """Per centre position and hour: `n_sensors`, and for each power the sums `weight_<power>` and `total_<power>`."""
-    weights = materialize(pairs.selectExpr(*CENTRE, "lon", "lat", *(f"pow(greatest(distance, 1D), {-power}) AS w{power}" for power in powers)))
-    sums = [f"sum({term} * w{power}) AS {name}_{power}" for power in powers for name, term in (("weight", "n_sensors"), ("total", "total"))]
-    contributions = balanced_join(spread(position_hours, "hour", "lon", "lat"), weights, ["lon", "lat"])
-    return contributions.groupBy(*map(F.expr, FROM_CENTRE), "hour").agg(*map(F.expr, ["sum(n_sensors) AS n_sensors", *sums]))
+def _hourly_middles(means: DataFrame, sensors: DataFrame, neighbourhoods: DataFrame, radius: int) -> DataFrame:
+    """The middle values of each neighbourhood and hour. Means travel as one array per sensor and day."""
+    by_slot = ", ".join(f"max(if(slot = {slot}, pm25, NULL))" for slot in range(24))
+    days = aggregate(means, ["sensor_id", "day"], series=f"array({by_slot})")
+    small = f"n_near <= {setting(means.sparkSession, 'rowsInMemory') // 24} AS small"
+    centres = first_per_key(neighbourhoods, _NEIGHBOURHOOD, "struct(lon, lat)").selectExpr(
+        *_NEIGHBOURHOOD, *AS_CENTRE, small
+    )
+    members = pairs_within(spread(sensors, "sensor_id"), centres, radius).select(*_NEIGHBOURHOOD, "small", "sensor_id")
+    series = balanced_join(members, materialize(days), ["sensor_id"])
+    middles = union_all(
+        middle_values_by_slot(series.where(f"small = {is_small}"), [*_NEIGHBOURHOOD, "day"], is_small)
+        for is_small in ([True] if centres.where("NOT small").isEmpty() else [True, False])
+    )
+    return materialize(middles.where(f"n_values > {MIN_NEIGHBOURS}"))
 
 
 def pm25_idw_grid(spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES) -> DataFrame:
     """Hourly PM2.5 on the prediction grid by inverse squared distance: the baseline that uses no map context."""
-    grid = read_grid(spark, data_dir)
-    pairs = pairs_within(positions_of(read_sensors(spark, data_dir)), positions_of(grid).selectExpr(*AS_CENTRE), radius)
-    sums = _weighted_sums(_position_hours(located_hourly_means(spark, data_dir)), pairs, [2])
-    return per_location(sums, grid).selectExpr("grid_id", f"{time.hour_start('hour')} AS hour_start", "n_sensors", "total_2 / weight_2 AS pm25")
+    grid, sensors = read_grid(spark, data_dir), read_sensors(spark, data_dir)
+    means, weights = side_by_side(
+        spark, partial(located_hourly_means, spark, data_dir), partial(_distance_weights, sensors, grid, radius, [2])
+    )
+    return per_location(_weighted_sums(_position_hours(means), weights, [2]), grid).selectExpr(
+        "grid_id", f"{time.hour_start('hour')} AS hour_start", "n_sensors", "total_2 / weight_2 AS pm25"
+    )
 
 
-def idw_leave_one_out(spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES, powers: Sequence[int] = (1, 2, 3)) -> DataFrame:
+def idw_leave_one_out(
+    spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES, powers: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
     """Daily errors of inverse-distance interpolation for several powers, predicting each sensor from the others."""
-    means, positions = located_hourly_means(spark, data_dir), positions_of(read_sensors(spark, data_dir))
-    position_hours, key = _position_hours(means), ["lon", "lat", "hour"]
-    pairs = pairs_within(positions, positions.selectExpr(*AS_CENTRE), radius).where("lon != centre_lon OR lat != centre_lat")
-    sums = position_hours.join(_weighted_sums(position_hours, pairs, powers).drop("n_sensors"), key, "left")
-    # The other sensors at a sensor's own position have weight 1.
-    errors = ", ".join(
-        f"{power}, try_divide(coalesce(total_{power}, 0) + (total - pm25), coalesce(weight_{power}, 0) + (n_sensors - 1)) - pm25" for power in powers
+    sensors, key = read_sensors(spark, data_dir), [*POSITION, "hour"]
+    means, weights = side_by_side(
+        spark,
+        partial(located_hourly_means, spark, data_dir),
+        partial(_distance_weights, sensors, sensors, radius, powers),
+    )
+    here = _position_hours(means)
+    elsewhere = _weighted_sums(here, weights.where("lon != centre_lon OR lat != centre_lat"), powers)
+
+    def error(power: int) -> str:
+        """The other sensors at a sensor's own position have weight 1."""
+        total = f"coalesce(total_{power}, 0) + (total - pm25)"
+        return f"{power}, try_divide({total}, coalesce(weight_{power}, 0) + (n_sensors - 1)) - pm25"
+
+    errors = balanced_join(here.join(elsewhere.drop("n_sensors"), key, "left"), means, key).selectExpr(
+        "hour", f"stack({len(powers)}, {', '.join(map(error, powers))}) AS (idw_power, error)"
+    )
+    return aggregate(
+        errors.where("error IS NOT NULL"),
+        ["idw_power", f"{time.day_of_hour('hour')} AS observed_day"],
+        n_predictions="count(*)",
+        mae="avg(abs(error))",
+        rmse="sqrt(avg(error * error))",
+    )
+
+
+def _position_hours(means: DataFrame) -> DataFrame:
+    return aggregate(means, [*POSITION, "hour"], n_sensors="count(*)", total="sum(pm25)")
+
+
+def _distance_weights(sensors: DataFrame, targets: DataFrame, radius: int, powers: Sequence[int]) -> DataFrame:
+    """For each sensor position and target position near it, the weight `w<power>`."""
+    pairs = pairs_within(spread(positions_of(sensors), *POSITION), positions_of(targets).selectExpr(*AS_CENTRE), radius)
+    weights = (f"pow(greatest(distance, 1D), {-power}) AS w{power}" for power in powers)
+    return materialize(pairs.selectExpr(*CENTRE, *POSITION, *weights))
+
+
+def _weighted_sums(position_hours: DataFrame, weights: DataFrame, powers: Sequence[int]) -> DataFrame:
+    """Per target position and hour: `n_sensors`, and for each power the sums `weight_<power>` and `total_<power>`."""
+    return aggregate(
+        balanced_join(spread(position_hours, "hour", "floor(lon * 20)", "floor(lat * 20)"), weights, POSITION),
+        [*FROM_CENTRE, "hour"],
+        n_sensors="sum(n_sensors)",
+        **{f"weight_{power}": f"sum(n_sensors * w{power})" for power in powers},
+        **{f"total_{power}": f"sum(total * w{power})" for power in powers},
     )
-    scored = balanced_join(sums, means, key).selectExpr(f"{time.day_of_hour('hour')} AS observed_day", f"stack({len(powers)}, {errors}) AS (idw_power, error)")
-    aggregates = ("count(*) AS n_predictions", "avg(abs(error)) AS mae", "sqrt(avg(error * error)) AS rmse")
-    return scored.where("error IS NOT NULL").groupBy("idw_power", "observed_day").agg(*map(F.expr, aggregates))
 
 
 def pm25_variogram(spark: SparkSession, data_dir: str, max_distance: int = 3000, bin_width: int = 250) -> DataFrame:
     """How the differences between sensors' levels grow with distance, to choose buffer and interpolation radii.
 
-    Positions are paired, not sensors: the count, mean and variance at each give the sums over all their pairs.
+    The count, mean and variance at two positions give the sums over all pairs of their sensors.
     """
-    moments = ("count(*) AS n", "avg(level) AS level", "var_pop(level) AS variance")
-    sites = sensor_levels(spark, data_dir).groupBy("lon", "lat").agg(*map(F.expr, moments))
+    sites = aggregate(sensor_levels(spark, data_dir), POSITION, n="count(*)", mean="avg(level)", var="var_pop(level)")
     centres = sites.selectExpr(*(f"{name} AS centre_{name}" for name in sites.columns))
-    pairs = pairs_within(spread(sites, "lon", "lat"), centres, max_distance)
+    pairs = pairs_within(spread(sites, *POSITION), centres, max_distance)
     pairs = derive(
         pairs.where(f"distance < {max_distance} AND (lon < centre_lon OR lon = centre_lon AND lat <= centre_lat)"),
-        bin_start=f"int(floor(distance / {bin_width}) * {bin_width})",
         same="lon = centre_lon AND lat = centre_lat",
         n_pairs="if(same, n * (n - 1) div 2, n * centre_n)",
-        squares="n * centre_n * (variance + centre_variance + pow(level - centre_level, 2)) / if(same, 2, 1)",
+        squares="n * centre_n * (var + centre_var + pow(mean - centre_mean, 2)) / if(same, 2, 1)",
+    )
+    return aggregate(
+        pairs.where("n_pairs > 0"),
+        [f"int(floor(distance / {bin_width}) * {bin_width}) AS bin_start"],
+        n_pairs="sum(n_pairs)",
+        mean_distance="sum(n_pairs * distance) / sum(n_pairs)",
+        semivariance="sum(squares) / sum(n_pairs) / 2",
     )
-    aggregates = ("sum(n_pairs) AS n_pairs", "sum(n_pairs * distance) / sum(n_pairs) AS mean_distance", "sum(squares) / sum(n_pairs) / 2 AS semivariance")
-    return pairs.groupBy("bin_start").agg(*map(F.expr, aggregates))
 
 
 def pm25_hotspots(spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES) -> DataFrame:
     """The Getis-Ord statistic of each sensor's neighbourhood: where levels are together unusually high or low."""
     levels = sensor_levels(spark, data_dir)
     n, mean, deviation = _level_moments(levels)
-    sites = levels.groupBy("lon", "lat").agg(F.expr("count(*) AS n_near"), F.expr(f"sum(level - {mean}) AS excess"))
-    near = pairs_within(spread(sites, "lon", "lat"), sites.selectExpr(*AS_CENTRE), radius).groupBy(*map(F.expr, FROM_CENTRE))
+    sites = aggregate(levels, POSITION, n_near="count(*)", excess=f"sum(level - {mean})")
+    statistic = f"excess / {deviation} * sqrt({n - 1} / (double(n_near) * ({n} - n_near)))"
+    limit = double(SIGNIFICANT)
     scores = derive(
-        near.agg(F.expr("sum(n_near) AS n_near"), F.expr("sum(excess) AS excess")),
-        z_score=f"if(n_near < {n} AND {deviation} >= 1e-6D, excess / {deviation} * sqrt({n - 1} / (double(n_near) * ({n} - n_near))), NULL)",
-        spot=f"CASE WHEN z_score > {double(SIGNIFICANT)} THEN 'hot' WHEN z_score < {double(-SIGNIFICANT)} THEN 'cold' ELSE 'none' END",
+        totals_within(sites, radius, ["n_near", "excess"]),
+        z_score=f"if(n_near < {n} AND {deviation} >= 1e-6D, {statistic}, NULL)",
+        spot=f"CASE WHEN z_score > {limit} THEN 'hot' WHEN z_score < -{limit} THEN 'cold' ELSE 'none' END",
     )
     return per_location(scores, levels).select("sensor_id", "n_near", "z_score", "spot")
 
@@ -136,16 +205,14 @@ def context_pm25_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sensors without a row in a column count as zeros through the formulas alone, so the table stays sparse.
     """
-    levels, features = side_by_side(spark, partial(sensor_levels, spark, data_dir), partial(map_features, spark, data_dir))
-    n, mean, deviation = _level_moments(levels)
-    moments = ("count(*) AS n_present", "avg(value) AS average", "var_pop(value) AS variance", f"avg(value * (level - {mean})) AS product")
-    columns = derive(
-        measure_context(levels, features).groupBy(*CONTEXT_COLUMN).agg(*map(F.expr, moments)),
-        share=f"n_present / {n}",
-        deviation="sqrt(share * (variance + (1 - share) * average * average))",
-        correlation=f"if(least(deviation, {deviation}) < {double(MIN_DEVIATION)}, NULL, {clamp(f'share * product / (deviation * {deviation})', -1, 1)})",
+    levels, features = side_by_side(
+        spark, partial(sensor_levels, spark, data_dir), partial(map_features, spark, data_dir)
     )
-    return columns.select(*CONTEXT_COLUMN, "n_present", "correlation")
+    n, mean, deviation = _level_moments(levels)
+    columns = column_moments(measure_context(levels, features), n, covariance=f"sum(value * (level - {mean})) / {n}")
+    varies = f"least(deviation, {deviation}) >= {double(MIN_DEVIATION)}"
+    correlation = clamp(f"covariance / (deviation * {deviation})", -1, 1)
+    return columns.selectExpr(*CONTEXT_COLUMN, "n_present", f"if({varies}, {correlation}, NULL) AS correlation")
 
 
 def _level_moments(levels: DataFrame) -> tuple[int, str, str]:

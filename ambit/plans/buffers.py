@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ambit.functions import mercator, plane
 from ambit.functions.metrics import GEODESIC, PLANAR, SIDES, Metric, buffer_area
 from ambit.functions.overlap import with_overlap_share
-from ambit.functions.sql import derive, double
+from ambit.functions.sql import double
 from ambit.operators.box_join import Grid, box_join
 from ambit.operators.buffers import RADII, draw_buffers
 from ambit.operators.joins import spread
@@ -26,15 +26,22 @@ def store_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric, st
 
 def _corners(buffers: DataFrame, *columns: str) -> DataFrame:
     vertices = vertices_of(buffers.selectExpr(f"struct({', '.join(columns)}) AS buffer", "polygon AS parts"), "buffer")
-    return vertices.where(f"vertex_no < {SIDES}").selectExpr("buffer.*", "vertex_no", "lon AS vertex_lon", "lat AS vertex_lat")
+    return vertices.where(f"vertex_no < {SIDES}").selectExpr(
+        "buffer.*", "vertex_no", "lon AS vertex_lon", "lat AS vertex_lat"
+    )
 
 
-def planar_buffers(spark: SparkSession, data_dir: str, out_dir: str | None = None, radii: Sequence[int] = RADII) -> DataFrame:
+def planar_buffers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, radii: Sequence[int] = RADII
+) -> DataFrame:
     """Store buffers with radii in Web Mercator metres around every sensor, and list their vertices."""
-    return _corners(store_buffers(read_sensors(spark, data_dir), radii, PLANAR, Store(spark, out_dir)), "sensor_id", "buffer_size")
+    buffers = store_buffers(read_sensors(spark, data_dir), radii, PLANAR, Store(spark, out_dir))
+    return _corners(buffers, "sensor_id", "buffer_size")
 
 
-def geodesic_buffers(spark: SparkSession, data_dir: str, out_dir: str | None = None, radii: Sequence[int] = RADII) -> DataFrame:
+def geodesic_buffers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, radii: Sequence[int] = RADII
+) -> DataFrame:
     """Store buffers with radii in ground metres around the locations of both sets, and list their vertices."""
     store = Store(spark, out_dir)
     locations = location_sets_union(spark, data_dir, store.root).where(IN_RANGE)
@@ -44,9 +51,16 @@ def geodesic_buffers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def buffer_overlaps(spark: SparkSession, data_dir: str, radius: int = 500) -> DataFrame:
     """The pairs of sensors whose buffers share at least a square metre, and so describe partly the same place."""
     sensors = read_sensors(spark, data_dir)
-    first, second = (sensors.selectExpr(f"sensor_id AS sensor_{side}", f"{mercator.x('lon')} AS {side}x", f"{mercator.y('lat')} AS {side}y") for side in "ab")
+    first, second = (
+        sensors.selectExpr(
+            f"sensor_id AS sensor_{side}", f"{mercator.x('lon')} AS {side}x", f"{mercator.y('lat')} AS {side}y"
+        )
+        for side in "ab"
+    )
     reach = [f"b{axis} {sign} {2 * radius}" for sign in "-+" for axis in "xy"]
-    pairs = box_join(spread(first, "sensor_a"), ("ax", "ay"), second, reach, Grid(2 * radius, extent=2.0**25))
-    offsets = derive(pairs, dx=f"(bx - ax) / {radius}", dy=f"(by - ay) / {radius}").where(f"sensor_a < sensor_b AND {plane.length('dx', 'dy')} < 2")
-    shares = with_overlap_share(offsets.select("sensor_a", "sensor_b", "dx", "dy"), at_least=1 / buffer_area(radius))
-    return shares.selectExpr("sensor_a", "sensor_b", f"share * {double(buffer_area(radius))} AS overlap_area", "share AS overlap_share")
+    pairs = box_join(spread(first, "sensor_a"), ("ax", "ay"), second, reach, Grid(2 * radius, mercator.EXTENT))
+    offsets = pairs.selectExpr("sensor_a", "sensor_b", f"(bx - ax) / {radius} AS dx", f"(by - ay) / {radius} AS dy")
+    close = offsets.where(f"sensor_a < sensor_b AND {plane.length('dx', 'dy')} < 2")
+    return with_overlap_share(close, at_least=1 / buffer_area(radius)).selectExpr(
+        "sensor_a", "sensor_b", f"share * {double(buffer_area(radius))} AS overlap_area", "share AS overlap_share"
+    )

@@ -10,15 +10,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ambit.functions.geometry import GEOMETRY_COLUMNS
 from ambit.functions.metrics import GEODESIC, PLANAR, Metric
+from ambit.functions.sql import aggregate, derive
 from ambit.operators.buffers import RADII, Buffers, per_location, position_buffers
-from ambit.operators.overlay import overlay
+from ambit.operators.overlay import overlay, overlay_totals
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.buffers import store_buffers
-from ambit.plans.features import build_layer_features, map_features
+from ambit.plans.features import MEASURED_COLUMNS, build_layer_features, map_features
 from ambit.plans.locations import checked_locations, location_sets_union
 from ambit.session import side_by_side
 from ambit.sources.store import Store, with_gid
@@ -26,27 +25,33 @@ from ambit.sources.tables import IN_RANGE, KINDS, check_kinds, read_sensors, uni
 
 CONTEXT_COLUMN = (*FEATURE_TYPE, "buffer_size")
 CONTEXT_KEY = ("sensor_id", *CONTEXT_COLUMN)
-CONTEXT_SCHEMA = "sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int, value double"
+CONTEXT_SCHEMA = (
+    "sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int, value double"
+)
 CONTEXT_TABLE = "geographic_features"
+PAIR_COLUMNS = ("sensor_id", "lon", "lat", "buffer_size", "geom_type", "ogc_fid", *FEATURE_TYPE[1:], "value")
 
 
 def feature_pairs(buffers: Buffers, features: DataFrame) -> DataFrame:
     """The `value` that each single feature contributes to each buffer it meets."""
-    return overlay(buffers, features.select("ogc_fid", *FEATURE_TYPE, *GEOMETRY_COLUMNS)).drop("within")
+    return overlay(buffers, features.selectExpr(*MEASURED_COLUMNS)).drop("within")
 
 
-def measure_context(locations: DataFrame, features: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR) -> DataFrame:
+def measure_context(
+    locations: DataFrame, features: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR
+) -> DataFrame:
     """The context rows of each row of `locations`, whose columns other than `lon` and `lat` come first."""
     return _context(position_buffers(locations, radii, metric), locations, features)
 
 
 def _context(buffers: Buffers, locations: DataFrame, features: DataFrame) -> DataFrame:
-    totals = total_by(feature_pairs(buffers, features), "lon", "lat", *CONTEXT_COLUMN)
+    totals = overlay_totals(buffers, features.selectExpr(*MEASURED_COLUMNS), FEATURE_TYPE)
     return per_location(totals, locations).select(*locations.drop("lon", "lat").columns, *CONTEXT_COLUMN, "value")
 
 
-def total_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("sum(value) AS value"))
+def per_sensor(rows: DataFrame) -> DataFrame:
+    """Add up pairs, or the context of a sensor's several positions."""
+    return aggregate(rows, CONTEXT_KEY, value="sum(value)")
 
 
 def sensor_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +63,17 @@ def result_table(kind: str) -> str:
     return f"{kind}_{CONTEXT_TABLE}"
 
 
-def publish_context(store: Store) -> DataFrame | None:
-    """Replace the merged table with the union of the three kinds' results, or do nothing while one is unfinished."""
-    if not all(store.has(result_table(kind)) for kind in KINDS):
-        return None
-    return store.replace(CONTEXT_TABLE, with_gid(union_all(store.read(result_table(kind)) for kind in KINDS))).drop("gid")
+def _publish(store: Store) -> DataFrame:
+    """The union of the finished kinds' results. Once all three are there, it replaces the merged table."""
+    finished = [store.read(result_table(kind)) for kind in KINDS if store.has(result_table(kind))]
+    if len(finished) < len(KINDS):
+        return union_all(finished)
+    return store.replace(CONTEXT_TABLE, with_gid(union_all(finished))).drop("gid")
 
 
 def _stored_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric, store: Store) -> Buffers:
-    return Buffers(store_buffers(locations, radii, metric, store).select("lon", "lat", "buffer_size").distinct(), radii, metric)
+    stored = store_buffers(locations, radii, metric, store)
+    return Buffers(stored.select("lon", "lat", "buffer_size").distinct(), radii, metric)
 
 
 def planar_context(
@@ -80,29 +87,36 @@ def planar_context(
     """The whole route in Web Mercator, from raw layers to the stored table `geographic_features`.
 
     On the way it replaces the buffer table, and a feature table and a result table per geometry kind.
-    While any kind has no result yet, the results of `kinds` are returned and nothing is merged.
+    While any kind has no result yet, the finished ones are returned and nothing is merged.
     """
     store = Store(spark, out_dir)
     sensors = checked_locations(spark, data_dir, location_table).where(IN_RANGE)
     buffers = _stored_buffers(sensors, radii, PLANAR, store)
 
-    def run(kind: str) -> DataFrame:
-        return store.replace(result_table(kind), _context(buffers, sensors, build_layer_features(spark, data_dir, store, kind)))
+    def run(kind: str) -> None:
+        features = build_layer_features(spark, data_dir, store, kind)
+        store.replace(result_table(kind), _context(buffers, sensors, features))
 
-    results = side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds)))
-    return publish_context(store) or union_all(results)
+    side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds)))
+    return _publish(store)
 
 
-def resume_planar_context(spark: SparkSession, data_dir: str, out_dir: str, location_table: str = "sensor_locations") -> DataFrame:
+def resume_planar_context(
+    spark: SparkSession, data_dir: str, out_dir: str, location_table: str = "sensor_locations"
+) -> DataFrame:
     """Finish a stopped run of `planar_context` in its own `out_dir`, skipping the kinds that are complete."""
     store = Store(spark, out_dir)
     if unfinished := [kind for kind in KINDS if not store.has(result_table(kind))]:
         return planar_context(spark, data_dir, out_dir, unfinished, location_table=location_table)
-    return store.read(CONTEXT_TABLE).drop("gid") if store.has(CONTEXT_TABLE) else publish_context(store)
+    return store.read(CONTEXT_TABLE).drop("gid") if store.has(CONTEXT_TABLE) else _publish(store)
 
 
 def geodesic_pair_measures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, kinds: Sequence[str] = KINDS, radii: Sequence[int] = RADII
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    kinds: Sequence[str] = KINDS,
+    radii: Sequence[int] = RADII,
 ) -> DataFrame:
     """Store what each single feature contributes to each ground-metre buffer, in one table `<kind>_pairs` per kind."""
     store = Store(spark, out_dir)
@@ -111,14 +125,17 @@ def geodesic_pair_measures(
 
     def run(kind: str) -> DataFrame:
         pairs = per_location(feature_pairs(buffers, build_layer_features(spark, data_dir, store, kind)), locations)
-        columns = ("sensor_id", "lon", "lat", "buffer_size", "geom_type", "ogc_fid", "geo_feature", "feature_type", "value")
-        return store.replace(f"{kind}_pairs", pairs.select(*columns))
+        return store.replace(f"{kind}_pairs", pairs.select(*PAIR_COLUMNS))
 
     return union_all(side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds))))
 
 
 def geodesic_context(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, kinds: Sequence[str] = KINDS, radii: Sequence[int] = RADII
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    kinds: Sequence[str] = KINDS,
+    radii: Sequence[int] = RADII,
 ) -> DataFrame:
     """The whole route in true ground units, for both location sets; a sensor with two positions adds up both.
 
@@ -126,20 +143,27 @@ def geodesic_context(
     """
     store = Store(spark, out_dir)
     geodesic_pair_measures(spark, data_dir, store.root, kinds, radii)
-    totals = (partial(store.replace, result_table(kind), total_by(store.read(f"{kind}_pairs"), *CONTEXT_KEY)) for kind in kinds)
-    results = side_by_side(spark, *totals)
-    return publish_context(store) or union_all(results)
+
+    def add_up(kind: str) -> None:
+        store.replace(result_table(kind), per_sensor(store.read(f"{kind}_pairs")))
+
+    side_by_side(spark, *(partial(add_up, kind) for kind in kinds))
+    return _publish(store)
 
 
 def planar_geodesic_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sensor's Web Mercator totals depart from those in true ground units."""
     sensors, features = read_sensors(spark, data_dir), map_features(spark, data_dir)
 
-    def contributions(metric: Metric) -> DataFrame:
-        return feature_pairs(position_buffers(sensors, RADII, metric), features).withColumnRenamed("value", metric.name)
+    def totals(metric: Metric) -> DataFrame:
+        by_kind = overlay_totals(position_buffers(sensors, RADII, metric), features, ["geom_type"])
+        return by_kind.withColumnRenamed("value", metric.name)
 
-    both = union_all(side_by_side(spark, partial(contributions, PLANAR), partial(contributions, GEODESIC)))
-    sums = (F.expr(f"coalesce(sum({metric.name}), 0D) AS {metric.name}_total") for metric in (PLANAR, GEODESIC))
-    return per_location(both.groupBy("lon", "lat", "geom_type", "buffer_size").agg(*sums), sensors).selectExpr(
-        "sensor_id", "geom_type", "buffer_size", "planar_total", "geodesic_total", "if(geodesic_total < 1, NULL, planar_total / geodesic_total) AS ratio"
+    compared = aggregate(
+        union_all(side_by_side(spark, partial(totals, PLANAR), partial(totals, GEODESIC))),
+        ["lon", "lat", "geom_type", "buffer_size"],
+        planar_total="coalesce(sum(planar), 0D)",
+        geodesic_total="coalesce(sum(geodesic), 0D)",
     )
+    ratios = derive(compared, ratio="if(geodesic_total < 1, NULL, planar_total / geodesic_total)")
+    return per_location(ratios, sensors).select("sensor_id", *ratios.drop("lon", "lat").columns)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import geometry
 from ambit.operators.buffers import RADII
-from ambit.plans.context import CONTEXT_KEY, measure_context, total_by
+from ambit.plans.context import CONTEXT_KEY, measure_context, per_sensor
 from ambit.plans.features import build_layer_features
 from ambit.session import side_by_side
 from ambit.sources.database import Database, kind_of, read_feature_table
@@ -31,11 +30,17 @@ def load_features(spark: SparkSession, source: Store | Database, feature_table:
     if isinstance(source, Store):
         return source.read(feature_table)
     rows = read_feature_table(spark, source, feature_table).selectExpr("*", f"'{kind}' AS geom_type")
-    return materialize(geometry.valid_shapes(rows, "monotonically_increasing_id() AS ogc_fid", "geo_feature", "feature_type"))
+    row_key = "monotonically_increasing_id() AS ogc_fid"
+    return materialize(geometry.valid_shapes(rows, row_key, "geo_feature", "feature_type"))
 
 
 def run_context_job(
-    spark: SparkSession, location_file: str, feature_table: str, out_path: str, source: Store | Database, radii: Sequence[int] = RADII
+    spark: SparkSession,
+    location_file: str,
+    feature_table: str,
+    out_path: str,
+    source: Store | Database,
+    radii: Sequence[int] = RADII,
 ) -> RunFolder:
     """Measure one feature table around the locations of a CSV file, and write the result to a new run folder.
 
@@ -43,18 +48,19 @@ def run_context_job(
     """
     features = load_features(spark, source, feature_table)
     locations = materialize(read_location_csv(spark, location_file).distinct())
-    context = total_by(measure_context(locations, features, radii), *CONTEXT_KEY)
+    context = per_sensor(measure_context(locations, features, radii))
     result = context.selectExpr(*CONTEXT_KEY, f"CAST(value AS {_value_type(kind_of(feature_table))}) AS value")
     return write_run_folder(result, out_path, feature_table)
 
 
 def _run_on_deliveries(spark: SparkSession, data_dir: str, store: Store, kinds: Sequence[str]) -> list[RunFolder]:
     """Gather the delivered files into one location CSV, build the feature tables, and run a job per kind."""
-    location_file = store.path(f"locations-{uuid4().hex}.csv")
+    location_file = store.next_version("location_csv")
     delivered = delivered_locations(read_table(spark, data_dir, "location_lines")).where("defect IS NULL")
     builds = (partial(build_layer_features, spark, data_dir, store, kind) for kind in kinds)
     side_by_side(spark, partial(write_location_csv, delivered, location_file), *builds)
-    return side_by_side(spark, *(partial(run_context_job, spark, location_file, f"{kind}_features", store.path("results"), store) for kind in kinds))
+    job = partial(run_context_job, spark, location_file, out_path=store.path("results"), source=store)
+    return side_by_side(spark, *(partial(job, f"{kind}_features") for kind in kinds))
 
 
 def _context_job(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -> DataFrame:

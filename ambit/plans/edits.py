@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.geometry import from_hex
+from ambit.functions.sql import derive
 from ambit.operators.joins import balanced_join
 from ambit.operators.ordering import last_per_key
+from ambit.sources.scratch import materialize
 from ambit.sources.store import Store
 from ambit.sources.tables import ALL_TAGS, KINDS, LAYER_TAGS, read_layers, read_table
 
@@ -17,13 +19,17 @@ LAYERS_TABLE = "map_layers"
 
 def layer_edits(edits: DataFrame) -> DataFrame:
     """The edits of the three layers, with `wkb_geometry` and `deleted`, and without tags that the layer lacks."""
-    has_tag = {tag: ", ".join(f"'{kind}'" for kind in KINDS if tag in LAYER_TAGS[kind]) for tag in ALL_TAGS}
+
+    def masked(tag: str) -> str:
+        kinds = ", ".join(f"'{kind}'" for kind in KINDS if tag in LAYER_TAGS[kind])
+        return f"if(geom_type IN ({kinds}) AND edit_kind != 'delete', {tag}, NULL) AS {tag}"
+
     return edits.where(f"geom_type IN {KINDS}").selectExpr(
         *ROW_KEY,
         "edit_id",
         "edited_at",
         "edit_kind = 'delete' AS deleted",
-        *(f"if(geom_type IN ({kinds}) AND edit_kind != 'delete', {tag}, NULL) AS {tag}" for tag, kinds in has_tag.items()),
+        *map(masked, ALL_TAGS),
         "wkb_hex",
         f"{from_hex('wkb_hex')} AS wkb_geometry",
     )
@@ -31,7 +37,7 @@ def layer_edits(edits: DataFrame) -> DataFrame:
 
 def unedited(layers: DataFrame) -> DataFrame:
     """Raw layers with the columns in which `apply_edits` records each row's last edit."""
-    return layers.selectExpr("*", "bigint(NULL) AS edit_id", "timestamp(NULL) AS edited_at", "false AS deleted", "string(NULL) AS wkb_hex")
+    return derive(layers, edit_id="bigint(NULL)", edited_at="timestamp(NULL)", deleted="false", wkb_hex="string(NULL)")
 
 
 def apply_edits(layers: DataFrame, edits: DataFrame) -> DataFrame:
@@ -39,17 +45,20 @@ def apply_edits(layers: DataFrame, edits: DataFrame) -> DataFrame:
 
     Deleted rows stay, marked `deleted`, so that an older edit arriving in a later feed cannot revive them.
     """
-    winners = last_per_key(layer_edits(edits), ROW_KEY, EDIT_ORDER)
+    winners = materialize(last_per_key(layer_edits(edits), ROW_KEY, EDIT_ORDER))
     changed = [name for name in winners.columns if name not in ROW_KEY]
-    matched = balanced_join(layers, winners.selectExpr(*ROW_KEY, f"struct({', '.join(changed)}) AS edit"), ROW_KEY, "left")
+    packed = winners.selectExpr(*ROW_KEY, f"struct({', '.join(changed)}) AS edit")
     wins = f"edit IS NOT NULL AND struct(edit.edited_at, edit.edit_id) > {EDIT_ORDER}"
-    updated = matched.selectExpr(*(f"if({wins}, edit.{name}, {name}) AS {name}" if name in changed else name for name in layers.columns))
+    updated = balanced_join(layers, packed, ROW_KEY, "left").selectExpr(
+        *layers.drop(*changed).columns, *(f"if({wins}, edit.{name}, {name}) AS {name}" for name in changed)
+    )
     return updated.unionByName(winners.join(layers, list(ROW_KEY), "left_anti"), allowMissingColumns=True)
 
 
 def edited_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the raw layers that exist after all edits."""
-    return apply_edits(unedited(read_layers(spark, data_dir)), read_table(spark, data_dir, "map_edits")).where("NOT deleted")
+    layers = apply_edits(unedited(read_layers(spark, data_dir)), read_table(spark, data_dir, "map_edits"))
+    return layers.where("NOT deleted")
 
 
 def map_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,5 +66,8 @@ def map_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store(spark, out_dir)
     if not store.has(LAYERS_TABLE):
         store.replace(LAYERS_TABLE, unedited(read_layers(spark, data_dir)), "geom_type")
-    merged = store.replace(LAYERS_TABLE, apply_edits(store.read(LAYERS_TABLE), read_table(spark, data_dir, "map_edits")), "geom_type")
-    return merged.where("NOT deleted").selectExpr(*ROW_KEY, "edit_id", *ALL_TAGS, "coalesce(upper(wkb_hex), hex(wkb_geometry)) AS wkb_hex")
+    edits = read_table(spark, data_dir, "map_edits")
+    merged = store.replace(LAYERS_TABLE, apply_edits(store.read(LAYERS_TABLE), edits), "geom_type")
+    return merged.where("NOT deleted").selectExpr(
+        *ROW_KEY, "edit_id", *ALL_TAGS, "coalesce(upper(wkb_hex), hex(wkb_geometry)) AS wkb_hex"
+    )

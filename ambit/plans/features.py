@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambit.functions import geometry
 from ambit.functions.geometry import GEOMETRY_COLUMNS
-from ambit.operators.components import label_components, summarize_components
-from ambit.operators.joins import balanced_join
+from ambit.functions.sql import derive
+from ambit.operators.components import with_components
+from ambit.operators.copies import with_copy_groups
 from ambit.operators.polygons import touching_polygons
-from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, frequent_features, is_kept, listed_tags, tag_columns
+from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, frequent_features, is_kept, listed_tags
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
 from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers
 
+# What context jobs read of a feature table.
+MEASURED_COLUMNS = ("ogc_fid", *FEATURE_TYPE, *GEOMETRY_COLUMNS)
 MAJOR_ROADS = ("motorway", "trunk", "primary", "secondary")
 
 
@@ -38,8 +40,8 @@ def districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_of(layers: DataFrame) -> DataFrame:
-    """The features of any mix of layers, with just the columns that context jobs need."""
-    return frequent_features(layers, column_tags(tag_columns(layers))).select(*FEATURE_TYPE, "ogc_fid", *GEOMETRY_COLUMNS)
+    """The features of all three layers together."""
+    return frequent_features(layers, column_tags(ALL_TAGS)).selectExpr(*MEASURED_COLUMNS)
 
 
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +53,8 @@ def build_feature_table(layer: DataFrame, tags: Sequence[str], store: Store, nam
 
     The decoded geometry is stored beside the original bytes, so that later jobs stay in the JVM.
     """
-    features = frequent_features(layer, column_tags(tags))
-    return store.replace(name, with_gid(features.select("ogc_fid", "osm_id", *FEATURE_TYPE, "wkb_geometry", *GEOMETRY_COLUMNS)))
+    columns = ("ogc_fid", "osm_id", *FEATURE_TYPE, "wkb_geometry", *GEOMETRY_COLUMNS)
+    return store.replace(name, with_gid(frequent_features(layer, column_tags(tags)).select(*columns)))
 
 
 def build_layer_features(spark: SparkSession, data_dir: str, store: Store, kind: str) -> DataFrame:
@@ -76,26 +78,13 @@ def polygon_features_build(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def tag_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of every tag column, and show which ones the feature tables keep."""
-    return count_tags(read_layers(spark, data_dir), column_tags(ALL_TAGS)).selectExpr("*", f"{is_kept('n_rows')} AS kept")
+    return derive(count_tags(read_layers(spark, data_dir), column_tags(ALL_TAGS)), kept=is_kept("n_rows"))
 
 
 def other_tags_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features for the tags without a column of their own, such as railways, under the usual filters."""
-    return frequent_features(read_layers(spark, data_dir), listed_tags("other_tags")).select("geom_type", "ogc_fid", "geo_feature", "feature_type")
-
-
-def with_copy_groups(shapes: DataFrame, alike: Sequence[str], *columns: str) -> DataFrame:
-    """`columns` with `kept_fid` and `n_copies`: the lowest id and the number of shapes equal in vertices and `alike`.
-
-    Shapes are compared by a SHA-256 digest of one uniform encoding, so only the digests are grouped.
-    """
-    unsigned_zeros = geometry.map_coordinates("parts", lambda x: f"{x} + 0D", lambda y: f"{y} + 0D")
-    content = F.concat(F.expr(f"binary(to_json(struct({', '.join(alike)})))"), geometry.to_wkb("geom_type", unsigned_zeros))
-    digests = materialize(shapes.select("ogc_fid", *columns, F.unhex(F.sha2(content, 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.expr("min(ogc_fid) AS lowest"), F.expr("count(*) AS size")).where("size > 1")
-    return balanced_join(digests, groups, ["digest"], "left").selectExpr(
-        *columns, "ogc_fid", "coalesce(lowest, ogc_fid) AS kept_fid", "coalesce(size, 1) AS n_copies"
-    )
+    features = frequent_features(read_layers(spark, data_dir), listed_tags("other_tags"))
+    return features.select("geom_type", "ogc_fid", "geo_feature", "feature_type")
 
 
 def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +95,9 @@ def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_use_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join touching or overlapping polygons of one land use into patches, such as whole industrial estates."""
-    shapes = geometry.valid_shapes(read_layers(spark, data_dir, ["polygon"]).where("landuse IS NOT NULL"), "ogc_fid", "landuse")
+    layer = read_layers(spark, data_dir, ["polygon"]).where("landuse IS NOT NULL")
+    shapes = geometry.valid_shapes(layer, "ogc_fid", "landuse")
     polygons = with_copy_groups(shapes, ["landuse"], "geom_type", "landuse", "parts")
     links = touching_polygons(polygons.where("ogc_fid = kept_fid"), "landuse")
-    members = label_components(polygons.select("ogc_fid", "landuse", "kept_fid"), "kept_fid", links)
-    return summarize_components(members, "min(ogc_fid) AS patch_id", "count(*) AS n_polygons").drop("kept_fid")
+    members = polygons.select("ogc_fid", "landuse", "kept_fid")
+    return with_components(members, "kept_fid", links, patch_id="min(ogc_fid)", n_polygons="count(*)").drop("kept_fid")

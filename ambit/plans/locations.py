@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ambit.operators.constraints import enforce_key, key_counts
+from ambit.functions.sql import aggregate
+from ambit.operators.constraints import enforce_key, key_violations
 from ambit.session import side_by_side
 from ambit.sources.location_csv import LOCATION_COLUMNS, delivered_locations
 from ambit.sources.scratch import materialize
@@ -29,25 +29,28 @@ def judge_lines(location_lines: DataFrame) -> DataFrame:
     lines = materialize(delivered_locations(location_lines))
     good = lines.where("defect IS NULL")
     for flag, key in (("new_row", LOCATION_COLUMNS), ("new_key", ["sensor_id"])):
-        firsts = good.groupBy(*key).agg(F.expr("min(line_id) AS line_id")).selectExpr("line_id", f"true AS {flag}")
+        firsts = aggregate(good, key, line_id="min(line_id)").selectExpr("line_id", f"true AS {flag}")
         lines = lines.join(firsts, "line_id", "left")
-    verdict = "coalesce(defect, CASE WHEN new_key THEN 'ok' WHEN new_row THEN 'key_conflict' ELSE 'repeated_row' END)"
+    verdict = """CASE WHEN defect IS NOT NULL THEN defect
+                      WHEN new_key THEN 'ok'
+                      WHEN new_row THEN 'key_conflict'
+                      ELSE 'repeated_row' END"""
     return lines.selectExpr("file_name", "line_no", "line_text", *LOCATION_COLUMNS, f"{verdict} AS verdict")
 
 
 def location_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load delivered location files into the keyed table `locations`; all other lines go to `rejected_location_lines`."""
+    """Load delivered location files into the keyed table `locations`, and the rest into `rejected_location_lines`."""
     store = Store(spark, out_dir)
     lines = judge_lines(read_table(spark, data_dir, "location_lines"))
-    loaded = lines.where("verdict = 'ok'").select(*LOCATION_COLUMNS, "file_name", "line_no")
     rejected = lines.where("verdict != 'ok'").selectExpr("file_name", "line_no", "verdict AS reason", "line_text")
-    return side_by_side(spark, partial(store.replace, "locations", loaded), partial(store.replace, "rejected_location_lines", rejected))[0]
+    store.replace("rejected_location_lines", rejected)
+    return store.replace("locations", lines.where("verdict = 'ok'").select(*LOCATION_COLUMNS, "file_name", "line_no"))
 
 
 def location_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many lines break which schema or key rule, and where the first one is."""
     lines = judge_lines(read_table(spark, data_dir, "location_lines"))
-    return lines.groupBy("file_name", "verdict").agg(F.expr("count(*) AS n_lines"), F.expr("min(line_no) AS first_line_no"))
+    return aggregate(lines, ["file_name", "verdict"], n_lines="count(*)", first_line_no="min(line_no)")
 
 
 def location_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +58,9 @@ def location_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Context jobs add up the buffers of such a sensor, so this is worth a look before sets are combined.
     """
-    delivered = delivered_locations(read_table(spark, data_dir, "location_lines")).where("defect IS NULL").select(*LOCATION_COLUMNS)
-    everywhere = union_all([delivered, *(read_table(spark, data_dir, name) for name in LOCATION_SETS)]).distinct()
-    return key_counts(everywhere, ["sensor_id"]).where("n_rows > 1").selectExpr("sensor_id", "n_rows AS n_positions")
+    delivered = delivered_locations(read_table(spark, data_dir, "location_lines")).where("defect IS NULL")
+    sources = [delivered.select(*LOCATION_COLUMNS), *(read_table(spark, data_dir, name) for name in LOCATION_SETS)]
+    return key_violations(union_all(sources).distinct(), ["sensor_id"]).selectExpr("sensor_id", "n_rows AS n_positions")
 
 
 def location_sets_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +76,9 @@ def upserted(current: DataFrame, incoming: DataFrame) -> DataFrame:
         "sensor_id",
         "coalesce(new_lon, lon) AS lon",
         "coalesce(new_lat, lat) AS lat",
-        "CASE WHEN lon IS NULL THEN 'inserted' WHEN new_lon != lon OR new_lat != lat THEN 'moved' ELSE 'unchanged' END AS outcome",
+        """CASE WHEN lon IS NULL THEN 'inserted'
+                WHEN new_lon != lon OR new_lat != lat THEN 'moved'
+                ELSE 'unchanged' END AS outcome""",
     )
 
 

@@ -9,10 +9,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambit.functions import time
-from ambit.functions.sql import derive
+from ambit.functions.sql import aggregate, derive
 from ambit.operators.ordering import in_blocks
 from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
@@ -36,17 +35,19 @@ def good_readings(readings: DataFrame) -> DataFrame:
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """`n_readings` and mean `pm25` per `sensor_id` and `hour`, counted from 1970."""
     good = good_readings(read_table(spark, data_dir, "pm25_readings"))
-    return derive(good, hour=time.hour_number("observed_at")).groupBy("sensor_id", "hour").agg(F.expr("count(*) AS n_readings"), F.expr("avg(pm25) AS pm25"))
+    key = ["sensor_id", f"{time.hour_number('observed_at')} AS hour"]
+    return aggregate(good, key, n_readings="count(*)", pm25="avg(pm25)")
 
 
 def located_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly means of the sensors with a usable position, with `lon` and `lat`."""
-    return materialize(hourly_means(spark, data_dir).drop("n_readings").join(read_sensors(spark, data_dir), "sensor_id"))
+    means = hourly_means(spark, data_dir).drop("n_readings")
+    return materialize(means.join(read_sensors(spark, data_dir), "sensor_id"))
 
 
 def sensor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located sensors that report, each with its `level`: the average of its hourly means."""
-    levels = hourly_means(spark, data_dir).groupBy("sensor_id").agg(F.expr("avg(pm25) AS level"))
+    levels = aggregate(hourly_means(spark, data_dir), ["sensor_id"], level="avg(pm25)")
     return materialize(read_sensors(spark, data_dir).join(levels, "sensor_id"))
 
 
@@ -56,21 +57,30 @@ def readings_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A load replaces the days that occur in its input and leaves all others alone.
     """
     store = Store(spark, out_dir)
-    reason = f"CASE WHEN pm25 IS NULL THEN 'missing' WHEN isnan(pm25) THEN 'not_a_number' WHEN NOT ({GOOD}) THEN 'out_of_range' END"
-    rows = derive(read_checked_table(spark, data_dir, "pm25_readings"), observed_day=time.day_of("observed_at"), reason=reason)
-    aggregates = ("min(received_at) AS first_received_at", "max(humidity) AS humidity", "count(*) AS n_copies")
-    tables = {
-        "readings": rows.where(GOOD).groupBy(*READING, "observed_day").agg(*map(F.expr, aggregates)),
-        "rejected_readings": rows.where("reason IS NOT NULL"),
-    }
-    days = partitions_in(rows, "observed_day")
-    return side_by_side(spark, *(partial(store.replace_partitions, name, table, "observed_day", days) for name, table in tables.items()))[0]
+    rows = derive(read_checked_table(spark, data_dir, "pm25_readings"), observed_day=time.day_of("observed_at"))
+    good = aggregate(
+        rows.where(GOOD),
+        [*READING, "observed_day"],
+        first_received_at="min(received_at)",
+        humidity="max(humidity)",
+        n_copies="count(*)",
+    )
+    rejected = derive(
+        rows.where(f"pm25 IS NULL OR NOT ({GOOD})"),
+        reason="CASE WHEN pm25 IS NULL THEN 'missing' WHEN isnan(pm25) THEN 'not_a_number' ELSE 'out_of_range' END",
+    )
+    by_day = partial(store.replace_partitions, column="observed_day", emptied=partitions_in(rows, "observed_day"))
+    return side_by_side(spark, partial(by_day, "readings", good), partial(by_day, "rejected_readings", rejected))[0]
 
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour from each sensor's first reading to its last: measured, interpolated over a short gap, or missing."""
     following = "OVER (PARTITION BY sensor_id ORDER BY hour)"
-    spans = hourly_means(spark, data_dir).selectExpr("*", f"coalesce(lead(hour) {following} - hour, 1) AS span", f"lead(pm25) {following} AS next_pm25")
+    spans = derive(
+        hourly_means(spark, data_dir),
+        span=f"coalesce(lead(hour) {following} - hour, 1)",
+        next_pm25=f"lead(pm25) {following}",
+    )
     bridged = f"span <= {MAX_BRIDGED_HOURS + 1}"
     return spans.selectExpr("*", "explode(sequence(0L, span - 1)) AS step").selectExpr(
         "sensor_id",
@@ -88,9 +98,11 @@ def reading_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     at the ends of a block are then joined up across blocks.
     """
     blocks = in_blocks(good_readings(read_table(spark, data_dir, "pm25_readings")), *READING)
-    singles = derive(blocks, started_at="observed_at", ended_at="observed_at", n_readings="1L", before="double(NULL)", after="double(NULL)")
+    unknown = {"before": "double(NULL)", "after": "double(NULL)"}
+    singles = derive(blocks, started_at="observed_at", ended_at="observed_at", n_readings="1L", **unknown)
     at_block_end = "before IS NULL OR after IS NULL"
-    runs = materialize(_merge_runs(singles, "block", "sensor_id").where(f"{at_block_end} OR {SPIKE} OR {STUCK}").drop("block"))
+    runs = _merge_runs(singles, "block", "sensor_id").drop("block")
+    runs = materialize(runs.where(f"{at_block_end} OR {SPIKE} OR {STUCK}"))
     whole_runs = runs.where(f"NOT ({at_block_end})").unionByName(_merge_runs(runs.where(at_block_end), "sensor_id"))
     return whole_runs.where(f"{SPIKE} OR {STUCK}").selectExpr(
         "sensor_id", "if(n_readings = 1, 'spike', 'stuck') AS fault", "started_at", "ended_at", "pm25", "n_readings"
@@ -98,22 +110,29 @@ def reading_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_runs(runs: DataFrame, *scope: str) -> DataFrame:
-    """Join consecutive runs of one value. `before` and `after` are the values beside a run, null where not yet known."""
+    """Join consecutive runs of one value. `before` and `after` are the values beside a run, null if not yet known."""
     in_order = f"OVER (PARTITION BY {', '.join(scope)} ORDER BY started_at, pm25)"
-    linked = runs.withColumns({"before": F.expr(f"coalesce(before, lag(pm25) {in_order})"), "after": F.expr(f"coalesce(after, lead(pm25) {in_order})")})
-    aggregates = (
-        "min(started_at) AS started_at",
-        "max(ended_at) AS ended_at",
-        "sum(n_readings) AS n_readings",
-        "max(nullif(before, pm25)) AS before",
-        "max(nullif(after, pm25)) AS after",
+    linked = derive(
+        runs, earlier=f"coalesce(before, lag(pm25) {in_order})", later=f"coalesce(after, lead(pm25) {in_order})"
     )
-    numbered = linked.selectExpr("*", f"count_if(before != pm25) {in_order} AS run_no")
-    return numbered.groupBy(*scope, "run_no", "pm25").agg(*map(F.expr, aggregates)).drop("run_no")
+    merged = aggregate(
+        derive(linked, run_no=f"count_if(earlier != pm25) {in_order}"),
+        [*scope, "run_no", "pm25"],
+        started_at="min(started_at)",
+        ended_at="max(ended_at)",
+        n_readings="sum(n_readings)",
+        before="max(nullif(earlier, pm25))",
+        after="max(nullif(later, pm25))",
+    )
+    return merged.drop("run_no")
 
 
 def approx_pm25_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's median and 98th percentile, from mergeable sketches good to 0.1% in rank."""
-    sketches = good_readings(read_table(spark, data_dir, "pm25_readings")).groupBy("sensor_id")
-    sketches = sketches.agg(F.expr("count(*) AS n_readings"), F.expr("approx_percentile(pm25, array(0.5, 0.98), 1000) AS quantiles"))
+    sketches = aggregate(
+        good_readings(read_table(spark, data_dir, "pm25_readings")),
+        ["sensor_id"],
+        n_readings="count(*)",
+        quantiles="approx_percentile(pm25, array(0.5, 0.98), 1000)",
+    )
     return sketches.selectExpr("sensor_id", "n_readings", "quantiles[0] AS p50", "quantiles[1] AS p98")

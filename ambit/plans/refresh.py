@@ -5,10 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambit.functions.geometry import BOX
-from ambit.functions.sql import double
+from ambit.functions.sql import aggregate, double
 from ambit.operators import clipping
 from ambit.operators.buffers import RADII, per_location, position_buffers, positions_of
 from ambit.operators.tags import FEATURE_TYPE
@@ -27,9 +26,10 @@ BASIS_LOCATIONS = "context_locations"
 BASIS_FEATURES = "context_features"
 
 
-def replace_sensors(context: DataFrame, sensors: DataFrame, features: DataFrame) -> DataFrame:
-    """`context` with the rows of `sensors` computed anew; none of their old rows survives."""
-    return context.drop("gid").join(sensors, "sensor_id", "left_anti").unionByName(measure_context(sensors, features))
+def refresh_sensors(store: Store, sensors: DataFrame, features: DataFrame) -> DataFrame:
+    """Compute the stored context of `sensors` anew, so that none of their old rows survives, and return the table."""
+    others = store.read(CONTEXT_TABLE).drop("gid").join(sensors, "sensor_id", "left_anti")
+    return store.replace(CONTEXT_TABLE, with_gid(others.unionByName(measure_context(sensors, features)))).drop("gid")
 
 
 def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features: DataFrame) -> DataFrame:
@@ -38,43 +38,46 @@ def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features:
     That covers features which came, went, moved or changed type, and whole types that crossed the
     frequency filter.
     """
-    identity = (*FEATURE_TYPE, "ogc_fid", *BOX, "xxhash64(parts, transform(flatten(parts), ring -> size(ring.xs)), transform(parts, part -> size(part))) AS digest")
+    layout = "transform(parts, part -> size(part)), transform(flatten(parts), ring -> size(ring.xs))"
+    identity = (*FEATURE_TYPE, "ogc_fid", *BOX, f"xxhash64(parts, {layout}) AS digest")
     both = old_features.selectExpr(*identity).unionByName(new_features.selectExpr(*identity))
-    changed = both.groupBy(*both.columns).agg(F.expr("count(*) AS n_tables")).where("n_tables = 1").select(*BOX)
+    changed = aggregate(both, both.columns, n_tables="count(*)").where("n_tables = 1").select(*BOX).distinct()
     reached = position_buffers(sensors, [max(RADII)]).join(changed, BOX, clipping.box_near(*BOX))
     return materialize(per_location(positions_of(reached), sensors).select(sensors.columns))
 
 
-def context_refresh_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the second location set into the stored context, recomputing only new and moved sensors."""
-    store, features = Store(spark, out_dir), map_features(spark, data_dir)
-    known = store.read(BASIS_LOCATIONS) if store.has(BASIS_LOCATIONS) else read_table(spark, data_dir, "sensor_locations")
+def _basis(spark: SparkSession, data_dir: str, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The locations and features that the stored context stands for. A new store gets a full run on the raw tables."""
+    locations = read_table(spark, data_dir, "sensor_locations")
+    if store.has(BASIS_LOCATIONS):
+        locations = store.read(BASIS_LOCATIONS)
+    if not store.has(BASIS_FEATURES):
+        store.replace(BASIS_FEATURES, features_of(read_layers(spark, data_dir)))
+    features = store.read(BASIS_FEATURES)
     if not store.has(CONTEXT_TABLE):
-        store.replace(CONTEXT_TABLE, with_gid(measure_context(known.where(IN_RANGE), features)))
+        store.replace(CONTEXT_TABLE, with_gid(measure_context(locations.where(IN_RANGE), features)))
+    return locations, features
 
-    merged = materialize(upserted(known, read_table(spark, data_dir, "extra_locations")))
-    changed = merged.where("outcome != 'unchanged'").drop("outcome")
-    context = store.replace(CONTEXT_TABLE, with_gid(replace_sensors(store.read(CONTEXT_TABLE), changed, features)))
+
+def context_refresh_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the second location set into the stored context, recomputing only new and moved sensors."""
+    store = Store(spark, out_dir)
+    locations, features = _basis(spark, data_dir, store)
+    merged = materialize(upserted(locations, read_table(spark, data_dir, "extra_locations")))
+    context = refresh_sensors(store, merged.where("outcome != 'unchanged'").drop("outcome"), features)
     store.replace(BASIS_LOCATIONS, merged.drop("outcome"))
-    return context.drop("gid")
+    return context
 
 
 def context_refresh_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored context up to date with the map edits, recomputing only the sensors they can affect."""
     store = Store(spark, out_dir)
-    sensors = store.read(BASIS_LOCATIONS).where(IN_RANGE) if store.has(BASIS_LOCATIONS) else read_sensors(spark, data_dir)
-
-    def initial_run() -> None:
-        if not store.has(BASIS_FEATURES):
-            store.replace(BASIS_FEATURES, features_of(read_layers(spark, data_dir)))
-        if not store.has(CONTEXT_TABLE):
-            store.replace(CONTEXT_TABLE, with_gid(measure_context(sensors, store.read(BASIS_FEATURES))))
-
-    _, features = side_by_side(spark, initial_run, partial(_edited_features, spark, data_dir))
-    stale = affected_sensors(sensors, store.read(BASIS_FEATURES), features)
-    context = store.replace(CONTEXT_TABLE, with_gid(replace_sensors(store.read(CONTEXT_TABLE), stale, features)))
+    (locations, old_features), features = side_by_side(
+        spark, partial(_basis, spark, data_dir, store), partial(_edited_features, spark, data_dir)
+    )
+    context = refresh_sensors(store, affected_sensors(locations.where(IN_RANGE), old_features, features), features)
     store.replace(BASIS_FEATURES, features)
-    return context.drop("gid")
+    return context
 
 
 def _edited_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +86,20 @@ def _edited_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_differences(old: DataFrame, new: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The keys that only one of two context tables has, or whose values differ by more than `tolerance`."""
-    both = old.withColumnRenamed("value", "old_value").join(new.withColumnRenamed("value", "new_value"), list(CONTEXT_KEY), "full")
-    difference = f"""CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'
-                          WHEN abs(old_value - new_value) > {double(tolerance)} THEN 'changed' END AS difference"""
-    return both.selectExpr(*CONTEXT_KEY, difference, "old_value", "new_value").where("difference IS NOT NULL")
+    old, new = old.withColumnRenamed("value", "old_value"), new.withColumnRenamed("value", "new_value")
+    difference = f"""CASE WHEN old_value IS NULL THEN 'added'
+                          WHEN new_value IS NULL THEN 'removed'
+                          WHEN abs(old_value - new_value) > {double(tolerance)} THEN 'changed' END"""
+    return (
+        old.join(new, list(CONTEXT_KEY), "full")
+        .selectExpr(*CONTEXT_KEY, f"{difference} AS difference", "old_value", "new_value")
+        .where("difference IS NOT NULL")
+    )
 
 
 def context_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context rows that really differ before and after the map edits."""
     tables = side_by_side(spark, partial(map_features, spark, data_dir), partial(_edited_features, spark, data_dir))
     sensors = affected_sensors(read_sensors(spark, data_dir), *tables)
-    return context_differences(*side_by_side(spark, *(partial(measure_context, sensors, features) for features in tables)))
+    old, new = side_by_side(spark, *(partial(measure_context, sensors, features) for features in tables))
+    return context_differences(old, new)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ambit.functions import ellipsoid, geometry, mercator
 from ambit.functions.metrics import GEODESIC, PLANAR
-from ambit.operators.runs import edges_of, vertices_of
+from ambit.functions.sql import aggregate
+from ambit.operators.runs import EDGE, edges_of, vertices_of
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store
 from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers
@@ -16,7 +17,8 @@ from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers
 def geometry_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per stored vertex of all layers. Rows that cannot be read go to `unreadable_geometry`."""
     decoded = geometry.with_geometry(read_layers(spark, data_dir))
-    decoded = materialize(decoded.selectExpr("geom_type", "ogc_fid", "reason", "parts", "if(status = 'unreadable', wkb_geometry, NULL) AS wkb_geometry"))
+    bad_bytes = "if(status = 'unreadable', wkb_geometry, NULL) AS wkb_geometry"
+    decoded = materialize(decoded.selectExpr("geom_type", "ogc_fid", "reason", "parts", bad_bytes))
     Store(spark, out_dir).replace("unreadable_geometry", decoded.where("wkb_geometry IS NOT NULL").drop("parts"))
     return vertices_of(decoded, "geom_type", "ogc_fid")
 
@@ -47,10 +49,13 @@ def feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every line and the area of every polygon, in Web Mercator and on the ellipsoid."""
     lines, polygons = (geometry.valid_geometry(read_layers(spark, data_dir, [kind])) for kind in ("line", "polygon"))
     # An empty line is measured as a single point, which keeps its row.
-    segments = edges_of(lines.selectExpr("geom_type", "ogc_fid", f"if(n_vertices > 0, parts, {geometry.make_point('0D', '0D')['parts']}) AS parts"))
-    segments = ellipsoid.with_geodesic_length(segments.drop("part_no", "segment_no"))
-    lengths = segments.groupBy("geom_type", "ogc_fid").agg(
-        F.expr(f"sum({mercator.edge_length('x1', 'y1', 'x2', 'y2')}) AS planar_measure"), F.expr("sum(length) AS geodesic_measure")
+    parts = f"if(n_vertices > 0, parts, {geometry.make_point('0D', '0D')}) AS parts"
+    segments = edges_of(lines.selectExpr("geom_type", "ogc_fid", parts)).select("geom_type", "ogc_fid", *EDGE)
+    lengths = aggregate(
+        ellipsoid.with_geodesic_length(segments),
+        ["geom_type", "ogc_fid"],
+        planar_measure=f"sum({mercator.edge_length(*EDGE)})",
+        geodesic_measure="sum(length)",
     )
     areas = (f"{geometry.area('parts', metric)} AS {metric.name}_measure" for metric in (PLANAR, GEODESIC))
     return lengths.unionByName(polygons.selectExpr("geom_type", "ogc_fid", *areas))
@@ -60,15 +65,25 @@ def polygon_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make valid polygons of the invalid ones that the feature build drops, so that their area can count again."""
     invalid = geometry.with_geometry(read_layers(spark, data_dir, ["polygon"])).where("status = 'invalid'")
     mended = materialize(invalid.select("ogc_fid", geometry.repaired("parts").alias("parts")))
-    return mended.select("ogc_fid", F.expr(f"{geometry.area('parts', PLANAR)} AS area"), geometry.to_wkb("'polygon'", "parts").alias("repaired_wkb"))
+    encoded = mended.withColumn("repaired_wkb", geometry.to_wkb("'polygon'", "parts"))
+    return encoded.selectExpr("ogc_fid", f"{geometry.area('parts', PLANAR)} AS area", "repaired_wkb")
 
 
 def line_simplify(spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = 10) -> DataFrame:
-    """Store the lines thinned to within `tolerance` Web Mercator metres as `simplified_lines`, and list the kept vertices."""
-    lines = geometry.valid_shapes(read_layers(spark, data_dir, ["line"]), "ogc_fid", *LAYER_TAGS["line"])
-    labels = ("ogc_fid", *LAYER_TAGS["line"])
-    parts = lines.selectExpr(*labels, "posexplode(flatten(parts)) AS (part_no, ring)")
-    places = geometry.simplified_places(f"transform(ring.xs, v -> {mercator.x('v')})", f"transform(ring.ys, v -> {mercator.y('v')})", tolerance)
-    vertices = "transform(places, place -> struct(place AS vertex_no, ring.xs[place] AS lon, ring.ys[place] AS lat)) AS vertices"
-    stored = Store(spark, out_dir).replace("simplified_lines", parts.withColumn("places", places).selectExpr(*labels, "part_no", vertices))
-    return stored.selectExpr("ogc_fid", "part_no", "inline(vertices)")
+    """Store the line layer thinned to within `tolerance` Web Mercator metres, and list the vertices that stay.
+
+    `simplified_lines` has the tags, the new `wkb_geometry`, and each part's `kept` vertices with their old places.
+    """
+    labels = ("ogc_fid", "osm_id", *LAYER_TAGS["line"])
+    lines = geometry.valid_shapes(read_layers(spark, data_dir, ["line"]), *labels)
+    vertex = "struct(place AS vertex_no, ring.xs[place] AS lon, ring.ys[place] AS lat)"
+    kept = f"zip_with(flatten(parts), places, (ring, own) -> transform(own, place -> {vertex}))"
+    ring = geometry.make_ring("vertices.lon", "vertices.lat")
+    simplified = (
+        lines.withColumn("places", geometry.simplified_places(geometry.to_mercator("parts"), tolerance))
+        .selectExpr(*labels, f"{kept} AS kept")
+        .withColumn("wkb_geometry", geometry.to_wkb("'line'", f"transform(kept, vertices -> array({ring}))"))
+    )
+    stored = Store(spark, out_dir).replace("simplified_lines", simplified)
+    parts = stored.selectExpr("ogc_fid", "posexplode(kept) AS (part_no, vertices)")
+    return parts.selectExpr("ogc_fid", "part_no", "inline(vertices)")

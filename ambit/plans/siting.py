@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions import sphere
-from ambit.functions.sql import double
+from ambit.functions.sql import aggregate, derive, double
 from ambit.operators.buffers import per_location, positions_of
 from ambit.operators.density import density_clusters, spaced_subset
-from ambit.operators.neighbours import AS_CENTRE, nearest_neighbours, pairs_within
+from ambit.operators.neighbours import AS_CENTRE, POSITION, nearest_neighbours, pairs_within
+from ambit.operators.ordering import first_per_key
 from ambit.operators.voronoi import cell_areas
 from ambit.plans.features import select_shapes
 from ambit.sources.location_csv import write_location_csv
@@ -28,24 +29,29 @@ def nearest_sensors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 def sensor_service_areas(spark: SparkSession, data_dir: str, radius: int = 1000) -> DataFrame:
     """The part of its buffer for which each sensor is the nearest one, as a weight against crowded placement."""
     sensors = read_sensors(spark, data_dir)
-    crowds = sensors.groupBy("lon", "lat").agg(F.expr("count(*) AS n_sharing"))
-    cells = cell_areas(positions_of(sensors), radius).join(crowds, ["lon", "lat"])
+    crowds = aggregate(sensors, POSITION, n_sharing="count(*)")
+    cells = cell_areas(positions_of(sensors), radius).join(crowds, list(POSITION))
     return per_location(cells, sensors).selectExpr("sensor_id", "n_sharing", "area / n_sharing AS service_area")
 
 
-def sensor_density_clusters(spark: SparkSession, data_dir: str, radius: int = NEAR_METRES, min_sensors: int = 4) -> DataFrame:
+def sensor_density_clusters(
+    spark: SparkSession, data_dir: str, radius: int = NEAR_METRES, min_sensors: int = 4
+) -> DataFrame:
     """Group sensors into dense clusters, and tell their core and border sensors from isolated ones."""
     return density_clusters(read_sensors(spark, data_dir), radius, min_sensors)
 
 
-def sensor_thinning(spark: SparkSession, data_dir: str, out_dir: str | None = None, radius: int = NEAR_METRES) -> DataFrame:
-    """Draw an evenly spaced subset of the sensors, lowest ids first, and write it as the location CSV `kept_sensors`."""
+def sensor_thinning(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, radius: int = NEAR_METRES
+) -> DataFrame:
+    """Draw an evenly spaced subset of the sensors, lowest ids first, and write it as location CSV to `kept_sensors`."""
     sensors = read_sensors(spark, data_dir)
     kept = spaced_subset(sensors, radius)
-    write_location_csv(kept, Store(spark, out_dir).path("kept_sensors"))
+    write_location_csv(kept, Store(spark, out_dir).next_version("kept_sensors"))
     near = pairs_within(positions_of(sensors), kept.selectExpr("sensor_id", *AS_CENTRE), radius)
-    lowest = near.groupBy("lon", "lat").agg(F.expr("min(sensor_id) AS represented_by"))
-    return per_location(lowest, sensors).selectExpr("sensor_id", "represented_by = sensor_id AS kept", "represented_by")
+    return per_location(aggregate(near, POSITION, represented_by="min(sensor_id)"), sensors).selectExpr(
+        "sensor_id", "represented_by = sensor_id AS kept", "represented_by"
+    )
 
 
 def sensor_placement(spark: SparkSession, data_dir: str, n_picks: int = 10, radius: int = NEAR_METRES) -> DataFrame:
@@ -54,19 +60,28 @@ def sensor_placement(spark: SparkSession, data_dir: str, n_picks: int = 10, radi
     Which point reaches which building is computed once. Each choice is then one aggregation, of which
     only the winning row is fetched.
     """
-    centres = ("(xmin + xmax) / 2 AS lon", "(ymin + ymax) / 2 AS lat")
-    sites = select_shapes(spark, data_dir, "polygon", "building IS NOT NULL").groupBy(*map(F.expr, centres)).agg(F.expr("count(*) AS n_buildings"))
-    covered = positions_of(pairs_within(sites, positions_of(read_sensors(spark, data_dir)).selectExpr(*AS_CENTRE), radius))
-    uncovered = materialize(sites.join(covered, ["lon", "lat"], "left_anti"))
-    options = read_grid(spark, data_dir).groupBy(*map(F.expr, AS_CENTRE)).agg(F.expr("min(grid_id) AS grid_id"))
+    buildings = select_shapes(spark, data_dir, "polygon", "building IS NOT NULL")
+    sites = aggregate(buildings, ["(xmin + xmax) / 2 AS lon", "(ymin + ymax) / 2 AS lat"], n_buildings="count(*)")
+    uncovered = _out_of_reach(sites, positions_of(read_sensors(spark, data_dir)), radius)
+    options = aggregate(read_grid(spark, data_dir), AS_CENTRE, grid_id="min(grid_id)")
     reach = materialize(pairs_within(uncovered, options, radius).drop("distance"))
 
     picks, n_left = [], uncovered.selectExpr("sum(n_buildings)").first()[0]
     for pick_no in range(1, n_picks + 1):
-        gains = reach.groupBy(*options.columns).agg(F.expr("sum(n_buildings) AS n_gained"))
+        gains = aggregate(reach, options.columns, n_gained="sum(n_buildings)")
         if (best := gains.orderBy(F.desc("n_gained"), "grid_id").first()) is None:
             break
         n_left -= best.n_gained
         picks.append((pick_no, best.grid_id, best.n_gained, n_left))
-        reach = reach.where(f"{sphere.distance(f'({double(best.centre_lon)})', f'({double(best.centre_lat)})', 'lon', 'lat')} > {radius}")
+        from_pick = sphere.distance(double(best.centre_lon), double(best.centre_lat), *POSITION)
+        reach = reach.where(f"{from_pick} > {radius}")
     return small_table(spark, picks, "pick_no int, grid_id bigint, n_gained bigint, n_left bigint")
+
+
+def _out_of_reach(sites: DataFrame, positions: DataFrame, radius: int) -> DataFrame:
+    """The sites with no position within `radius`. One position per small cell goes first, and clears the crowds."""
+    few = first_per_key(derive(positions, cell=sphere.close_cell(*POSITION, radius)), ["cell"], "struct(lon, lat)")
+    for centres in (few, positions):
+        covered = positions_of(pairs_within(sites, centres.selectExpr(*AS_CENTRE), radius))
+        sites = materialize(sites.join(covered, list(POSITION), "left_anti"))
+    return sites

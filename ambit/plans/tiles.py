@@ -24,12 +24,16 @@ def cell_context(spark: SparkSession, data_dir: str, cell_size: float = 1000) ->
     return measure_per_cell(map_features(spark, data_dir), FEATURE_TYPE, cell_size).where("value >= 0.01D")
 
 
+def _tile(place: str) -> str:
+    return f"int({clamp(f'floor({place})', 0, TILES_ACROSS - 1)})"
+
+
 def _tile_x(lon: str) -> str:
-    return f"int({clamp(f'floor({TILES_ACROSS} * ({lon} + 180) / 360)', 0, TILES_ACROSS - 1)})"
+    return _tile(f"{TILES_ACROSS} * ({lon} + 180) / 360")
 
 
 def _tile_y(lat: str) -> str:
-    return f"int({clamp(f'floor({TILES_ACROSS // 2} * (1 - ln(tan(pi() / 4 + radians({clamp(lat, -89, 89)}) / 2)) / pi()))', 0, TILES_ACROSS - 1)})"
+    return _tile(f"{TILES_ACROSS // 2} * (1 - ln(tan(pi() / 4 + radians({clamp(lat, -89, 89)}) / 2)) / pi())")
 
 
 def feature_tile_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +41,8 @@ def feature_tile_store(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Files hold even, sorted ranges of tiles, so a crowded tile is split and a region skips most files.
     """
-    shapes = materialize(geometry.valid_shapes(read_layers(spark, data_dir), "ogc_fid", *ALL_TAGS, "wkb_geometry").drop("parts", "n_vertices"))
+    shapes = geometry.valid_shapes(read_layers(spark, data_dir), "ogc_fid", *ALL_TAGS, "wkb_geometry")
+    shapes = materialize(shapes.drop("parts", "n_vertices"))
     tiled = shapes.selectExpr("*", f"explode(sequence({_tile_x('xmin')}, {_tile_x('xmax')})) AS tile_x")
     tiled = derive(
         tiled.selectExpr("*", f"explode(sequence({_tile_y('ymax')}, {_tile_y('ymin')})) AS tile_y"),

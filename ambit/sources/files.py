@@ -11,7 +11,7 @@ class Files:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(self._conf)
@@ -51,9 +51,12 @@ class Files:
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file its final name in one step, superseding an earlier edition."""
         if not self._fs.rename(self._path(draft), self._path(path)):
-            rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-            context.rename(self._path(draft), self._path(path), rename.values())
+            # Some file systems rename onto an existing file only when asked to explicitly.
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._gateway.new_array(option, 1)
+            overwrite[0] = option.OVERWRITE
+            context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
+            context.rename(self._path(draft), self._path(path), overwrite)
 
     def new_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         """Name a new folder below `parent` that lasts no longer than the application."""

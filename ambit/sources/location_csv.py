@@ -20,21 +20,35 @@ _FIELDS_OPTIONS = {"quote": "", "lineSep": "\n", "mode": "PERMISSIVE", "columnNa
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_NUMBERS = {"sensor_id": (_INTEGER, "bigint"), "lon": (_DECIMAL, "double"), "lat": (_DECIMAL, "double")}
 
 
 def parse_location_lines(lines: DataFrame) -> DataFrame:
     """Add `sensor_id`, `lon`, `lat` and a `defect`, null for good lines, to rows with a `line_text`."""
-    text = derive(lines, text=r"regexp_replace(line_text, r'\r\z', '')", n_commas="length(text) - length(replace(text, ','))")
-    fields = text.withColumn("fields", F.from_csv(F.expr("if(n_commas = 2, text, NULL)"), _FIELDS_SCHEMA, _FIELDS_OPTIONS))
-    bare = {f"{name}_text": rf"""regexp_replace(trim(coalesce(fields.{name}, '')), r'(?s)^"(.*)"\z', '$1')""" for name in _NUMBERS}
-    numbers = {name: f"if({name}_text RLIKE r'{form}', try_cast({name}_text AS {kind}), NULL)" for name, (form, kind) in _NUMBERS.items()}
+    texts = derive(
+        lines, text=r"regexp_replace(line_text, r'\r\z', '')", n_commas="length(text) - length(replace(text, ','))"
+    )
+    fields = F.from_csv(F.expr("if(n_commas = 2, text, NULL)"), _FIELDS_SCHEMA, _FIELDS_OPTIONS)
+    parsed = derive(
+        texts.withColumn("fields", fields),
+        **{f"{name}_text": _unwrapped(f"fields.{name}") for name in LOCATION_COLUMNS},
+        sensor_id=_number("sensor_id_text", _INTEGER, "bigint"),
+        lon=_number("lon_text", _DECIMAL, "double"),
+        lat=_number("lat_text", _DECIMAL, "double"),
+    )
     defect = f"""CASE WHEN coalesce(trim(text), '') = '' THEN 'blank'
                       WHEN n_commas != 2 THEN 'field_count'
-                      WHEN '' IN ({', '.join(bare)}) THEN 'missing_value'
+                      WHEN '' IN (sensor_id_text, lon_text, lat_text) THEN 'missing_value'
                       WHEN sensor_id IS NULL OR lon IS NULL OR lat IS NULL THEN 'bad_number'
                       WHEN NOT ({IN_RANGE}) THEN 'out_of_range' END"""
-    return keep_where(derive(fields, **bare, **numbers), "true", *lines.columns, *LOCATION_COLUMNS, f"{defect} AS defect")
+    return keep_where(parsed, "true", *lines.columns, *LOCATION_COLUMNS, f"{defect} AS defect")
+
+
+def _unwrapped(field: str) -> str:
+    return rf"""regexp_replace(trim(coalesce({field}, '')), r'(?s)^"(.*)"\z', '$1')"""
+
+
+def _number(text: str, form: str, kind: str) -> str:
+    return f"if({text} RLIKE r'{form}', try_cast({text} AS {kind}), NULL)"
 
 
 def delivered_locations(location_lines: DataFrame) -> DataFrame:

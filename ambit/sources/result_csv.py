@@ -20,8 +20,15 @@ MERGED_FILE = "geographic_features.csv"
 MERGE_ORDER = ("line", "point", "polygon")
 SECONDS_PER_STAMP = 1000
 
+_KEY_SCHEMA = "sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int"
 # RFC 4180 quoting and no trimming, so that any tag value comes back unchanged.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,7 @@ def write_run_folder(result: DataFrame, out_path: str, feature_table: str, now:
 
 
 def read_result_csv(spark: SparkSession, paths: list[str], value_type: str = "double") -> DataFrame:
-    schema = f"sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int, value {value_type}"
+    schema = f"{_KEY_SCHEMA}, value {value_type}"
     reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     # Text columns are never null, so what Spark reads as null is the empty string.
     return reader.csv([literal_pattern(path) for path in paths], schema).fillna("")

@@ -37,6 +37,10 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def next_version(self, name: str) -> str:
+        """The folder for the next write under `name`; also of use for files that are not tables."""
+        return f"{self.path(name)}/version={max(self._versions(name), default=0) + 1}"
+
     def has(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
         return self._last_commit(name) is not None
@@ -64,21 +68,44 @@ class Store:
     def replace_partitions(self, name: str, rows: DataFrame, column: str, emptied: Iterable = ()) -> DataFrame:
         """Replace the partitions that occur in `rows` or in `emptied`, and return the new rows as stored."""
         gone = set(map(str, emptied))
-        return self._write(name, rows.hint("rebalance", column), column, lambda old, written: old not in gone | written)
+        rows = rows.hint("rebalance", column)
+        return self._write(name, rows, column, lambda old, written: old not in gone and old not in written)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to the table, and return them as stored."""
-        return self._write(name, rows.hint("rebalance", partition_by) if partition_by else rows, partition_by, lambda old, written: True)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, stays: Callable[[str, set[str]], bool]) -> DataFrame:
+        rows = rows.hint("rebalance", partition_by) if partition_by else rows
+        return self._write(name, rows, partition_by, lambda old, written: True)
+
+    def create_views(self) -> list[str]:
+        """Make every finished table available to `spark.sql` under its name."""
+        names = [name for name in self._files.names(self.root, "*") if self.has(name)]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
+    def superseded(self, name: str) -> list[str]:
+        """The version folders that the table no longer uses. Their owner may clear them while no job runs."""
+        in_use = {folder.split("/")[0] for folder in (self._last_commit(name) or {"folders": []})["folders"]}
+        folders = (f"version={version}" for version in sorted(self._versions(name)))
+        return [f"{self.path(name)}/{folder}" for folder in folders if folder not in in_use]
+
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None, stays: Callable[[str, set[str]], bool]
+    ) -> DataFrame:
         previous = self._last_commit(name) or {"folders": []}
-        version = f"version={max(self._versions(name), default=0) + 1}"
-        target = f"{self.path(name)}/{version}"
+        target = self.next_version(name)
         rows.write.parquet(target, partitionBy=partition_by)
-        folders = [f"{version}/{leaf}" for leaf in self._files.names(target, f"{partition_by}=*")] if partition_by else [version]
+        folders = [version := target.rsplit("/", 1)[1]]
+        if partition_by:
+            folders = [f"{version}/{leaf}" for leaf in self._files.names(target, f"{partition_by}=*")]
         written = set(map(_partition, folders))
         kept = [folder for folder in previous["folders"] if stays(_partition(folder), written)]
-        commit = {"schema": rows.schema.jsonValue(), "folders": kept + folders, "batch_id": self.batch_id, "attempt": self._attempt}
+        commit = {
+            "schema": rows.schema.jsonValue(),
+            "folders": kept + folders,
+            "batch_id": self.batch_id,
+            "attempt": self._attempt,
+        }
         self._files.write_text(f"{target}/{COMMIT_FILE}", json.dumps(commit))
         return self._scan(name, rows.schema, folders)
 
@@ -97,7 +124,8 @@ class Store:
 
     def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
         return reader.parquet(*[f"{self.path(name)}/{folder}" for folder in folders]).selectExpr(*schema.names)
 

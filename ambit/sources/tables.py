@@ -58,7 +58,11 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     """Like `read_table`, but fail at once if a column is absent or of another type."""
     found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
     expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
-    wrong = [f"{column} is {found.get(column, 'absent')}, not {kind}" for column, kind in expected.items() if found.get(column) != kind]
+    wrong = [
+        f"{column} is {found.get(column, 'absent')}, not {kind}"
+        for column, kind in expected.items()
+        if found.get(column) != kind
+    ]
     if wrong:
         raise ValueError(f"{name}: {'; '.join(wrong)}")
     return read_table(spark, data_dir, name)
@@ -86,7 +90,9 @@ def read_layers(spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS
     Geometry work is heavy per byte, so input too small to occupy every core is spread out first.
     """
     names = {kind: f"map_{kind}s" for kind in check_kinds(kinds)}
-    rows = union_all(read_table(spark, data_dir, name).selectExpr(f"'{kind}' AS geom_type", "*") for kind, name in names.items())
+    rows = union_all(
+        read_table(spark, data_dir, name).selectExpr(f"'{kind}' AS geom_type", "*") for kind, name in names.items()
+    )
     files, cores = Files(spark, data_dir), spark.sparkContext.defaultParallelism
     if sum(files.size(f"{data_dir}/{name}.parquet") for name in names.values()) < cores * _BYTES_PER_SCAN_TASK:
         return rows.repartition(cores, "ogc_fid")

@@ -5,98 +5,122 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambit.functions import geometry, time
-from ambit.functions.sql import derive
+from ambit.functions.sql import aggregate, derive
 from ambit.operators.buffers import RADII, per_location, position_buffers
 from ambit.operators.joins import balanced_join, spread
+from ambit.operators.neighbours import POSITION
 from ambit.operators.ordering import last_per_key
 from ambit.operators.overlay import overlay
 from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, is_kept
 from ambit.plans.context import CONTEXT_SCHEMA, measure_context
 from ambit.plans.edits import EDIT_ORDER, ROW_KEY, layer_edits
 from ambit.plans.features import map_features
-from ambit.session import side_by_side
 from ambit.sources.location_csv import LOCATION_COLUMNS, delivered_locations
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, partitions_in
 from ambit.sources.tables import ALL_TAGS, read_layers, read_sensors, stream_table, union_all
 from ambit.streaming.runner import bucket_of, first_sightings, follow
 
+LIVE_CONTEXT_SCHEMA = f"{CONTEXT_SCHEMA}, bucket int"
 STALE_SCHEMA = "sensor_id bigint, n_edits bigint, first_edited_at timestamp, last_edited_at timestamp, bucket int"
-_STALE_TOTALS = ("sum(n_edits) AS n_edits", "min(first_edited_at) AS first_edited_at", "max(last_edited_at) AS last_edited_at")
 
+_TAGS = column_tags(ALL_TAGS)
+_STALE_TOTALS = {
+    "n_edits": "sum(n_edits)",
+    "first_edited_at": "min(first_edited_at)",
+    "last_edited_at": "max(last_edited_at)",
+}
 
-def stream_location_context(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
+
+def stream_location_context(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep `live_context` current while location lines arrive; a sensor stands where its newest good line says.
 
     Bad lines go to `quarantined_lines`.
     """
-    store, features = Store(spark, out_dir), map_features(spark, data_dir)
-    schema = f"{CONTEXT_SCHEMA}, bucket int"
-
-    def update(batch: DataFrame, store: Store) -> None:
-        lines = materialize(delivered_locations(batch))
-        arrived = derive(lines.where("defect IS NULL").select(*LOCATION_COLUMNS, "line_id"), bucket=bucket_of("sensor_id"))
-        buckets = partitions_in(arrived, "bucket")
-        known = store.read("live_locations", buckets, arrived.schema)
-        current, _ = side_by_side(
-            spark,
-            partial(store.replace_partitions, "live_locations", last_per_key(known.unionByName(arrived), ["sensor_id"], "line_id"), "bucket"),
-            partial(store.append, "quarantined_lines", lines.where("defect IS NOT NULL").selectExpr(*batch.columns, "defect AS reason")),
-        )
-        moved = current.join(known, list(LOCATION_COLUMNS), "left_anti").drop("line_id")
-        unchanged = store.read("live_context", buckets, schema).join(moved, "sensor_id", "left_anti")
-        store.replace_partitions("live_context", unchanged.unionByName(measure_context(moved, features)), "bucket", buckets)
-
+    store = Store(spark, out_dir)
+    update = partial(_move_sensors, features=map_features(spark, data_dir))
     follow(stream_table(spark, data_dir, "location_lines"), store, "live_context", update, interval)
-    return store.read("live_context", schema=schema).drop("bucket")
+    return store.read("live_context", schema=LIVE_CONTEXT_SCHEMA).drop("bucket")
 
 
-def stream_tag_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep `tag_counts` current under map edits, showing when a value crosses the frequency filter.
+def _move_sensors(batch: DataFrame, store: Store, features: DataFrame) -> None:
+    lines = materialize(delivered_locations(batch))
+    store.append("quarantined_lines", lines.where("defect IS NOT NULL").selectExpr(*batch.columns, "defect AS reason"))
 
-    An edit newer than its row's state takes back that state's tags and adds its own; any other changes nothing.
-    """
-    store, layers, tags = Store(spark, out_dir), read_layers(spark, data_dir), column_tags(ALL_TAGS)
-
-    def store_counts(store: Store, counts: DataFrame) -> None:
-        store.replace("tag_counts", derive(counts.where("n_before > 0 OR n_now > 0"), kept_now=is_kept("n_now")))
-
-    def update(batch: DataFrame, store: Store) -> None:
-        edits = layer_edits(batch).selectExpr(*ROW_KEY, f"{EDIT_ORDER} AS made", f"{tags} AS tags", f"{bucket_of(*ROW_KEY)} AS bucket")
-        arrived = materialize(last_per_key(edits, ROW_KEY, "made"))
-        known = store.read("edited_tags", partitions_in(arrived, "bucket"), arrived.schema)
-        current = store.replace_partitions("edited_tags", last_per_key(known.unionByName(arrived), ROW_KEY, "made"), "bucket")
-        first_edited = balanced_join(layers, arrived.join(known, list(ROW_KEY), "left_anti").select(*ROW_KEY), ROW_KEY, "left_semi")
-        states = ((current, "tags", 1), (known, "tags", -1), (first_edited, tags, -1))
-        changes = (rows.selectExpr("geom_type", f"inline({its_tags})", "0L AS n_before", f"{sign}L AS n_now") for rows, its_tags, sign in states)
-        totals = union_all([store.read("tag_counts"), *changes]).groupBy(*FEATURE_TYPE)
-        store_counts(store, totals.agg(F.expr("sum(n_before) AS n_before"), F.expr("sum(n_now) AS n_now")))
+    good = lines.where("defect IS NULL").select(*LOCATION_COLUMNS, "line_id")
+    arrived = derive(good, bucket=bucket_of(store, "sensor_id"))
+    buckets = partitions_in(arrived, "bucket")
+    known = store.read("live_locations", buckets, arrived.schema)
+    newest = last_per_key(known.unionByName(arrived), ["sensor_id"], "line_id")
+    current = store.replace_partitions("live_locations", newest, "bucket")
+
+    moved = current.join(known, list(LOCATION_COLUMNS), "left_anti").drop("line_id")
+    unchanged = store.read("live_context", buckets, LIVE_CONTEXT_SCHEMA).join(moved, "sensor_id", "left_anti")
+    store.replace_partitions("live_context", unchanged.unionByName(measure_context(moved, features)), "bucket", buckets)
 
+
+def stream_tag_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep `tag_counts` current under map edits, showing when a value crosses the frequency filter."""
+    store, layers = Store(spark, out_dir), read_layers(spark, data_dir)
     if not store.has("tag_counts"):
-        store_counts(store, count_tags(layers, tags).selectExpr(*FEATURE_TYPE, "n_rows AS n_before", "n_rows AS n_now"))
+        initial = count_tags(layers, _TAGS).selectExpr(*FEATURE_TYPE, "n_rows AS n_before", "n_rows AS n_now")
+        _store_counts(store, initial)
+    update = partial(_recount_tags, layers=layers)
     follow(stream_table(spark, data_dir, "map_edits"), store, "tag_counts", update, interval)
     return store.read("tag_counts")
 
 
-def stream_stale_sensors(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep `stale_sensors` current: those whose widest buffer meets an edit's new shape or its row's original one."""
-    store, sensors, layers = Store(spark, out_dir), read_sensors(spark, data_dir), read_layers(spark, data_dir)
-    buffers = position_buffers(sensors, [max(RADII)])
-
-    def update(batch: DataFrame, store: Store) -> None:
-        edits = layer_edits(batch).selectExpr("edit_id", "edited_at", *ROW_KEY, "wkb_geometry", f"{time.day_of('edited_at')} AS day")
-        fresh, _ = first_sightings(edits, store, "seen_edits", ["edit_id"])
-        originals = balanced_join(layers.select(*ROW_KEY, "wkb_geometry"), fresh.drop("wkb_geometry"), ROW_KEY)
-        shapes = spread(derive(fresh, original="false").unionByName(derive(originals, original="true")), "edit_id")
-        hits = overlay(buffers, materialize(geometry.valid_shapes(shapes, "edit_id", "edited_at", "original")))
-        hits = hits.selectExpr("lon", "lat", "edit_id", "1L AS n_edits", "edited_at AS first_edited_at", "edited_at AS last_edited_at").distinct()
-        affected = per_location(hits.groupBy("lon", "lat").agg(*map(F.expr, _STALE_TOTALS)), sensors).drop("lon", "lat")
-        affected = materialize(derive(affected, bucket=bucket_of("sensor_id")))
-        merged = store.read("stale_sensors", partitions_in(affected, "bucket"), STALE_SCHEMA).unionByName(affected)
-        store.replace_partitions("stale_sensors", merged.groupBy("sensor_id", "bucket").agg(*map(F.expr, _STALE_TOTALS)), "bucket")
+def _recount_tags(batch: DataFrame, store: Store, layers: DataFrame) -> None:
+    """An edit newer than its row's state takes back that state's tags and adds its own; any other changes nothing."""
+    edits = layer_edits(batch).selectExpr(
+        *ROW_KEY, f"{EDIT_ORDER} AS made", f"{_TAGS} AS tags", f"{bucket_of(store, *ROW_KEY)} AS bucket"
+    )
+    arrived = materialize(last_per_key(edits, ROW_KEY, "made"))
+    known = store.read("edited_tags", partitions_in(arrived, "bucket"), arrived.schema)
+    newest = last_per_key(known.unionByName(arrived), ROW_KEY, "made")
+    current = store.replace_partitions("edited_tags", newest, "bucket")
+
+    first_edited = arrived.join(known, list(ROW_KEY), "left_anti").select(*ROW_KEY)
+    original = derive(balanced_join(layers, first_edited, ROW_KEY, "left_semi"), tags=_TAGS)
+    changes = (
+        rows.selectExpr("geom_type", "inline(tags)", "0L AS n_before", f"{sign}L AS n_now")
+        for rows, sign in ((current, 1), (known, -1), (original, -1))
+    )
+    everything = union_all([store.read("tag_counts"), *changes])
+    _store_counts(store, aggregate(everything, FEATURE_TYPE, n_before="sum(n_before)", n_now="sum(n_now)"))
 
+
+def _store_counts(store: Store, counts: DataFrame) -> None:
+    store.replace("tag_counts", derive(counts.where("n_before > 0 OR n_now > 0"), kept_now=is_kept("n_now")))
+
+
+def stream_stale_sensors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep `stale_sensors` current: those whose widest buffer meets an edit's new shape or its row's original one."""
+    store = Store(spark, out_dir)
+    update = partial(_mark_stale, sensors=read_sensors(spark, data_dir), layers=read_layers(spark, data_dir))
     follow(stream_table(spark, data_dir, "map_edits"), store, "stale_sensors", update, interval)
     return store.read("stale_sensors", schema=STALE_SCHEMA).drop("bucket")
+
+
+def _mark_stale(batch: DataFrame, store: Store, sensors: DataFrame, layers: DataFrame) -> None:
+    edits = layer_edits(batch).select("edit_id", "edited_at", *ROW_KEY, "wkb_geometry")
+    fresh, _ = first_sightings(derive(edits, day=time.day_of("edited_at")), store, "seen_edits", ["edit_id"])
+    originals = balanced_join(layers.select(*ROW_KEY, "wkb_geometry"), fresh.drop("wkb_geometry"), ROW_KEY)
+    both = derive(fresh, original="false").unionByName(derive(originals, original="true"))
+    shapes = materialize(geometry.valid_shapes(spread(both, "edit_id"), "edit_id", "edited_at", "original"))
+
+    hits = overlay(position_buffers(sensors, [max(RADII)]), shapes).select(*POSITION, "edit_id", "edited_at").distinct()
+    singles = derive(hits, n_edits="1L", first_edited_at="edited_at", last_edited_at="edited_at")
+    affected = per_location(aggregate(singles, POSITION, **_STALE_TOTALS), sensors).drop(*POSITION)
+    affected = materialize(derive(affected, bucket=bucket_of(store, "sensor_id")))
+    known = store.read("stale_sensors", partitions_in(affected, "bucket"), STALE_SCHEMA)
+    merged = aggregate(known.unionByName(affected), ["sensor_id", "bucket"], **_STALE_TOTALS)
+    store.replace_partitions("stale_sensors", merged, "bucket")

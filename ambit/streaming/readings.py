@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions import time
-from ambit.functions.sql import derive
+from ambit.functions.sql import aggregate, derive
 from ambit.plans.air_quality import sensors_in_districts
 from ambit.plans.readings import GOOD, READING
-from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, partitions_in
 from ambit.sources.tables import stream_table, union_all
@@ -26,112 +25,140 @@ TOO_LATE = f"{time.micros_between('observed_at', 'received_at')} > {24 * time.MI
 WINDOW_HOURS = 3
 HIGH = f"{GOOD} AND pm25 > 35"
 MIN_EPISODE_READINGS = 3
-# A longer pause ends an episode or a spell of activity. It must be an hour at least, so that none ends within an hour.
+# A longer pause ends an episode or a spell of activity. It must be an hour at least, so that none
+# ends within an hour.
 MAX_PAUSE = 2 * time.MICROS_PER_HOUR
 
 HOURLY_SCHEMA = "sensor_id bigint, hour_start timestamp, day date, n_readings bigint, mean_pm25 double, max_pm25 double"
-WINDOWS_SCHEMA = "district_fid bigint, window_start timestamp, day date, n_sensors bigint, n_readings bigint, mean_pm25 double"
-SPELLS_SCHEMA = "sensor_id bigint, bucket int, started_at timestamp, ended_at timestamp, n_readings bigint, peak_pm25 double"
+WINDOWS_SCHEMA = (
+    "district_fid bigint, window_start timestamp, day date, n_sensors bigint, n_readings bigint, mean_pm25 double"
+)
+SPELLS_SCHEMA = (
+    "sensor_id bigint, bucket int, started_at timestamp, ended_at timestamp, n_readings bigint, peak_pm25 double"
+)
 OUTAGES_SCHEMA = "sensor_id bigint, last_seen_at timestamp, back_at timestamp, bucket int"
 # Open outages depend on the clock of the whole stream, so they have a partition of their own.
 OPEN_BUCKET = -1
 
-_SPELL_TOTALS = ("min(started_at) AS started_at", "max(ended_at) AS ended_at", "sum(n_readings) AS n_readings", "max(peak_pm25) AS peak_pm25")
+_MEAN_TOTALS = {"n_readings": "sum(n_readings)", "mean_pm25": "sum(n_readings * mean_pm25) / sum(n_readings)"}
+_SPELL_TOTALS = {
+    "started_at": "min(started_at)",
+    "ended_at": "max(ended_at)",
+    "n_readings": "sum(n_readings)",
+    "peak_pm25": "max(peak_pm25)",
+}
 
 
-def _new_readings(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, list]:
-    return first_sightings(rows.selectExpr(*READING, f"{time.day_of('observed_at')} AS day"), store, f"{name}_readings", READING)
+def stream_hourly_pm25(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep `hourly_pm25` current, counting resent copies once. Rows over a day late go to `late_readings`."""
+    store = Store(spark, out_dir)
+    follow(stream_table(spark, data_dir, "pm25_readings"), store, "hourly_pm25", _update_hours, interval)
+    return store.read("hourly_pm25", schema=HOURLY_SCHEMA).drop("day")
 
 
-def _add_to_hours(rows: DataFrame, store: Store, name: str) -> list:
-    """Merge the readings not seen before into an hourly table, and return the days concerned."""
-    fresh, days = _new_readings(rows, store, name)
-    singles = fresh.selectExpr(
-        "sensor_id", f"{time.hour_start(time.hour_number('observed_at'))} AS hour_start", "day", "1L AS n_readings", "pm25 AS mean_pm25", "pm25 AS max_pm25"
-    )
-    totals = ("sum(n_readings) AS n_readings", "sum(n_readings * mean_pm25) / sum(n_readings) AS mean_pm25", "max(max_pm25) AS max_pm25")
-    merged = store.read(name, days, HOURLY_SCHEMA).unionByName(singles).groupBy("sensor_id", "hour_start", "day").agg(*map(F.expr, totals))
-    store.replace_partitions(name, merged, "day")
-    return days
+def _update_hours(batch: DataFrame, store: Store) -> None:
+    store.append("late_readings", batch.where(TOO_LATE))
+    _add_to_hours(batch.where(f"{GOOD} AND NOT {TOO_LATE}"), store, "hourly_pm25")
 
 
-def _add_to_spells(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, list]:
-    """Merge rows into a table of spells without a long pause; a late row may extend a spell or join two.
+def stream_district_pm25(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep `district_windows` current: three-hour means that start every hour, each sensor weighing the same."""
+    store = Store(spark, out_dir)
+    update = partial(_update_windows, members=sensors_in_districts(spark, data_dir))
+    follow(stream_table(spark, data_dir, "pm25_readings"), store, "district_windows", update, interval)
+    return store.read("district_windows", schema=WINDOWS_SCHEMA).drop("day")
 
-    Returns the spells of the buckets concerned, and those buckets.
-    """
-    singles = derive(rows, bucket=bucket_of("sensor_id"), started_at="observed_at", ended_at="observed_at", n_readings="1L", peak_pm25="pm25")
-    hours = singles.groupBy("sensor_id", "bucket", F.expr(f"{time.hour_number('observed_at')} AS hour")).agg(*map(F.expr, _SPELL_TOTALS))
-    arrived = materialize(hours.drop("hour"))
-    buckets = partitions_in(arrived, "bucket")
 
-    in_order = "PARTITION BY sensor_id ORDER BY started_at, ended_at"
-    pause = time.micros_between(f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", "started_at")
-    pieces = store.read(name, buckets, SPELLS_SCHEMA).unionByName(arrived).selectExpr("*", f"{pause} > {MAX_PAUSE} AS begins")
-    spells = pieces.selectExpr("*", f"count_if(begins) OVER ({in_order}) AS spell_no").groupBy("sensor_id", "bucket", "spell_no")
-    return store.replace_partitions(name, spells.agg(*map(F.expr, _SPELL_TOTALS)).drop("spell_no"), "bucket"), buckets
+def _update_windows(batch: DataFrame, store: Store, members: DataFrame) -> None:
+    days = _add_to_hours(batch.where(GOOD), store, "district_hours")
+    # Windows that start late on the day before reach into a changed day, and that day's reach into the next.
+    window_days = {day - timedelta(days=back) for day in days for back in (0, 1)}
+    hours = store.read("district_hours", window_days | {day + timedelta(days=1) for day in days})
+    windows = derive(hours.drop("day"), window_start=f"window(hour_start, '{WINDOW_HOURS} hours', '1 hour').start")
+    changed = derive(windows, day=time.day_of("window_start")).where(F.col("day").isin(window_days))
+    by_district = aggregate(
+        aggregate(changed, ["sensor_id", "window_start", "day"], **_MEAN_TOTALS).join(members, "sensor_id"),
+        ["district_fid", "window_start", "day"],
+        n_sensors="count(*)",
+        n_readings="sum(n_readings)",
+        mean_pm25="avg(mean_pm25)",
+    )
+    store.replace_partitions("district_windows", by_district, "day")
 
 
-def stream_hourly_pm25(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep `hourly_pm25` current per sensor, counting resent copies once. Rows over a day late go to `late_readings`."""
+def stream_pollution_episodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep `episodes` current: each sensor's runs of three or more high readings at most two hours apart."""
     store = Store(spark, out_dir)
+    follow(stream_table(spark, data_dir, "pm25_readings"), store, "episodes", _update_episodes, interval)
+    return store.read("episodes", schema=SPELLS_SCHEMA).drop("bucket")
 
-    def update(batch: DataFrame, store: Store) -> None:
-        side_by_side(
-            spark,
-            partial(_add_to_hours, batch.where(f"{GOOD} AND NOT {TOO_LATE}"), store, "hourly_pm25"),
-            partial(store.append, "late_readings", batch.where(TOO_LATE)),
-        )
 
-    follow(stream_table(spark, data_dir, "pm25_readings"), store, "hourly_pm25", update, interval)
-    return store.read("hourly_pm25", schema=HOURLY_SCHEMA).drop("day")
+def _update_episodes(batch: DataFrame, store: Store) -> None:
+    fresh, _ = _new_readings(batch.where(HIGH), store, "high")
+    spells, _ = _add_to_spells(fresh, store, "high_spells")
+    store.replace_partitions("episodes", spells.where(f"n_readings >= {MIN_EPISODE_READINGS}"), "bucket")
 
 
-def stream_district_pm25(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep `district_windows` current: three-hour means per district, starting every hour, each sensor weighing the same."""
-    store, members = Store(spark, out_dir), sensors_in_districts(spark, data_dir)
+def stream_sensor_outages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep `outages` current: silences of over two hours, with a null `back_at` while they last."""
+    store = Store(spark, out_dir)
+    follow(stream_table(spark, data_dir, "pm25_readings"), store, "outages", _update_outages, interval)
+    return store.read("outages", schema=OUTAGES_SCHEMA).drop("bucket")
 
-    def update(batch: DataFrame, store: Store) -> None:
-        days = _add_to_hours(batch.where(GOOD), store, "district_hours")
-        # Windows that start late on the day before reach into a changed day, and that day's reach into the next.
-        window_days = {day - timedelta(days=back) for day in days for back in (0, 1)}
-        hours = store.read("district_hours", window_days | {day + timedelta(days=1) for day in days})
-        windows = hours.selectExpr("sensor_id", "n_readings", "mean_pm25", f"window(hour_start, '{WINDOW_HOURS} hours', '1 hour').start AS window_start")
-        by_sensor = derive(windows, day=time.day_of("window_start")).where(F.col("day").isin(window_days)).groupBy("sensor_id", "window_start", "day")
-        by_sensor = by_sensor.agg(F.expr("sum(n_readings) AS n_readings"), F.expr("sum(n_readings * mean_pm25) / sum(n_readings) AS mean_pm25"))
-        totals = ("count(*) AS n_sensors", "sum(n_readings) AS n_readings", "avg(mean_pm25) AS mean_pm25")
-        by_district = by_sensor.join(members, "sensor_id").groupBy("district_fid", "window_start", "day").agg(*map(F.expr, totals))
-        store.replace_partitions("district_windows", by_district, "day")
 
-    follow(stream_table(spark, data_dir, "pm25_readings"), store, "district_windows", update, interval)
-    return store.read("district_windows", schema=WINDOWS_SCHEMA).drop("day")
+def _update_outages(batch: DataFrame, store: Store) -> None:
+    spells, buckets = _add_to_spells(batch, store, "active_spells")
+    back_at = "lead(started_at) OVER (PARTITION BY sensor_id ORDER BY started_at) AS back_at"
+    closed = spells.selectExpr("sensor_id", "ended_at AS last_seen_at", back_at, "bucket").where("back_at IS NOT NULL")
 
+    last_seen = aggregate(store.read("active_spells"), ["sensor_id"], last_seen_at="max(ended_at)")
+    still_open = (
+        last_seen.withColumn("clock", last_seen.selectExpr("max(last_seen_at)").scalar())
+        .where(f"{time.micros_between('last_seen_at', 'clock')} > {MAX_PAUSE}")
+        .selectExpr("sensor_id", "last_seen_at", f"{OPEN_BUCKET} AS bucket")
+    )
+    store.replace_partitions("outages", union_all([closed, still_open]), "bucket", [*buckets, OPEN_BUCKET])
 
-def stream_pollution_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep `episodes` current: each sensor's runs of three or more high readings at most two hours apart."""
-    store = Store(spark, out_dir)
 
-    def update(batch: DataFrame, store: Store) -> None:
-        fresh, _ = _new_readings(batch.where(HIGH), store, "high")
-        spells, _ = _add_to_spells(fresh, store, "high_spells")
-        store.replace_partitions("episodes", spells.where(f"n_readings >= {MIN_EPISODE_READINGS}"), "bucket")
+def _new_readings(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, list]:
+    readings = derive(rows.select(*READING), day=time.day_of("observed_at"))
+    return first_sightings(readings, store, f"{name}_readings", READING)
 
-    follow(stream_table(spark, data_dir, "pm25_readings"), store, "episodes", update, interval)
-    return store.read("episodes", schema=SPELLS_SCHEMA).drop("bucket")
 
+def _add_to_hours(rows: DataFrame, store: Store, name: str) -> list:
+    """Merge the readings not seen before into an hourly table, and return the days concerned."""
+    fresh, days = _new_readings(rows, store, name)
+    known = store.read(name, days, HOURLY_SCHEMA)
+    hour_start = time.hour_start(time.hour_number("observed_at"))
+    singles = derive(fresh, hour_start=hour_start, n_readings="1L", mean_pm25="pm25", max_pm25="pm25")
+    both = known.unionByName(singles.select(known.columns))
+    merged = aggregate(both, ["sensor_id", "hour_start", "day"], **_MEAN_TOTALS, max_pm25="max(max_pm25)")
+    store.replace_partitions(name, merged, "day")
+    return days
 
-def stream_sensor_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None) -> DataFrame:
-    """Keep `outages` current: silences of over two hours, with a null `back_at` while they last."""
-    store = Store(spark, out_dir)
 
-    def update(batch: DataFrame, store: Store) -> None:
-        spells, buckets = _add_to_spells(batch, store, "active_spells")
-        back_at = "lead(started_at) OVER (PARTITION BY sensor_id ORDER BY started_at) AS back_at"
-        closed = spells.selectExpr("sensor_id", "ended_at AS last_seen_at", back_at, "bucket").where("back_at IS NOT NULL")
-        last_seen = store.read("active_spells").groupBy("sensor_id").agg(F.expr("max(ended_at) AS last_seen_at"))
-        silent = last_seen.withColumn("clock", last_seen.selectExpr("max(last_seen_at)").scalar())
-        silent = silent.where(f"{time.micros_between('last_seen_at', 'clock')} > {MAX_PAUSE}").selectExpr("sensor_id", "last_seen_at", f"{OPEN_BUCKET} AS bucket")
-        store.replace_partitions("outages", union_all([closed, silent]), "bucket", [*buckets, OPEN_BUCKET])
+def _add_to_spells(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, list]:
+    """Merge rows into a table of spells without a long pause; a late row may extend a spell or join two.
 
-    follow(stream_table(spark, data_dir, "pm25_readings"), store, "outages", update, interval)
-    return store.read("outages", schema=OUTAGES_SCHEMA).drop("bucket")
+    Returns the spells of the buckets concerned, and those buckets.
+    """
+    singles = derive(rows, started_at="observed_at", ended_at="observed_at", n_readings="1L", peak_pm25="pm25")
+    hours = aggregate(singles, ["sensor_id", f"{time.hour_number('observed_at')} AS hour"], **_SPELL_TOTALS)
+    arrived = materialize(derive(hours.drop("hour"), bucket=bucket_of(store, "sensor_id")))
+    buckets = partitions_in(arrived, "bucket")
+
+    in_order = "PARTITION BY sensor_id ORDER BY started_at, ended_at"
+    ended_so_far = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pieces = store.read(name, buckets, SPELLS_SCHEMA).unionByName(arrived)
+    pieces = derive(pieces, begins=f"{time.micros_between(ended_so_far, 'started_at')} > {MAX_PAUSE}")
+    numbered = derive(pieces, spell_no=f"count_if(begins) OVER ({in_order})")
+    spells = aggregate(numbered, ["sensor_id", "bucket", "spell_no"], **_SPELL_TOTALS).drop("spell_no")
+    return store.replace_partitions(name, spells, "bucket"), buckets

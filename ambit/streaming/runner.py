@@ -6,18 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from ambit.operators.joins import task_count
+from ambit.sources.files import Files
 from ambit.sources.scratch import scratch_scope
 from ambit.sources.store import Store, partitions_in
 
-# Tables keyed by an id are partitioned by its hash. Stored tables depend on this number.
-BUCKETS = 16
+MAX_BUCKETS = 4096
 
 
-def bucket_of(*key: str) -> str:
-    return f"int(pmod(xxhash64({', '.join(key)}), {BUCKETS}))"
-
-
-def follow(stream: DataFrame, store: Store, name: str, update: Callable[[DataFrame, Store], None], interval: str | None) -> None:
+def follow(
+    stream: DataFrame, store: Store, name: str, update: Callable[[DataFrame, Store], None], interval: str | None
+) -> None:
     """Call `update(batch, store)` for every micro-batch.
 
     After a stop, Spark replays the unfinished batch, and the store hides what its first attempt wrote.
@@ -28,7 +27,17 @@ def follow(stream: DataFrame, store: Store, name: str, update: Callable[[DataFra
             update(batch, Store(store.spark, store.root, batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", store.path(f"{name}_checkpoint")).trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer.option("checkpointLocation", store.path(f"{name}_checkpoint")).start().awaitTermination()
+
+
+def bucket_of(store: Store, *key: str) -> str:
+    """SQL for the partition of a table that is keyed by ids. The first run fits their number to the cluster."""
+    files, record = Files(store.spark, store.root), store.path("bucket_count")
+    if not files.exists(record):
+        cores = store.spark.sparkContext.defaultParallelism
+        files.write_text(record, str(min(task_count(store.spark), 2 * cores, MAX_BUCKETS)))
+    return f"int(pmod(xxhash64({', '.join(key)}), {int(files.read_text(record))}))"
 
 
 def first_sightings(rows: DataFrame, store: Store, name: str, key: Sequence[str]) -> tuple[DataFrame, list]:
@@ -37,4 +46,5 @@ def first_sightings(rows: DataFrame, store: Store, name: str, key: Sequence[str]
     They are added to the table `name`. Copies agree in `day`, so only those days of it are searched.
     """
     days = partitions_in(rows, "day")
-    return store.append(name, rows.distinct().join(store.read(name, days, rows.schema), list(key), "left_anti"), "day"), days
+    unseen = rows.distinct().join(store.read(name, days, rows.schema), list(key), "left_anti")
+    return store.append(name, unseen, "day"), days

@@ -19,7 +19,11 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     # Tests run many short queries, for which the JVM's quick compiler is the faster one.
-    options = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    options = {
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session(4, options)
     session.sparkContext.setLogLevel("ERROR")
     yield session

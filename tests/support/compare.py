@@ -8,7 +8,10 @@ def rows_of(result):
     """The rows of a Spark DataFrame or an Arrow table as tuples, with times as naive UTC."""
     table = result.toArrow() if hasattr(result, "toArrow") else result
     columns = [column.to_pylist() for column in table.columns]
-    return [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in zip(*columns)]
+    return [
+        tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row)
+        for row in zip(*columns)
+    ]
 
 
 def _close(found, wanted, tolerance):
@@ -24,7 +27,12 @@ def assert_same(result, expected, key_columns, tolerance=1e-9):
     sides = []
     for rows in (result, expected):
         rows = rows if isinstance(rows, list) else rows_of(rows)
-        sides.append({tuple("NaN" if value != value else value for value in row[:key_columns]): row[key_columns:] for row in rows})
+        sides.append(
+            {
+                tuple("NaN" if value != value else value for value in row[:key_columns]): row[key_columns:]
+                for row in rows
+            }
+        )
         assert len(sides[-1]) == len(rows), "repeated keys"
     found, wanted = sides
     wrong = [

@@ -41,14 +41,28 @@ def sensors():
     positions += [at(*(3 + random.random(2) / 4)) for _ in range(40)]
     positions += [at(100 + 4.1 * step, 0.01 * step**1.5) for step in range(30)]
     positions += [at(40, 40), at(20, 40), at(30, 20), at(2, -2), at(-30, 3), at(-21, -5)]
-    positions += [(179.999, 10.0), (-179.999, 10.001), (180.0, 10.0021), (-179.9985, 9.9987), (5.0, 84.99), (0.0, -0.0), (-70.0, -33.0)]
+    positions += [
+        (179.999, 10.0),
+        (-179.999, 10.001),
+        (180.0, 10.0021),
+        (-179.9985, 9.9987),
+        (5.0, 84.99),
+        (0.0, -0.0),
+        (-70.0, -33.0),
+    ]
     positions += [(NAN, 50.0), (10.0, 90.0), (-999.0, -999.0), (math.inf, 0.0)]
     ids = [-7, *range(FIRST_ID + 1, FIRST_ID + len(positions))]
     return [{"sensor_id": number, "lon": lon, "lat": lat} for number, (lon, lat) in zip(ids, positions)]
 
 
 def extra_sensors():
-    rows = [(FIRST_ID + 1, *at(0, 0)), (FIRST_ID + 2, *at(5, 5)), (FIRST_ID + 3, 60.0, 60.0), (FIRST_ID + 4, NAN, 1.0), (2**62, *at(-3, 1))]
+    rows = [
+        (FIRST_ID + 1, *at(0, 0)),
+        (FIRST_ID + 2, *at(5, 5)),
+        (FIRST_ID + 3, 60.0, 60.0),
+        (FIRST_ID + 4, NAN, 1.0),
+        (2**62, *at(-3, 1)),
+    ]
     return [dict(zip(("sensor_id", "lon", "lat"), row)) for row in rows]
 
 
@@ -58,17 +72,66 @@ def grid_points():
 
 
 def location_lines():
-    texts = ["1,10.0,50.0", "2,10.001,50.001\r", "2,10.001,50.001", '"2" , "1.0003e1",+50.', "3,.5,-0.0", "3,0.5,0", "+4,10,50", "-5,180,-85"]
-    texts += [None, "", "  \r", "6;10;50", "6,10", "6,10,50,", '"6,1",10,50', ",,", '6,"",50', "6,NaN,50", "6,1d,50", "6,0x1p3,50", "6.0,10,50"]
-    texts += ['6," 10",50', '6,""10"",50', "6,10,50\r\r", "6,\t10,50", "#6,10,50", "٦,10,50", "9223372036854775808,10,50", "6,1e999,50"]
-    texts += ["6,10,85.0001", "sensor_id,lon,lat", "9223372036854775807,10.002,50", "6,10," + "5" * 20_000, "," * 30_000]
-    return [{"line_id": FIRST_ID + n, "file_name": "odd.csv", "line_no": n + 1, "line_text": text} for n, text in enumerate(texts)]
+    texts = [
+        "1,10.0,50.0",
+        "2,10.001,50.001\r",
+        "2,10.001,50.001",
+        '"2" , "1.0003e1",+50.',
+        "3,.5,-0.0",
+        "3,0.5,0",
+        "+4,10,50",
+        "-5,180,-85",
+    ]
+    texts += [
+        None,
+        "",
+        "  \r",
+        "6;10;50",
+        "6,10",
+        "6,10,50,",
+        '"6,1",10,50',
+        ",,",
+        '6,"",50',
+        "6,NaN,50",
+        "6,1d,50",
+        "6,0x1p3,50",
+        "6.0,10,50",
+    ]
+    texts += [
+        '6," 10",50',
+        '6,""10"",50',
+        "6,10,50\r\r",
+        "6,\t10,50",
+        "#6,10,50",
+        "٦,10,50",
+        "9223372036854775808,10,50",
+        "6,1e999,50",
+    ]
+    texts += [
+        "6,10,85.0001",
+        "sensor_id,lon,lat",
+        "9223372036854775807,10.002,50",
+        "6,10," + "5" * 20_000,
+        "," * 30_000,
+    ]
+    return [
+        {"line_id": FIRST_ID + n, "file_name": "odd.csv", "line_no": n + 1, "line_text": text}
+        for n, text in enumerate(texts)
+    ]
 
 
 VALID_POLYGONS = {
     "buffer inside a hole": [[box(20, 20, 60, 60), box(28, 28, 52, 52)]],
     "island in a hole": [[box(-12, -9, -2, -1), box(-10, -8, -4, -2)[::-1]], [box(-8, -6, -6, -4)]],
-    "comb": [[ring((-20, 8), *[(x + dx, y) for x in range(-20, 20, 2) for dx, y in ((0, 1), (0.7, 1), (0.7, 7), (2, 7))], (20, 8))]],
+    "comb": [
+        [
+            ring(
+                (-20, 8),
+                *[(x + dx, y) for x in range(-20, 20, 2) for dx, y in ((0, 1), (0.7, 1), (0.7, 7), (2, 7))],
+                (20, 8),
+            )
+        ]
+    ],
     "corner on a sensor": [[box(0, 0, 15, 2)]],
     "opposite corner on a sensor": [[box(-15, -2, 0, 0)[::-1]]],
     "many vertices": [[star(-25, 0, 18, 700), star(-25, 0, 5, 200)]],
@@ -101,21 +164,53 @@ INVALID_POLYGONS = {
 
 def map_polygons():
     shapes = [*VALID_POLYGONS.values(), *INVALID_POLYGONS.values(), *[[[box(2, 2, 6, 5)]]] * 4]
-    rows = [{"landuse": "meadow", "wkb_geometry": to_wkb("polygon", parts, "<>"[n % 2], srid=n % 3 == 0)} for n, parts in enumerate(shapes)]
+    rows = [
+        {"landuse": "meadow", "wkb_geometry": to_wkb("polygon", parts, "<>"[n % 2], srid=n % 3 == 0)}
+        for n, parts in enumerate(shapes)
+    ]
     rows[9]["landuse"] = "farmland"
     whole = to_wkb("polygon", [[box(0, 0, 1, 1)]])
-    corrupt = (None, b"", whole[:-3], whole + b"\0", b"\2" + whole[1:], whole[:5] + b"\xff" * 4, to_wkb("line", [[box(0, 0, 1, 1)]]))
+    corrupt = (
+        None,
+        b"",
+        whole[:-3],
+        whole + b"\0",
+        b"\2" + whole[1:],
+        whole[:5] + b"\xff" * 4,
+        to_wkb("line", [[box(0, 0, 1, 1)]]),
+    )
     rows += [{"landuse": "meadow", "wkb_geometry": blob} for blob in corrupt]
-    rows += [{"building": "shed", "amenity": "school", "wkb_geometry": to_wkb("polygon", [[box(n, 61, n + 0.5, 62)]])} for n in range(55, 85)]
-    rows += [{"tourism": "park", "wkb_geometry": to_wkb("polygon", VALID_POLYGONS["covers the town"] if n == 0 else [])} for n in range(31)]
-    rows += [{"natural_tag": "plain", "amenity": "everything", "wkb_geometry": to_wkb("polygon", [[rectangle(7.0, 48.0, 12.0, 51.5)]], single=True)}]
-    districts = ([[ring((-9, -9), (3, -9), (0, 0), (5, 9), (-9, 9))]], [[ring((3, -9), (50, -9), (50, 45), (5, 9), (0, 0)), box(8, 0, 12, 4)]])
-    return rows + [{"boundary": "administrative", "wkb_geometry": to_wkb("polygon", parts)} for parts in (*districts, VALID_POLYGONS["comb"])]
+    rows += [
+        {"building": "shed", "amenity": "school", "wkb_geometry": to_wkb("polygon", [[box(n, 61, n + 0.5, 62)]])}
+        for n in range(55, 85)
+    ]
+    rows += [
+        {"tourism": "park", "wkb_geometry": to_wkb("polygon", VALID_POLYGONS["covers the town"] if n == 0 else [])}
+        for n in range(31)
+    ]
+    rows += [
+        {
+            "natural_tag": "plain",
+            "amenity": "everything",
+            "wkb_geometry": to_wkb("polygon", [[rectangle(7.0, 48.0, 12.0, 51.5)]], single=True),
+        }
+    ]
+    districts = (
+        [[ring((-9, -9), (3, -9), (0, 0), (5, 9), (-9, 9))]],
+        [[ring((3, -9), (50, -9), (50, 45), (5, 9), (0, 0)), box(8, 0, 12, 4)]],
+    )
+    return rows + [
+        {"boundary": "administrative", "wkb_geometry": to_wkb("polygon", parts)}
+        for parts in (*districts, VALID_POLYGONS["comb"])
+    ]
 
 
 def map_lines():
     def road(highway, *paths, **encoding):
-        return {"highway": highway, "wkb_geometry": to_wkb("line", [[[at(*corner) for corner in path]] for path in paths], **encoding)}
+        return {
+            "highway": highway,
+            "wkb_geometry": to_wkb("line", [[[at(*corner) for corner in path]] for path in paths], **encoding),
+        }
 
     rows = [road("residential", [(x, y) for x in range(-12, 13, 3)]) for y in range(-6, 7, 2)]
     rows += [road("residential", [(x, y) for y in range(-6, 7, 2)], order=">") for x in range(-12, 13, 3)]
@@ -132,8 +227,17 @@ def map_lines():
         road("primary", []),
     ]
     rows += [road("track", [(200 + n, 0), (201 + n, 0)]) for n in range(60)]
-    rows += [{**road(None, [(n / 4, -8), (n / 3, 8)]), "waterway": value} for value in AWKWARD_VALUES for n in range(31)]
-    listed = ['"a\\"b"=>"x=>\\\\,\n","k"=>"1","k"=>"2","y"=>"yes",""=>""', '"k"=>"1",', '"k"=>"1", "j"=>"2"', 'x"k"=>"1"', '"k"=>"1"\n', ""]
+    rows += [
+        {**road(None, [(n / 4, -8), (n / 3, 8)]), "waterway": value} for value in AWKWARD_VALUES for n in range(31)
+    ]
+    listed = [
+        '"a\\"b"=>"x=>\\\\,\n","k"=>"1","k"=>"2","y"=>"yes",""=>""',
+        '"k"=>"1",',
+        '"k"=>"1", "j"=>"2"',
+        'x"k"=>"1"',
+        '"k"=>"1"\n',
+        "",
+    ]
     rows += [{**road(None, [(300, n), (301, n)]), "other_tags": text} for text in listed for n in range(31)]
     return rows + [{**road(None, [(300, 0), (302, 0)]), "other_tags": '"k"=>"1","note"=>"' + 'long \\" ' * 9000 + '"'}]
 
@@ -149,7 +253,15 @@ def map_points():
 def map_edits():
     def edit(number, minute, kind, geom_type, row, wkb_hex=None, **tags):
         when = MONDAY + timedelta(minutes=minute)
-        return dict(edit_id=FIRST_ID + number, edited_at=when, edit_kind=kind, geom_type=geom_type, ogc_fid=FIRST_ID + row, wkb_hex=wkb_hex, **tags)
+        return dict(
+            edit_id=FIRST_ID + number,
+            edited_at=when,
+            edit_kind=kind,
+            geom_type=geom_type,
+            ogc_fid=FIRST_ID + row,
+            wkb_hex=wkb_hex,
+            **tags,
+        )
 
     shed, spot = to_wkb("polygon", [[box(101, 1, 102, 2)]]).hex(), to_wkb("point", [[[at(140, 0)]]]).hex()
     edits = [
@@ -171,14 +283,24 @@ def readings():
 
     def reading(sensor_id, minutes, pm25, delay=1):
         observed = MONDAY + timedelta(minutes=minutes)
-        return {"sensor_id": sensor_id, "observed_at": observed, "received_at": observed + timedelta(minutes=delay), "pm25": pm25}
+        return {
+            "sensor_id": sensor_id,
+            "observed_at": observed,
+            "received_at": observed + timedelta(minutes=delay),
+            "pm25": pm25,
+        }
 
     hours = [(row["sensor_id"], hour) for row in sensors() for hour in range(30) if random.random() < 0.9]
     rows = [reading(sensor_id, 60 * hour + 7, float(random.integers(0, 45))) for sensor_id, hour in hours]
     series = [5, 90, 5, None, NAN, -1, 1000.5, 1000, 5, *[7] * 7, 0.0, *[40] * 6, 400]
     rows += [reading(1, 48 * step, value) for step, value in enumerate(series)]
     rows += [reading(2, minutes, 50.0) for minutes in (0, 120, 240, 360.0001, 400, 660, 960, 960, 961)]
-    rows += [reading(2, 960, 51.0), reading(2, 1500, 9.0, 1440), reading(2, 1501, 9.0, 1440.001), reading(2, 120, 50.0, 3000)]
+    rows += [
+        reading(2, 960, 51.0),
+        reading(2, 1500, 9.0, 1440),
+        reading(2, 1501, 9.0, 1440.001),
+        reading(2, 120, 50.0, 3000),
+    ]
     return rows + [reading(FIRST_ID + 1, 2000 + step / 4, float(step // 1100 * 30)) for step in range(3000)]
 
 
@@ -195,4 +317,6 @@ def write_sample_with_odd_rows(sample_dir: Path, target: Path) -> None:
     }
     for name, rows in additions.items():
         sample = pq.read_table(sample_dir / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{name}.parquet"
+        )

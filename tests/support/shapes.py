@@ -75,7 +75,9 @@ def vertices(parts):
 
 def project(points):
     points = np.asarray(points, float)
-    return RADIUS * np.stack([np.radians(points[..., 0]), np.log(np.tan(math.pi / 4 + np.radians(points[..., 1]) / 2))], -1)
+    return RADIUS * np.stack(
+        [np.radians(points[..., 0]), np.log(np.tan(math.pi / 4 + np.radians(points[..., 1]) / 2))], -1
+    )
 
 
 def unproject(points):
@@ -92,7 +94,9 @@ def buffer_ring(lon, lat, radius, geodesic=False):
     if not geodesic:
         return unproject(project((lon, lat)) + regular_ring(radius))
     w = math.sqrt(1 - E2 * math.sin(math.radians(lat)) ** 2)
-    return (lon, lat) + np.degrees(regular_ring(radius) / (RADIUS * math.cos(math.radians(lat)) / w, RADIUS * (1 - E2) / w**3))
+    return (lon, lat) + np.degrees(
+        regular_ring(radius) / (RADIUS * math.cos(math.radians(lat)) / w, RADIUS * (1 - E2) / w**3)
+    )
 
 
 def cross(u, v):
@@ -115,7 +119,9 @@ def ring_area(ring, geodesic=False):
 
 
 def area(parts, geodesic=False):
-    return float(sum(ring_area(ring, geodesic) * (-1 if place else 1) for part in parts for place, ring in enumerate(part)))
+    return float(
+        sum(ring_area(ring, geodesic) * (-1 if place else 1) for part in parts for place, ring in enumerate(part))
+    )
 
 
 def ground_length(starts, ends):
@@ -150,7 +156,9 @@ def covers(parts, points):
     """Which points lie in the region of any rings: even-odd within a ring, holes subtracted, parts united."""
 
     def encloses(ring):
-        starts = np.array([vertex for vertex in ring if math.isfinite(vertex[0]) and abs(vertex[1]) < 90]).reshape(-1, 2)
+        starts = np.array(
+            [vertex for vertex in ring if math.isfinite(vertex[0]) and abs(vertex[1]) < 90]
+        ).reshape(-1, 2)
         ends = np.roll(starts, -1, axis=0)
         spans = (starts[:, 1] > points[:, 1:]) != (ends[:, 1] > points[:, 1:])
         return (spans & (cross(ends - starts, points[:, None] - starts) * (ends - starts)[:, 1] > 0)).sum(1) % 2 == 1

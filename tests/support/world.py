@@ -86,9 +86,15 @@ class World:
         """(line id, sensor id, lon, lat) of the good location lines, in order of delivery."""
         decimal = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
         form = re.compile(rf' *("?)([+-]?\d+)\1 *, *("?)({decimal})\3 *, *("?)({decimal})\5 *\r?', re.ASCII)
-        matches = [(row["line_id"], form.fullmatch(row["line_text"] or "")) for row in self.table("location_lines") if row["line_no"] != 1]
+        matches = [
+            (row["line_id"], form.fullmatch(row["line_text"] or ""))
+            for row in self.table("location_lines")
+            if row["line_no"] != 1
+        ]
         lines = [(line_id, int(match[2]), float(match[4]), float(match[6])) for line_id, match in matches if match]
-        return sorted(line for line in lines if -(2**63) <= line[1] < 2**63 and abs(line[2]) <= 180 and abs(line[3]) <= 85)
+        return sorted(
+            line for line in lines if -(2**63) <= line[1] < 2**63 and abs(line[2]) <= 180 and abs(line[3]) <= 85
+        )
 
     def _judge(self, kind, blob):
         parts = None if blob is None else shapes.from_wkb(kind, blob)
@@ -119,7 +125,9 @@ class World:
     def edited_layers(self):
         current = {(shape.kind, shape.fid): shape for shape in self.layers}
         for edit in self.edits:
-            current[edit["geom_type"], edit["ogc_fid"]] = None if edit["edit_kind"] == "delete" else self.edit_shape(edit)
+            current[edit["geom_type"], edit["ogc_fid"]] = None if edit["edit_kind"] == "delete" else self.edit_shape(
+                edit
+            )
         return [shape for shape in current.values() if shape]
 
     def usable(self, kind=None, **allowed):
@@ -128,7 +136,10 @@ class World:
             shape
             for shape in self.layers
             if shape.status == "valid" and len(shape.points) and kind in (None, shape.kind)
-            if all(shape.row[tag] is not None and (values is ... or shape.row[tag] in values) for tag, values in allowed.items())
+            if all(
+                shape.row[tag] is not None and (values is ... or shape.row[tag] in values)
+                for tag, values in allowed.items()
+            )
         ]
 
     def features(self, edited=False):
@@ -138,7 +149,9 @@ class World:
         return self.frequent(tags)
 
     def frequent(self, tags):
-        counts = Counter((shape.kind, *pair) for shape, pairs in tags.items() for pair in pairs if pair[1] not in (None, "yes"))
+        counts = Counter(
+            (shape.kind, *pair) for shape, pairs in tags.items() for pair in pairs if pair[1] not in (None, "yes")
+        )
         kept = {shape: [pair for pair in pairs if counts[shape.kind, *pair] > 30] for shape, pairs in tags.items()}
         return {shape: pairs for shape, pairs in kept.items() if pairs and shape.status == "valid"}
 
@@ -180,7 +193,9 @@ class World:
     def context(self, locations=None, edited=False, geodesic=False):
         """The value for each (id, kind, tag, tag value, radius)."""
         features, totals = self.features(edited), defaultdict(float)
-        for location, radius, shape, value in self.pairs(self.locations() if locations is None else locations, features, RADII, geodesic):
+        for location, radius, shape, value in self.pairs(
+            self.locations() if locations is None else locations, features, RADII, geodesic
+        ):
             for tag in features[shape]:
                 totals[location[0], shape.kind, *tag, radius] += value
         return dict(totals)
@@ -210,7 +225,9 @@ class World:
 
     @cached_property
     def readings(self):
-        rows = pq.read_table(f"{self.data_dir}/pm25_readings.parquet", columns=["sensor_id", "observed_at", "pm25"]).to_pandas()
+        rows = pq.read_table(
+            f"{self.data_dir}/pm25_readings.parquet", columns=["sensor_id", "observed_at", "pm25"]
+        ).to_pandas()
         good = rows[rows.pm25.between(0, 1000)].drop_duplicates()
         return good.assign(hour=good.observed_at.dt.floor("h").dt.tz_localize(None))
 

@@ -30,7 +30,12 @@ def test_planar_route_stores_its_tables_and_resumes_without_redoing_finished_kin
 def test_geodesic_route_stores_pairs_and_adds_up_both_positions_of_a_sensor(spark, data_dir, world, tmp_path):
     store, features = Store(spark, str(tmp_path)), world.features()
     locations = set(world.locations() + world.locations("extra_locations"))
-    assert_same(context.geodesic_context(spark, data_dir, store.root), flattened(world.context(locations, geodesic=True)), 5, 1e-3)
+    assert_same(
+        context.geodesic_context(spark, data_dir, store.root),
+        flattened(world.context(locations, geodesic=True)),
+        5,
+        1e-3,
+    )
     pairs = [
         (*location, radius, shape.kind, shape.fid, *tag, value)
         for location, radius, shape, value in world.pairs(locations, features, geodesic=True)
@@ -45,7 +50,9 @@ def test_gap_between_planar_and_geodesic_totals(spark, data_dir, world):
     for geodesic in (False, True):
         for (sensor_id, kind, _, _, radius), value in world.context(geodesic=geodesic).items():
             totals[sensor_id, kind, radius][geodesic] += value
-    expected = [(*key, planar, ground, planar / ground if ground >= 1 else None) for key, (planar, ground) in totals.items()]
+    expected = [
+        (*key, planar, ground, planar / ground if ground >= 1 else None) for key, (planar, ground) in totals.items()
+    ]
     assert_same(context.planar_geodesic_gap(spark, data_dir), expected, 3, 1e-3)
 
 
@@ -60,7 +67,11 @@ def test_csv_jobs_and_their_merged_file_keep_all_rows_and_texts(spark, data_dir,
 def test_point_job_counts_in_whole_numbers(spark, data_dir, world):
     counts = csv_jobs.point_context_job(spark, data_dir)
     assert dict(counts.dtypes)["value"] == "bigint"
-    assert_same(counts, [row for row in flattened(world.context({line[1:] for line in world.good_lines})) if row[1] == "point"], 5)
+    assert_same(
+        counts,
+        [row for row in flattened(world.context({line[1:] for line in world.good_lines})) if row[1] == "point"],
+        5,
+    )
 
 
 def test_unknown_feature_table_and_kind_are_rejected(spark, data_dir, tmp_path):
@@ -73,12 +84,19 @@ def test_unknown_feature_table_and_kind_are_rejected(spark, data_dir, tmp_path):
 def test_refresh_after_new_locations_equals_a_full_run_and_can_be_repeated(spark, data_dir, world, tmp_path):
     current = {location[0]: location for location in world.locations() + world.locations("extra_locations")}
     for _ in range(2):
-        assert_same(refresh.context_refresh_locations(spark, data_dir, str(tmp_path)), flattened(world.context(current.values())), 5, 1e-4)
+        assert_same(
+            refresh.context_refresh_locations(spark, data_dir, str(tmp_path)),
+            flattened(world.context(current.values())),
+            5,
+            1e-4,
+        )
 
 
 def test_refresh_after_map_edits_equals_a_full_run_and_can_be_repeated(spark, data_dir, world, tmp_path):
     for _ in range(2):
-        assert_same(refresh.context_refresh_map(spark, data_dir, str(tmp_path)), flattened(world.context(edited=True)), 5, 1e-4)
+        assert_same(
+            refresh.context_refresh_map(spark, data_dir, str(tmp_path)), flattened(world.context(edited=True)), 5, 1e-4
+        )
 
 
 def test_differences_between_runs(spark, data_dir, world):

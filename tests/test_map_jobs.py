@@ -19,7 +19,12 @@ from tests.support.world import TAGS, components
 def test_feature_tables_hold_frequent_specific_values_with_valid_geometry(spark, data_dir, world, kind):
     rows = rows_of(getattr(features, f"{kind}_features_build")(spark, data_dir))
     expected = [
-        (shape.fid, shape.row["osm_id"], *tag, shape.row["wkb_geometry"]) for shape, tags in world.features().items() for tag in tags if shape.kind == kind
+        (
+            shape.fid,
+            shape.row["osm_id"],
+            *tag,
+            shape.row["wkb_geometry"],
+        ) for shape, tags in world.features().items() for tag in tags if shape.kind == kind
     ]
     assert_same([row[1:] for row in rows], expected, 3)
     assert len({row[0] for row in rows}) == len(rows)
@@ -43,7 +48,11 @@ def listed_tags(text):
 
 def test_features_from_listed_tags(spark, data_dir, world):
     kept = world.frequent({shape: listed_tags(shape.row["other_tags"]) for shape in world.layers})
-    assert_same(features.other_tags_features(spark, data_dir), [(shape.kind, shape.fid, *tag) for shape, tags in kept.items() for tag in tags], 3)
+    assert_same(
+        features.other_tags_features(spark, data_dir),
+        [(shape.kind, shape.fid, *tag) for shape, tags in kept.items() for tag in tags],
+        3,
+    )
 
 
 def test_duplicates_are_found_whatever_their_encoding(spark, data_dir, world):
@@ -61,11 +70,20 @@ def test_land_use_patches(spark, data_dir, world):
     links = [
         (first.fid, second.fid)
         for first in polygons
-        for second in (polygons[i] for i in np.flatnonzero(((boxes[:, :2] <= first.box[2:]) & (boxes[:, 2:] >= first.box[:2])).all(1)))
-        if first.fid < second.fid and first.row["landuse"] == second.row["landuse"] and world.geometry(first).intersects(world.geometry(second))
+        for second in (
+            polygons[i]
+            for i in np.flatnonzero(((boxes[:, :2] <= first.box[2:]) & (boxes[:, 2:] >= first.box[:2])).all(1))
+        )
+        if first.fid < second.fid and first.row[
+            "landuse"
+        ] == second.row["landuse"] and world.geometry(first).intersects(world.geometry(second))
     ]
     patches = components([shape.fid for shape in polygons], links)
-    assert_same(features.land_use_patches(spark, data_dir), [(shape.fid, shape.row["landuse"], *patches[shape.fid]) for shape in polygons], 1)
+    assert_same(
+        features.land_use_patches(spark, data_dir),
+        [(shape.fid, shape.row["landuse"], *patches[shape.fid]) for shape in polygons],
+        1,
+    )
 
 
 def test_decoding_gives_every_vertex_and_sets_unreadable_rows_aside(spark, data_dir, world, tmp_path):
@@ -82,15 +100,23 @@ def test_decoding_gives_every_vertex_and_sets_unreadable_rows_aside(spark, data_
 
 
 def test_validity(spark, data_dir, world):
-    judged = shape_jobs.geometry_validity(spark, data_dir).selectExpr("geom_type", "ogc_fid", "status", "reason IS NULL")
+    judged = shape_jobs.geometry_validity(spark, data_dir).selectExpr(
+        "geom_type", "ogc_fid", "status", "reason IS NULL"
+    )
     assert_same(judged, [(shape.kind, shape.fid, shape.status, shape.status == "valid") for shape in world.layers], 2)
 
 
 def test_projection_keeps_the_structure_and_can_be_undone(spark, data_dir, world):
     rows = rows_of(shape_jobs.geometry_to_mercator(spark, data_dir))
-    expected = [(shape.kind, shape.fid, len(shape.points), *shapes.project(np.reshape(shape.box, (2, 2))).ravel()) for shape in world.usable()]
+    expected = [
+        (shape.kind, shape.fid, len(shape.points), *shapes.project(np.reshape(shape.box, (2, 2))).ravel())
+        for shape in world.usable()
+    ]
     assert_same([row[:-1] for row in rows], expected, 2)
-    restored = [(*row[:2], [[shapes.unproject(ring).tolist() for ring in part] for part in shapes.from_wkb(row[0], row[-1])]) for row in rows]
+    restored = [
+        (*row[:2], [[shapes.unproject(ring).tolist() for ring in part] for part in shapes.from_wkb(row[0], row[-1])])
+        for row in rows
+    ]
     assert_same(restored, [(shape.kind, shape.fid, shape.parts) for shape in world.usable()], 2)
 
 
@@ -107,9 +133,16 @@ def test_whole_measures(spark, data_dir, world):
     def measures(shape):
         if shape.kind == "polygon" or not len(shape.points):
             return [shapes.area(shape.parts if len(shape.points) else [], geodesic) for geodesic in (False, True)]
-        return [sum(length(path[:-1], path[1:]).sum() for path in shape.paths) for length in (shapes.planar_length, shapes.ground_length)]
+        return [
+            sum(length(path[:-1], path[1:]).sum() for path in shape.paths)
+            for length in (shapes.planar_length, shapes.ground_length)
+        ]
 
-    expected = [(shape.kind, shape.fid, *measures(shape)) for shape in world.layers if shape.status == "valid" and shape.kind != "point"]
+    expected = [
+        (shape.kind, shape.fid, *measures(shape))
+        for shape in world.layers
+        if shape.status == "valid" and shape.kind != "point"
+    ]
     assert_same(shape_jobs.feature_measures(spark, data_dir), expected, 2, 1e-3)
 
 
@@ -140,9 +173,15 @@ def test_simplified_lines_stay_close_with_few_vertices(spark, data_dir, world):
     assert kept.keys() == paths.keys()
     for key, path in paths.items():
         places, points = sorted(kept[key]), shapes.project(path)
-        assert (places[0], places[-1]) == (0, len(path) - 1) and [kept[key][place] for place in places] == path[places].tolist()
-        assert all(shapes.segment_distance(points[a:b], points[a], points[b]).max() <= 10 for a, b in zip(places, places[1:]))
-    assert sum(map(len, kept.values())) <= 1.01 * sum(douglas_peucker_count(shapes.project(path), 10) for path in paths.values())
+        assert (places[0], places[-1]) == (0, len(path) - 1) and [kept[key][place] for place in places] == path[
+            places
+        ].tolist()
+        assert all(
+            shapes.segment_distance(points[a:b], points[a], points[b]).max() <= 10 for a, b in zip(places, places[1:])
+        )
+    assert sum(map(len, kept.values())) <= 1.01 * sum(
+        douglas_peucker_count(shapes.project(path), 10) for path in paths.values()
+    )
 
 
 def test_context_of_kilometre_cells(spark, data_dir, world):
@@ -154,10 +193,16 @@ def test_context_of_kilometre_cells(spark, data_dir, world):
             whole = jts.read(shape.kind, [[shapes.project(ring) for ring in part] for part in shape.parts])
             pieces = [whole]
             if shape.kind == "line" and len(values) > 1:
-                pieces = [jts.read("line", [[shapes.project(path[i : i + 2])]]) for path in shape.paths for i in range(len(path) - 1)]
+                pieces = [
+                    jts.read("line", [[shapes.project(path[i : i + 2])]])
+                    for path in shape.paths
+                    for i in range(len(path) - 1)
+                ]
             alone = len(values) == 1
             for x, y in product(*(range(low, high + 1) for low, high in zip(cells.min(0), cells.max(0)))):
-                square = None if alone else jts.polygon(shapes.rectangle(1000 * x, 1000 * y, 1000 * x + 1000, 1000 * y + 1000))
+                square = None if alone else jts.polygon(
+                    shapes.rectangle(1000 * x, 1000 * y, 1000 * x + 1000, 1000 * y + 1000)
+                )
                 inside = pieces if alone else [jts.intersection(piece, square) for piece in pieces]
                 values[x, y] = sum(piece.getLength() if shape.kind == "line" else piece.getArea() for piece in inside)
         for (cell, value), tag in product(values.items(), tags):
@@ -173,9 +218,20 @@ def test_tile_store_lists_rows_by_tile_and_reads_a_region_once(spark, data_dir,
     expected = []
     for shape in world.usable():
         (left, bottom), (right, top) = tile(*shape.box[:2]), tile(*shape.box[2:])
-        expected += [(x, y, shape.kind, shape.fid, (x, y) == (left, top)) for x, y in product(range(left, right + 1), range(top, bottom + 1))]
+        expected += [
+            (x, y, shape.kind, shape.fid, (x, y) == (left, top))
+            for x, y in product(range(left, right + 1), range(top, bottom + 1))
+        ]
     assert_same(tiles.feature_tile_store(spark, data_dir, str(tmp_path)), expected, 4)
 
     low, high = np.array([9.7, 49.8]), np.array([10.004, 50.3])
     region = tiles.read_region(Store(spark, str(tmp_path)), *low, *high).select("geom_type", "ogc_fid")
-    assert_same(region, [(shape.kind, shape.fid) for shape in world.usable() if (shape.box[:2] <= high).all() and (shape.box[2:] >= low).all()], 2)
+    assert_same(
+        region,
+        [
+            (shape.kind, shape.fid)
+            for shape in world.usable()
+            if (shape.box[:2] <= high).all() and (shape.box[2:] >= low).all()
+        ],
+        2,
+    )

@@ -52,12 +52,20 @@ def voronoi_areas(world):
 
 def test_service_areas(spark, data_dir, world):
     areas, crowds = voronoi_areas(world), Counter(location[1:] for location in world.locations())
-    expected = [(location[0], crowds[location[1:]], areas[location[1:]] / crowds[location[1:]]) for location in world.locations()]
+    expected = [
+        (location[0], crowds[location[1:]], areas[location[1:]] / crowds[location[1:]])
+        for location in world.locations()
+    ]
     assert_same(siting.sensor_service_areas(spark, data_dir), expected, 1, AREA_TOLERANCE)
 
 
 def test_cells_are_the_same_when_rivals_are_taken_in_portions(spark, data_dir, world):
-    assert_same(cell_areas(positions_of(read_sensors(spark, data_dir)), 1000, rivals_at_once=8), flattened(voronoi_areas(world)), 2, AREA_TOLERANCE)
+    assert_same(
+        cell_areas(positions_of(read_sensors(spark, data_dir)), 1000, rivals_at_once=8),
+        flattened(voronoi_areas(world)),
+        2,
+        AREA_TOLERANCE,
+    )
 
 
 def test_thinning_equals_the_sequential_rule(spark, data_dir, world, tmp_path):
@@ -67,7 +75,7 @@ def test_thinning_equals_the_sequential_rule(spark, data_dir, world, tmp_path):
         expected.append((sensor_id, not len(near), kept[near[0]][0] if len(near) else sensor_id))
         kept += [] if len(near) else [(sensor_id, *position)]
     assert_same(siting.sensor_thinning(spark, data_dir, str(tmp_path)), expected, 1)
-    assert_same(read_location_csv(spark, str(tmp_path / "kept_sensors")), kept, 3)
+    assert_same(read_location_csv(spark, str(tmp_path / "kept_sensors" / "version=1")), kept, 3)
 
 
 def test_placement_is_greedy(spark, data_dir, world):

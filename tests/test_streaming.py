@@ -69,7 +69,9 @@ def test_stale_sensors(run_roughly, world):
     for location, _, shape, _ in world.pairs(world.locations(), edits_of, [1000]):
         times[location[0]].update({edit["edit_id"]: edit["edited_at"].replace(tzinfo=None) for edit in edits_of[shape]})
     result, _ = run_roughly(maps.stream_stale_sensors, "map_edits", "stale_sensors")
-    assert_same(result, [(sensor_id, len(own), min(own.values()), max(own.values())) for sensor_id, own in times.items()], 1)
+    assert_same(
+        result, [(sensor_id, len(own), min(own.values()), max(own.values())) for sensor_id, own in times.items()], 1
+    )
 
 
 def test_hourly_values(run_roughly, stated_in_sql, world):
@@ -87,7 +89,12 @@ def test_district_windows(run_roughly, world):
             for start, value in zip((own.hour - timedelta(hours=back)).to_numpy().astype("M8[us]").tolist(), own.pm25):
                 values[district.fid, start][sensor_id].append(value)
     expected = [
-        (*key, len(own), sum(map(len, own.values())), sum(sum(series) / len(series) for series in own.values()) / len(own))
+        (
+            *key,
+            len(own),
+            sum(map(len, own.values())),
+            sum(sum(series) / len(series) for series in own.values()) / len(own),
+        )
         for key, own in values.items()
     ]
     assert_same(run_roughly(readings.stream_district_pm25, "pm25_readings", "district_hours")[0], expected, 2)

@@ -17,7 +17,12 @@ def is_quantile(estimate, values, quantile):
 
 def test_vectors(spark, data_dir, world):
     present = Counter(key[0] for key in world.context())
-    assert_same(vectors.context_vectors(spark, data_dir), [(number, present[number], vector) for number, vector in zip(*world.vectors())], 1, 1e-4)
+    assert_same(
+        vectors.context_vectors(spark, data_dir),
+        [(number, present[number], vector) for number, vector in zip(*world.vectors())],
+        1,
+        1e-4,
+    )
 
 
 def test_grid_vectors_use_the_columns_of_the_sensors(spark, data_dir, world):
@@ -28,7 +33,11 @@ def test_grid_vectors_use_the_columns_of_the_sensors(spark, data_dir, world):
 
 
 def test_z_scores(spark, data_dir, world):
-    expected = [(number, *column, score) for number, scores in world.z_scores().items() for column, score in zip(world.columns, scores)]
+    expected = [
+        (number, *column, score)
+        for number, scores in world.z_scores().items()
+        for column, score in zip(world.columns, scores)
+    ]
     assert_same(vectors.context_scaled(spark, data_dir), expected, 5, 1e-6)
 
 
@@ -38,7 +47,9 @@ def test_rings(spark, data_dir, world):
         for inner, outer in ((0, 100), (100, 500), (500, 1000)):
             gain = context.get((*key, outer), 0) - context.get((*key, inner), 0)
             gain = gain if gain >= 0.001 else 0
-            expected.append((*key, inner, outer, gain, gain * 1e6 / (16 * math.sin(math.pi / 16) * (outer**2 - inner**2))))
+            expected.append(
+                (*key, inner, outer, gain, gain * 1e6 / (16 * math.sin(math.pi / 16) * (outer**2 - inner**2)))
+            )
     assert_same(vectors.context_rings(spark, data_dir), expected, 6, 1e-3)
 
 
@@ -48,14 +59,22 @@ def test_context_quantiles(spark, data_dir, world):
         values[key[1:]].append(value)
     rows = rows_of(vectors.approx_context_quantiles(spark, data_dir))
     assert_same([row[:6] for row in rows], [(*column, len(own), max(own)) for column, own in values.items()], 4, 1e-4)
-    assert all(is_quantile(estimate, values[row[:4]], quantile) for row in rows for estimate, quantile in zip(row[6:], (0.5, 0.9, 0.99)))
+    assert all(
+        is_quantile(estimate, values[row[:4]], quantile)
+        for row in rows
+        for estimate, quantile in zip(row[6:], (0.5, 0.9, 0.99))
+    )
 
 
 def test_reading_percentiles(spark, data_dir, world):
     values = world.readings.groupby("sensor_id").pm25.agg(list).to_dict()
     rows = rows_of(readings.approx_pm25_percentiles(spark, data_dir))
     assert_same([row[:2] for row in rows], [(sensor_id, len(own)) for sensor_id, own in values.items()], 1)
-    assert all(is_quantile(estimate, values[row[0]], quantile) for row in rows for estimate, quantile in zip(row[2:], (0.5, 0.98)))
+    assert all(
+        is_quantile(estimate, values[row[0]], quantile)
+        for row in rows
+        for estimate, quantile in zip(row[2:], (0.5, 0.98))
+    )
 
 
 def test_correlation_with_levels(spark, data_dir, world):
@@ -63,16 +82,28 @@ def test_correlation_with_levels(spark, data_dir, world):
     expected = []
     for column, n_present in Counter(key[1:] for key in context if key[0] in world.levels).items():
         values = np.array([context.get((sensor_id, *column), 0) for sensor_id in world.levels])
-        expected.append((*column, n_present, np.corrcoef(values, levels)[0, 1] if min(values.std(), levels.std()) >= 0.001 else None))
+        expected.append(
+            (
+                *column,
+                n_present,
+                np.corrcoef(values, levels)[0, 1] if min(values.std(), levels.std()) >= 0.001 else None,
+            )
+        )
     assert_same(air_quality.context_pm25_correlation(spark, data_dir), expected, 4, 1e-7)
 
 
 def test_daily_pm25_of_districts(spark, data_dir, world):
-    days = world.hourly_means.reset_index().assign(day=lambda rows: rows.hour.dt.date).groupby(["sensor_id", "day"]).pm25.agg(["mean", "size"])
+    days = world.hourly_means.reset_index().assign(
+        day=lambda rows: rows.hour.dt.date
+    ).groupby(["sensor_id", "day"]).pm25.agg(["mean", "size"])
     daily, means = defaultdict(dict), defaultdict(list)
     for (sensor_id, day), mean in days["mean"][days["size"] >= 18].items():
         daily[sensor_id][day] = mean
     for sensor_id, district, _ in world.enclosures(world.usable("polygon", boundary=["administrative"])):
         for day, mean in daily[sensor_id].items():
             means[district.fid, day].append(mean)
-    assert_same(air_quality.district_daily_pm25(spark, data_dir), [(*key, len(own), np.mean(own), max(own)) for key, own in means.items()], 2)
+    assert_same(
+        air_quality.district_daily_pm25(spark, data_dir),
+        [(*key, len(own), np.mean(own), max(own)) for key, own in means.items()],
+        2,
+    )
