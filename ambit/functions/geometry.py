@@ -131,8 +131,8 @@ def area(parts: str, metric: Metric) -> str:
     return array_sum(f"flatten(transform({parts}, part -> transform(part, (ring, place) -> {signed})))")
 
 
-def measure(metric: Metric) -> str:
-    """What a whole shape counts for: 1 for points, a line's length or a polygon's area."""
-    return f"""(CASE geom_type WHEN 'line' THEN {length("parts", metric)}
-                               WHEN 'polygon' THEN {area("parts", metric)}
-                               ELSE 1D END)"""
+def measure(metric: Metric, kind: str | None = None) -> str:
+    """What a whole shape of that kind, or else of the row's `geom_type`, counts for."""
+    by_kind = {"point": "1D", "line": length("parts", metric), "polygon": area("parts", metric)}
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in by_kind.items())
+    return by_kind[kind] if kind else f"(CASE geom_type {cases} END)"

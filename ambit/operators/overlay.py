@@ -20,21 +20,25 @@ from ambit.operators.clipping import STRETCH
 from ambit.operators.copies import merge_copies
 from ambit.operators.runs import EDGE, SHADOW_BOX, split_edges, split_runs
 
+_WHOLE = clipping.box_inside(*BOX)
+_ALL_EDGES_INSIDE = "count_if(inside1 AND inside2) = max(n_edges)"
 
-def overlay(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+
+def overlay(buffers: Buffers, shapes: DataFrame, kind: str | None = None) -> DataFrame:
     """One row per buffer and shape that share a point, with the columns of both but no geometry.
 
     `value` is 1 for points, else the length or area inside; `within` says that all of the shape is
-    inside. `shapes` holds valid geometry of any kinds and columns that tell its rows apart. It is
-    read twice, so it should be stored or materialized.
+    inside. `shapes` holds valid geometry and columns that tell its rows apart. It is read twice, so it
+    should be stored or materialized. If all shapes are of one `kind`, saying so gives a leaner plan.
     """
     shapes = shapes.where("n_vertices > 0")
-    return _whole_shapes(buffers, shapes).unionByName(_cut_shapes(buffers, shapes))
+    cut = {"point": _cut_points, "line": _cut_lines}.get(kind, _cut_shapes)
+    return _whole_shapes(buffers, shapes, kind).unionByName(cut(buffers, shapes))
 
 
-def overlay_totals(buffers: Buffers, shapes: DataFrame, by: Sequence[str]) -> DataFrame:
+def overlay_totals(buffers: Buffers, shapes: DataFrame, by: Sequence[str], kind: str | None = None) -> DataFrame:
     """`n_shapes` and their total `value` per buffer and `by`. Piles of copies of a shape are measured once."""
-    pairs = overlay(buffers, merge_copies(shapes.where("n_vertices > 0")))
+    pairs = overlay(buffers, merge_copies(shapes.where("n_vertices > 0")), kind)
     return aggregate(pairs, [*buffers.rows.columns, *by], n_shapes="sum(n_copies)", value="sum(value * n_copies)")
 
 
@@ -65,22 +69,33 @@ def _pair_key(buffers: Buffers, shapes: DataFrame) -> list[str]:
     return sorted([*labels_of(shapes), *buffers.rows.columns], key=lambda name: types.get(name) == "string")
 
 
-def _whole_shapes(buffers: Buffers, shapes: DataFrame) -> DataFrame:
-    measured = shapes.selectExpr(*labels_of(shapes), *BOX, f"{geometry.measure(buffers.metric)} AS value")
-    pairs = buffers.join(measured, BOX, clipping.box_inside(*BOX))
-    return pairs.selectExpr(*_pair_key(buffers, shapes), "value", "true AS within")
+def _whole_shapes(buffers: Buffers, shapes: DataFrame, kind: str | None) -> DataFrame:
+    measured = shapes.selectExpr(*labels_of(shapes), *BOX, f"{geometry.measure(buffers.metric, kind)} AS value")
+    return buffers.join(measured, BOX, _WHOLE).selectExpr(*_pair_key(buffers, shapes), "value", "true AS within")
+
+
+def _cut_points(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+    member = ("xs[0]", "ys[0]")
+    members = shapes.selectExpr(*labels_of(shapes), "n_vertices", *BOX, "inline(flatten(parts))")
+    inside = buffers.join(members, member, f"NOT {_WHOLE} AND {clipping.contains(buffers.metric, *member)}")
+    return aggregate(inside, _pair_key(buffers, shapes), value="1D", within="count(*) = max(n_vertices)")
+
+
+def _cut_edges(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+    counted = derive(shapes, n_edges="n_vertices - if(geom_type = 'point', 0, size(flatten(parts)))")
+    return clipped_edges(buffers, counted, condition=f"NOT {_WHOLE}")
+
+
+def _cut_lines(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+    stretches, length = _cut_edges(buffers, shapes).where("meets"), buffers.metric.edge_length(*STRETCH)
+    return aggregate(stretches, _pair_key(buffers, shapes), value=f"sum({length})", within=_ALL_EDGES_INSIDE)
 
 
 def _cut_shapes(buffers: Buffers, shapes: DataFrame) -> DataFrame:
+    """The plan for polygons, which also serves for any mix of kinds."""
     key, metric = _pair_key(buffers, shapes), buffers.metric
-    counted = derive(shapes, n_edges="n_vertices - if(geom_type = 'point', 0, size(flatten(parts)))")
-    pairs = _gather(
-        clipped_edges(buffers, counted, condition=f"NOT {clipping.box_inside(*BOX)}"),
-        key,
-        buffers,
-        edge_total=f"sum(if(meets, if(filled, {metric.edge_area(*STRETCH)}, {metric.edge_length(*STRETCH)}), 0D))",
-        within="count_if(inside1 AND inside2) = max(n_edges)",
-    )
+    edge_total = f"sum(if(meets, if(filled, {metric.edge_area(*STRETCH)}, {metric.edge_length(*STRETCH)}), 0D))"
+    pairs = _gather(_cut_edges(buffers, shapes), key, buffers, edge_total=edge_total, within=_ALL_EDGES_INSIDE)
     path_area = geometry.sum_over_edges("path", metric.edge_area)
     area = f"greatest(aggregate({clipping.rim_paths(metric)}, edge_total, (total, path) -> total + {path_area}), 0D)"
     value = f"CASE geom_type WHEN 'polygon' THEN {area} WHEN 'line' THEN edge_total ELSE 1D END"

@@ -32,21 +32,28 @@ CONTEXT_TABLE = "geographic_features"
 PAIR_COLUMNS = ("sensor_id", "lon", "lat", "buffer_size", "geom_type", "ogc_fid", *FEATURE_TYPE[1:], "value")
 
 
-def feature_pairs(buffers: Buffers, features: DataFrame) -> DataFrame:
+def feature_pairs(buffers: Buffers, features: DataFrame, kind: str | None = None) -> DataFrame:
     """The `value` that each single feature contributes to each buffer it meets."""
-    return overlay(buffers, features.selectExpr(*MEASURED_COLUMNS)).drop("within")
+    return overlay(buffers, features.selectExpr(*MEASURED_COLUMNS), kind)
 
 
 def measure_context(
-    locations: DataFrame, features: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR
+    locations: DataFrame,
+    features: DataFrame,
+    radii: Sequence[int] = RADII,
+    metric: Metric = PLANAR,
+    kind: str | None = None,
 ) -> DataFrame:
-    """The context rows of each row of `locations`, whose columns other than `lon` and `lat` come first."""
-    return _context(position_buffers(locations, radii, metric), locations, features)
+    """The context rows of each row of `locations`, whose columns other than `lon` and `lat` come first.
+
+    Name the `kind` if all features are of one.
+    """
+    return _context(position_buffers(locations, radii, metric), locations, features, kind)
 
 
-def _context(buffers: Buffers, locations: DataFrame, features: DataFrame) -> DataFrame:
-    totals = overlay_totals(buffers, features.selectExpr(*MEASURED_COLUMNS), FEATURE_TYPE)
-    return per_location(totals, locations).select(*locations.drop("lon", "lat").columns, *CONTEXT_COLUMN, "value")
+def _context(buffers: Buffers, locations: DataFrame, features: DataFrame, kind: str | None) -> DataFrame:
+    totals = overlay_totals(buffers, features.selectExpr(*MEASURED_COLUMNS), FEATURE_TYPE, kind)
+    return per_location(totals, locations).selectExpr(*locations.drop("lon", "lat").columns, *CONTEXT_COLUMN, "value")
 
 
 def per_sensor(rows: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def planar_context(
 
     def run(kind: str) -> None:
         features = build_layer_features(spark, data_dir, store, kind)
-        store.replace(result_table(kind), _context(buffers, sensors, features))
+        store.replace(result_table(kind), _context(buffers, sensors, features, kind))
 
     side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds)))
     return _publish(store)
@@ -124,8 +131,8 @@ def geodesic_pair_measures(
     buffers = _stored_buffers(locations, radii, GEODESIC, store)
 
     def run(kind: str) -> DataFrame:
-        pairs = per_location(feature_pairs(buffers, build_layer_features(spark, data_dir, store, kind)), locations)
-        return store.replace(f"{kind}_pairs", pairs.select(*PAIR_COLUMNS))
+        pairs = feature_pairs(buffers, build_layer_features(spark, data_dir, store, kind), kind)
+        return store.replace(f"{kind}_pairs", per_location(pairs, locations).select(*PAIR_COLUMNS))
 
     return union_all(side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds))))
 

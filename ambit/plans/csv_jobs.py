@@ -46,10 +46,10 @@ def run_context_job(
 
     Repeated lines count once, and a sensor listed at several positions adds them up.
     """
-    features = load_features(spark, source, feature_table)
+    kind, features = kind_of(feature_table), load_features(spark, source, feature_table)
     locations = materialize(read_location_csv(spark, location_file).distinct())
-    context = per_sensor(measure_context(locations, features, radii))
-    result = context.selectExpr(*CONTEXT_KEY, f"CAST(value AS {_value_type(kind_of(feature_table))}) AS value")
+    context = per_sensor(measure_context(locations, features, radii, kind=kind))
+    result = context.selectExpr(*CONTEXT_KEY, f"CAST(value AS {_value_type(kind)}) AS value")
     return write_run_folder(result, out_path, feature_table)
 
 

@@ -51,7 +51,7 @@ def platform_comparison(
     sensors, features = read_sensors(spark, data_dir), map_features(spark, data_dir)
 
     def on_cluster(kind: str) -> DataFrame:
-        return measure_context(sensors, features.where(f"geom_type = '{kind}'")).selectExpr(*_SUMMARY)
+        return measure_context(sensors, features.where(f"geom_type = '{kind}'"), kind=kind).selectExpr(*_SUMMARY)
 
     def on_database(kind: str) -> DataFrame:
         return database.query(spark, database_task(kind))

@@ -16,15 +16,20 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 def build_session(local_cores: int | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session on `local_cores` threads, or wherever spark-submit points if that is None."""
     builder = SparkSession.builder.appName("ambit").config(map=TUNING)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=options or {}).getOrCreate()
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from ambit.session import build_session
+from ambit.session import LOCAL_JVM_OPTIONS, build_session
 from ambit.sources.tables import SCHEMAS
 from tests.support.odd_rows import write_sample_with_odd_rows
 from tests.support.shapes import Jts
@@ -21,8 +21,10 @@ def spark():
     # Tests run many short queries, for which the JVM's quick compiler is the faster one.
     options = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -Xms2g -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # No result may depend on the session's time zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     session = build_session(4, options)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,17 +1,16 @@
 """Comparing results regardless of row order."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 
 
 def rows_of(result):
-    """The rows of a Spark DataFrame or an Arrow table as tuples, with times as naive UTC."""
-    table = result.toArrow() if hasattr(result, "toArrow") else result
-    columns = [column.to_pylist() for column in table.columns]
-    return [
-        tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row)
-        for row in zip(*columns)
-    ]
+    """The rows of a DataFrame as tuples, with times as naive UTC."""
+
+    def plain(value):
+        return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    return list(zip(*(map(plain, column.to_pylist()) for column in result.toArrow().columns)))
 
 
 def _close(found, wanted, tolerance):
