@@ -15,7 +15,7 @@ from ambit.functions.metrics import PLANAR, SIDE_ANGLE, Metric
 from ambit.functions.sql import derive, double
 from ambit.operators.box_join import Grid, GriddedBoxes
 from ambit.operators.clipping import MAX_RADIUS, ROUNDING_METRES
-from ambit.operators.joins import balanced_join
+from ambit.operators.positions import positions_of
 
 RADII = (100, 500, 1000)
 
@@ -68,18 +68,3 @@ def draw_buffers(locations: DataFrame, radii: Sequence[int] = RADII, metric: Met
 def position_buffers(locations: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR) -> Buffers:
     """Buffers around the distinct positions, so that locations sharing one are measured only once."""
     return draw_buffers(positions_of(locations), radii, metric)
-
-
-def positions_of(locations: DataFrame) -> DataFrame:
-    return locations.select("lon", "lat").distinct()
-
-
-def per_location(by_position: DataFrame, locations: DataFrame) -> DataFrame:
-    """Repeat each position's rows for every location that stands there."""
-    return balanced_join(by_position, locations, ["lon", "lat"])
-
-
-def for_every_location(by_position: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every location with its position's row, or with nulls; rows match on all columns that both tables have."""
-    key = [name for name in locations.columns if name in by_position.columns]
-    return balanced_join(locations.select(key).distinct().join(by_position, key, "left"), locations, key)

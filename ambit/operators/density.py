@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from ambit.functions import sphere
 from ambit.functions.sql import aggregate, cells_around, derive, double
 from ambit.kernels.spacing import surely_kept
-from ambit.operators.buffers import for_every_location
 from ambit.operators.components import with_components
 from ambit.operators.joins import balanced_join
-from ambit.operators.neighbours import AS_CENTRE, DISTANCE_TO_CENTRE, FROM_CENTRE, POSITION, delegates, pairs_within
+from ambit.operators.neighbours import AS_CENTRE, DISTANCE_TO_CENTRE, FROM_CENTRE, delegates, pairs_within
+from ambit.operators.positions import POSITION, for_every_location
 from ambit.sources.scratch import materialize
 from ambit.sources.tables import SCHEMAS, union_all
 

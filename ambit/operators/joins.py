@@ -50,17 +50,23 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", right_bytes: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    right_bytes: int | None = None,
+    costly_left: bool = False,
 ) -> DataFrame:
     """Join on `keys`: by broadcast if `right` measures under the limit, otherwise by a salted shuffle.
 
-    `how` is inner, left, left_semi or left_anti. Both sides may be evaluated more than once, so they
-    should be cheap or materialized. Pass `right_bytes` if a bound on the size is known already.
+    `how` is inner, left, left_semi or left_anti. Measuring evaluates `right` once more, unless a bound
+    `right_bytes` is known already. Salting evaluates both once more, so a `costly_left` is materialized.
     """
     limit = setting(left.sparkSession, "broadcastBytes")
     if (table_bytes(right) if right_bytes is None else right_bytes) <= limit:
         return left.join(F.broadcast(right), list(keys), how)
 
+    left = materialize(left) if costly_left else left
     left, right = (derive(rows, key_digest=f"xxhash64({', '.join(keys)})") for rows in (left, right))
     right_counts = materialize(aggregate(right, ["key_digest"], n_right="count(*)"))
     # Often the bare keys still fit, and spare the shuffle all rows without a partner.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from ambit.functions import geometry, mercator, plane
 from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.operators.joins import balanced_join, row_bytes, spread
-from ambit.operators.neighbours import POSITION
 from ambit.operators.ordering import first_per_key
+from ambit.operators.positions import POSITION
 from ambit.operators.runs import EDGE, edges_of
 from ambit.sources.scratch import materialize
 
@@ -73,8 +73,8 @@ def _promising_cells(positions: DataFrame, pyramid: DataFrame, tie: float) -> Da
 
     opened = derive(sites, cell=f"explode(array({quadrants}))")
     for bits in _CELL_BITS[1:]:
-        level = pyramid.where(f"bits = {bits}")
-        children = balanced_join(opened.drop("bound"), level, ["cell"], right_bytes=level_bytes.get(bits, 0))
+        level, n_bytes = pyramid.where(f"bits = {bits}"), level_bytes.get(bits, 0)
+        children = balanced_join(opened.drop("bound"), level, ["cell"], right_bytes=n_bytes, costly_left=True)
         promising = derive(children, bound=bound).where(f"{to_box} <= bound")
         opened = promising.selectExpr(*sites.columns, "bound", "child AS cell")
     return materialize(opened)

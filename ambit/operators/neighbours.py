@@ -12,9 +12,9 @@ from ambit.functions.sql import aggregate, derive, double
 from ambit.operators.box_join import Grid, box_join
 from ambit.operators.joins import balanced_join, spread
 from ambit.operators.ordering import in_blocks
+from ambit.operators.positions import POSITION, per_location
 from ambit.sources.scratch import materialize
 
-POSITION = ("lon", "lat")
 CENTRE = ("centre_lon", "centre_lat")
 AS_CENTRE = ("lon AS centre_lon", "lat AS centre_lat")
 FROM_CENTRE = ("centre_lon AS lon", "centre_lat AS lat")
@@ -91,7 +91,7 @@ def nearest_neighbours(sensors: DataFrame, k: int) -> DataFrame:
     shortlists = aggregate(candidates.where(f"place <= {k + 1}"), FROM_CENTRE, closest=closest)
     without_itself = f"slice(filter(closest, other -> other.neighbour_id != sensor_id), 1, {k})"
     return (
-        balanced_join(shortlists, sensors, POSITION)
+        per_location(shortlists, sensors)
         .selectExpr("sensor_id", f"posexplode({without_itself}) AS (place, other)")
         .selectExpr("sensor_id", "place + 1 AS neighbour_rank", "other.neighbour_id", "other.distance")
     )

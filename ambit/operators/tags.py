@@ -62,4 +62,4 @@ def frequent_features(rows: DataFrame, tags: str, rare_up_to: int = RARE_UP_TO)
     frequent = materialize(count_tags(rows, tags).where(is_kept("n_rows", rare_up_to)).drop("n_rows"))
     tagged = rows.selectExpr("geom_type", "ogc_fid", "osm_id", "wkb_geometry", f"{tags} AS tags")
     valid = valid_geometry(tagged.where(f"exists(tags, tag -> tag.feature_type != '{UNSPECIFIC}')"))
-    return balanced_join(valid.selectExpr("*", "inline(tags)").drop("tags"), frequent, FEATURE_TYPE)
+    return balanced_join(valid.selectExpr("*", "inline(tags)").drop("tags"), frequent, FEATURE_TYPE, costly_left=True)

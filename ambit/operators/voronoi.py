@@ -15,7 +15,7 @@ from ambit.functions.metrics import SIDE_ANGLE, SIDES
 from ambit.functions.sql import aggregate, array_sum, derive, double, doubles
 from ambit.operators.box_join import Grid, box_join
 from ambit.operators.joins import balanced_join, spread
-from ambit.operators.neighbours import POSITION
+from ambit.operators.positions import POSITION
 from ambit.sources.scratch import materialize
 
 # Widths in metres of the squares whose delegates give a first idea of each cell's size.

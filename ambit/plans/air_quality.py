@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import time
 from ambit.functions.sql import aggregate, clamp, derive, double
-from ambit.operators.buffers import per_location, positions_of
 from ambit.operators.joins import balanced_join, spread
 from ambit.operators.medians import median_without, middle_values_by_slot
-from ambit.operators.neighbours import AS_CENTRE, CENTRE, FROM_CENTRE, POSITION, pairs_within, totals_within
+from ambit.operators.neighbours import AS_CENTRE, CENTRE, FROM_CENTRE, pairs_within, totals_within
 from ambit.operators.ordering import first_per_key
 from ambit.operators.polygons import points_in_polygons
+from ambit.operators.positions import POSITION, per_location, positions_of
 from ambit.plans.context import CONTEXT_COLUMN, measure_context
 from ambit.plans.features import districts, map_features
 from ambit.plans.readings import hourly_means, located_hourly_means, sensor_levels
@@ -128,7 +128,8 @@ def idw_leave_one_out(
         total = f"coalesce(total_{power}, 0) + (total - pm25)"
         return f"{power}, try_divide({total}, coalesce(weight_{power}, 0) + (n_sensors - 1)) - pm25"
 
-    errors = balanced_join(here.join(elsewhere.drop("n_sensors"), key, "left"), means, key).selectExpr(
+    sums = here.join(elsewhere.drop("n_sensors"), key, "left")
+    errors = balanced_join(sums, means, key, costly_left=True).selectExpr(
         "hour", f"stack({len(powers)}, {', '.join(map(error, powers))}) AS (idw_power, error)"
     )
     return aggregate(

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.metrics import GEODESIC, PLANAR, Metric
 from ambit.functions.sql import aggregate, derive
-from ambit.operators.buffers import RADII, Buffers, per_location, position_buffers
+from ambit.operators.buffers import RADII, Buffers, position_buffers
 from ambit.operators.overlay import overlay, overlay_totals
+from ambit.operators.positions import per_location
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.buffers import store_buffers
 from ambit.plans.features import MEASURED_COLUMNS, build_layer_features, map_features
@@ -79,6 +80,9 @@ def _publish(store: Store) -> DataFrame:
 
 
 def _stored_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric, store: Store) -> Buffers:
+    route = f"{metric.name} buffers of {sorted(radii)}"
+    if (earlier := store.remember("route", route)) != route:
+        raise ValueError(f"{store.root} holds results for {earlier}, which must not be merged with {route}")
     stored = store_buffers(locations, radii, metric, store)
     return Buffers(stored.select("lon", "lat", "buffer_size").distinct(), radii, metric)
 
@@ -109,12 +113,16 @@ def planar_context(
 
 
 def resume_planar_context(
-    spark: SparkSession, data_dir: str, out_dir: str, location_table: str = "sensor_locations"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    radii: Sequence[int] = RADII,
+    location_table: str = "sensor_locations",
 ) -> DataFrame:
     """Finish a stopped run of `planar_context` in its own `out_dir`, skipping the kinds that are complete."""
     store = Store(spark, out_dir)
     if unfinished := [kind for kind in KINDS if not store.has(result_table(kind))]:
-        return planar_context(spark, data_dir, out_dir, unfinished, location_table=location_table)
+        return planar_context(spark, data_dir, out_dir, unfinished, radii, location_table)
     return store.read(CONTEXT_TABLE).drop("gid") if store.has(CONTEXT_TABLE) else _publish(store)
 
 

@@ -11,8 +11,8 @@ from ambit.functions.geometry import GEOMETRY_COLUMNS
 from ambit.functions.sql import derive
 from ambit.operators.components import with_components
 from ambit.operators.copies import with_copy_groups
-from ambit.operators.polygons import touching_polygons
 from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, frequent_features, is_kept, listed_tags
+from ambit.operators.touching import touching_polygons
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
 from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers
@@ -97,7 +97,7 @@ def land_use_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join touching or overlapping polygons of one land use into patches, such as whole industrial estates."""
     layer = read_layers(spark, data_dir, ["polygon"]).where("landuse IS NOT NULL")
     shapes = geometry.valid_shapes(layer, "ogc_fid", "landuse")
-    polygons = with_copy_groups(shapes, ["landuse"], "geom_type", "landuse", "parts")
+    polygons = with_copy_groups(shapes, ["landuse"], "geom_type", "landuse", *GEOMETRY_COLUMNS)
     links = touching_polygons(polygons.where("ogc_fid = kept_fid"), "landuse")
     members = polygons.select("ogc_fid", "landuse", "kept_fid")
     return with_components(members, "kept_fid", links, patch_id="min(ogc_fid)", n_polygons="count(*)").drop("kept_fid")

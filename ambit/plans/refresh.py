@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ambit.functions.geometry import BOX
 from ambit.functions.sql import aggregate, double
 from ambit.operators import clipping
-from ambit.operators.buffers import RADII, per_location, position_buffers, positions_of
+from ambit.operators.buffers import RADII, position_buffers
+from ambit.operators.positions import per_location, positions_of
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, measure_context
 from ambit.plans.edits import edited_layers

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ambit.functions import sphere
 from ambit.functions.sql import aggregate, derive, double
-from ambit.operators.buffers import per_location, positions_of
 from ambit.operators.density import density_clusters, spaced_subset
-from ambit.operators.neighbours import AS_CENTRE, POSITION, nearest_neighbours, pairs_within
+from ambit.operators.neighbours import AS_CENTRE, nearest_neighbours, pairs_within
 from ambit.operators.ordering import first_per_key
+from ambit.operators.positions import POSITION, per_location, positions_of
 from ambit.operators.voronoi import cell_areas
 from ambit.plans.features import select_shapes
 from ambit.sources.location_csv import write_location_csv

@@ -41,6 +41,14 @@ class Store:
         """The folder for the next write under `name`; also of use for files that are not tables."""
         return f"{self.path(name)}/version={max(self._versions(name), default=0) + 1}"
 
+    def remember(self, name: str, value: str) -> str:
+        """Record a setting that the store's tables depend on, and return the value that was recorded first."""
+        record = self.path(f"_{name}")
+        if self._files.exists(record):
+            return self._files.read_text(record)
+        self._files.write_text(record, value)
+        return value
+
     def has(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
         return self._last_commit(name) is not None

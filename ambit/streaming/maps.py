@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import geometry, time
 from ambit.functions.sql import aggregate, derive
-from ambit.operators.buffers import RADII, per_location, position_buffers
+from ambit.operators.buffers import RADII, position_buffers
 from ambit.operators.joins import balanced_join, spread
-from ambit.operators.neighbours import POSITION
 from ambit.operators.ordering import last_per_key
 from ambit.operators.overlay import overlay
+from ambit.operators.positions import POSITION, per_location
 from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, is_kept
 from ambit.plans.context import CONTEXT_SCHEMA, measure_context
 from ambit.plans.edits import EDIT_ORDER, ROW_KEY, layer_edits

@@ -6,8 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ambit.operators.joins import task_count
-from ambit.sources.files import Files
 from ambit.sources.scratch import scratch_scope
 from ambit.sources.store import Store, partitions_in
 
@@ -33,11 +31,8 @@ def follow(
 
 def bucket_of(store: Store, *key: str) -> str:
     """SQL for the partition of a table that is keyed by ids. The first run fits their number to the cluster."""
-    files, record = Files(store.spark, store.root), store.path("bucket_count")
-    if not files.exists(record):
-        cores = store.spark.sparkContext.defaultParallelism
-        files.write_text(record, str(min(task_count(store.spark), 2 * cores, MAX_BUCKETS)))
-    return f"int(pmod(xxhash64({', '.join(key)}), {int(files.read_text(record))}))"
+    n_buckets = store.remember("buckets", str(min(store.spark.sparkContext.defaultParallelism, MAX_BUCKETS)))
+    return f"int(pmod(xxhash64({', '.join(key)}), {int(n_buckets)}))"
 
 
 def first_sightings(rows: DataFrame, store: Store, name: str, key: Sequence[str]) -> tuple[DataFrame, list]:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from ambit.session import LOCAL_JVM_OPTIONS, build_session
 from ambit.sources.tables import SCHEMAS
+from tests.support.compare import rows_of
 from tests.support.odd_rows import write_sample_with_odd_rows
 from tests.support.shapes import Jts
 from tests.support.world import World
@@ -47,6 +49,25 @@ def data_dir(request, samples, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def started_jobs(request, spark, data_dir):
+    """The jobs that the selected tests are marked with, running in the background, since each alone is mostly idle."""
+    marks = filter(None, (item.get_closest_marker("job") for item in request.session.items))
+    session, pool = spark.newSession(), ThreadPoolExecutor(3)
+
+    def run(job):
+        return rows_of(job(session, data_dir))
+
+    yield {mark.kwargs["run"]: pool.submit(run, mark.kwargs["run"]) for mark in marks}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def rows(request, started_jobs):
+    """The result of the job that the test is marked with."""
+    return started_jobs[request.node.get_closest_marker("job").kwargs["run"]].result()
+
+
 @pytest.fixture(scope="session")
 def jts(spark):
     return Jts(spark)

@@ -25,6 +25,8 @@ def test_planar_route_stores_its_tables_and_resumes_without_redoing_finished_kin
     assert len(list((tmp_path / "point_geographic_features").iterdir())) == 1
     assert store.read("geographic_features").select("gid").distinct().count() == len(expected)
     assert store.read("buffers").select("gid").distinct().count() == 3 * len(world.locations())
+    with pytest.raises(ValueError, match="must not be merged"):
+        context.planar_context(spark, data_dir, store.root, kinds=["line"], radii=[50])
 
 
 def test_geodesic_route_stores_pairs_and_adds_up_both_positions_of_a_sensor(spark, data_dir, world, tmp_path):
@@ -45,7 +47,8 @@ def test_geodesic_route_stores_pairs_and_adds_up_both_positions_of_a_sensor(spar
         assert_same(store.read(f"{kind}_pairs"), [pair for pair in pairs if pair[4] == kind], 7, 1e-3)
 
 
-def test_gap_between_planar_and_geodesic_totals(spark, data_dir, world):
+@pytest.mark.job(run=context.planar_geodesic_gap)
+def test_gap_between_planar_and_geodesic_totals(rows, world):
     totals = defaultdict(lambda: [0.0, 0.0])
     for geodesic in (False, True):
         for (sensor_id, kind, _, _, radius), value in world.context(geodesic=geodesic).items():
@@ -53,7 +56,7 @@ def test_gap_between_planar_and_geodesic_totals(spark, data_dir, world):
     expected = [
         (*key, planar, ground, planar / ground if ground >= 1 else None) for key, (planar, ground) in totals.items()
     ]
-    assert_same(context.planar_geodesic_gap(spark, data_dir), expected, 3, 1e-3)
+    assert_same(rows, expected, 3, 1e-3)
 
 
 def test_csv_jobs_and_their_merged_file_keep_all_rows_and_texts(spark, data_dir, world, tmp_path):
@@ -99,11 +102,12 @@ def test_refresh_after_map_edits_equals_a_full_run_and_can_be_repeated(spark, da
         )
 
 
-def test_differences_between_runs(spark, data_dir, world):
+@pytest.mark.job(run=refresh.context_run_diff)
+def test_differences_between_runs(rows, world):
     old, new = world.context(), world.context(edited=True)
     expected = [
         (*key, "added" if key not in old else "removed" if key not in new else "changed", old.get(key), new.get(key))
         for key in old.keys() | new.keys()
         if key not in old or key not in new or abs(old[key] - new[key]) > 0.01
     ]
-    assert_same(refresh.context_run_diff(spark, data_dir), expected, 5, 1e-4)
+    assert_same(rows, expected, 5, 1e-4)

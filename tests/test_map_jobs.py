@@ -46,25 +46,24 @@ def listed_tags(text):
     return list(dict(reversed(list(zip(words[::2], words[1::2])))).items()) if well_formed else []
 
 
-def test_features_from_listed_tags(spark, data_dir, world):
+@pytest.mark.job(run=features.other_tags_features)
+def test_features_from_listed_tags(rows, world):
     kept = world.frequent({shape: listed_tags(shape.row["other_tags"]) for shape in world.layers})
-    assert_same(
-        features.other_tags_features(spark, data_dir),
-        [(shape.kind, shape.fid, *tag) for shape, tags in kept.items() for tag in tags],
-        3,
-    )
+    assert_same(rows, [(shape.kind, shape.fid, *tag) for shape, tags in kept.items() for tag in tags], 3)
 
 
-def test_duplicates_are_found_whatever_their_encoding(spark, data_dir, world):
+@pytest.mark.job(run=features.duplicate_features)
+def test_duplicates_are_found_whatever_their_encoding(rows, world):
     groups = defaultdict(list)
     for shape in world.usable():
         vertices = tuple(tuple(map(tuple, part)) for part in shape.parts)
         groups[shape.kind, vertices, *(shape.row[tag] for tag in TAGS[shape.kind])].append(shape.fid)
     expected = [(key[0], fid, min(fids), len(fids)) for key, fids in groups.items() for fid in fids if fid != min(fids)]
-    assert_same(features.duplicate_features(spark, data_dir), expected, 2)
+    assert_same(rows, expected, 2)
 
 
-def test_land_use_patches(spark, data_dir, world):
+@pytest.mark.job(run=features.land_use_patches)
+def test_land_use_patches(rows, world):
     polygons = world.usable("polygon", landuse=...)
     boxes = np.array([shape.box for shape in polygons]).reshape(-1, 4)
     links = [
@@ -79,11 +78,7 @@ def test_land_use_patches(spark, data_dir, world):
         ] == second.row["landuse"] and world.geometry(first).intersects(world.geometry(second))
     ]
     patches = components([shape.fid for shape in polygons], links)
-    assert_same(
-        features.land_use_patches(spark, data_dir),
-        [(shape.fid, shape.row["landuse"], *patches[shape.fid]) for shape in polygons],
-        1,
-    )
+    assert_same(rows, [(shape.fid, shape.row["landuse"], *patches[shape.fid]) for shape in polygons], 1)
 
 
 def test_decoding_gives_every_vertex_and_sets_unreadable_rows_aside(spark, data_dir, world, tmp_path):
@@ -106,8 +101,8 @@ def test_validity(spark, data_dir, world):
     assert_same(judged, [(shape.kind, shape.fid, shape.status, shape.status == "valid") for shape in world.layers], 2)
 
 
-def test_projection_keeps_the_structure_and_can_be_undone(spark, data_dir, world):
-    rows = rows_of(shape_jobs.geometry_to_mercator(spark, data_dir))
+@pytest.mark.job(run=shape_jobs.geometry_to_mercator)
+def test_projection_keeps_the_structure_and_can_be_undone(rows, world):
     expected = [
         (shape.kind, shape.fid, len(shape.points), *shapes.project(np.reshape(shape.box, (2, 2))).ravel())
         for shape in world.usable()
@@ -120,16 +115,18 @@ def test_projection_keeps_the_structure_and_can_be_undone(spark, data_dir, world
     assert_same(restored, [(shape.kind, shape.fid, shape.parts) for shape in world.usable()], 2)
 
 
-def test_flipped_export_has_one_encoding(spark, data_dir, world):
+@pytest.mark.job(run=shape_jobs.geometry_flip_axes)
+def test_flipped_export_has_one_encoding(rows, world):
     def flipped(shape):
         parts = [[[vertex[::-1] for vertex in ring] for ring in part] for part in shape.parts if len(shape.points)]
         return shapes.to_wkb(shape.kind, parts).hex().upper()
 
     expected = [(shape.kind, shape.fid, flipped(shape)) for shape in world.layers if shape.status == "valid"]
-    assert_same(shape_jobs.geometry_flip_axes(spark, data_dir), expected, 2)
+    assert_same(rows, expected, 2)
 
 
-def test_whole_measures(spark, data_dir, world):
+@pytest.mark.job(run=shape_jobs.feature_measures)
+def test_whole_measures(rows, world):
     def measures(shape):
         if shape.kind == "polygon" or not len(shape.points):
             return [shapes.area(shape.parts if len(shape.points) else [], geodesic) for geodesic in (False, True)]
@@ -143,12 +140,12 @@ def test_whole_measures(spark, data_dir, world):
         for shape in world.layers
         if shape.status == "valid" and shape.kind != "point"
     ]
-    assert_same(shape_jobs.feature_measures(spark, data_dir), expected, 2, 1e-3)
+    assert_same(rows, expected, 2, 1e-3)
 
 
-def test_repair_gives_valid_polygons_of_the_enclosed_region(spark, data_dir, world):
+@pytest.mark.job(run=shape_jobs.polygon_repair)
+def test_repair_gives_valid_polygons_of_the_enclosed_region(rows, world):
     invalid = {shape.fid: shape for shape in world.layers if shape.kind == "polygon" and shape.status == "invalid"}
-    rows = rows_of(shape_jobs.polygon_repair(spark, data_dir))
     assert sorted(row[0] for row in rows) == sorted(invalid)
     for fid, area, blob in rows:
         parts = shapes.from_wkb("polygon", blob)
@@ -165,9 +162,10 @@ def douglas_peucker_count(points, tolerance):
     return douglas_peucker_count(points[: split + 1], tolerance) + douglas_peucker_count(points[split:], tolerance) - 1
 
 
-def test_simplified_lines_stay_close_with_few_vertices(spark, data_dir, world):
+@pytest.mark.job(run=shape_jobs.line_simplify)
+def test_simplified_lines_stay_close_with_few_vertices(rows, world):
     kept = defaultdict(dict)
-    for fid, part_no, vertex_no, *position in rows_of(shape_jobs.line_simplify(spark, data_dir)):
+    for fid, part_no, vertex_no, *position in rows:
         kept[fid, part_no][vertex_no] = position
     paths = {(shape.fid, part_no): path for shape in world.usable("line") for part_no, path in enumerate(shape.paths)}
     assert kept.keys() == paths.keys()
@@ -184,7 +182,8 @@ def test_simplified_lines_stay_close_with_few_vertices(spark, data_dir, world):
     )
 
 
-def test_context_of_kilometre_cells(spark, data_dir, world):
+@pytest.mark.job(run=tiles.cell_context)
+def test_context_of_kilometre_cells(rows, world):
     totals, jts = defaultdict(float), world.jts
     for shape, tags in world.features().items():
         cells = np.floor(shapes.project(shape.points) / 1000).astype(int)
@@ -207,7 +206,7 @@ def test_context_of_kilometre_cells(spark, data_dir, world):
                 values[x, y] = sum(piece.getLength() if shape.kind == "line" else piece.getArea() for piece in inside)
         for (cell, value), tag in product(values.items(), tags):
             totals[*cell, shape.kind, *tag] += value
-    assert_same(tiles.cell_context(spark, data_dir), [row for row in flattened(totals) if row[-1] >= 0.01], 5, 1e-4)
+    assert_same(rows, [row for row in flattened(totals) if row[-1] >= 0.01], 5, 1e-4)
 
 
 def test_tile_store_lists_rows_by_tile_and_reads_a_region_once(spark, data_dir, world, tmp_path):

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from ambit.operators.buffers import positions_of
 from ambit.operators.voronoi import cell_areas
@@ -31,14 +32,15 @@ def cut_area(ring, normals, limits):
     return shapes.cross(ring[:-1], ring[1:]).sum() / 2
 
 
-def test_buffer_overlaps(spark, data_dir, world):
+@pytest.mark.job(run=buffers.buffer_overlaps)
+def test_buffer_overlaps(rows, world):
     sensors, ring = sorted(world.locations()), shapes.regular_ring(500)
     centres, normals, expected = shapes.project([sensor[1:] for sensor in sensors]), (ring[:-1] + ring[1:]) / 2, []
     for first, second in zip(*np.nonzero(np.triu(np.linalg.norm(centres[:, None] - centres, axis=2) < 1000, 1))):
         area = cut_area(ring, normals, (normals * (normals + (centres[second] - centres[first]))).sum(1))
         if area >= 1:
             expected.append((sensors[first][0], sensors[second][0], area, area / (4e6 * math.sin(math.pi / 16))))
-    assert_same(buffers.buffer_overlaps(spark, data_dir), expected, 2, 1e-6)
+    assert_same(rows, expected, 2, 1e-6)
 
 
 def voronoi_areas(world):
@@ -50,13 +52,14 @@ def voronoi_areas(world):
     return areas
 
 
-def test_service_areas(spark, data_dir, world):
+@pytest.mark.job(run=siting.sensor_service_areas)
+def test_service_areas(rows, world):
     areas, crowds = voronoi_areas(world), Counter(location[1:] for location in world.locations())
     expected = [
         (location[0], crowds[location[1:]], areas[location[1:]] / crowds[location[1:]])
         for location in world.locations()
     ]
-    assert_same(siting.sensor_service_areas(spark, data_dir), expected, 1, AREA_TOLERANCE)
+    assert_same(rows, expected, 1, AREA_TOLERANCE)
 
 
 def test_cells_are_the_same_when_rivals_are_taken_in_portions(spark, data_dir, world):
@@ -78,7 +81,8 @@ def test_thinning_equals_the_sequential_rule(spark, data_dir, world, tmp_path):
     assert_same(read_location_csv(spark, str(tmp_path / "kept_sensors" / "version=1")), kept, 3)
 
 
-def test_placement_is_greedy(spark, data_dir, world):
+@pytest.mark.job(run=siting.sensor_placement)
+def test_placement_is_greedy(rows, world):
     buildings = np.array([np.reshape(shape.box, (2, 2)).mean(0) for shape in world.usable("polygon", building=...)])
     for _, *position in world.locations():
         buildings = buildings[shapes.great_circle(position, buildings) > 500]
@@ -89,4 +93,4 @@ def test_placement_is_greedy(spark, data_dir, world):
         if reach[best].any():
             buildings = buildings[~reach[best]]
             expected.append((pick_no, options[best][0], reach[best].sum(), len(buildings)))
-    assert_same(siting.sensor_placement(spark, data_dir), expected, 1)
+    assert_same(rows, expected, 1)

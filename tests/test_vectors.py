@@ -4,9 +4,10 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from ambit.plans import air_quality, readings, vectors
-from tests.support.compare import assert_same, rows_of
+from tests.support.compare import assert_same
 
 
 def is_quantile(estimate, values, quantile):
@@ -15,33 +16,32 @@ def is_quantile(estimate, values, quantile):
     return values[max(low, 1) - 1] - 1e-4 <= estimate <= values[min(high, len(values)) - 1] + 1e-4
 
 
-def test_vectors(spark, data_dir, world):
+@pytest.mark.job(run=vectors.context_vectors)
+def test_vectors(rows, world):
     present = Counter(key[0] for key in world.context())
-    assert_same(
-        vectors.context_vectors(spark, data_dir),
-        [(number, present[number], vector) for number, vector in zip(*world.vectors())],
-        1,
-        1e-4,
-    )
+    assert_same(rows, [(number, present[number], vector) for number, vector in zip(*world.vectors())], 1, 1e-4)
 
 
-def test_grid_vectors_use_the_columns_of_the_sensors(spark, data_dir, world):
+@pytest.mark.job(run=vectors.grid_context_vectors)
+def test_grid_vectors_use_the_columns_of_the_sensors(rows, world):
     columns = set(world.columns)
     unseen = Counter(key[0] for key in world.context(world.locations("grid_points")) if key[1:] not in columns)
     expected = [(number, unseen[number], vector) for number, vector in zip(*world.vectors("grid_points"))]
-    assert_same(vectors.grid_context_vectors(spark, data_dir), expected, 1, 1e-4)
+    assert_same(rows, expected, 1, 1e-4)
 
 
-def test_z_scores(spark, data_dir, world):
+@pytest.mark.job(run=vectors.context_scaled)
+def test_z_scores(rows, world):
     expected = [
         (number, *column, score)
         for number, scores in world.z_scores().items()
         for column, score in zip(world.columns, scores)
     ]
-    assert_same(vectors.context_scaled(spark, data_dir), expected, 5, 1e-6)
+    assert_same(rows, expected, 5, 1e-6)
 
 
-def test_rings(spark, data_dir, world):
+@pytest.mark.job(run=vectors.context_rings)
+def test_rings(rows, world):
     context, expected = world.context(), []
     for key in {key[:-1] for key in context}:
         for inner, outer in ((0, 100), (100, 500), (500, 1000)):
@@ -50,14 +50,14 @@ def test_rings(spark, data_dir, world):
             expected.append(
                 (*key, inner, outer, gain, gain * 1e6 / (16 * math.sin(math.pi / 16) * (outer**2 - inner**2)))
             )
-    assert_same(vectors.context_rings(spark, data_dir), expected, 6, 1e-3)
+    assert_same(rows, expected, 6, 1e-3)
 
 
-def test_context_quantiles(spark, data_dir, world):
+@pytest.mark.job(run=vectors.approx_context_quantiles)
+def test_context_quantiles(rows, world):
     values = defaultdict(list)
     for key, value in world.context().items():
         values[key[1:]].append(value)
-    rows = rows_of(vectors.approx_context_quantiles(spark, data_dir))
     assert_same([row[:6] for row in rows], [(*column, len(own), max(own)) for column, own in values.items()], 4, 1e-4)
     assert all(
         is_quantile(estimate, values[row[:4]], quantile)
@@ -66,9 +66,9 @@ def test_context_quantiles(spark, data_dir, world):
     )
 
 
-def test_reading_percentiles(spark, data_dir, world):
+@pytest.mark.job(run=readings.approx_pm25_percentiles)
+def test_reading_percentiles(rows, world):
     values = world.readings.groupby("sensor_id").pm25.agg(list).to_dict()
-    rows = rows_of(readings.approx_pm25_percentiles(spark, data_dir))
     assert_same([row[:2] for row in rows], [(sensor_id, len(own)) for sensor_id, own in values.items()], 1)
     assert all(
         is_quantile(estimate, values[row[0]], quantile)
@@ -77,7 +77,8 @@ def test_reading_percentiles(spark, data_dir, world):
     )
 
 
-def test_correlation_with_levels(spark, data_dir, world):
+@pytest.mark.job(run=air_quality.context_pm25_correlation)
+def test_correlation_with_levels(rows, world):
     context, levels = world.context(), np.array(list(world.levels.values()))
     expected = []
     for column, n_present in Counter(key[1:] for key in context if key[0] in world.levels).items():
@@ -89,10 +90,11 @@ def test_correlation_with_levels(spark, data_dir, world):
                 np.corrcoef(values, levels)[0, 1] if min(values.std(), levels.std()) >= 0.001 else None,
             )
         )
-    assert_same(air_quality.context_pm25_correlation(spark, data_dir), expected, 4, 1e-7)
+    assert_same(rows, expected, 4, 1e-7)
 
 
-def test_daily_pm25_of_districts(spark, data_dir, world):
+@pytest.mark.job(run=air_quality.district_daily_pm25)
+def test_daily_pm25_of_districts(rows, world):
     days = world.hourly_means.reset_index().assign(
         day=lambda rows: rows.hour.dt.date
     ).groupby(["sensor_id", "day"]).pm25.agg(["mean", "size"])
@@ -102,8 +104,4 @@ def test_daily_pm25_of_districts(spark, data_dir, world):
     for sensor_id, district, _ in world.enclosures(world.usable("polygon", boundary=["administrative"])):
         for day, mean in daily[sensor_id].items():
             means[district.fid, day].append(mean)
-    assert_same(
-        air_quality.district_daily_pm25(spark, data_dir),
-        [(*key, len(own), np.mean(own), max(own)) for key, own in means.items()],
-        2,
-    )
+    assert_same(rows, [(*key, len(own), np.mean(own), max(own)) for key, own in means.items()], 2)
