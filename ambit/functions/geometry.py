@@ -33,7 +33,7 @@ def _once(function: Callable, result_type: str) -> Callable[..., Column]:
 
 
 def with_geometry(rows: DataFrame) -> DataFrame:
-    """Decode and judge `wkb_geometry` as the row's `geom_type`.
+    """Decode and check `wkb_geometry` as the row's `geom_type`.
 
     Adds the geometry columns, `status` (missing, unreadable, invalid or valid) and the `reason` for
     any status but valid. No input makes it fail.

@@ -63,10 +63,16 @@ def parse(blobs: list[bytes | None], codes: np.ndarray) -> tuple[Shapes, np.ndar
 
 
 def decode(kinds: pa.Array, blobs: pa.Array) -> pa.Array:
-    """Status, reason, vertex count, bounding box and parts of each blob."""
-    codes = type_codes(kinds)
-    shapes, unreadable = parse(blobs.to_pylist(), codes)
-    missing = blobs.is_null().to_numpy(zero_copy_only=False)
+    """Status, reason, vertex count, bounding box and parts of each blob. Copies within the batch are decoded once."""
+    numbers = {}
+    rows = [numbers.setdefault(row, len(numbers)) for row in zip(type_codes(kinds).tolist(), blobs.to_pylist())]
+    distinct = _describe([blob for _, blob in numbers], np.array([code for code, _ in numbers], int))
+    return distinct.take(pa.array(rows, pa.int32()))
+
+
+def _describe(blobs: list[bytes | None], codes: np.ndarray) -> pa.Array:
+    shapes, unreadable = parse(blobs, codes)
+    missing = np.array([blob is None for blob in blobs], bool)
     reason = find_defects(shapes, codes)
     status = np.where(np.equal(reason, None), "valid", "invalid").astype(object)
     status[unreadable], reason[unreadable] = "unreadable", "not a complete two-dimensional geometry of the layer's kind"

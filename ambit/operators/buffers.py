@@ -50,10 +50,11 @@ class Buffers:
 
     def join(self, others: DataFrame, box: Sequence[str], condition: str = "true") -> DataFrame:
         """Pairs of a framed buffer and a row of `others` whose bounding boxes overlap."""
-        return self._gridded.join(others, box, condition=condition)
+        return self.gridded.join(others, box, condition=condition)
 
     @cached_property
-    def _gridded(self) -> GriddedBoxes:
+    def gridded(self) -> GriddedBoxes:
+        """The buffers entered in a grid. The first use runs a small job that measures them."""
         return GriddedBoxes(self.framed(), _BOX, Grid(1.5 * max(self.radii) / _METRES_PER_DEGREE))
 
 

@@ -20,8 +20,9 @@ def merge_copies(shapes: DataFrame) -> DataFrame:
     """Add a weight `n_copies`, keeping one row for each large group that is equal in all but `ogc_fid`.
 
     The groups are found by their bounding boxes, so the geometry of all other shapes is not shuffled.
+    Empty shapes may be left out.
     """
-    marked = derive(shapes, box_digest=f"xxhash64({', '.join(geometry.BOX)})")
+    marked = derive(shapes.where("n_vertices > 0"), box_digest=f"xxhash64({', '.join(geometry.BOX)})")
     piles = aggregate(marked, ["box_digest"], n="count(*)").where(f"n >= {MANY_COPIES}").drop("n")
     if piles.isEmpty():
         return derive(shapes, n_copies="1L")

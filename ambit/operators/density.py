@@ -81,7 +81,7 @@ def spaced_subset(sensors: DataFrame, radius: float) -> DataFrame:
 
 
 def _settle_tiles(undecided: DataFrame, radius: float) -> DataFrame:
-    """The sensors that are surely kept, judging by the lowest few ids of each cell in and around their tile.
+    """The sensors that are surely kept, going by the lowest few ids of each cell in and around their tile.
 
     That bounds a tile's rows. The higher ids of a full cell wait for a later pass.
     """

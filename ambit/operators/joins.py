@@ -17,6 +17,7 @@ MAX_HOT_KEYS = 100_000
 MAX_PIECES_PER_KEY = 10_000
 
 ROW_OVERHEAD_BYTES = 32
+SHORT_VOCABULARY = 10_000
 
 
 def row_bytes(rows: DataFrame) -> str:
@@ -78,6 +79,15 @@ def balanced_join(
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def join_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The rows that match an entry of a table of distinct values, which is costly to compute but usually short."""
+    head = vocabulary.limit(SHORT_VOCABULARY + 1).toArrow()
+    if len(head) > SHORT_VOCABULARY:
+        return balanced_join(rows, materialize(vocabulary), vocabulary.columns, costly_left=True)
+    whole, n_bytes = rows.sparkSession.createDataFrame(head), head.nbytes + len(head) * 4 * ROW_OVERHEAD_BYTES
+    return balanced_join(rows, whole, vocabulary.columns, right_bytes=n_bytes, costly_left=True)
+
+
 def _hot_keys(left: DataFrame, right_counts: DataFrame, split_right: bool) -> DataFrame:
     """The keys with too much work for one task, and into how many pieces to cut each side of them.
 

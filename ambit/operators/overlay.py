@@ -8,6 +8,7 @@ piece is bounded by the polygon's edges inside the buffer and the buffer's rim i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from ambit.operators.buffers import Buffers
 from ambit.operators.clipping import STRETCH
 from ambit.operators.copies import merge_copies
 from ambit.operators.runs import EDGE, SHADOW_BOX, split_edges, split_runs
+from ambit.session import side_by_side
 
 _WHOLE = clipping.box_inside(*BOX)
 _ALL_EDGES_INSIDE = "count_if(inside1 AND inside2) = max(n_edges)"
@@ -38,7 +40,8 @@ def overlay(buffers: Buffers, shapes: DataFrame, kind: str | None = None) -> Dat
 
 def overlay_totals(buffers: Buffers, shapes: DataFrame, by: Sequence[str], kind: str | None = None) -> DataFrame:
     """`n_shapes` and their total `value` per buffer and `by`. Piles of copies of a shape are measured once."""
-    pairs = overlay(buffers, merge_copies(shapes.where("n_vertices > 0")), kind)
+    merged, _ = side_by_side(shapes.sparkSession, partial(merge_copies, shapes), lambda: buffers.gridded)
+    pairs = overlay(buffers, merged, kind)
     return aggregate(pairs, [*buffers.rows.columns, *by], n_shapes="sum(n_copies)", value="sum(value * n_copies)")
 
 

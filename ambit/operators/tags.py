@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from ambit.functions.geometry import valid_geometry
 from ambit.functions.sql import aggregate
-from ambit.operators.joins import balanced_join
-from ambit.sources.scratch import materialize
+from ambit.operators.joins import join_vocabulary
 
 FEATURE_TYPE = ("geom_type", "geo_feature", "feature_type")
 
@@ -59,7 +58,7 @@ def frequent_features(rows: DataFrame, tags: str, rare_up_to: int = RARE_UP_TO)
     Rows with bad geometry still count towards a value's frequency. Each geometry is decoded once,
     however many tags it has, and not at all if none of them could be kept.
     """
-    frequent = materialize(count_tags(rows, tags).where(is_kept("n_rows", rare_up_to)).drop("n_rows"))
+    frequent = count_tags(rows, tags).where(is_kept("n_rows", rare_up_to)).drop("n_rows")
     tagged = rows.selectExpr("geom_type", "ogc_fid", "osm_id", "wkb_geometry", f"{tags} AS tags")
     valid = valid_geometry(tagged.where(f"exists(tags, tag -> tag.feature_type != '{UNSPECIFIC}')"))
-    return balanced_join(valid.selectExpr("*", "inline(tags)").drop("tags"), frequent, FEATURE_TYPE, costly_left=True)
+    return join_vocabulary(valid.selectExpr("*", "inline(tags)").drop("tags"), frequent)

@@ -20,11 +20,11 @@ WITH texts AS (
         WHEN sensor_id IS NULL OR lon IS NULL OR lat IS NULL THEN 'bad_number'
         WHEN abs(lon) > 180 OR abs(lat) > 85 THEN 'out_of_range' END AS defect
     FROM numbers
-), judged AS (
+), classified AS (
     SELECT *, coalesce(defect, CASE
         WHEN row_number() OVER (PARTITION BY defect, sensor_id, lon, lat ORDER BY line_id) > 1 THEN 'repeated_row'
         WHEN row_number() OVER (PARTITION BY defect, sensor_id ORDER BY line_id) > 1 THEN 'key_conflict'
         ELSE 'ok' END) AS verdict
     FROM checked
 )
-SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM judged GROUP BY ALL
+SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM classified GROUP BY ALL

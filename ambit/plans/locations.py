@@ -21,7 +21,7 @@ def checked_locations(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return enforce_key(read_table(spark, data_dir, name), ["sensor_id"], name)
 
 
-def judge_lines(location_lines: DataFrame) -> DataFrame:
+def classify_lines(location_lines: DataFrame) -> DataFrame:
     """Every line but the headers with its `verdict`: a defect, repeated_row, key_conflict or ok.
 
     Among good lines, the one with the lowest `line_id` holds the key.
@@ -41,7 +41,7 @@ def judge_lines(location_lines: DataFrame) -> DataFrame:
 def location_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered location files into the keyed table `locations`, and the rest into `rejected_location_lines`."""
     store = Store(spark, out_dir)
-    lines = judge_lines(read_table(spark, data_dir, "location_lines"))
+    lines = classify_lines(read_table(spark, data_dir, "location_lines"))
     rejected = lines.where("verdict != 'ok'").selectExpr("file_name", "line_no", "verdict AS reason", "line_text")
     store.replace("rejected_location_lines", rejected)
     return store.replace("locations", lines.where("verdict = 'ok'").select(*LOCATION_COLUMNS, "file_name", "line_no"))
@@ -49,7 +49,7 @@ def location_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def location_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many lines break which schema or key rule, and where the first one is."""
-    lines = judge_lines(read_table(spark, data_dir, "location_lines"))
+    lines = classify_lines(read_table(spark, data_dir, "location_lines"))
     return aggregate(lines, ["file_name", "verdict"], n_lines="count(*)", first_line_no="min(line_no)")
 
 

@@ -24,7 +24,7 @@ def geometry_decode(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every map geometry as missing, unreadable, invalid or valid, with a reason for all but the last."""
+    """Classify every map geometry as missing, unreadable, invalid or valid, with a reason for all but the last."""
     return geometry.with_geometry(read_layers(spark, data_dir)).select("geom_type", "ogc_fid", "status", "reason")
 
 

@@ -72,7 +72,7 @@ def components(members, links):
 class World:
     def __init__(self, data_dir, jts):
         self.data_dir, self.jts = data_dir, jts
-        for name in ("table", "_judge", "geometry", "piece", "contribution"):
+        for name in ("table", "_decode", "geometry", "piece", "contribution"):
             setattr(self, name, cache(getattr(self, name)))
 
     def table(self, name):
@@ -96,14 +96,14 @@ class World:
             line for line in lines if -(2**63) <= line[1] < 2**63 and abs(line[2]) <= 180 and abs(line[3]) <= 85
         )
 
-    def _judge(self, kind, blob):
+    def _decode(self, kind, blob):
         parts = None if blob is None else shapes.from_wkb(kind, blob)
         if parts is None:
             return None, "missing" if blob is None else "unreadable"
         return parts, "valid" if self.jts.is_valid(kind, parts) else "invalid"
 
     def shape(self, kind, row):
-        return Shape(kind, row, *self._judge(kind, row["wkb_geometry"]))
+        return Shape(kind, row, *self._decode(kind, row["wkb_geometry"]))
 
     def edit_shape(self, edit):
         try:

@@ -95,10 +95,12 @@ def test_decoding_gives_every_vertex_and_sets_unreadable_rows_aside(spark, data_
 
 
 def test_validity(spark, data_dir, world):
-    judged = shape_jobs.geometry_validity(spark, data_dir).selectExpr(
+    classified = shape_jobs.geometry_validity(spark, data_dir).selectExpr(
         "geom_type", "ogc_fid", "status", "reason IS NULL"
     )
-    assert_same(judged, [(shape.kind, shape.fid, shape.status, shape.status == "valid") for shape in world.layers], 2)
+    assert_same(
+        classified, [(shape.kind, shape.fid, shape.status, shape.status == "valid") for shape in world.layers], 2
+    )
 
 
 @pytest.mark.job(run=shape_jobs.geometry_to_mercator)
