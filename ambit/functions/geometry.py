@@ -28,7 +28,7 @@ _DECODED_TYPE = (
 
 
 def _once(function: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow UDF that Catalyst takes for nondeterministic, and so does not copy to each use of its result."""
+    """An Arrow UDF that Catalyst takes for nondeterministic, and so does not move into the uses of its result."""
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
@@ -65,17 +65,17 @@ def from_hex(text: str) -> str:
 
 def to_wkb(geom_type: str, parts: str) -> Column:
     """Little-endian WKB of the multi type, without SRID."""
-    return F.arrow_udf(wkb.encode, "binary")(F.expr(geom_type), F.expr(parts))
+    return _once(wkb.encode, "binary")(F.expr(geom_type), F.expr(parts))
 
 
 def polygons_from_edges(edges: str) -> Column:
     """The parts bounded by an array of directed edges (x1, y1, x2, y2) with the interior on their left."""
-    return F.arrow_udf(rings.assemble, PARTS_TYPE)(F.expr(edges))
+    return _once(rings.assemble, PARTS_TYPE)(F.expr(edges))
 
 
 def repaired(parts: str) -> Column:
     """A valid polygon for the region that the rings of an invalid one enclose."""
-    return F.arrow_udf(rings.repair, PARTS_TYPE)(F.expr(parts))
+    return _once(rings.repair, PARTS_TYPE)(F.expr(parts))
 
 
 def simplified_places(parts: str, tolerance: float) -> Column:

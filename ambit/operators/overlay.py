@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ambit.functions import geometry
 from ambit.functions.geometry import BOX, labels_of
-from ambit.functions.sql import aggregate, derive, indexes
+from ambit.functions.sql import aggregate, derive, indexes, keep_where
 from ambit.operators import clipping
 from ambit.operators.buffers import Buffers
 from ambit.operators.clipping import STRETCH
@@ -63,7 +63,8 @@ def piece_boundaries(buffers: Buffers, polygons: DataFrame) -> DataFrame:
     path_edge = edge("path.xs[e]", "path.ys[e]", "path.xs[e + 1]", "path.ys[e + 1]")
     path_edges = f"transform({indexes('size(path.xs) - 1')}, e -> {path_edge})"
     rim = f"flatten(transform({clipping.rim_paths(buffers.metric)}, path -> {path_edges}))"
-    return pairs.selectExpr(*key, f"concat(stretches, {rim}) AS boundary")
+    # Spark cannot run a Python UDF on this formula itself, so it is pinned here.
+    return keep_where(pairs, "true", *key, f"concat(stretches, {rim}) AS boundary")
 
 
 def _pair_key(buffers: Buffers, shapes: DataFrame) -> list[str]:

@@ -64,7 +64,7 @@ def feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def polygon_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make valid polygons of the invalid ones that the feature build drops, so that their area can count again."""
     invalid = geometry.with_geometry(read_layers(spark, data_dir, ["polygon"])).where("status = 'invalid'")
-    mended = materialize(invalid.select("ogc_fid", geometry.repaired("parts").alias("parts")))
+    mended = invalid.select("ogc_fid", geometry.repaired("parts").alias("parts"))
     encoded = mended.withColumn("repaired_wkb", geometry.to_wkb("'polygon'", "parts"))
     return encoded.selectExpr("ogc_fid", f"{geometry.area('parts', PLANAR)} AS area", "repaired_wkb")
 

@@ -69,6 +69,24 @@ def rectangle(west, south, east, north):
     return [(west, south), (east, south), (east, north), (west, north), (west, south)]
 
 
+def lattice_polygons(count, origin, step, seed):
+    """Random polygons, valid or not, with their corners on a lattice of 9 by 9 points."""
+    random = np.random.default_rng(seed)
+
+    def ring(reach, n_corners):
+        corners = random.integers(0, 9 - reach, 2) + random.integers(0, reach + 1, (n_corners, 2))
+        return [tuple(corner) for corner in np.round(origin + step * corners[[*range(n_corners), 0]], 7).tolist()]
+
+    frame = rectangle(*origin, *np.round(np.add(origin, 8 * step), 7).tolist())
+    makers = (
+        lambda: [[ring(8, random.integers(3, 9))]],
+        lambda: [[frame, *(ring(4, 3) for _ in range(random.integers(1, 4)))]],
+        lambda: [[ring(4, 3)] for _ in range(random.integers(2, 4))],
+        lambda: [[frame, ring(8, 4)], [ring(2, 3)]],
+    )
+    return [makers[number % len(makers)]() for number in range(count)]
+
+
 def vertices(parts):
     return np.array([vertex for part in parts for ring in part for vertex in ring], float).reshape(-1, 2)
 

@@ -33,23 +33,6 @@ def encode(kind, parts):
     return wkb.encode(pa.array([kind] * len(parts)), parts).to_pylist()
 
 
-def lattice_polygons(count, origin, step, seed):
-    random = np.random.default_rng(seed)
-
-    def ring(reach, n_corners):
-        corners = random.integers(0, 9 - reach, 2) + random.integers(0, reach + 1, (n_corners, 2))
-        return [tuple(corner) for corner in np.round(origin + step * corners[[*range(n_corners), 0]], 7).tolist()]
-
-    frame = shapes.rectangle(*origin, *np.round(np.add(origin, 8 * step), 7).tolist())
-    makers = (
-        lambda: [[ring(8, random.integers(3, 9))]],
-        lambda: [[frame, *(ring(4, 3) for _ in range(random.integers(1, 4)))]],
-        lambda: [[ring(4, 3)] for _ in range(random.integers(2, 4))],
-        lambda: [[frame, ring(8, 4)], [ring(2, 3)]],
-    )
-    return [makers[number % len(makers)]() for number in range(count)]
-
-
 @repeatable
 @given(GEOMETRIES, st.sampled_from("<>"), st.booleans())
 def test_any_encoding_decodes_to_the_same_bits(geometry, order, srid):
@@ -80,7 +63,7 @@ def test_named_cases_of_validity():
 
 @pytest.mark.parametrize(("origin", "step"), [((0, 0), 1), ((-123.4567, 33.1234), 0.0001)])
 def test_validity_agrees_with_jts(jts, origin, step):
-    polygons = lattice_polygons(4000, origin, step, seed=1)
+    polygons = shapes.lattice_polygons(4000, origin, step, seed=1)
     statuses = decode("polygon", [shapes.to_wkb("polygon", parts) for parts in polygons]).field("status").to_pylist()
     assert [
         parts for parts, status in zip(polygons, statuses) if (status == "valid") != jts.is_valid("polygon", parts)
@@ -89,7 +72,7 @@ def test_validity_agrees_with_jts(jts, origin, step):
 
 @pytest.mark.parametrize(("origin", "step"), [((0, 0), 1), ((-123.4567, 33.1234), 0.0001)])
 def test_repair_of_tangled_polygons_is_valid_and_covers_the_same_points(jts, origin, step):
-    polygons = lattice_polygons(800, origin, step, seed=2)
+    polygons = shapes.lattice_polygons(800, origin, step, seed=2)
     mended = rings.repair(decode("polygon", [shapes.to_wkb("polygon", parts) for parts in polygons]).field("parts"))
     for before, blob in zip(polygons, encode("polygon", mended)):
         after = shapes.from_wkb("polygon", blob)
