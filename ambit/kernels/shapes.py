@@ -50,11 +50,21 @@ def from_lists(shapes: list[list[list]]) -> Shapes:
     return Shapes(vertices[:, 0], vertices[:, 1], *offsets)
 
 
+def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The offsets and the elements of an array of lists.
+
+    A nested array without elements arrives from the JVM without its offsets, and Arrow's own functions
+    crash on it, so none is ever touched or passed on.
+    """
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy() if len(lists) else [])
+    return offsets, lists.flatten() if offsets[-1] else pa.array([], lists.type.value_type)
+
+
 def from_arrow(shapes: pa.Array) -> Shapes:
-    parts = shapes.flatten()
-    xs, ys = parts.flatten().flatten()
-    offsets = (offsets_of(level.value_lengths().fill_null(0).to_numpy()) for level in (xs, parts, shapes))
-    return Shapes(xs.flatten().to_numpy(), ys.flatten().to_numpy(), *offsets)
+    shape_offsets, parts = unnest(shapes)
+    part_offsets, rings = unnest(parts)
+    (ring_offsets, x), (_, y) = map(unnest, rings.flatten())
+    return Shapes(x.to_numpy(), y.to_numpy(), ring_offsets, part_offsets, shape_offsets)
 
 
 def to_arrow(shapes: Shapes) -> pa.Array:

@@ -7,12 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from ambit.kernels.shapes import unnest
+
 DISTANCES_AT_ONCE = 1 << 22
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten().to_numpy()
-    return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))
+    if not len(vectors):
+        return np.zeros((0, 0))
+    _, entries = unnest(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
+    return entries.to_numpy().reshape(len(vectors), len(entries) // len(vectors))
 
 
 def as_lists(rows: np.ndarray) -> pa.Array:

@@ -7,9 +7,11 @@ from itertools import product
 import numpy as np
 import pytest
 
+from ambit.functions import geometry
 from ambit.plans import features, tiles
 from ambit.plans import shapes as shape_jobs
 from ambit.sources.store import Store
+from ambit.sources.tables import read_layers
 from tests.support import shapes
 from tests.support.compare import assert_same, flattened, rows_of
 from tests.support.world import TAGS, components
@@ -156,6 +158,13 @@ def test_repair_gives_valid_polygons_of_the_enclosed_region(rows, world):
         assert shapes.disagreement(invalid[fid].parts, parts) == 0
 
 
+def test_repair_when_a_task_is_left_with_only_empty_polygons(spark, samples):
+    """In the smallest sample, some of eight tasks get a single invalid polygon, of which nothing remains."""
+    layer = read_layers(spark, str(samples / "sf0.001"), ["polygon"]).repartition(8, "ogc_fid")
+    mended = geometry.with_geometry(layer).where("status = 'invalid'").withColumn("parts", geometry.repaired("parts"))
+    assert (shapes.to_wkb("polygon", []),) in rows_of(mended.select(geometry.to_wkb("'polygon'", "parts")))
+
+
 def douglas_peucker_count(points, tolerance):
     distances = shapes.segment_distance(points[1:-1], points[0], points[-1])
     if not len(distances) or distances.max() <= tolerance:
