@@ -22,6 +22,7 @@ from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.operators.joins import balanced_join, row_bytes
 
 _CELL_BITS = 28
+_CELL_COLUMN_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -51,19 +52,33 @@ class GriddedBoxes:
         # A slot is a level together with the side that is at home there: even for this side, odd for the other.
         slots = [[2 * own, *(2 * level + 1 for level in levels[own + 1 :] if not meets_only_points)] for own in levels]
         ranges = _cell_ranges(rows, box, "right", grid, slots)
-        n_bytes = f"sum((last_column - first_column + 1) * (last_row - first_row + 1) * ({row_bytes(rows)} + 48))"
-        self._bytes = dict(aggregate(ranges, ["slot"], n_bytes=n_bytes).collect())
+        n_cells = "(last_column - first_column + 1) * (last_row - first_row + 1)"
+        self._slots = aggregate(
+            ranges,
+            ["slot"],
+            n_bytes=f"sum({n_cells} * ({row_bytes(rows)} + {_CELL_COLUMN_BYTES}))",
+            west="min(right_west)",
+            south="min(right_south)",
+            east="max(right_east)",
+            north="max(right_north)",
+        ).collect()
         self._cells = _cells(ranges, rows.columns, "right")
 
+    def in_region(self, box: Sequence[str]) -> str:
+        """Whether a box overlaps the one around all rows: a cheap first test that a Parquet scan can apply."""
+        extremes = {"west": min, "south": min, "east": max, "north": max}
+        region = [double(pick((row[side] for row in self._slots), default=0)) for side, pick in extremes.items()]
+        return plane.boxes_meet(box, region)
+
     def join(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = (), condition: str = "true") -> DataFrame:
         """All columns of both sides, for the pairs whose boxes share a point and whose `on` columns are equal."""
-        homes = sorted(slot for slot in self._bytes if slot % 2 == 0) or [0]
+        homes = sorted(row.slot for row in self._slots if row.slot % 2 == 0) or [0]
         levels = range(len(self._grid.cell_sizes))
         slots = [[slot for slot in homes if slot >= 2 * own] + ([2 * own + 1] if own else []) for own in levels]
         cells = _cells(_cell_ranges(others, box, "left", self._grid, slots), others.columns, "left")
         overlap = plane.boxes_meet(_box_columns("left"), _box_columns("right"))
         return (
-            balanced_join(cells, self._cells, ["grid_cell", *on], right_bytes=sum(self._bytes.values()))
+            balanced_join(cells, self._cells, ["grid_cell", *on], right_bytes=sum(row.n_bytes for row in self._slots))
             .where(f"(left_border | right_border) = 3 AND {overlap} AND ({condition})")
             .selectExpr(*others.columns, *(name for name in self._columns if name not in on))
         )

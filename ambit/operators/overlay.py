@@ -33,7 +33,7 @@ def overlay(buffers: Buffers, shapes: DataFrame, kind: str | None = None) -> Dat
     inside. `shapes` holds valid geometry and columns that tell its rows apart. It is read twice, so it
     should be stored or materialized. If all shapes are of one `kind`, saying so gives a leaner plan.
     """
-    shapes = shapes.where("n_vertices > 0")
+    shapes = shapes.where(buffers.gridded.in_region(BOX))
     cut = {"point": _cut_points, "line": _cut_lines}.get(kind, _cut_shapes)
     return _whole_shapes(buffers, shapes, kind).unionByName(cut(buffers, shapes))
 

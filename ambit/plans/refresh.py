@@ -10,10 +10,11 @@ from ambit.functions.geometry import BOX
 from ambit.functions.sql import aggregate, double
 from ambit.operators import clipping
 from ambit.operators.buffers import RADII, position_buffers
+from ambit.operators.joins import balanced_join
 from ambit.operators.positions import per_location, positions_of
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, measure_context
-from ambit.plans.edits import edited_layers
+from ambit.plans.edits import ROW_KEY, edited_layers
 from ambit.plans.features import features_of, map_features
 from ambit.plans.locations import upserted
 from ambit.session import side_by_side
@@ -27,10 +28,20 @@ BASIS_LOCATIONS = "context_locations"
 BASIS_FEATURES = "context_features"
 
 
+def context_of_few(sensors: DataFrame, features: DataFrame) -> DataFrame:
+    """`measure_context` for sensors that reach a small part of the map, which is picked out by its boxes first."""
+    near = _near_pairs(sensors, features.select(*ROW_KEY, *BOX)).select(*ROW_KEY).distinct()
+    return measure_context(sensors, materialize(balanced_join(features, materialize(near), ROW_KEY, "left_semi")))
+
+
+def _near_pairs(sensors: DataFrame, boxes: DataFrame) -> DataFrame:
+    return position_buffers(sensors, [max(RADII)]).join(boxes.where("xmin IS NOT NULL"), BOX, clipping.box_near(*BOX))
+
+
 def refresh_sensors(store: Store, sensors: DataFrame, features: DataFrame) -> DataFrame:
     """Compute the stored context of `sensors` anew, so that none of their old rows survives, and return the table."""
     others = store.read(CONTEXT_TABLE).drop("gid").join(sensors, "sensor_id", "left_anti")
-    return store.replace(CONTEXT_TABLE, with_gid(others.unionByName(measure_context(sensors, features)))).drop("gid")
+    return store.replace(CONTEXT_TABLE, with_gid(others.unionByName(context_of_few(sensors, features)))).drop("gid")
 
 
 def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features: DataFrame) -> DataFrame:
@@ -43,8 +54,7 @@ def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features:
     identity = (*FEATURE_TYPE, "ogc_fid", *BOX, f"xxhash64(parts, {layout}) AS digest")
     both = old_features.selectExpr(*identity).unionByName(new_features.selectExpr(*identity))
     changed = aggregate(both, both.columns, n_tables="count(*)").where("n_tables = 1").select(*BOX).distinct()
-    reached = position_buffers(sensors, [max(RADII)]).join(changed, BOX, clipping.box_near(*BOX))
-    return materialize(per_location(positions_of(reached), sensors).select(sensors.columns))
+    return materialize(per_location(positions_of(_near_pairs(sensors, changed)), sensors).select(sensors.columns))
 
 
 def _basis(spark: SparkSession, data_dir: str, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -14,9 +14,10 @@ from ambit.operators.ordering import last_per_key
 from ambit.operators.overlay import overlay
 from ambit.operators.positions import POSITION, per_location
 from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, is_kept
-from ambit.plans.context import CONTEXT_SCHEMA, measure_context
+from ambit.plans.context import CONTEXT_SCHEMA
 from ambit.plans.edits import EDIT_ORDER, ROW_KEY, layer_edits
 from ambit.plans.features import map_features
+from ambit.plans.refresh import context_of_few
 from ambit.sources.location_csv import LOCATION_COLUMNS, delivered_locations
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, partitions_in
@@ -58,9 +59,9 @@ def _move_sensors(batch: DataFrame, store: Store, features: DataFrame) -> None:
     newest = last_per_key(known.unionByName(arrived), ["sensor_id"], "line_id")
     current = store.replace_partitions("live_locations", newest, "bucket")
 
-    moved = current.join(known, list(LOCATION_COLUMNS), "left_anti").drop("line_id")
+    moved = materialize(current.join(known, list(LOCATION_COLUMNS), "left_anti").drop("line_id"))
     unchanged = store.read("live_context", buckets, LIVE_CONTEXT_SCHEMA).join(moved, "sensor_id", "left_anti")
-    store.replace_partitions("live_context", unchanged.unionByName(measure_context(moved, features)), "bucket", buckets)
+    store.replace_partitions("live_context", unchanged.unionByName(context_of_few(moved, features)), "bucket", buckets)
 
 
 def stream_tag_counts(
