@@ -1,6 +1,6 @@
 """The jobs that the command line offers, by name."""
 
-from ambit.models import grouping, land_use, prediction, similarity
+from ambit.models import grouping, importance, land_use, prediction, similarity
 from ambit.plans import (
     air_quality,
     buffers,
@@ -101,10 +101,11 @@ _FUNCTIONS = (
     grouping.context_site_types,
     grouping.context_components,
     similarity.approx_similar_sensors,
-    land_use.context_feature_importance,
+    importance.context_feature_importance,
     land_use.land_use_regression,
     land_use.high_pm25_classifier,
     prediction.pm25_grid_prediction,
+    prediction.pm25_from_similar_sites,
     prediction.pm25_forecast,
     map_streams.stream_location_context,
     map_streams.stream_tag_counts,

@@ -9,14 +9,12 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.models.evaluation import errors_beside_baseline, report
 from ambit.operators.medians import exact_median
-from ambit.plans.context import CONTEXT_COLUMN
 from ambit.plans.readings import sensor_levels
 from ambit.plans.vectors import Dictionary, sensor_vectors
 from ambit.session import side_by_side
@@ -31,7 +29,6 @@ CLASSIFIER_FOLDS = 3
 BLOCKS_PER_DEGREE = 64
 RIDGE_PENALTY = 0.1
 LOGISTIC_PENALTY = 0.3
-MAX_SELECTED_COLUMNS = 30
 
 
 def with_predictors(vectors: DataFrame) -> DataFrame:
@@ -72,7 +69,8 @@ class ContextRegression:
         return table.withColumns({name: F.lit(value).cast("double") for name, value in constants.items()})
 
 
-def _levels_with_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionary]:
+def levels_with_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionary]:
+    """The reporting sensors with their `level` and `features`, and the dictionary of those vectors."""
     (vectors, dictionary), levels = side_by_side(
         spark, partial(sensor_vectors, spark, data_dir), partial(sensor_levels, spark, data_dir)
     )
@@ -85,7 +83,7 @@ def land_use_regression(spark: SparkSession, data_dir: str, out_dir: str | None
     Stores each fold's error as `fold_errors`, and a model trained on all sensors as `land_use_model`.
     """
     store = Store(spark, out_dir)
-    levels, dictionary = _levels_with_vectors(spark, data_dir)
+    levels, dictionary = levels_with_vectors(spark, data_dir)
     fold_of_sensor = f"int(pmod(sensor_id, {REGRESSION_FOLDS}))"
     examples = materialize(derive(with_predictors(levels), label="log1p(level)", fold=fold_of_sensor))
 
@@ -110,7 +108,7 @@ def high_pm25_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each fold's accuracy is stored as `fold_accuracy`.
     """
-    levels, _ = _levels_with_vectors(spark, data_dir)
+    levels, _ = levels_with_vectors(spark, data_dir)
     fold = f"int(pmod(floor({BLOCKS_PER_DEGREE} * lon) + floor({BLOCKS_PER_DEGREE} * lat), {CLASSIFIER_FOLDS}))"
     examples = materialize(derive(with_predictors(levels), fold=fold))
     median = double(exact_median(examples, "level") or 0)
@@ -131,36 +129,3 @@ def high_pm25_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     accuracy = aggregate(predictions, ["fold"], n_sensors="count(*)", accuracy="avg(double(predicted_high = is_high))")
     report(Store(spark, out_dir), "fold_accuracy", accuracy)
     return predictions
-
-
-def context_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each context column's share in explaining the levels, by forward stepwise regression.
-
-    A column earns the variance that it explains beyond those chosen before it, so of several
-    near-copies only one gets the credit.
-    """
-    levels, dictionary = _levels_with_vectors(spark, data_dir)
-    # Rounding makes a column that differs only in its last bits exactly constant.
-    row = F.expr("transform(array_append(features, level), value -> rint(value * 1e4D))")
-    rows = materialize(levels.select(array_to_vector(row).alias("row")))
-    gains = np.zeros(len(dictionary))
-    if rows.count() > 1:
-        gains = _stepwise_gains(Correlation.corr(rows, "row").first()[0].toArray())
-    ranks = np.argsort(np.argsort(-gains, kind="stable")).astype(np.int32) + 1
-    weighted = dictionary.frame(spark, importance=gains / (gains.sum() or 1), importance_rank=ranks)
-    return weighted.select(*CONTEXT_COLUMN, "importance", "importance_rank")
-
-
-def _stepwise_gains(correlations: np.ndarray) -> np.ndarray:
-    """From a correlation matrix with the target last: the share of variance that each column adds when chosen."""
-    left = np.nan_to_num(correlations)
-    gains = np.zeros(len(left) - 1)
-    for _ in range(min(MAX_SELECTED_COLUMNS, len(gains))):
-        unexplained = left.diagonal()[:-1]
-        offers = np.where(unexplained > 1e-6, left[:-1, -1] ** 2 / np.maximum(unexplained, 1e-6), 0)
-        best = offers.argmax()
-        if offers[best] < 1e-9:
-            break
-        gains[best] = offers[best]
-        left = left - np.outer(left[best], left[best]) / left[best, best]
-    return gains
