@@ -114,14 +114,23 @@ def stream_stale_sensors(
 def _mark_stale(batch: DataFrame, store: Store, sensors: DataFrame, layers: DataFrame) -> None:
     edits = layer_edits(batch).select("edit_id", "edited_at", *ROW_KEY, "wkb_geometry")
     fresh, _ = first_sightings(derive(edits, day=time.day_of("edited_at")), store, "seen_edits", ["edit_id"])
-    originals = balanced_join(layers.select(*ROW_KEY, "wkb_geometry"), fresh.drop("wkb_geometry"), ROW_KEY)
-    both = derive(fresh, original="false").unionByName(derive(originals, original="true"))
-    shapes = materialize(geometry.valid_shapes(spread(both, "edit_id"), "edit_id", "edited_at", "original"))
-
-    hits = overlay(position_buffers(sensors, [max(RADII)]), shapes).select(*POSITION, "edit_id", "edited_at").distinct()
-    singles = derive(hits, n_edits="1L", first_edited_at="edited_at", last_edited_at="edited_at")
-    affected = per_location(aggregate(singles, POSITION, **_STALE_TOTALS), sensors).drop(*POSITION)
+    # Where a row's original shape meets a buffer, all its edits count; elsewhere, those whose own shape does.
+    by_row = aggregate(
+        overlay(position_buffers(sensors, [max(RADII)]), _edit_shapes(fresh, layers)),
+        [*POSITION, *ROW_KEY],
+        **{**_STALE_TOTALS, "n_edits": "if(bool_or(edit_id IS NULL), max(n_edits), sum(n_edits))"},
+    )
+    affected = per_location(aggregate(by_row, POSITION, **_STALE_TOTALS), sensors).drop(*POSITION)
     affected = materialize(derive(affected, bucket=bucket_of(store, "sensor_id")))
     known = store.read("stale_sensors", partitions_in(affected, "bucket"), STALE_SCHEMA)
     merged = aggregate(known.unionByName(affected), ["sensor_id", "bucket"], **_STALE_TOTALS)
     store.replace_partitions("stale_sensors", merged, "bucket")
+
+
+def _edit_shapes(edits: DataFrame, layers: DataFrame) -> DataFrame:
+    """Each edit's own shape, and once per edited row its original one, with no `edit_id` but all its totals."""
+    own = derive(edits, n_edits="1L", first_edited_at="edited_at", last_edited_at="edited_at")
+    totals = aggregate(own, ROW_KEY, **_STALE_TOTALS)
+    originals = balanced_join(layers.select(*ROW_KEY, "wkb_geometry"), totals, ROW_KEY)
+    both = spread(union_all([own, originals]), "edit_id", "ogc_fid")
+    return materialize(geometry.valid_shapes(both, "ogc_fid", "edit_id", *_STALE_TOTALS))
