@@ -23,7 +23,12 @@ def buffer_area(radius: float) -> float:
 
 @dataclass(frozen=True)
 class Metric:
-    """SQL formulas over the columns of a buffer row."""
+    """SQL formulas over the columns of a buffer row.
+
+    `datum` is a number computed once per buffer for the other formulas' use, and `lon_radius` the radius
+    in degrees of longitude. `lat_at` gives the latitude some metres north of the centre, and `northing`
+    undoes it. `edge_length` and `edge_area` measure an edge given in degrees.
+    """
 
     name: str
     datum: str

@@ -7,8 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# WKB type codes of the single geometries; the multi type is three higher.
+# WKB type codes of the single geometries, and what is added for their multi types.
 POINT, LINE, POLYGON = 1, 2, 3
+MULTI = 3
 TYPE_CODES = {"point": POINT, "line": LINE, "polygon": POLYGON}
 
 

@@ -10,7 +10,10 @@ from ambit.kernels.shapes import LINE, POLYGON, Shapes, owners_of
 
 
 class _Inspection:
-    """The rules in order; each one sees only the shapes that passed those before it."""
+    """The rules in order; each one sees only the shapes that passed those before it, the `open_case`s.
+
+    `part`, `shape` and `code` give the part, shape and type of every ring in the batch.
+    """
 
     def __init__(self, shapes: Shapes, codes: np.ndarray):
         self.shapes = shapes

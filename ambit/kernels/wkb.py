@@ -7,11 +7,13 @@ import struct
 import numpy as np
 import pyarrow as pa
 
-from ambit.kernels.shapes import POINT, POLYGON, Shapes, from_arrow, offsets_of, to_arrow, type_codes
+from ambit.kernels.shapes import MULTI, POINT, POLYGON, Shapes, from_arrow, offsets_of, to_arrow, type_codes
 from ambit.kernels.validity import find_defects
 
+# The type bit that announces an SRID, the integer format for each byte-order mark, and the size of two doubles.
 SRID_FLAG = 0x20000000
 INTEGER_FORMATS = (">I", "<I")
+VERTEX_BYTES = 16
 
 
 def _header(blob: bytes, at: int) -> tuple[str, int, int]:
@@ -21,19 +23,24 @@ def _header(blob: bytes, at: int) -> tuple[str, int, int]:
     return integer, code & ~SRID_FLAG, at + (9 if code & SRID_FLAG else 5)
 
 
+def _count(blob: bytes, integer: str, at: int) -> tuple[int, int]:
+    return struct.unpack_from(integer, blob, at)[0], at + 4
+
+
 def _split(blob: bytes, expected: int) -> tuple[list[int], list[bytes], list[bool]]:
     """Rings per part, the coordinate bytes of every ring, and whether those are big-endian."""
     integer, code, at = _header(blob, 0)
-    n_parts, at = (struct.unpack_from(integer, blob, at)[0], at + 4) if code == expected + 3 else (1, 0)
+    # A single geometry is read again from the start, as its own only part.
+    n_parts, at = _count(blob, integer, at) if code == expected + MULTI else (1, 0)
     part_sizes, rings, swapped = [], [], []
     for _ in range(n_parts):
         integer, code, at = _header(blob, at)
         if code != expected:
             raise ValueError("another geometry type")
-        n_rings, at = (struct.unpack_from(integer, blob, at)[0], at + 4) if code == POLYGON else (1, at)
+        n_rings, at = _count(blob, integer, at) if code == POLYGON else (1, at)
         for _ in range(n_rings):
-            n_vertices, start = (1, at) if code == POINT else (struct.unpack_from(integer, blob, at)[0], at + 4)
-            at = start + 16 * n_vertices
+            n_vertices, start = (1, at) if code == POINT else _count(blob, integer, at)
+            at = start + VERTEX_BYTES * n_vertices
             rings.append(blob[start:at])
             swapped.append(integer == ">I")
         part_sizes.append(n_rings)
@@ -55,7 +62,7 @@ def parse(blobs: list[bytes | None], codes: np.ndarray) -> tuple[Shapes, np.ndar
         part_sizes += own_parts
         rings += own_rings
         swapped += own_swapped
-    ring_sizes = np.array([len(ring) // 16 for ring in rings], int)
+    ring_sizes = np.array([len(ring) // VERTEX_BYTES for ring in rings], int)
     words = np.frombuffer(b"".join(rings), "<u8")
     numbers = np.where(np.repeat(np.array(swapped, bool), 2 * ring_sizes), words.byteswap(), words).view("<f8")
     offsets = map(offsets_of, (ring_sizes, part_sizes, shape_sizes))
@@ -98,13 +105,13 @@ def encode(kinds: pa.Array, parts: pa.Array) -> pa.Array:
     ring_at, part_at, shape_at = (offsets.tolist() for offsets in shapes[2:])
     blobs = []
     for row, code in enumerate(type_codes(kinds).tolist()):
-        pieces = [struct.pack("<BII", 1, code + 3, shape_at[row + 1] - shape_at[row])]
+        pieces = [struct.pack("<BII", 1, code + MULTI, shape_at[row + 1] - shape_at[row])]
         for part in range(shape_at[row], shape_at[row + 1]):
             rings = range(part_at[part], part_at[part + 1])
             pieces.append(struct.pack("<BII", 1, code, len(rings)) if code == POLYGON else struct.pack("<BI", 1, code))
             for ring in rings:
                 if code != POINT:
                     pieces.append(struct.pack("<I", ring_at[ring + 1] - ring_at[ring]))
-                pieces.append(coordinates[16 * ring_at[ring] : 16 * ring_at[ring + 1]])
+                pieces.append(coordinates[VERTEX_BYTES * ring_at[ring] : VERTEX_BYTES * ring_at[ring + 1]])
         blobs.append(b"".join(pieces))
     return pa.array(blobs, pa.binary())

@@ -32,7 +32,10 @@ class Buffers:
     metric: Metric
 
     def framed(self) -> DataFrame:
-        """The rows with the numbers that the vertex and clipping formulas use."""
+        """The rows with the numbers that the vertex and clipping formulas use.
+
+        `per_lon` and `per_lat` turn degrees into radii, and `slack` is the rounding that a side test forgives.
+        """
         return derive(
             self.rows,
             datum=self.metric.datum,

@@ -79,10 +79,15 @@ def _publish(store: Store) -> DataFrame:
     return store.replace(CONTEXT_TABLE, with_gid(union_all(finished))).drop("gid")
 
 
-def _stored_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric, store: Store) -> Buffers:
+def claim_route(store: Store, radii: Sequence[int], metric: Metric) -> None:
+    """Fail if the store's results were made with other buffers, since the two must not be merged."""
     route = f"{metric.name} buffers of {sorted(radii)}"
     if (earlier := store.remember("route", route)) != route:
         raise ValueError(f"{store.root} holds results for {earlier}, which must not be merged with {route}")
+
+
+def _stored_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric, store: Store) -> Buffers:
+    claim_route(store, radii, metric)
     stored = store_buffers(locations, radii, metric, store)
     return Buffers(stored.select("lon", "lat", "buffer_size").distinct(), radii, metric)
 

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.geometry import BOX
+from ambit.functions.metrics import PLANAR
 from ambit.functions.sql import aggregate, double
 from ambit.operators import clipping
 from ambit.operators.buffers import RADII, position_buffers
 from ambit.operators.joins import balanced_join
 from ambit.operators.positions import per_location, positions_of
 from ambit.operators.tags import FEATURE_TYPE
-from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, measure_context
+from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, claim_route, measure_context
 from ambit.plans.edits import ROW_KEY, edited_layers
 from ambit.plans.features import features_of, map_features
 from ambit.plans.locations import upserted
@@ -59,6 +60,7 @@ def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features:
 
 def _basis(spark: SparkSession, data_dir: str, store: Store) -> tuple[DataFrame, DataFrame]:
     """The locations and features that the stored context stands for. A new store gets a full run on the raw tables."""
+    claim_route(store, RADII, PLANAR)
     locations = read_table(spark, data_dir, "sensor_locations")
     if store.has(BASIS_LOCATIONS):
         locations = store.read(BASIS_LOCATIONS)

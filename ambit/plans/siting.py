@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions import sphere
 from ambit.functions.sql import aggregate, derive, double
 from ambit.operators.density import density_clusters, spaced_subset
-from ambit.operators.neighbours import AS_CENTRE, nearest_neighbours, pairs_within
+from ambit.operators.neighbours import AS_CENTRE, CENTRE, nearest_neighbours, pairs_within
 from ambit.operators.ordering import first_per_key
 from ambit.operators.positions import POSITION, per_location, positions_of
 from ambit.operators.voronoi import cell_areas
@@ -57,8 +59,8 @@ def sensor_thinning(
 def sensor_placement(spark: SparkSession, data_dir: str, n_picks: int = 10, radius: int = NEAR_METRES) -> DataFrame:
     """Choose grid points for new sensors one after another, each bringing the most uncovered buildings into reach.
 
-    Which point reaches which building is computed once. Each choice is then one aggregation, of which
-    only the winning row is fetched.
+    Which point reaches which building is computed once. Each pass is then one aggregation, of which only
+    the best few rows are fetched.
     """
     buildings = select_shapes(spark, data_dir, "polygon", "building IS NOT NULL")
     sites = aggregate(buildings, ["(xmin + xmax) / 2 AS lon", "(ymin + ymax) / 2 AS lat"], n_buildings="count(*)")
@@ -67,17 +69,27 @@ def sensor_placement(spark: SparkSession, data_dir: str, n_picks: int = 10, radi
     reach = materialize(pairs_within(uncovered, options, radius).drop("distance"))
 
     picks, n_left = [], uncovered.selectExpr("sum(n_buildings)").first()[0]
-    for pick_no in range(1, n_picks + 1):
-        gains = aggregate(reach, options.columns, n_gained="sum(n_buildings)")
-        if (best := gains.orderBy(F.desc("n_gained"), "grid_id").first()) is None:
-            break
-        n_left -= best.n_gained
-        picks.append((pick_no, best.grid_id, best.n_gained, n_left))
-        from_pick = sphere.distance(double(best.centre_lon), double(best.centre_lat), *POSITION)
-        reach = reach.where(f"{from_pick} > {radius}")
+    while len(picks) < n_picks and (winners := _sure_winners(reach, n_picks - len(picks), radius)):
+        for winner in winners:
+            n_left -= winner.n_gained
+            picks.append((len(picks) + 1, winner.grid_id, winner.n_gained, n_left))
+        centres = (map(double, (winner.centre_lon, winner.centre_lat)) for winner in winners)
+        reach = reach.where(" AND ".join(f"{sphere.distance(*centre, *POSITION)} > {radius}" for centre in centres))
     return small_table(spark, picks, "pick_no int, grid_id bigint, n_gained bigint, n_left bigint")
 
 
+def _sure_winners(reach: DataFrame, count: int, radius: int) -> list[Row]:
+    """The best grid points in order, as long as each is too far from those before it to share a building with them."""
+    gains = aggregate(reach, ["grid_id", *CENTRE], n_gained="sum(n_buildings)")
+    placed = derive(gains, in_space=f"array({', '.join(sphere.cartesian(*CENTRE).values())})")
+    winners = []
+    for point in placed.orderBy(F.desc("n_gained"), "grid_id").take(count):
+        if any(math.dist(point.in_space, winner.in_space) <= 2.001 * radius for winner in winners):
+            break
+        winners.append(point)
+    return winners
+
+
 def _out_of_reach(sites: DataFrame, positions: DataFrame, radius: int) -> DataFrame:
     """The sites with no position within `radius`. One position per small cell goes first, and clears the crowds."""
     few = first_per_key(derive(positions, cell=sphere.close_cell(*POSITION, radius)), ["cell"], "struct(lon, lat)")
