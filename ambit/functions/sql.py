@@ -17,12 +17,12 @@ def doubles(numbers: Iterable[float]) -> str:
     return f"CAST(array({', '.join(map(double, numbers))}) AS array<double>)"
 
 
-def derive(rows: DataFrame, **formulas: str) -> DataFrame:
+def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     """Add new columns in order. A formula may use those before it, which are computed only once."""
     return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
 
 
-def aggregate(rows: DataFrame, key: Iterable[str], **formulas: str) -> DataFrame:
+def aggregate(rows: DataFrame, key: Iterable[str], /, **formulas: str) -> DataFrame:
     """One row per key, which may be made of expressions, with a column per aggregate formula."""
     totals = (F.expr(f"{formula} AS {name}") for name, formula in formulas.items())
     return rows.groupBy(*map(F.expr, key)).agg(*totals)

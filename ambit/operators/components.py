@@ -11,7 +11,7 @@ from ambit.functions.sql import aggregate, derive
 from ambit.kernels.graph import local_leaders
 from ambit.operators.joins import ROW_OVERHEAD_BYTES, balanced_join
 from ambit.settings import setting
-from ambit.sources.scratch import materialize
+from ambit.sources.scratch import materialize, release
 
 # A link brings at most two rows of two numbers into a table of leaders.
 _LEADER_BYTES_PER_LINK = 2 * (ROW_OVERHEAD_BYTES + 16)
@@ -29,10 +29,12 @@ def with_components(members: DataFrame, node: str, links: DataFrame, **totals: s
     for seed in count(1):
         if not (n_links := links.count()):
             break
-        follow = partial(_follow, leaders=_leaders(links, seed), leader_bytes=n_links * _LEADER_BYTES_PER_LINK)
+        spent = members, links, (leaders := _leaders(links, seed))
+        follow = partial(_follow, leaders=leaders, leader_bytes=n_links * _LEADER_BYTES_PER_LINK)
         members = materialize(follow(members, "component"))
         merged = follow(follow(links, "a"), "b").where("a != b")
         links = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        release(*spent)
     return balanced_join(members, aggregate(members, ["component"], **totals), ["component"]).drop("component")
 
 

@@ -2,47 +2,60 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.sources.files import Files, TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    """The folder named by `spark.checkpoint.dir`, or else the warehouse folder if all executors can see it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if folder.startswith(("file:", "/")) and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ambit-"))
-        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def temporary_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
+    """A new folder in the shared one, which goes when the application ends."""
+    root = shared_dir(spark)
+    return Files(spark, root).new_temporary_folder(root, prefix)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from Parquet.
 
     This cuts the lineage, and gives later steps column pruning and true size statistics.
     """
-    spark = rows.sparkSession
-    root = shared_dir(spark)
-    folder = Files(spark, root).new_temporary_folder(root, "scratch")
+    folder = temporary_folder(rows.sparkSession, "scratch")
     if (owned := _scope.get()) is not None:
         owned.append(folder)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.discard()
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release everything materialized inside the block when it ends, for jobs that run for ever."""
+    """Release everything materialized inside the block when it ends."""
     owned: list[TemporaryFolder] = []
     token = _scope.set(owned)
     try:
@@ -51,3 +64,14 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in owned:
             folder.discard()
+
+
+def materialize_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and release all that it materialized on the way."""
+    outer = _scope.get()
+    with scratch_scope():
+        stored = materialize(compute())
+        _scope.get().remove(_folders[stored])
+    if outer is not None:
+        outer.append(_folders[stored])
+    return stored

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.sources.files import Files
-from ambit.sources.scratch import shared_dir
+from ambit.sources.scratch import temporary_folder
 
 COMMIT_FILE = "_commit.json"
 
 
 class Store:
-    """A folder of named tables; a new one in the shared folder if `root` is None.
+    """A folder of named tables; if `root` is None, a new one that lasts as long as the application.
 
     A streaming job opens the store with its `batch_id`. That hides whatever an earlier attempt at
     the same batch committed, so a replayed batch starts from the same tables as the first time.
@@ -29,7 +29,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None, batch_id: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else f"{shared_dir(spark)}/run-{uuid4().hex}"
+        self.root = root.rstrip("/") if root else temporary_folder(spark, "run").path
         self.batch_id = batch_id
         self._attempt = uuid4().hex
         self._files = Files(spark, self.root)

@@ -19,12 +19,13 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Tests run many short queries, for which the JVM's quick compiler is the faster one.
     options = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -Xms2g -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
