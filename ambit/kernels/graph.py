@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from ambit.kernels.shapes import offsets_of, owners_of, places_of
+
 # An odd 64-bit multiplier; it shuffles node numbers so that sorted chains contract as fast as random ones.
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,34 +51,31 @@ def _positions(rows: pa.Table, prefix: str = "") -> np.ndarray:
 
 
 def shortest_paths(seeds: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
-    """Dijkstra's search: extend each `start`'s known distances to nodes (lon, lat) along the arcs, up to `limit`."""
+    """Extend each `start`'s known distances to nodes (lon, lat) along the arcs, up to `limit`.
+
+    All starts advance together: each round relaxes the arcs out of every node that has just come closer to one.
+    """
     mentioned = np.concatenate([_positions(arcs), _positions(arcs, "next_"), _positions(seeds)])
     positions, numbers = np.unique(mentioned, return_inverse=True)
-    tails, heads, seeded = (part.tolist() for part in np.split(numbers, [len(arcs), 2 * len(arcs)]))
-    onward = [[] for _ in positions]
-    for tail, head, length in zip(tails, heads, arcs["length"].to_pylist()):
-        onward[tail].append((head, length))
-    queues, seed_row = defaultdict(list), {}
-    known = zip(seeds["start"].to_pylist(), seeded, seeds["distance"].to_pylist())
-    for row, (start, node, distance) in enumerate(known):
-        queues[start].append((distance, node))
-        seed_row[start] = row
-
-    rows, nodes, distances = [], [], []
-    beyond = math.nextafter(limit, math.inf)
-    for start, queue in queues.items():
-        best = {node: distance for distance, node in queue}
-        heapq.heapify(queue)
-        while queue:
-            distance, node = heapq.heappop(queue)
-            if distance == best[node]:
-                for head, length in onward[node]:
-                    if (further := distance + length) < best.get(head, beyond):
-                        best[head] = further
-                        heapq.heappush(queue, (further, head))
-        rows += [seed_row[start]] * len(best)
-        nodes += best
-        distances += best.values()
-    found = {"lon": positions[nodes].real, "lat": positions[nodes].imag, "distance": np.array(distances, float)}
-    labels = seeds.take(pa.array(rows, pa.int64()))
+    tails, heads, seeded = np.split(numbers, [len(arcs), 2 * len(arcs)])
+    by_tail, degrees = np.argsort(tails), np.bincount(tails, minlength=len(positions))
+    jumps, lengths, first_arcs = (heads - tails)[by_tail], arcs["length"].to_numpy()[by_tail], offsets_of(degrees)
+
+    # A state is a start and a node.
+    _, seed_rows, starts = np.unique(seeds["start"].to_numpy(), return_index=True, return_inverse=True)
+    best, frontier = np.full(len(seed_rows) * len(positions), np.inf), starts * len(positions) + seeded
+    best[frontier] = seeds["distance"].to_numpy()
+    while len(frontier):
+        nodes = frontier % len(positions)
+        origin = owners_of(fans := offsets_of(degrees[nodes]))
+        taken = first_arcs[nodes][origin] + places_of(fans)
+        states, offers = frontier[origin] + jumps[taken], best[frontier][origin] + lengths[taken]
+        closer = (offers <= limit) & (offers < best[states])
+        np.minimum.at(best, states[closer], offers[closer])
+        frontier = np.unique(states[closer])
+
+    reached = np.flatnonzero(best < np.inf)
+    start, node = np.divmod(reached, len(positions))
+    found = {"lon": positions[node].real, "lat": positions[node].imag, "distance": best[reached]}
+    labels = seeds.take(seed_rows[start])
     return pa.table({name: found[name] if name in found else labels[name] for name in seeds.column_names})

@@ -37,6 +37,11 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def places_of(offsets: np.ndarray) -> np.ndarray:
+    """For each element, its place within its group."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
 def type_codes(kinds: pa.Array) -> np.ndarray:
     encoded = kinds.dictionary_encode()
     return np.array([TYPE_CODES[kind] for kind in encoded.dictionary.to_pylist()], int)[encoded.indices.to_numpy()]

@@ -1,85 +1,121 @@
-"""Well-known binary: two-dimensional WKB and EWKB in, little-endian multi geometries out."""
+"""Well-known binary: two-dimensional WKB and EWKB in, little-endian multi geometries out.
 
-from __future__ import annotations
+Both directions work on the bytes of a whole batch. Reading takes one step per ring of the longest shape.
+"""
 
-import struct
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
-from ambit.kernels.shapes import MULTI, POINT, POLYGON, Shapes, from_arrow, offsets_of, to_arrow, type_codes
+from ambit.kernels.shapes import (
+    MULTI,
+    POINT,
+    POLYGON,
+    Shapes,
+    from_arrow,
+    offsets_of,
+    owners_of,
+    places_of,
+    to_arrow,
+    type_codes,
+)
 from ambit.kernels.validity import find_defects
 
-# The type bit that announces an SRID, the integer format for each byte-order mark, and the size of two doubles.
+# The type bit that announces an SRID, and the size of two doubles.
 SRID_FLAG = 0x20000000
-INTEGER_FORMATS = (">I", "<I")
 VERTEX_BYTES = 16
 
 
-def _header(blob: bytes, at: int) -> tuple[str, int, int]:
-    """The integer format and type code of the geometry at `at`, and where its body begins."""
-    integer = INTEGER_FORMATS[blob[at]]
-    (code,) = struct.unpack_from(integer, blob, at + 1)
-    return integer, code & ~SRID_FLAG, at + (9 if code & SRID_FLAG else 5)
+def _at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
+    """A view whose element i is the number that starts at byte i. `data` ends with eight spare bytes."""
+    return np.ndarray(len(data) - 7, dtype, data, strides=1)
 
 
-def _count(blob: bytes, integer: str, at: int) -> tuple[int, int]:
-    return struct.unpack_from(integer, blob, at)[0], at + 4
+class _Cursors:
+    """A place in each blob of a batch, and the byte order there. Reading past the end marks a blob as `broken`."""
 
+    def __init__(self, blobs: pa.Array):
+        _, offsets, data = pa.concat_arrays([blobs.fill_null(b""), pa.array([bytes(8)], blobs.type)]).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(blobs) + 2)
+        self.data, self.at, self.ends = np.frombuffer(data, np.uint8, offsets[-1]), offsets[:-2].copy(), offsets[1:-1]
+        self.big_endian, self.broken = np.zeros((2, len(blobs)), bool)
 
-def _split(blob: bytes, expected: int) -> tuple[list[int], list[bytes], list[bool]]:
-    """Rings per part, the coordinate bytes of every ring, and whether those are big-endian."""
-    integer, code, at = _header(blob, 0)
-    # A single geometry is read again from the start, as its own only part.
-    n_parts, at = _count(blob, integer, at) if code == expected + MULTI else (1, 0)
-    part_sizes, rings, swapped = [], [], []
-    for _ in range(n_parts):
-        integer, code, at = _header(blob, at)
-        if code != expected:
-            raise ValueError("another geometry type")
-        n_rings, at = _count(blob, integer, at) if code == POLYGON else (1, at)
-        for _ in range(n_rings):
-            n_vertices, start = (1, at) if code == POINT else _count(blob, integer, at)
-            at = start + VERTEX_BYTES * n_vertices
-            rings.append(blob[start:at])
-            swapped.append(integer == ">I")
-        part_sizes.append(n_rings)
-    if at != len(blob):
-        raise ValueError("wrong length")
-    return part_sizes, rings, swapped
-
-
-def parse(blobs: list[bytes | None], codes: np.ndarray) -> tuple[Shapes, np.ndarray]:
+    def skip(self, rows: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
+        """Move on, and return where the skipped bytes begin."""
+        starts = np.minimum(self.at[rows], self.ends[rows])
+        self.at[rows] += n_bytes
+        self.broken[rows] |= self.at[rows] > self.ends[rows]
+        return starts
+
+    def integers(self, rows: np.ndarray) -> np.ndarray:
+        values = _at_every_byte(self.data, "<u4")[self.skip(rows, 4)]
+        return np.where(self.big_endian[rows], values.byteswap(), values).astype(np.int64)
+
+    def counts(self, rows: np.ndarray, stated: np.ndarray) -> np.ndarray:
+        """An integer where the format states one, and 1 elsewhere."""
+        counts = np.ones(len(rows), np.int64)
+        counts[stated] = self.integers(rows[stated])
+        return counts
+
+    def type_codes(self, rows: np.ndarray) -> np.ndarray:
+        """Read the header of a geometry."""
+        order_marks = self.data[self.skip(rows, 1)]
+        self.big_endian[rows] = order_marks == 0
+        self.broken[rows] |= order_marks > 1
+        codes = self.integers(rows)
+        self.skip(rows, np.where(codes & SRID_FLAG, 4, 0))
+        return codes & ~SRID_FLAG
+
+
+def parse(blobs: pa.Array, codes: np.ndarray) -> tuple[Shapes, np.ndarray]:
     """Decode a batch. Blobs that are no complete geometry of their type become empty and are flagged."""
-    shape_sizes, part_sizes, rings, swapped = [], [], [], []
-    unreadable = np.zeros(len(blobs), bool)
-    for row, (blob, code) in enumerate(zip(blobs, codes.tolist())):
-        try:
-            own_parts, own_rings, own_swapped = _split(blob or b"", code)
-        except (IndexError, ValueError, struct.error):
-            own_parts, own_rings, own_swapped, unreadable[row] = [], [], [], True
-        shape_sizes.append(len(own_parts))
-        part_sizes += own_parts
-        rings += own_rings
-        swapped += own_swapped
-    ring_sizes = np.array([len(ring) // VERTEX_BYTES for ring in rings], int)
-    words = np.frombuffer(b"".join(rings), "<u8")
-    numbers = np.where(np.repeat(np.array(swapped, bool), 2 * ring_sizes), words.byteswap(), words).view("<f8")
-    offsets = map(offsets_of, (ring_sizes, part_sizes, shape_sizes))
+    cursors, rows = _Cursors(blobs.cast(pa.large_binary())), np.arange(len(blobs))
+    starts = cursors.at.copy()
+    is_multi = cursors.type_codes(rows) == codes + MULTI
+    parts_left, rings_left = cursors.counts(rows, is_multi), np.zeros(len(rows), np.int64)
+    # A single geometry is read again from the start, as its own only part.
+    cursors.at[~is_multi] = starts[~is_multi]
+
+    parts, rings = [np.empty((2, 0), np.int64)], [np.empty((4, 0), np.int64)]
+    while len(rows := rows[~cursors.broken[rows] & (parts_left[rows] + rings_left[rows] > 0)]):
+        opening = rows[rings_left[rows] == 0]
+        of_other_type = cursors.type_codes(opening) != codes[opening]
+        cursors.broken[opening[of_other_type]] = True
+        parts_left[opening] -= 1
+        rings_left[opening] = cursors.counts(opening, codes[opening] == POLYGON)
+        parts.append([opening, rings_left[opening]])
+
+        reading = rows[rings_left[rows] > 0]
+        n_vertices = cursors.counts(reading, codes[reading] != POINT)
+        rings_left[reading] -= 1
+        first_bytes = cursors.skip(reading, VERTEX_BYTES * n_vertices)
+        rings.append([reading, n_vertices, first_bytes, cursors.big_endian[reading]])
+    unreadable = cursors.broken | (cursors.at != cursors.ends)
+
+    def in_order(steps: list) -> np.ndarray:
+        found = np.hstack(steps)
+        found = found[:, ~unreadable[found[0]]]
+        return found[:, np.argsort(found[0], kind="stable")]
+
+    (part_rows, part_sizes), (_, ring_sizes, ring_starts, swapped) = in_order(parts), in_order(rings)
+    ring = owners_of(coordinates := offsets_of(2 * ring_sizes))
+    words = _at_every_byte(cursors.data, "<u8")[ring_starts[ring] + 8 * places_of(coordinates)]
+    numbers = np.where(swapped[ring], words.byteswap(), words).view("<f8")
+    offsets = map(offsets_of, (ring_sizes, part_sizes, np.bincount(part_rows, minlength=len(blobs))))
     return Shapes(numbers[0::2], numbers[1::2], *offsets), unreadable
 
 
 def decode(kinds: pa.Array, blobs: pa.Array) -> pa.Array:
     """Status, reason, vertex count, bounding box and parts of each blob. Copies within the batch are decoded once."""
-    numbers = {}
-    rows = [numbers.setdefault(row, len(numbers)) for row in zip(type_codes(kinds).tolist(), blobs.to_pylist())]
-    distinct = _describe([blob for _, blob in numbers], np.array([code for code, _ in numbers], int))
-    return distinct.take(pa.array(rows, pa.int32()))
+    codes, contents = type_codes(kinds), blobs.dictionary_encode("encode").indices.to_numpy()
+    _, first, copy_of = np.unique(contents * MULTI + codes, return_index=True, return_inverse=True)
+    return _describe(blobs.take(first), codes[first]).take(copy_of)
 
 
-def _describe(blobs: list[bytes | None], codes: np.ndarray) -> pa.Array:
+def _describe(blobs: pa.Array, codes: np.ndarray) -> pa.Array:
     shapes, unreadable = parse(blobs, codes)
-    missing = np.array([blob is None for blob in blobs], bool)
+    missing = blobs.is_null().to_numpy(zero_copy_only=False)
     reason = find_defects(shapes, codes)
     status = np.where(np.equal(reason, None), "valid", "invalid").astype(object)
     status[unreadable], reason[unreadable] = "unreadable", "not a complete two-dimensional geometry of the layer's kind"
@@ -100,18 +136,27 @@ def _describe(blobs: list[bytes | None], codes: np.ndarray) -> pa.Array:
 
 
 def encode(kinds: pa.Array, parts: pa.Array) -> pa.Array:
-    shapes = from_arrow(parts)
-    coordinates = np.column_stack([shapes.x, shapes.y]).astype("<f8").tobytes()
-    ring_at, part_at, shape_at = (offsets.tolist() for offsets in shapes[2:])
-    blobs = []
-    for row, code in enumerate(type_codes(kinds).tolist()):
-        pieces = [struct.pack("<BII", 1, code + MULTI, shape_at[row + 1] - shape_at[row])]
-        for part in range(shape_at[row], shape_at[row + 1]):
-            rings = range(part_at[part], part_at[part + 1])
-            pieces.append(struct.pack("<BII", 1, code, len(rings)) if code == POLYGON else struct.pack("<BI", 1, code))
-            for ring in rings:
-                if code != POINT:
-                    pieces.append(struct.pack("<I", ring_at[ring + 1] - ring_at[ring]))
-                pieces.append(coordinates[VERTEX_BYTES * ring_at[ring] : VERTEX_BYTES * ring_at[ring + 1]])
-        blobs.append(b"".join(pieces))
-    return pa.array(blobs, pa.binary())
+    shapes, codes = from_arrow(parts), type_codes(kinds)
+    part_codes = codes[owners_of(shapes.shape_offsets)]
+    is_polygon, has_count = part_codes == POLYGON, part_codes[owners_of(shapes.part_offsets)] != POINT
+    levels = (shapes.shape_offsets, shapes.part_offsets, shapes.ring_offsets)
+    headers = (np.full(len(codes), 9), np.where(is_polygon, 9, 5), np.where(has_count, 4, 0))
+
+    # Sizes add up from the vertices to the shapes, and then places follow from the shapes to the vertices.
+    before = [np.arange(len(shapes.x) + 1) * VERTEX_BYTES]
+    for offsets, header in zip(levels[::-1], headers[::-1]):
+        before.insert(0, offsets_of(header) + before[0][offsets])
+    starts = [before[0][:-1]]
+    for offsets, header, below in zip(levels, headers, before[1:]):
+        starts.append((starts[-1] + header - below[offsets[:-1]])[owners_of(offsets)] + below[:-1])
+    shape_at, part_at, ring_at, vertex_at = starts
+
+    data = np.zeros(before[0][-1] + 8, np.uint8)
+    integers, numbers = _at_every_byte(data, "<u4"), _at_every_byte(data, "<f8")
+    data[shape_at], integers[shape_at + 1], integers[shape_at + 5] = 1, codes + MULTI, np.diff(shapes.shape_offsets)
+    data[part_at], integers[part_at + 1] = 1, part_codes
+    integers[part_at[is_polygon] + 5] = np.diff(shapes.part_offsets)[is_polygon]
+    integers[ring_at[has_count]] = np.diff(shapes.ring_offsets)[has_count]
+    numbers[vertex_at], numbers[vertex_at + 8] = shapes.x, shapes.y
+    buffers = [None, pa.py_buffer(before[0].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(codes), buffers)
