@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import comb
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,11 @@ ZONE_SERIES = {
     for k in range(4)
 }
 
+# Up to this chord, the mean curvature gives the length to within 0.02 mm.
+_SHORT_CHORD_METRES = 10_000
+# Enough to exhaust double precision, also for the tiny angles of edges along the equator.
+_HALVINGS = 110
+
 
 def _squashing(lat: str) -> str:
     return f"(1 - {double(ECCENTRICITY2)} * pow(sin(radians({lat})), 2))"
@@ -56,44 +62,70 @@ def edge_area(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     return f"(radians({lon1} - {lon2}) * ({' + '.join(terms)}) / {half})"
 
 
-def with_geodesic_length(edges: DataFrame, refinements: int = 5) -> DataFrame:
-    """Add `length`, the shortest distance from (x1, y1) to (x2, y2), by Vincenty's (1975) inverse method.
+def with_geodesic_length(edges: DataFrame) -> DataFrame:
+    """Add `length`, the shortest distance from (x1, y1) to (x2, y2), to a fraction of a millimetre for any two points.
 
-    Each refinement gains over two digits, except between nearly opposite points of the globe, where
-    the result is only good to half a percent.
+    A short edge is its chord plus the bulge of the globe. For a long one, the heading at one end is found
+    by bisection, which converges also between opposite points (Karney 2013), with Vincenty's (1975) series.
     """
-    f = double(FLATTENING)
+    a, b, f = map(double, (SEMI_MAJOR, SEMI_MINOR, FLATTENING))
+    # Mirrored so that the first end is southern and the farther from the equator, the longitude grows with the heading.
     ends = derive(
         edges,
-        reduced1=f"atan((1 - {f}) * tan(radians(y1)))",
-        reduced2=f"atan((1 - {f}) * tan(radians(y2)))",
+        far="if(abs(y1) >= abs(y2), y1, y2)",
+        near="if(abs(y1) >= abs(y2), y2, y1) * if(far > 0, -1, 1)",
+        reduced1=f"least(atan((1 - {f}) * tan(radians(-abs(far)))), -1e-18D)",
+        reduced2=f"atan((1 - {f}) * tan(radians(near)))",
         sin1="sin(reduced1)",
         cos1="cos(reduced1)",
         sin2="sin(reduced2)",
         cos2="cos(reduced2)",
-        turn="radians(x2 - x1)",
+        turn="radians(abs(x2 - x1 - 360 * rint((x2 - x1) / 360)))",
+        chord=f"sqrt(pow({a} * (cos2 - cos1), 2) + pow({b} * (sin2 - sin1), 2) "
+        f"+ cos1 * cos2 * pow(2 * {a} * sin(turn / 2), 2))",
     )
-    fixed = [*edges.columns, "sin1", "cos1", "sin2", "cos2"]
-    for _ in range(refinements):
-        arcs = derive(
-            ends,
-            sin_arc=plane.length("cos2 * sin(turn)", "cos1 * sin2 - sin1 * cos2 * cos(turn)"),
-            cos_arc="sin1 * sin2 + cos1 * cos2 * cos(turn)",
-            arc="atan2(sin_arc, cos_arc)",
-            sin_heading="cos1 * cos2 * sin(turn) / greatest(sin_arc, 1e-300D)",
-            tilt="greatest(1 - sin_heading * sin_heading, 1e-16D)",
-            cos_middle="cos_arc - 2 * sin1 * sin2 / tilt",
-            c=f"{f} / 16 * tilt * (4 + {f} * (4 - 3 * tilt))",
-        )
-        drift = "arc + c * sin_arc * (cos_middle + c * cos_arc * (2 * cos_middle * cos_middle - 1))"
-        ends = arcs.selectExpr(*fixed, f"radians(x2 - x1) + (1 - c) * {f} * sin_heading * ({drift}) AS turn")
+    tried = _arc("guess")
+    c = f"({f} / 16 * {tried.tilt} * (4 + {f} * (4 - 3 * {tried.tilt})))"
+    ripple = f"{tried.cos_middle} + {c} * cos({tried.arc}) * (2 * pow({tried.cos_middle}, 2) - 1)"
+    drift = f"(1 - {c}) * {f} * {tried.sin_heading} * ({tried.arc} + {c} * sin({tried.arc}) * ({ripple}))"
+    halve = f"guess + if({tried.turn} - {drift} < turn, 1, -1) * pi() * pow(0.5D, step)"
+    search = f"aggregate(sequence(2, {_HALVINGS}), 0D, (guess, step) -> {halve})"
+    aimed = derive(ends, south_of_east=f"CASE WHEN chord > {_SHORT_CHORD_METRES} THEN {search} END")
+
+    found = _arc("south_of_east")
     lengths = derive(
-        arcs,
-        u=f"tilt * {double((SEMI_MAJOR / SEMI_MINOR) ** 2 - 1)}",
+        aimed,
+        arc=found.arc,
+        cos_middle=found.cos_middle,
+        u=f"{found.tilt} * {double((SEMI_MAJOR / SEMI_MINOR) ** 2 - 1)}",
         stretch="1 + u / 16384 * (4096 + u * (u * (320 - 175 * u) - 768))",
         wobble="u / 1024 * (256 + u * (u * (74 - 47 * u) - 128))",
-        third_order="wobble / 6 * cos_middle * (4 * sin_arc * sin_arc - 3) * (4 * cos_middle * cos_middle - 3)",
-        second_order="wobble / 4 * (cos_arc * (2 * cos_middle * cos_middle - 1) - third_order)",
-        length=f"{double(SEMI_MINOR)} * stretch * (arc - wobble * sin_arc * (cos_middle + second_order))",
+        third_order="wobble / 6 * cos_middle * (4 * pow(sin(arc), 2) - 3) * (4 * cos_middle * cos_middle - 3)",
+        second_order="wobble / 4 * (cos(arc) * (2 * cos_middle * cos_middle - 1) - third_order)",
+        length=f"""coalesce({b} * stretch * (arc - wobble * sin(arc) * (cos_middle + second_order)),
+                            chord * (1 + pow(chord / {a}, 2) / 24))""",
     )
     return lengths.selectExpr(*edges.columns, "length")
+
+
+class _Arc(NamedTuple):
+    """Formulas for a geodesic on the auxiliary sphere, from the first end until it reaches the second's latitude."""
+
+    arc: str
+    turn: str
+    sin_heading: str
+    tilt: str
+    cos_middle: str
+
+
+def _arc(south_of_east: str) -> _Arc:
+    sin_heading, northward1 = f"(cos({south_of_east}) * cos1)", f"(-sin({south_of_east}) * cos1)"
+    northward2 = f"sqrt(greatest(pow({northward1}, 2) + (sin1 - sin2) * (sin1 + sin2), 0D))"
+    first, second = f"atan2(sin1, {northward1})", f"atan2(sin2, {northward2})"
+    return _Arc(
+        arc=f"({second} - {first})",
+        turn=f"(atan2({sin_heading} * sin2, {northward2}) - atan2({sin_heading} * sin1, {northward1}))",
+        sin_heading=sin_heading,
+        tilt=f"(1 - pow({sin_heading}, 2))",
+        cos_middle=f"cos({first} + {second})",
+    )

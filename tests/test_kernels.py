@@ -79,6 +79,15 @@ def test_repair_of_tangled_polygons_is_valid_and_covers_the_same_points(jts, ori
         assert jts.is_valid("polygon", after) and shapes.disagreement(before, after, 300) == 0, before
 
 
+def test_repair_goes_on_until_the_shape_is_valid(jts, monkeypatch):
+    # On so coarse a grid, with a single pass, rounding leaves many first attempts invalid.
+    monkeypatch.setattr(rings, "FINEST_STEPS_PER_DEGREE", 3.3)
+    monkeypatch.setattr(rings, "NODING_PASSES", 1)
+    polygons = shapes.lattice_polygons(200, (0, 0), 1, seed=3)
+    mended = rings.repair(decode("polygon", [shapes.to_wkb("polygon", parts) for parts in polygons]).field("parts"))
+    assert all(jts.is_valid("polygon", shapes.from_wkb("polygon", blob)) for blob in encode("polygon", mended))
+
+
 @repeatable
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1, max_size=25))
 def test_component_roots(links):
