@@ -17,6 +17,16 @@ def doubles(numbers: Iterable[float]) -> str:
     return f"CAST(array({', '.join(map(double, numbers))}) AS array<double>)"
 
 
+def quoted(name: str) -> str:
+    """A column name that came from the data, and may hold any character."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     """Add new columns in order. A formula may use those before it, which are computed only once."""
     return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,3 +40,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def once[T](step: Callable[[], T]) -> Callable[[], T]:
+    """A step that several others need side by side: the first to ask runs it, and all get its result."""
+    lock, cached = Lock(), cache(step)
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result

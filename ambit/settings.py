@@ -14,6 +14,8 @@ DEFAULTS = {
     "rowsPerTask": 5_000_000,
     # The most rows that a Python task holds in memory at once.
     "rowsInMemory": 500_000,
+    # The most input that a streaming job takes in one micro-batch, unless a single file is larger.
+    "bytesPerBatch": 64 << 30,
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ class Files:
         """Bytes in a file or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def state(self, path: str) -> list:
+        """The full path, size and time of change of a file or folder, by which to tell whether it is still the same."""
+        status = self._fs.getFileStatus(self._path(path))
+        return [status.getPath().toString(), self.size(path), status.getModificationTime()]
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """Full paths below `folder` that match `pattern`, sorted."""
         matches = self._fs.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}")) or []
@@ -58,19 +64,39 @@ class Files:
             context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
             context.rename(self._path(draft), self._path(path), overwrite)
 
-    def new_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
-        """Name a new folder below `parent` that lasts no longer than the application."""
-        path = f"{parent}/{prefix}-{uuid4().hex}"
-        return TemporaryFolder(self._fs, self._path(path), path)
+    def concatenate(self, head: str, parts: Iterable[str], path: str) -> None:
+        """Write a new file that consists of some text and the bytes of other files, without parsing any."""
+        target = self._fs.create(self._path(path), False)
+        try:
+            target.write(head.encode())
+            for part in parts:
+                source = self._fs.open(self._path(part))
+                try:
+                    source.transferTo(target)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+
+    def new_folder(self, path: str) -> OwnFolder:
+        """Make a folder that does not exist yet."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path(path))
+        return OwnFolder(self._fs, self._path(path), path)
+
+    def new_temporary_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """Make a folder below `parent` that lasts no longer than the application."""
+        folder = self.new_folder(f"{parent}/{prefix}-{uuid4().hex}")
+        self._fs.deleteOnExit(self._path(folder.path))
+        return folder
 
 
-class TemporaryFolder:
-    """A uniquely named folder made by this process; the only thing the library ever removes."""
+class OwnFolder:
+    """A folder made by this process; the only thing the library ever removes."""
 
     def __init__(self, file_system, handle, path: str):
         self._fs, self._handle, self.path = file_system, handle, path
-        self._fs.mkdirs(handle)
-        self._fs.deleteOnExit(handle)
 
     def discard(self) -> None:
         self._fs.delete(self._handle, True)

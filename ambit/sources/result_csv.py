@@ -9,9 +9,11 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ambit.session import side_by_side
 from ambit.sources.files import Files, literal_pattern
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,7 @@ MERGE_ORDER = ("line", "point", "polygon")
 SECONDS_PER_STAMP = 1000
 
 _KEY_SCHEMA = "sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int"
+_HEADER = "sensor_id,geom_type,geo_feature,feature_type,buffer_size,value\n"
 # RFC 4180 quoting and no trimming, so that any tag value comes back unchanged.
 _DIALECT = {
     "header": True,
@@ -55,9 +58,11 @@ def write_run_folder(result: DataFrame, out_path: str, feature_table: str, now:
     return folder
 
 
-def read_result_csv(spark: SparkSession, paths: list[str], value_type: str = "double") -> DataFrame:
+def read_result_csv(
+    spark: SparkSession, paths: list[str], value_type: str = "double", multi_line: bool = True
+) -> DataFrame:
     schema = f"{_KEY_SCHEMA}, value {value_type}"
-    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     # Text columns are never null, so what Spark reads as null is the empty string.
     return reader.csv([literal_pattern(path) for path in paths], schema).fillna("")
 
@@ -66,6 +71,7 @@ def merge_run_folders(spark: SparkSession, result_path: str) -> MergedFile:
     """Concatenate the line, point and polygon results under `result_path` into one file there.
 
     A kind with no result file or with several is left out and reported, since its run is ambiguous.
+    Rows are parsed and converted in parallel, without a shuffle, and the parts are joined as bytes.
     """
     files = Files(spark, result_path)
     found = {kind: files.glob(result_path, f"{kind}_features_*/*.csv") for kind in MERGE_ORDER}
@@ -75,10 +81,22 @@ def merge_run_folders(spark: SparkSession, result_path: str) -> MergedFile:
     if len(left_out) == len(found):
         raise FileNotFoundError(f"nothing to merge in {result_path}")
 
-    rows = read_result_csv(spark, [paths[0] for paths in found.values() if len(paths) == 1])
     draft = files.new_temporary_folder(result_path, "merging")
-    rows.repartition(1).sortWithinPartitions("geom_type").write.mode("append").options(**_DIALECT).csv(draft.path)
+    kinds = [kind for kind in MERGE_ORDER if kind not in left_out]
+    side_by_side(spark, *(partial(_convert, spark, found[kind][0], f"{draft.path}/{kind}") for kind in kinds))
+    parts = [part for kind in kinds for part in files.glob(draft.path, f"{kind}/*.csv")]
+    files.concatenate(_HEADER, parts, f"{draft.path}/{MERGED_FILE}")
     merged = MergedFile(f"{result_path}/{MERGED_FILE}", left_out)
-    files.publish(files.glob(draft.path, "*.csv")[0], merged.path)
+    files.publish(f"{draft.path}/{MERGED_FILE}", merged.path)
     draft.discard()
     return merged
+
+
+def _convert(spark: SparkSession, path: str, folder: str) -> None:
+    """Check one result file against the schema, and write its rows as parts without a header.
+
+    Tasks can share a file unless some quoted value goes on beyond the end of a line.
+    """
+    lines = spark.read.text(literal_pattern(path))
+    multi_line = not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    read_result_csv(spark, [path], multi_line=multi_line).write.options(**_DIALECT).csv(folder, header=False)

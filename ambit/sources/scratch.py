@@ -9,10 +9,10 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ambit.sources.files import Files, TemporaryFolder
+from ambit.sources.files import Files, OwnFolder
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
-_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def temporary_folder(spark: SparkSession, prefix: str) -> TemporaryFolder:
+def temporary_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """A new folder in the shared one, which goes when the application ends."""
     root = shared_dir(spark)
     return Files(spark, root).new_temporary_folder(root, prefix)
@@ -56,7 +56,7 @@ def release(*tables: DataFrame) -> None:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release everything materialized inside the block when it ends."""
-    owned: list[TemporaryFolder] = []
+    owned: list[OwnFolder] = []
     token = _scope.set(owned)
     try:
         yield

@@ -2,22 +2,30 @@
 
 Every write goes to a new `version=N` folder and ends with a small commit file. Readers follow the
 newest commit file, so they see the old table until the new one is complete.
+
+An upsert writes only the rows that change. A reader takes each key's rows from the newest folder that
+mentions the key, and once there are many folders, the newest ones are merged.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ambit.sources.files import Files
+from ambit.functions.sql import aggregate, derive, quoted
+from ambit.sources.files import Files, OwnFolder
 from ambit.sources.scratch import temporary_folder
 
 COMMIT_FILE = "_commit.json"
+MAX_UPSERT_FOLDERS = 8
+
+# In the folder of an upsert, a row with this flag stands for a key whose older rows are gone.
+_GONE = "_gone"
 
 
 class Store:
@@ -31,8 +39,10 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/") if root else temporary_folder(spark, "run").path
         self.batch_id = batch_id
+        self.made: list[tuple[str, OwnFolder]] = []
         self._attempt = uuid4().hex
         self._files = Files(spark, self.root)
+        self._rewound: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -41,48 +51,86 @@ class Store:
         """The folder for the next write under `name`; also of use for files that are not tables."""
         return f"{self.path(name)}/version={max(self._versions(name), default=0) + 1}"
 
-    def remember(self, name: str, value: str) -> str:
-        """Record a setting that the store's tables depend on, and return the value that was recorded first."""
-        record = self.path(f"_{name}")
-        if self._files.exists(record):
-            return self._files.read_text(record)
-        self._files.write_text(record, value)
-        return value
+    def record(self, name: str, value: dict) -> None:
+        """Keep a few settings beside the tables, in place of any recorded earlier under that name."""
+        self._files.write_text(self.path(f"_{name}.json"), json.dumps(value))
+
+    def recorded(self, name: str) -> dict:
+        record = self.path(f"_{name}.json")
+        return json.loads(self._files.read_text(record)) if self._files.exists(record) else {}
 
     def has(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
-        return self._last_commit(name) is not None
+        return bool(self._last_commit(name))
+
+    def version(self, name: str) -> int:
+        """The number of the table's current version; 0 if it has none."""
+        return self._last_commit(name).get("version", 0)
+
+    def notes(self, name: str) -> dict:
+        """What was committed together with the table's current rows, such as the inputs they were made of."""
+        return self._last_commit(name).get("notes") or {}
+
+    def rewind(self, versions: Mapping[str, int]) -> None:
+        """Read and go on from these versions of tables, ignoring what a stopped job wrote after them."""
+        self._rewound.update(versions)
 
     def read(self, name: str, partitions: Iterable | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The current table, or only some of its partitions.
 
         A table that was never written is an error, unless a `schema` is given for it to be empty with.
         """
-        commit = self._last_commit(name)
-        if commit is None and schema is None:
-            raise FileNotFoundError(f"no finished table {name} in {self.root}")
-        if commit is None:
+        if not (commit := self._last_commit(name)):
+            if schema is None:
+                raise FileNotFoundError(f"no finished table {name} in {self.root}")
             return self._scan(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [])
         folders = commit["folders"]
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition(folder) in wanted]
-        return self._scan(name, StructType.fromJson(commit["schema"]), folders)
+        return self._current(name, commit | {"folders": folders}, lambda rows: rows)
+
+    def read_some(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that `choose` picks by their keys. It is applied to the files, before any upserts are resolved."""
+        return self._current(name, self._last_commit(name), choose)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, notes: dict | None = None
+    ) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        return self._write(name, rows, partition_by, lambda old, written: False)
+        return self._write(name, rows, partition_by, lambda old, written: False, {"notes": notes})
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, emptied: Iterable = ()) -> DataFrame:
         """Replace the partitions that occur in `rows` or in `emptied`, and return the new rows as stored."""
         gone = set(map(str, emptied))
         rows = rows.hint("rebalance", column)
-        return self._write(name, rows, column, lambda old, written: old not in gone and old not in written)
+        return self._write(name, rows, column, lambda old, written: old not in gone and old not in written, {})
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        emptied: DataFrame | None = None,
+        notes: dict | None = None,
+    ) -> DataFrame:
+        """Replace all rows of the keys that occur in `rows` or in `emptied`, and return the new rows as stored.
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        Files are sorted by `key`, which has no nulls, so readers skip most of them by its first column.
+        With an empty key, rows are only added.
+        """
+        commit, details = self._last_commit(name), {"key": list(key), "schema": rows.schema.jsonValue(), "notes": notes}
+        if len(commit.get("folders", ())) >= MAX_UPSERT_FOLDERS:
+            self._merge_newest(name, commit)
+        changes = derive(rows, **{_GONE: "false"})
+        if emptied is not None and commit:
+            changes = changes.unionByName(emptied.selectExpr(*key, f"true AS {_GONE}"), allowMissingColumns=True)
+        changes = changes.sortWithinPartitions(*key) if key else changes
+        return _living(self._write(name, changes, None, lambda old, written: True, details))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
-        rows = rows.hint("rebalance", partition_by) if partition_by else rows
-        return self._write(name, rows, partition_by, lambda old, written: True)
+        return self.upsert(name, rows, [])
 
     def create_views(self) -> list[str]:
         """Make every finished table available to `spark.sql` under its name."""
@@ -92,61 +140,94 @@ class Store:
         return names
 
     def superseded(self, name: str) -> list[str]:
-        """The version folders that the table no longer uses. Their owner may clear them while no job runs."""
-        in_use = {folder.split("/")[0] for folder in (self._last_commit(name) or {"folders": []})["folders"]}
-        folders = (f"version={version}" for version in sorted(self._versions(name)))
+        """The version folders that the table no longer uses. Their owner may clear them after a job has finished."""
+        in_use = {folder.split("/")[0] for folder in self._last_commit(name).get("folders", ())}
+        folders = (f"version={version}" for version in sorted(set(self._versions(name)) - {self.version(name)}))
         return [f"{self.path(name)}/{folder}" for folder in folders if folder not in in_use]
 
+    def _merge_newest(self, name: str, commit: dict) -> None:
+        """Merge the newest folders, up to one that is much larger than they are: a row is rewritten only seldom."""
+        folders, key = commit["folders"], commit["key"]
+        sizes, n_merged = [self._files.size(f"{self.path(name)}/{folder}") for folder in folders], 2
+        while n_merged < len(folders) and sizes[-n_merged - 1] <= 2 * sum(sizes[-n_merged:]):
+            n_merged += 1
+        merged = self._newest(name, commit | {"folders": folders[-n_merged:]}, lambda rows: rows)
+        merged = _living(merged) if n_merged == len(folders) else merged
+        merged = merged.orderBy(*key) if key else merged.hint("rebalance")
+        staying = set(map(_partition, folders[:-n_merged]))
+        details = {field: commit[field] for field in ("key", "schema", "notes")}
+        self._write(name, merged, None, lambda old, written: old in staying, details)
+
+    def _current(self, name: str, commit: dict, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if "key" in commit:
+            return _living(self._newest(name, commit, choose))
+        return choose(self._scan(name, StructType.fromJson(commit["schema"]), commit["folders"]))
+
+    def _newest(self, name: str, commit: dict, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's rows from the newest folder that mentions it. The oldest and largest folder is not grouped."""
+        schema, folders, key = StructType.fromJson(commit["schema"]), commit["folders"], commit["key"]
+        rows = choose(self._scan(name, schema.add(_GONE, "boolean"), folders, "version"))
+        if key and len(folders) > 1:
+            changed = aggregate(rows.where(f"version > {_partition(folders[0])}"), key, newest="max(version)")
+            rows = rows.join(changed, key, "left").where("newest IS NULL OR version = newest")
+        return rows.select(*map(quoted, schema.names))
+
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, stays: Callable[[str, set[str]], bool]
+        self, name: str, rows: DataFrame, partition_by: str | None, stays: Callable[[str, set], bool], details: dict
     ) -> DataFrame:
-        previous = self._last_commit(name) or {"folders": []}
-        target = self.next_version(name)
-        rows.write.parquet(target, partitionBy=partition_by)
-        folders = [version := target.rsplit("/", 1)[1]]
+        previous = self._last_commit(name).get("folders", ())
+        target = self._files.new_folder(self.next_version(name))
+        self.made.append((name, target))
+        rows.write.mode("append").parquet(target.path, partitionBy=partition_by)
+        folders = [version := target.path.rsplit("/", 1)[1]]
         if partition_by:
-            folders = [f"{version}/{leaf}" for leaf in self._files.names(target, f"{partition_by}=*")]
+            folders = [f"{version}/{leaf}" for leaf in self._files.names(target.path, f"{partition_by}=*")]
         written = set(map(_partition, folders))
-        kept = [folder for folder in previous["folders"] if stays(_partition(folder), written)]
         commit = {
             "schema": rows.schema.jsonValue(),
-            "folders": kept + folders,
+            "folders": [folder for folder in previous if stays(_partition(folder), written)] + folders,
             "batch_id": self.batch_id,
             "attempt": self._attempt,
         }
-        self._files.write_text(f"{target}/{COMMIT_FILE}", json.dumps(commit))
+        self._files.write_text(f"{target.path}/{COMMIT_FILE}", json.dumps(commit | details))
         return self._scan(name, rows.schema, folders)
 
     def _versions(self, name: str) -> list[int]:
         return [int(folder.split("=")[1]) for folder in self._files.names(self.path(name), "version=*")]
 
-    def _last_commit(self, name: str) -> dict | None:
+    def _last_commit(self, name: str) -> dict:
         for version in sorted(self._versions(name), reverse=True):
             marker = f"{self.path(name)}/version={version}/{COMMIT_FILE}"
             if self._files.exists(marker):
                 commit = json.loads(self._files.read_text(marker))
                 same_batch = self.batch_id is not None and commit["batch_id"] == self.batch_id
-                if not same_batch or commit["attempt"] == self._attempt:
-                    return commit
-        return None
+                hidden = same_batch or version > self._rewound.get(name, version)
+                if not hidden or commit["attempt"] == self._attempt:
+                    return commit | {"version": version}
+        return {}
 
-    def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, schema: StructType, folders: list[str], *extra: str) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
-        return reader.parquet(*[f"{self.path(name)}/{folder}" for folder in folders]).selectExpr(*schema.names)
+        stored = reader.parquet(*[f"{self.path(name)}/{folder}" for folder in folders])
+        return stored.selectExpr(*map(quoted, schema.names), *extra)
 
 
-def with_gid(rows: DataFrame) -> DataFrame:
+def with_gid(rows: DataFrame, after: int = 0) -> DataFrame:
     """Put a unique row number `gid` first. It needs no shuffle, and is stable once the rows are stored."""
-    return rows.selectExpr("monotonically_increasing_id() + 1 AS gid", "*")
+    return rows.selectExpr(f"monotonically_increasing_id() + {after + 1} AS gid", "*")
 
 
 def partitions_in(rows: DataFrame, column: str) -> list:
-    """The values of a partition column, such as days or buckets, that occur in `rows`."""
+    """The values of a partition column, such as days or blocks of tiles, that occur in `rows`."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
+def _living(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_GONE} IS NOT TRUE").drop(_GONE)
+
+
 def _partition(folder: str) -> str:
     return folder.rsplit("=", 1)[1]

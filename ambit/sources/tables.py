@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ambit.sources.files import Files
+from ambit.settings import setting
 
 KINDS = ("point", "line", "polygon")
+ROW_KEY = ("geom_type", "ogc_fid")
 
 # The tag columns of each map layer.
 LAYER_TAGS = {
@@ -25,8 +26,6 @@ ALL_TAGS = LAYER_TAGS["line"] + LAYER_TAGS["polygon"]
 # Web Mercator is unusable towards the poles, so locations beyond 85 degrees take no part.
 IN_RANGE = "abs(lon) <= 180 AND abs(lat) <= 85"
 
-_BYTES_PER_SCAN_TASK = 128 << 20
-
 
 def _text_columns(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -43,7 +42,7 @@ SCHEMAS = {
     "location_lines": "line_id bigint, file_name string, line_no int, line_text string",
     "map_points": _layer_schema(*LAYER_TAGS["point"]),
     "map_lines": _layer_schema(*LAYER_TAGS["line"]),
-    "map_polygons": _layer_schema(*LAYER_TAGS["polygon"], "boundary"),
+    "map_polygons": _layer_schema("osm_way_id", *LAYER_TAGS["polygon"], "boundary"),
     "map_edits": "edit_id bigint, edited_at timestamp, edit_kind string, geom_type string, ogc_fid bigint, "
     + _text_columns(*ALL_TAGS, "wkb_hex"),
     "pm25_readings": "sensor_id bigint, observed_at timestamp, received_at timestamp, pm25 double, humidity int",
@@ -68,9 +67,9 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_table(spark, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", setting(spark, "bytesPerBatch"))
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -85,18 +84,14 @@ def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_layers(spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Raw map layers as one table with a `geom_type`; a tag that a layer lacks is null.
-
-    Geometry work is heavy per byte, so input too small to occupy every core is spread out first.
-    """
-    names = {kind: f"map_{kind}s" for kind in check_kinds(kinds)}
-    rows = union_all(
-        read_table(spark, data_dir, name).selectExpr(f"'{kind}' AS geom_type", "*") for kind, name in names.items()
-    )
-    files, cores = Files(spark, data_dir), spark.sparkContext.defaultParallelism
-    if sum(files.size(f"{data_dir}/{name}.parquet") for name in names.values()) < cores * _BYTES_PER_SCAN_TASK:
-        return rows.repartition(cores, "ogc_fid")
-    return rows
+    """The usual columns of raw map layers as one table with a `geom_type`; a column that a layer lacks is null."""
+    layers = {kind: read_table(spark, data_dir, f"map_{kind}s") for kind in check_kinds(kinds)}
+    return union_all(rows.selectExpr(f"'{kind}' AS geom_type", "*") for kind, rows in layers.items())
+
+
+def read_whole_layer(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """One raw map layer with a `geom_type` and every column that its files have."""
+    return spark.read.parquet(f"{data_dir}/map_{kind}s.parquet").selectExpr(f"'{kind}' AS geom_type", "*")
 
 
 def check_kinds(kinds: Sequence[str]) -> Sequence[str]:

@@ -1,7 +1,9 @@
 """Files, stored tables, the database reader and the command line."""
 
 import inspect
+import random
 from collections import Counter
+from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
@@ -14,6 +16,7 @@ from ambit.plans.csv_jobs import run_context_job
 from ambit.plans.edits import apply_edits, unedited
 from ambit.plans.locations import location_upsert
 from ambit.plans.platforms import platform_comparison
+from ambit.sources import store as stored
 from ambit.sources.database import Database, read_feature_table
 from ambit.sources.location_csv import read_location_csv
 from ambit.sources.result_csv import merge_run_folders, read_result_csv, write_run_folder
@@ -127,6 +130,28 @@ def test_only_the_given_partitions_are_replaced(spark, tmp_path):
     assert rows_of(store.read("notes", [4, 5])) == [(4, "new")]
 
 
+def test_upserts_equal_a_dictionary_through_many_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
+    store, schema, draw = Store(spark, str(tmp_path)), "id int, step int, noise double", random.Random(0)
+    expected = {key: [(key, 0, draw.random())] for key in range(5000)}
+    store.replace("table", small_table(spark, chain(*expected.values()), schema))
+    for step in range(1, 8):
+        gone, changed = draw.sample(range(12), 3), {key: [(key, step, 0.0)] * 2 for key in draw.sample(range(12), 3)}
+        rows = small_table(spark, chain(*changed.values()), schema)
+        store.upsert("table", rows, ["id"], small_table(spark, zip(gone), "id int"), {"step": step})
+        expected |= dict.fromkeys(gone, []) | changed
+        assert sorted(rows_of(store.read("table"))) == sorted(chain(*expected.values()))
+    assert store.notes("table") == {"step": 7} and store.path("table/version=1") not in store.superseded("table")
+
+
+def test_a_large_result_file_is_merged_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    rows = [(n, "point", "highway", ["", ' a, "b" ', "#é"][n % 3], 100, float(n)) for n in range(600)]
+    write_run_folder(small_table(session, rows, RESULT), str(tmp_path), "point_features")
+    assert_same(read_result_csv(session, [merge_run_folders(session, str(tmp_path)).path]), rows, 1)
+
+
 def test_scratch_space_is_released_with_its_scope_and_no_sooner(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
