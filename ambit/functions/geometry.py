@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from ambit.functions import mercator
 from ambit.functions.metrics import Metric
-from ambit.functions.sql import array_sum, indexes
+from ambit.functions.sql import array_sum, derive, indexes
 from ambit.kernels import rings, simplify, wkb
 
 PARTS_TYPE = "array<array<struct<xs: array<double>, ys: array<double>>>>"
 BOX = ("xmin", "ymin", "xmax", "ymax")
 GEOMETRY_COLUMNS = ("n_vertices", *BOX, "parts")
 
+_BYTES_PER_SCAN_TASK = 128 << 20
 _DECODED_TYPE = (
     "status string, reason string, n_vertices int, "
     f"xmin double, ymin double, xmax double, ymax double, parts {PARTS_TYPE}"
@@ -39,7 +40,14 @@ def with_geometry(rows: DataFrame) -> DataFrame:
     any status but valid. No input makes it fail.
     """
     decoded = _once(wkb.decode, _DECODED_TYPE)("geom_type", "wkb_geometry")
-    return rows.withColumn("decoded", decoded).selectExpr(*rows.columns, "decoded.*")
+    return _on_every_core(rows).withColumn("decoded", decoded).selectExpr(*rows.columns, "decoded.*")
+
+
+def _on_every_core(rows: DataFrame) -> DataFrame:
+    """Decoding is heavy per byte, so input too small to give each core a scan task is spread out first."""
+    cores, leaves = rows.sparkSession.sparkContext.defaultParallelism, rows._jdf.logicalPlan().collectLeaves()
+    n_bytes = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return rows.repartition(cores) if n_bytes < cores * _BYTES_PER_SCAN_TASK else rows
 
 
 def valid_geometry(rows: DataFrame) -> DataFrame:
@@ -107,6 +115,13 @@ def to_mercator(parts: str) -> str:
     return map_coordinates(parts, mercator.x, mercator.y)
 
 
+def projected(shapes: DataFrame) -> DataFrame:
+    """The non-empty shapes with their parts and boxes in Web Mercator metres."""
+    box = (f"{project(name)} AS {name}" for project, name in zip((mercator.x, mercator.y) * 2, BOX))
+    parts = f"{to_mercator('parts')} AS parts"
+    return shapes.where("n_vertices > 0").selectExpr(*labels_of(shapes), "n_vertices", *box, parts)
+
+
 def to_degrees(parts: str) -> str:
     return map_coordinates(parts, mercator.lon, mercator.lat)
 
@@ -131,6 +146,31 @@ def area(parts: str, metric: Metric) -> str:
     return array_sum(f"flatten(transform({parts}, part -> transform(part, (ring, place) -> {signed})))")
 
 
+def with_centroid(polygons: DataFrame) -> DataFrame:
+    """Add the Web Mercator `area` of non-empty polygons and their centre of mass (`x`, `y`), holes excluded."""
+
+    def moment(factor: Callable[[str, str, str, str], str]) -> str:
+        return sum_over_edges("ring", lambda *edge: "({0} * {3} - {2} * {1}) * ".format(*edge) + factor(*edge))
+
+    def total(name: str) -> str:
+        return array_sum(f"transform(moments, ring -> ring.role * signum(ring.area) * ring.{name})")
+
+    # Measuring from the shape's own corner keeps the products small, and so exact enough.
+    shifted = map_coordinates("parts", lambda v: mercator.x(f"{v} - xmin"), lambda v: f"{mercator.y(v)} - south")
+    moments = f"""struct(if(place = 0, 1, -1) AS role, {moment(lambda *edge: "0.5D")} AS area,
+                         {moment(lambda x1, y1, x2, y2: f"({x1} + {x2})")} AS x,
+                         {moment(lambda x1, y1, x2, y2: f"({y1} + {y2})")} AS y)"""
+    measured = derive(
+        polygons,
+        south=mercator.y("ymin"),
+        moments=f"flatten(transform({shifted}, part -> transform(part, (ring, place) -> {moments})))",
+        area=total("area"),
+        x=f"{mercator.x('xmin')} + coalesce(try_divide({total('x')}, 6 * area), 0D)",
+        y=f"south + coalesce(try_divide({total('y')}, 6 * area), 0D)",
+    )
+    return measured.drop("south", "moments")
+
+
 def measure(metric: Metric, kind: str | None = None) -> str:
     """What a whole shape of that kind, or else of the row's `geom_type`, counts for."""
     by_kind = {"point": "1D", "line": length("parts", metric), "polygon": area("parts", metric)}

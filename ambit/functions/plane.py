@@ -45,6 +45,13 @@ def segment_distance(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
     return length(f"{x} - {x1} - {along} * {dx}", f"{y} - {y1} - {along} * {dy}")
 
 
+def segments_distance(first: Sequence[str], second: Sequence[str]) -> str:
+    """The least distance between two segments, either of which may be a point."""
+    pairs = ((line, end) for line, ends in ((first, second), (second, first)) for end in (ends[:2], ends[2:]))
+    from_ends = ", ".join(segment_distance(*line, *end) for line, end in pairs)
+    return f"if({segments_meet(first, second)}, 0D, least({from_ends}))"
+
+
 def west_crossing(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
     """1 if the edge passes west of (x, y) going south, -1 going north, else 0.
 

@@ -1,9 +1,10 @@
 """The spatial join under all others: pairs of rows whose bounding boxes overlap.
 
 Boxes are entered in the cells of a grid, which turns the overlap test into an equi-join. The grid has
-several levels. A box lives on the finest one where it spans few cells, and visits the coarser levels
-as a guest to meet larger boxes, so even a continent is copied a bounded number of times. A pair is
-kept only in the cell that holds the south-west corner of its overlap, so it comes out exactly once.
+several levels on each axis. A box lives on the finest ones where it spans few cells, and visits the
+coarser levels as a guest to meet larger boxes, so even a continent is copied a bounded number of times.
+A box that is much wider than high lives in wide, flat cells, and meets only the rows at its latitude.
+A pair is kept only in the cell that holds the south-west corner of its overlap, so it comes out exactly once.
 
 A box is four SQL expressions (xmin, ymin, xmax, ymax), or two for a point; none may be null.
 """
@@ -11,34 +12,64 @@ A box is four SQL expressions (xmin, ymin, xmax, ymax), or two for a point; none
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from functools import cached_property
+from itertools import cycle, product
 
 from pyspark.sql import DataFrame
 
 from ambit.functions import plane
-from ambit.functions.sql import aggregate, clamp, derive, double
+from ambit.functions.sql import aggregate, clamp, derive, double, doubles
 from ambit.operators.joins import balanced_join, row_bytes
 
-_CELL_BITS = 28
+_MAX_CELLS_ACROSS = 2**27
 _CELL_COLUMN_BYTES = 48
 
+# The levels of a box or a cell on the two axes. The second is never the higher one.
+type Levels = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Grid:
-    """Square cells of `cell_size`, `ratio` times wider on each level. Coordinates are clamped to +-`extent`."""
+    """Cells of `cell_size`, `ratio` times longer on each level. Coordinates are clamped to +-`extent`.
+
+    The lowest wide cells are `flattening` times lower still, which pays if the boxes of both sides are low.
+    """
 
     cell_size: float
     extent: float = 360.0
     ratio: int = 16
+    flattening: int = 1
 
-    @property
+    @cached_property
     def cell_sizes(self) -> list[float]:
-        finest = max(self.cell_size, 4 * self.extent / 2**_CELL_BITS)
+        finest = max(self.cell_size, 2 * self.extent / _MAX_CELLS_ACROSS)
         n_levels = max(1, math.ceil(math.log(2 * self.extent / finest, self.ratio)))
         return [finest * self.ratio**level for level in range(n_levels)]
 
+    @property
+    def levels(self) -> list[Levels]:
+        return [(across, up) for across in range(len(self.cell_sizes)) for up in range(across + 1)]
+
+    def cell(self, levels: Levels) -> tuple[float, float]:
+        across, up = levels
+        return self.cell_sizes[across], self.cell_sizes[up] / (self.flattening if across > up == 0 else 1)
+
+
+@dataclass(frozen=True)
+class _Slot:
+    """Where pairs meet: on each axis the higher of their two levels, and whether the right box is a guest there."""
+
+    levels: Levels
+    guest: tuple[bool, bool]
+
+    def takes_right(self, box: Levels) -> bool:
+        return all(own < level if guest else own == level for own, level, guest in zip(box, self.levels, self.guest))
+
+    def takes_left(self, box: Levels) -> bool:
+        return all(own == level if guest else own <= level for own, level, guest in zip(box, self.levels, self.guest))
+
 
 class GriddedBoxes:
     """The smaller side of a box join, measured once and ready to be joined with several tables.
@@ -48,12 +79,11 @@ class GriddedBoxes:
 
     def __init__(self, rows: DataFrame, box: Sequence[str], grid: Grid, meets_only_points: bool = False):
         self._columns, self._grid = rows.columns, grid
-        levels = range(len(grid.cell_sizes))
-        # A slot is a level together with the side that is at home there: even for this side, odd for the other.
-        slots = [[2 * own, *(2 * level + 1 for level in levels[own + 1 :] if not meets_only_points)] for own in levels]
-        ranges = _cell_ranges(rows, box, "right", grid, slots)
+        roles = product([False] if meets_only_points else [False, True], repeat=2)
+        self._slots = [_Slot(levels, guest) for guest in roles for levels in grid.levels]
+        ranges = self._cell_ranges(rows, box, "right", lambda number, own: self._slots[number].takes_right(own))
         n_cells = "(last_column - first_column + 1) * (last_row - first_row + 1)"
-        self._slots = aggregate(
+        self._in_use = aggregate(
             ranges,
             ["slot"],
             n_bytes=f"sum({n_cells} * ({row_bytes(rows)} + {_CELL_COLUMN_BYTES}))",
@@ -67,20 +97,51 @@ class GriddedBoxes:
     def in_region(self, box: Sequence[str]) -> str:
         """Whether a box overlaps the one around all rows: a cheap first test that a Parquet scan can apply."""
         extremes = {"west": min, "south": min, "east": max, "north": max}
-        region = [double(pick((row[side] for row in self._slots), default=0)) for side, pick in extremes.items()]
+        region = [double(pick((row[side] for row in self._in_use), default=0)) for side, pick in extremes.items()]
         return plane.boxes_meet(box, region)
 
-    def join(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = (), condition: str = "true") -> DataFrame:
+    def candidates(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+        """One row for every cell that a pair shares. Their number is the cost of the join."""
+        in_use = {row.slot for row in self._in_use}
+        ranges = self._cell_ranges(
+            others, box, "left", lambda number, own: number in in_use and self._slots[number].takes_left(own)
+        )
+        cells, n_bytes = _cells(ranges, others.columns, "left"), sum(row.n_bytes for row in self._in_use)
+        return balanced_join(cells, self._cells, ["grid_cell", *on], right_bytes=n_bytes)
+
+    def join(self, others: DataFrame, box: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
         """All columns of both sides, for the pairs whose boxes share a point and whose `on` columns are equal."""
-        homes = sorted(row.slot for row in self._slots if row.slot % 2 == 0) or [0]
-        levels = range(len(self._grid.cell_sizes))
-        slots = [[slot for slot in homes if slot >= 2 * own] + ([2 * own + 1] if own else []) for own in levels]
-        cells = _cells(_cell_ranges(others, box, "left", self._grid, slots), others.columns, "left")
         overlap = plane.boxes_meet(_box_columns("left"), _box_columns("right"))
-        return (
-            balanced_join(cells, self._cells, ["grid_cell", *on], right_bytes=sum(row.n_bytes for row in self._slots))
-            .where(f"(left_border | right_border) = 3 AND {overlap} AND ({condition})")
-            .selectExpr(*others.columns, *(name for name in self._columns if name not in on))
+        pairs = self.candidates(others, box, on).where(f"(left_border | right_border) = 3 AND {overlap}")
+        return pairs.selectExpr(*others.columns, *(name for name in self._columns if name not in on))
+
+    def _cell_ranges(
+        self, rows: DataFrame, box: Sequence[str], side: str, visits: Callable[[int, Levels], bool]
+    ) -> DataFrame:
+        """One row per box and `slot` that it visits, with the range of cells that it covers there."""
+        grid, names = self._grid, _box_columns(side)
+        west, south, east, north = names
+        limits = double(-grid.extent), double(grid.extent)
+
+        def level(length: str) -> str:
+            return " + ".join(["0", *(f"int({length} > {double(size)})" for size in grid.cell_sizes[1:])])
+
+        def visited(own: Levels) -> str:
+            numbers = (str(number) for number in range(len(self._slots)) if visits(number, own))
+            return f"CAST(array({', '.join(numbers)}) AS array<int>)"
+
+        formulas, slots = {name: clamp(value, *limits) for name, value in zip(names, cycle(box))}, visited((0, 0))
+        if len(box) == 4:
+            formulas["y_level"] = level(f"{north} - {south}")
+            formulas["x_level"] = level(f"greatest({east} - {west}, {north} - {south})")
+            slots = f"array({', '.join(map(visited, grid.levels))})[shiftright(x_level * (x_level + 1), 1) + y_level]"
+        per_cell = [doubles(1 / grid.cell(slot.levels)[axis] for slot in self._slots) for axis in (0, 1)]
+        bounds = zip(("first_column", "first_row", "last_column", "last_row"), names, cycle(("per_column", "per_row")))
+        return derive(
+            derive(rows, **formulas).selectExpr("*", f"explode({slots}) AS slot"),
+            per_column=f"{per_cell[0]}[slot]",
+            per_row=f"{per_cell[1]}[slot]",
+            **{bound: f"floor({name} * {scale})" for bound, name, scale in bounds},
         )
 
 
@@ -100,29 +161,6 @@ def _box_columns(side: str) -> list[str]:
     return [f"{side}_{name}" for name in ("west", "south", "east", "north")]
 
 
-def _cell_ranges(rows: DataFrame, box: Sequence[str], side: str, grid: Grid, slots: list[list[int]]) -> DataFrame:
-    """One row per box and slot that it visits, with the range of cells that it covers there.
-
-    `slots` lists the slots to visit for a box of each level.
-    """
-    west, south, east, north = names = _box_columns(side)
-    limits, sizes = (double(-grid.extent), double(grid.extent)), grid.cell_sizes
-    boxes = derive(rows, **{name: clamp(value, *limits) for name, value in zip(names, cycle(box))})
-
-    def visits(level: int) -> str:
-        structs = (f"struct({slot} AS slot, {double(1 / sizes[slot // 2])} AS per_cell)" for slot in slots[level])
-        return f"array({', '.join(structs)})"
-
-    chosen = visits(0)
-    if len(box) == 4:
-        for level, size in enumerate(sizes[1:], 1):
-            too_large = f"{east} - {west} > {double(size)} OR {north} - {south} > {double(size)}"
-            chosen = f"if({too_large}, {visits(level)}, {chosen})"
-    bounds = zip(("first_column", "first_row", "last_column", "last_row"), names)
-    visiting = boxes.selectExpr("*", f"inline({chosen})")
-    return derive(visiting, **{bound: f"floor({name} * per_cell)" for bound, name in bounds})
-
-
 def _cells(ranges: DataFrame, columns: list[str], side: str) -> DataFrame:
     """One row per box and cell. The two bits of `border` mark the box's first column and first row."""
     return (
@@ -131,7 +169,7 @@ def _cells(ranges: DataFrame, columns: list[str], side: str) -> DataFrame:
         .selectExpr(
             *columns,
             *_box_columns(side),
-            f"shiftleft(shiftleft(bigint(slot), {_CELL_BITS}) + grid_column, {_CELL_BITS}) + grid_row AS grid_cell",
+            "xxhash64(slot, grid_column, grid_row) AS grid_cell",
             f"if(across = 0, 1, 0) | if(up = 0, 2, 0) AS {side}_border",
         )
     )

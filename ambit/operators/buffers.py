@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ambit.functions import plane
 from ambit.functions.geometry import make_ring
 from ambit.functions.mercator import RADIUS_METRES
 from ambit.functions.metrics import PLANAR, SIDE_ANGLE, Metric
@@ -20,53 +21,61 @@ from ambit.operators.positions import positions_of
 RADII = (100, 500, 1000)
 
 _METRES_PER_DEGREE = math.radians(RADIUS_METRES)
-_BOX = tuple(f"{axis} {sign} 1.01D * {axis}_radius" for sign in "-+" for axis in ("lon", "lat"))
 
 
 @dataclass(frozen=True)
 class Buffers:
-    """`rows` has `lon`, `lat`, `buffer_size` and any other columns that tell one buffer from another."""
+    """Buffers of ascending `radii` around `sites`, which have `lon`, `lat` and any columns that tell them apart."""
 
-    rows: DataFrame
+    sites: DataFrame
     radii: Sequence[int]
     metric: Metric
 
-    def framed(self) -> DataFrame:
-        """The rows with the numbers that the vertex and clipping formulas use.
-
-        `per_lon` and `per_lat` turn degrees into radii, and `slack` is the rounding that a side test forgives.
-        """
-        return derive(
-            self.rows,
-            datum=self.metric.datum,
-            lon_radius=self.metric.lon_radius,
-            lat_radius=f"({self.metric.lat_at('buffer_size')} - {self.metric.lat_at('(-buffer_size)')}) / 2",
-            per_lon="1 / lon_radius",
-            per_lat="1 / lat_radius",
-            slack=f"{double(ROUNDING_METRES * SIDE_ANGLE)} * lon_radius * lat_radius / buffer_size",
-        )
+    @cached_property
+    def rows(self) -> DataFrame:
+        """One row per site and `buffer_size`."""
+        return derive(self.sites, buffer_size=f"explode(array({', '.join(map(str, self.radii))}))")
 
     def with_polygons(self) -> DataFrame:
         """The rows with the buffer as a geometry, `polygon`."""
-        polygon = f"array(array({make_ring(*self.metric.outline())}))"
-        return self.framed().selectExpr(*self.rows.columns, f"{polygon} AS polygon")
+        framed = derive(self.rows, datum=self.metric.datum, lon_radius=self.metric.lon_radius)
+        return framed.selectExpr(*self.rows.columns, f"array(array({make_ring(*self.metric.outline())})) AS polygon")
 
     def join(self, others: DataFrame, box: Sequence[str], condition: str = "true") -> DataFrame:
-        """Pairs of a framed buffer and a row of `others` whose bounding boxes overlap."""
-        return self.gridded.join(others, box, condition=condition)
+        """Pairs of a framed buffer and a row of `others` whose bounding boxes overlap, and that meet `condition`.
+
+        The join runs once per site, at the largest radius; only then do the radii that reach the box get a row.
+        """
+        pairs = self.gridded.join(others, box).selectExpr("* EXCEPT (frames)", "inline(frames)")
+        return pairs.where(f"{plane.boxes_meet(_box(), [*box, *box][:4])} AND ({condition})")
 
     @cached_property
     def gridded(self) -> GriddedBoxes:
-        """The buffers entered in a grid. The first use runs a small job that measures them."""
-        return GriddedBoxes(self.framed(), _BOX, Grid(1.5 * max(self.radii) / _METRES_PER_DEGREE))
+        """The sites entered in a grid. The first use runs a small job that measures them.
+
+        A buffer's frame holds the numbers that the vertex and clipping formulas use: `per_lon` and
+        `per_lat` turn degrees into radii, and `slack` is the rounding that a side test forgives.
+        """
+        across = self.metric.lon_radius
+        up = f"(({self.metric.lat_at('buffer_size')} - {self.metric.lat_at('(-buffer_size)')}) / 2)"
+        frame = f"""struct(buffer_size AS buffer_size, {across} AS lon_radius, {up} AS lat_radius,
+                           1 / {across} AS per_lon, 1 / {up} AS per_lat,
+                           {double(ROUNDING_METRES * SIDE_ANGLE)} * {across} * {up} / buffer_size AS slack)"""
+        frames = f"transform(array({', '.join(map(str, self.radii))}), buffer_size -> {frame})"
+        framed = derive(derive(self.sites, datum=self.metric.datum), frames=frames)
+        widest = _box(f"frames[{len(self.radii) - 1}].")
+        return GriddedBoxes(framed, widest, Grid(1.5 * self.radii[-1] / _METRES_PER_DEGREE))
+
+
+def _box(frame: str = "") -> list[str]:
+    return [f"{axis} {sign} 1.01D * {frame}{axis}_radius" for sign in "-+" for axis in ("lon", "lat")]
 
 
 def draw_buffers(locations: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR) -> Buffers:
     """One buffer per row of `locations` and radius in metres."""
     if not radii or any(radius != int(radius) or not 0 < radius <= MAX_RADIUS for radius in radii):
         raise ValueError(f"radii must be whole metres from 1 to {MAX_RADIUS}, not {radii!r}")
-    radii = sorted({int(radius) for radius in radii})
-    return Buffers(derive(locations, buffer_size=f"explode(array({', '.join(map(str, radii))}))"), radii, metric)
+    return Buffers(locations, sorted({int(radius) for radius in radii}), metric)
 
 
 def position_buffers(locations: DataFrame, radii: Sequence[int] = RADII, metric: Metric = PLANAR) -> Buffers:

@@ -4,7 +4,7 @@ Edges are straight in degrees, and so are the sides of a buffer. Scaled by the b
 vertices lie (almost) on the unit circle. A line therefore enters the buffer through one of the two
 sides at the vertex nearest to where it enters that circle, and only those two need testing.
 
-All formulas work on rows that hold a framed buffer (see `Buffers.framed`).
+All formulas work on rows that hold a framed buffer (see `Buffers.gridded`).
 """
 
 from __future__ import annotations

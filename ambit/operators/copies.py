@@ -12,8 +12,10 @@ from ambit.functions.sql import aggregate, derive
 from ambit.operators.joins import balanced_join
 from ambit.sources.scratch import materialize
 
-# Fewer copies of a shape than this are measured one by one; merging them would cost more.
-MANY_COPIES = 16
+# Piles are looked for among one shape in so many, which finds those of a few hundred copies and more.
+# Smaller ones may be missed and are then measured copy by copy, with the same result.
+SHAPES_PER_PROBE = 64
+MIN_PROBES_PER_PILE = 3
 
 
 def merge_copies(shapes: DataFrame) -> DataFrame:
@@ -23,7 +25,9 @@ def merge_copies(shapes: DataFrame) -> DataFrame:
     Empty shapes may be left out.
     """
     marked = derive(shapes.where("n_vertices > 0"), box_digest=f"xxhash64({', '.join(geometry.BOX)})")
-    piles = aggregate(marked, ["box_digest"], n="count(*)").where(f"n >= {MANY_COPIES}").drop("n")
+    probes = marked.where(f"xxhash64(ogc_fid) % {SHAPES_PER_PROBE} = 0")
+    piles = aggregate(probes, ["box_digest"], n="count(*)", several="min(ogc_fid) < max(ogc_fid)")
+    piles = piles.where(f"several AND n >= {MIN_PROBES_PER_PILE}").select("box_digest")
     if piles.isEmpty():
         return derive(shapes, n_copies="1L")
     piles = materialize(piles)

@@ -17,7 +17,7 @@ from ambit.operators.components import with_components
 from ambit.operators.joins import balanced_join
 from ambit.operators.neighbours import AS_CENTRE, DISTANCE_TO_CENTRE, FROM_CENTRE, delegates, pairs_within
 from ambit.operators.positions import POSITION, for_every_location
-from ambit.sources.scratch import materialize
+from ambit.sources.scratch import materialize, release
 from ambit.sources.tables import SCHEMAS, union_all
 
 _RADII_PER_TILE = 64
@@ -72,11 +72,12 @@ def spaced_subset(sensors: DataFrame, radius: float) -> DataFrame:
     Every pass settles what each map tile can settle by itself, and then removes all sensors near those
     kept. A chain of sensors that depend on each other advances by a whole tile per pass.
     """
-    undecided, kept = sensors, [sensors.limit(0)]
+    undecided, kept = sensors.select("*"), [sensors.limit(0)]
     while not undecided.isEmpty():
         kept.append(materialize(_settle_tiles(undecided, radius)))
         settled = pairs_within(undecided, kept[-1].selectExpr(*AS_CENTRE), radius)
-        undecided = materialize(undecided.join(settled, "sensor_id", "left_anti"))
+        spent, undecided = undecided, materialize(undecided.join(settled, "sensor_id", "left_anti"))
+        release(spent)
     return union_all(kept)
 
 

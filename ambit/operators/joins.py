@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ambit.functions.sql import aggregate, clamp, derive
+from ambit.functions.sql import aggregate, clamp, derive, double, quoted
 from ambit.settings import setting
 from ambit.sources.scratch import materialize
 
-# Any key beyond this many heavier ones holds too small a share of the work to hold up a stage.
-MAX_HOT_KEYS = 100_000
-MAX_PIECES_PER_KEY = 10_000
+# A piece is never smaller than this share of a join's whole work, which no stage would wait for.
+# So fewer than 1 / share keys are split, and their list is safe to broadcast.
+MIN_PIECE_SHARE = 1e-5
 
 ROW_OVERHEAD_BYTES = 32
 SHORT_VOCABULARY = 10_000
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def row_bytes(rows: DataFrame) -> str:
     """SQL for the memory that a row takes in a join's hash table."""
@@ -27,7 +30,10 @@ def row_bytes(rows: DataFrame) -> str:
 
 
 def table_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr(f"sum({row_bytes(rows)})").first()[0] or 0
+    """The memory that a table takes when it is broadcast. A DataFrame is measured only once."""
+    if rows not in _measured:
+        _measured[rows] = rows.selectExpr(f"sum({row_bytes(rows)})").first()[0] or 0
+    return _measured[rows]
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
@@ -79,6 +85,13 @@ def balanced_join(
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For results that are dense by definition: by broadcast if `right` is small, else in even blocks of both sides."""
+    # Catalyst would fold a plain constant away, and with it the equi-join.
+    keyed = (derive(rows, everything="least(spark_partition_id(), 0)") for rows in (left, right))
+    return balanced_join(*keyed, ["everything"]).drop("everything")
+
+
 def join_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The rows that match an entry of a table of distinct values, which is costly to compute but usually short."""
     head = vocabulary.limit(SHORT_VOCABULARY + 1).toArrow()
@@ -95,20 +108,22 @@ def _hot_keys(left: DataFrame, right_counts: DataFrame, split_right: bool) -> Da
     """
     counts = aggregate(left, ["key_digest"], n_left="count(*)").join(right_counts, "key_digest", "full").fillna(0)
     right_share = "sqrt(pieces * n_right / greatest(n_left, 1))" if split_right else "1"
+    rows_per_task = setting(left.sparkSession, "rowsPerTask")
+    loads = derive(counts, work="double(n_left) * n_right + n_left + n_right")
+    heavy = materialize(loads.where(f"work > {rows_per_task}"))
+    piece = max(rows_per_task, MIN_PIECE_SHARE * heavy.selectExpr("coalesce(sum(work), 0D)").first()[0])
     grid = derive(
-        counts,
-        work="double(n_left) * n_right + n_left + n_right",
-        pieces=f"least(ceil(work / {setting(left.sparkSession, 'rowsPerTask')}), {MAX_PIECES_PER_KEY})",
+        heavy,
+        pieces=f"ceil(work / {double(piece)})",
         right_pieces=clamp(f"bigint({right_share})", 1, "pieces"),
         left_pieces="ceil(pieces / right_pieces)",
     )
-    heaviest = grid.where("pieces > 1").orderBy(F.desc("work")).limit(MAX_HOT_KEYS)
-    return materialize(heaviest.select("key_digest", "left_pieces", "right_pieces"))
+    return grid.where("pieces > 1").select("key_digest", "left_pieces", "right_pieces")
 
 
 def _salted(rows: DataFrame, hot: DataFrame, own: str, other: str) -> DataFrame:
     """A row of a hot key falls in one piece of its own side, and is copied to every piece of the other."""
-    columns = rows.drop("key_digest").columns
+    columns = [*map(quoted, rows.drop("key_digest").columns)]
     return rows.join(F.broadcast(hot), "key_digest", "left").selectExpr(
         *columns,
         f"if({own}_pieces > 1, pmod(xxhash64({', '.join(columns)}), {own}_pieces), 0) AS {own}_salt",

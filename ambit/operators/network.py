@@ -14,7 +14,7 @@ from ambit.operators.joins import balanced_join, task_count
 from ambit.operators.ordering import in_blocks
 from ambit.operators.runs import edges_of
 from ambit.settings import setting
-from ambit.sources.scratch import materialize
+from ambit.sources.scratch import materialize, release
 
 _STARTS_PER_TEAM = 32
 _TILE = ("tile_x", "tile_y")
@@ -95,5 +95,7 @@ def _extend_across_strips(known: DataFrame, strips: DataFrame, limit: float) ->
     while not (frontier := known.where("improved")).isEmpty():
         offers = derive(_extend(balanced_join(frontier, blocks, _TILE), strips, limit), before="double('inf')")
         both = known.selectExpr(*node, "distance", "distance AS before").unionByName(offers)
-        known = materialize(aggregate(both, node, distance="min(distance)", improved="min(distance) < min(before)"))
+        best = aggregate(both, node, distance="min(distance)", improved="min(distance) < min(before)")
+        spent, known = known, materialize(best)
+        release(spent)
     return known.drop("improved")

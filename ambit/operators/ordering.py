@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ambit.functions.sql import aggregate, derive
 from ambit.operators.joins import task_count
+from ambit.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -32,3 +34,24 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     where a window over a key is not.
     """
     return derive(rows.repartitionByRange(task_count(rows.sparkSession), *order), block="spark_partition_id()")
+
+
+def sum_before(amount: str, order: Sequence[str], group: Sequence[str] = ()) -> str:
+    """The window formula for the total of all earlier rows, for groups that are known to be small."""
+    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    return f"sum({amount}) OVER ({partition} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING) - {amount}"
+
+
+def with_sum_before(
+    rows: DataFrame, name: str, amount: str, order: Sequence[str], group: Sequence[str] = ()
+) -> DataFrame:
+    """Add the total `amount` of the earlier rows of each row's group, however large the group is.
+
+    The sorted rows are cut into even blocks. Only the first group of a block can have rows in earlier
+    blocks, so there is at most one total to carry over for each block.
+    """
+    blocks, part = materialize(in_blocks(rows, *group, *order)), ["block", *group]
+    totals = aggregate(blocks, part, total=f"sum({amount})")
+    carried = derive(totals, carried=sum_before("total", ["block"], group)).where("carried != 0").drop("total")
+    joined = blocks.join(F.broadcast(carried), part, "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(carried, 0) + {sum_before(amount, order, part)} AS {name}")

@@ -51,15 +51,20 @@ def clipped_edges(buffers: Buffers, shapes: DataFrame, *run_columns: str, condit
     return clipping.clip_edges(split_edges(runs), buffers.metric, [*_pair_key(buffers, shapes), *run_columns])
 
 
+def surely_inside(buffers: Buffers, boxed: DataFrame) -> DataFrame:
+    """The pairs of a buffer and a row whose bounding box lies well inside it, so that its shape needs no cutting."""
+    return buffers.join(boxed, BOX, _WHOLE)
+
+
 def piece_boundaries(buffers: Buffers, polygons: DataFrame) -> DataFrame:
-    """One row per buffer and polygon that meet, with `boundary`: the directed edges around their shared piece."""
+    """The other pairs of a buffer and a polygon that meet, with `boundary`: the directed edges around their piece."""
 
     def edge(*values: str) -> str:
         return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, EDGE))})"
 
     key = _pair_key(buffers, polygons)
     stretches = f"collect_list(CASE WHEN meets THEN {edge(*STRETCH)} END)"
-    pairs = _gather(clipped_edges(buffers, polygons), key, buffers, stretches=stretches)
+    pairs = _gather(clipped_edges(buffers, polygons, condition=f"NOT {_WHOLE}"), key, buffers, stretches=stretches)
     path_edge = edge("path.xs[e]", "path.ys[e]", "path.xs[e + 1]", "path.ys[e + 1]")
     path_edges = f"transform({indexes('size(path.xs) - 1')}, e -> {path_edge})"
     rim = f"flatten(transform({clipping.rim_paths(buffers.metric)}, path -> {path_edges}))"
@@ -75,7 +80,7 @@ def _pair_key(buffers: Buffers, shapes: DataFrame) -> list[str]:
 
 def _whole_shapes(buffers: Buffers, shapes: DataFrame, kind: str | None) -> DataFrame:
     measured = shapes.selectExpr(*labels_of(shapes), *BOX, f"{geometry.measure(buffers.metric, kind)} AS value")
-    return buffers.join(measured, BOX, _WHOLE).selectExpr(*_pair_key(buffers, shapes), "value", "true AS within")
+    return surely_inside(buffers, measured).selectExpr(*_pair_key(buffers, shapes), "value", "true AS within")
 
 
 def _cut_points(buffers: Buffers, shapes: DataFrame) -> DataFrame:

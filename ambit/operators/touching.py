@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambit.functions import plane
 from ambit.functions.sql import aggregate, derive
 from ambit.operators.box_join import box_join
 from ambit.operators.components import with_components
 from ambit.operators.joins import balanced_join
-from ambit.operators.polygons import MAP_GRID, SEGMENT, points_in_polygons
+from ambit.operators.ordering import with_sum_before
+from ambit.operators.polygons import MAP_GRID, SEGMENT, as_others, other_box, points_in_polygons, with_other_edges
 from ambit.operators.runs import EDGE, RUN_BOX, split_edges, split_runs
 from ambit.sources.scratch import materialize
 
 # This many polygons around one spot make a pile, whose members are not compared with each other.
 MIN_PILE = 64
-# Only the 2 ** _PILE_BITS largest piles are treated so; the members of any others are compared as usual.
-_PILE_BITS = 10
 
 
 def touching_polygons(polygons: DataFrame, on: str) -> DataFrame:
@@ -38,18 +36,9 @@ def _links(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _meeting_boundaries(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    renamed = (f"{name} AS other_{name}" for name in ("xs", "ys", *RUN_BOX))
-    others = materialize(split_runs(right).selectExpr("ogc_fid AS b", *on, *renamed))
-    other_box = [f"other_{side}" for side in RUN_BOX]
-    edges = split_edges(box_join(split_runs(left), RUN_BOX, others, other_box, MAP_GRID, on).where("ogc_fid < b"))
-    close = edges.where(plane.boxes_meet(plane.box_of(*EDGE), other_box))
-    pairs = derive(
-        derive(close, k="explode(sequence(0, size(other_xs) - 2))"),
-        ax="other_xs[k]",
-        ay="other_ys[k]",
-        bx="other_xs[k + 1]",
-        by="other_ys[k + 1]",
-    )
+    others = materialize(as_others(split_runs(right), "ogc_fid AS b", *on))
+    runs = box_join(split_runs(left), RUN_BOX, others, other_box(RUN_BOX), MAP_GRID, on).where("ogc_fid < b")
+    pairs = with_other_edges(split_edges(runs).where(plane.boxes_meet(plane.box_of(*EDGE), other_box(RUN_BOX))))
     return pairs.where(plane.segments_meet(EDGE, SEGMENT)).selectExpr("ogc_fid AS a", "b")
 
 
@@ -71,13 +60,13 @@ def _piles_kept_apart(polygons: DataFrame, pile_links: DataFrame) -> tuple[DataF
     Piles are numbered as the leaves of a binary tree, and two of them meet where their paths part.
     """
     piled = with_components(polygons, "ogc_fid", pile_links, pile="min(ogc_fid)", n_members="count(*)")
-    piles = piled.where(f"ogc_fid = pile AND n_members >= {MIN_PILE}")
-    largest = piles.orderBy(F.desc("n_members"), "pile").limit(2**_PILE_BITS)
-    leaves = largest.selectExpr("pile", f"{2**_PILE_BITS - 1} + row_number() OVER (ORDER BY pile) AS leaf")
-    numbered = materialize(piled.join(F.broadcast(leaves), "pile", "left"))
+    piles = materialize(piled.where(f"ogc_fid = pile AND n_members >= {MIN_PILE}").select("pile"))
+    depth = max(piles.count() - 1, 1).bit_length()
+    leaves = with_sum_before(piles, "number", "1", ["pile"]).selectExpr("pile", f"{2**depth} + number AS leaf")
+    numbered = materialize(balanced_join(piled, materialize(leaves), ["pile"], "left"))
 
     def matched(loose: str, towards_loose: int, flip: int) -> DataFrame:
-        path = ", ".join(f"shiftright(leaf, {level}) ^ {flip}" for level in range(_PILE_BITS))
+        path = ", ".join(f"shiftright(leaf, {level}) ^ {flip}" for level in range(depth))
         matches = f"if(leaf IS NULL, array({loose}), array({towards_loose}, {path}))"
         return numbered.selectExpr(*polygons.columns, f"explode({matches}) AS match")
 
