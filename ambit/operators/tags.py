@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ambit.functions.geometry import valid_geometry
-from ambit.functions.sql import aggregate
+from ambit.functions.sql import aggregate, quoted, text
 from ambit.operators.joins import join_vocabulary
 
 FEATURE_TYPE = ("geom_type", "geo_feature", "feature_type")
@@ -20,6 +20,7 @@ UNSPECIFIC = "yes"
 # Tag columns that are not named after their tag.
 TAG_NAMES = {"natural_tag": "natural"}
 
+_NO_TAGS = "CAST(array() AS array<struct<geo_feature: string, feature_type: string>>)"
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 _PAIR = rf"(?s)\G{_QUOTED}=>{_QUOTED}(?:,(?!\z)|\z)"
 
@@ -30,8 +31,12 @@ def is_kept(n_rows: str, rare_up_to: int = RARE_UP_TO) -> str:
 
 def column_tags(columns: Sequence[str]) -> str:
     """The non-null values of tag columns as an array of (geo_feature, feature_type)."""
-    pairs = {tag: f"struct('{TAG_NAMES.get(tag, tag)}' AS geo_feature, `{tag}` AS feature_type)" for tag in columns}
-    return f"concat({', '.join(f'if(`{tag}` IS NULL, array(), array({pair}))' for tag, pair in pairs.items())})"
+    names = {quoted(tag): text(TAG_NAMES.get(tag, tag)) for tag in columns}
+    tags = (
+        f"if({column} IS NULL, array(), array(struct({name} AS geo_feature, {column} AS feature_type)))"
+        for column, name in names.items()
+    )
+    return f"concat({', '.join(tags)})" if names else _NO_TAGS
 
 
 def listed_tags(text: str) -> str:
@@ -52,13 +57,21 @@ def count_tags(rows: DataFrame, tags: str) -> DataFrame:
     return aggregate(rows.selectExpr("geom_type", f"inline({tags})"), FEATURE_TYPE, n_rows="count(*)")
 
 
+def frequent_types(counts: DataFrame, rare_up_to: int = RARE_UP_TO) -> DataFrame:
+    """The feature types of `count_tags` that are frequent and specific."""
+    return counts.where(is_kept("n_rows", rare_up_to)).select(*FEATURE_TYPE)
+
+
 def frequent_features(rows: DataFrame, tags: str, rare_up_to: int = RARE_UP_TO) -> DataFrame:
-    """One row per map row with valid geometry and frequent, specific tag, with the geometry decoded.
+    """The features whose type is frequent among `rows`. Rows with bad geometry still count towards that."""
+    return features_of_types(rows, tags, frequent_types(count_tags(rows, tags), rare_up_to))
+
+
+def features_of_types(rows: DataFrame, tags: str, types: DataFrame) -> DataFrame:
+    """One row per map row with valid geometry and tag of one of the `types`, with the geometry decoded.
 
-    Rows with bad geometry still count towards a value's frequency. Each geometry is decoded once,
-    however many tags it has, and not at all if none of them could be kept.
+    Each geometry is decoded once, however many tags it has, and not at all if none of them could be kept.
     """
-    frequent = count_tags(rows, tags).where(is_kept("n_rows", rare_up_to)).drop("n_rows")
     tagged = rows.selectExpr("geom_type", "ogc_fid", "osm_id", "wkb_geometry", f"{tags} AS tags")
     valid = valid_geometry(tagged.where(f"exists(tags, tag -> tag.feature_type != '{UNSPECIFIC}')"))
-    return join_vocabulary(valid.selectExpr("*", "inline(tags)").drop("tags"), frequent)
+    return join_vocabulary(valid.selectExpr("*", "inline(tags)").drop("tags"), types)

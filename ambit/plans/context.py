@@ -6,7 +6,7 @@ feature of the type meets the buffer, if only by touching it; nothing is filled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from ambit.functions.metrics import GEODESIC, PLANAR, Metric
 from ambit.functions.sql import aggregate, derive
 from ambit.operators.buffers import RADII, Buffers, position_buffers
+from ambit.operators.constraints import enforce_key
+from ambit.operators.joins import table_bytes
 from ambit.operators.overlay import overlay, overlay_totals
 from ambit.operators.positions import per_location
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.buffers import store_buffers
-from ambit.plans.features import MEASURED_COLUMNS, build_layer_features, map_features
-from ambit.plans.locations import checked_locations, location_sets_union
-from ambit.session import side_by_side
+from ambit.plans.edits import LAYERS_TABLE, load_layers, map_edits_merge
+from ambit.plans.features import MEASURED_COLUMNS, build_feature_table, check_tags, layer_with_tags, map_features
+from ambit.plans.locations import (
+    LOCATION_SETS,
+    checked_locations,
+    location_csv_import,
+    location_sets_union,
+    location_upsert,
+)
+from ambit.session import once, side_by_side
+from ambit.sources.files import Files
+from ambit.sources.location_csv import LOCATION_COLUMNS
 from ambit.sources.store import Store, with_gid
-from ambit.sources.tables import IN_RANGE, KINDS, check_kinds, read_sensors, union_all
+from ambit.sources.tables import IN_RANGE, KINDS, LAYER_TAGS, check_kinds, read_sensors, union_all
+
+# The tag columns to use, by geometry kind.
+type Tags = Mapping[str, Sequence[str]]
 
+LAND_AND_WAY_TAGS = {
+    "point": ("highway",),
+    "line": ("highway", "waterway"),
+    "polygon": ("building", "landuse", "natural_tag", "boundary"),
+}
 CONTEXT_COLUMN = (*FEATURE_TYPE, "buffer_size")
 CONTEXT_KEY = ("sensor_id", *CONTEXT_COLUMN)
 CONTEXT_SCHEMA = (
@@ -49,10 +68,18 @@ def measure_context(
 
     Name the `kind` if all features are of one.
     """
-    return _context(position_buffers(locations, radii, metric), locations, features, kind)
+    return context_in(position_buffers(locations, radii, metric), locations, features, kind)
+
 
+def measured_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric = PLANAR) -> Buffers:
+    """The buffers for `context_in`, with the sizes that its joins go by already measured."""
+    buffers = position_buffers(locations, radii, metric)
+    side_by_side(locations.sparkSession, lambda: buffers.gridded, partial(table_bytes, locations))
+    return buffers
 
-def _context(buffers: Buffers, locations: DataFrame, features: DataFrame, kind: str | None) -> DataFrame:
+
+def context_in(buffers: Buffers, locations: DataFrame, features: DataFrame, kind: str | None) -> DataFrame:
+    """`measure_context` with the buffers around the positions of `locations` given, so that calls can share them."""
     totals = overlay_totals(buffers, features.selectExpr(*MEASURED_COLUMNS), FEATURE_TYPE, kind)
     return per_location(totals, locations).selectExpr(*locations.drop("lon", "lat").columns, *CONTEXT_COLUMN, "value")
 
@@ -71,25 +98,90 @@ def result_table(kind: str) -> str:
     return f"{kind}_{CONTEXT_TABLE}"
 
 
-def _publish(store: Store) -> DataFrame:
-    """The union of the finished kinds' results. Once all three are there, it replaces the merged table."""
-    finished = [store.read(result_table(kind)) for kind in KINDS if store.has(result_table(kind))]
+def _run(metric: Metric, radii: Sequence[int], tags: Tags, **inputs: object) -> dict:
+    """All that a run's rows depend on. It is committed with each of its tables, and only equal runs are merged."""
+    check_kinds(list(tags) or KINDS)
+    chosen = {kind: sorted(set(tags.get(kind, LAYER_TAGS[kind]))) for kind in KINDS}
+    return {"metric": metric.name, "radii": sorted(set(radii)), "tags": chosen, **inputs}
+
+
+def _input_files(spark: SparkSession, data_dir: str, *location_tables: str) -> list:
+    files = Files(spark, data_dir)
+    paths = [f"{data_dir}/{name}.parquet" for name in (*location_tables, *(f"map_{kind}s" for kind in KINDS))]
+    return [files.state(path) for path in paths if files.exists(path)]
+
+
+def planar_run(
+    spark: SparkSession,
+    data_dir: str,
+    radii: Sequence[int] = RADII,
+    location_table: str = "sensor_locations",
+    tags: Tags = LAYER_TAGS,
+) -> dict:
+    return _run(PLANAR, radii, tags, location_table=location_table, files=_input_files(spark, data_dir, location_table))
+
+
+def check_route(store: Store, run: dict) -> None:
+    """Fail if the store's last run had other buffers, since a job that only adds to it then makes no sense."""
+    earlier, route = ("{metric} buffers of {radii}".format(**each) for each in (store.recorded("run") or run, run))
+    if earlier != route:
+        raise ValueError(f"{store.root} holds results for {earlier}, which must not be merged with {route}")
+
+
+def _begin(store: Store, run: dict, kinds: Sequence[str]) -> None:
+    if set(check_kinds(kinds)) != set(KINDS):
+        check_route(store, run)
+    store.record("run", run)
+
+
+def _finished_kinds(store: Store, run: dict) -> list[str]:
+    return [kind for kind in KINDS if store.notes(result_table(kind)) == {"run": run}]
+
+
+def _publish(store: Store, run: dict) -> DataFrame:
+    """The union of the run's finished kinds. Once all three are there, it replaces the merged table."""
+    finished = [store.read(result_table(kind)) for kind in _finished_kinds(store, run)]
     if len(finished) < len(KINDS):
         return union_all(finished)
-    return store.replace(CONTEXT_TABLE, with_gid(union_all(finished))).drop("gid")
+    return store.replace(CONTEXT_TABLE, with_gid(union_all(finished)), notes={"run": run}).drop("gid")
 
 
-def claim_route(store: Store, radii: Sequence[int], metric: Metric) -> None:
-    """Fail if the store's results were made with other buffers, since the two must not be merged."""
-    route = f"{metric.name} buffers of {sorted(radii)}"
-    if (earlier := store.remember("route", route)) != route:
-        raise ValueError(f"{store.root} holds results for {earlier}, which must not be merged with {route}")
+def _for_each_kind(
+    store: Store,
+    run: dict,
+    locations: Callable[[], DataFrame],
+    layers: Mapping[str, DataFrame],
+    measure: Callable[[Buffers, DataFrame, DataFrame, str], DataFrame],
+) -> list[DataFrame]:
+    """Replace the buffer table and each layer's feature table, and call `measure(buffers, locations, features, kind)`.
+
+    The locations are checked and measured once for all kinds, while the feature tables are being built.
+    """
+    _begin(store, run, list(layers))
+    metric = {PLANAR.name: PLANAR, GEODESIC.name: GEODESIC}[run["metric"]]
+    located = once(lambda: locations().select(*LOCATION_COLUMNS).where(IN_RANGE))
+    buffers = once(lambda: measured_buffers(located(), run["radii"], metric))
 
+    def one_kind(kind: str) -> DataFrame:
+        features = build_feature_table(layers[kind], run["tags"][kind], store, f"{kind}_features")
+        return measure(buffers(), located(), features, kind)
 
-def _stored_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric, store: Store) -> Buffers:
-    claim_route(store, radii, metric)
-    stored = store_buffers(locations, radii, metric, store)
-    return Buffers(stored.select("lon", "lat", "buffer_size").distinct(), radii, metric)
+    steps = (partial(one_kind, kind) for kind in layers)
+    return side_by_side(store.spark, buffers, lambda: store_buffers(located(), run["radii"], metric, store), *steps)[2:]
+
+
+def _planar_route(
+    store: Store, run: dict, locations: Callable[[], DataFrame], layers: Mapping[str, DataFrame]
+) -> DataFrame:
+    def measure(buffers: Buffers, sensors: DataFrame, features: DataFrame, kind: str) -> DataFrame:
+        return store.replace(result_table(kind), context_in(buffers, sensors, features, kind), notes={"run": run})
+
+    _for_each_kind(store, run, locations, layers, measure)
+    return _publish(store, run)
+
+
+def _raw_layers(spark: SparkSession, data_dir: str, run: dict, kinds: Sequence[str]) -> dict[str, DataFrame]:
+    return {kind: layer_with_tags(spark, data_dir, kind, run["tags"][kind]) for kind in check_kinds(kinds)}
 
 
 def planar_context(
@@ -99,36 +191,81 @@ def planar_context(
     kinds: Sequence[str] = KINDS,
     radii: Sequence[int] = RADII,
     location_table: str = "sensor_locations",
+    tags: Tags = LAYER_TAGS,
 ) -> DataFrame:
     """The whole route in Web Mercator, from raw layers to the stored table `geographic_features`.
 
     On the way it replaces the buffer table, and a feature table and a result table per geometry kind.
-    While any kind has no result yet, the finished ones are returned and nothing is merged.
+    `tags` names the tag columns of any layers that should not have the usual ones. While any kind has no
+    result for the same inputs and settings yet, the finished ones are returned and nothing is merged.
     """
-    store = Store(spark, out_dir)
-    sensors = checked_locations(spark, data_dir, location_table).where(IN_RANGE)
-    buffers = _stored_buffers(sensors, radii, PLANAR, store)
-
-    def run(kind: str) -> None:
-        features = build_layer_features(spark, data_dir, store, kind)
-        store.replace(result_table(kind), _context(buffers, sensors, features, kind))
+    run = planar_run(spark, data_dir, radii, location_table, tags)
+    sensors = partial(checked_locations, spark, data_dir, location_table)
+    return _planar_route(Store(spark, out_dir), run, sensors, _raw_layers(spark, data_dir, run, kinds))
 
-    side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds)))
-    return _publish(store)
 
+def resume_planar_context(spark: SparkSession, data_dir: str, out_dir: str, **settings: object) -> DataFrame:
+    """Finish a stopped run of `planar_context` in its own `out_dir`, skipping the kinds that it completed.
 
-def resume_planar_context(
+    `radii`, `location_table` and `tags` are those that the run recorded when it began, unless they are
+    given. A result of any other run, or of input files that have changed since, is computed again.
+    """
+    store = Store(spark, out_dir)
+    begun = store.recorded("run")
+    settings = {name: begun[name] for name in ("radii", "location_table", "tags") if name in begun} | settings
+    run = planar_run(spark, data_dir, **settings)
+    if unfinished := sorted(set(KINDS) - set(_finished_kinds(store, run))):
+        store.record("run", run)
+        return planar_context(spark, data_dir, out_dir, unfinished, **settings)
+    return store.read(CONTEXT_TABLE).drop("gid") if store.notes(CONTEXT_TABLE) == {"run": run} else _publish(store, run)
+
+
+def stored_context(store: Store, radii: Sequence[int] = RADII, tags: Tags = LAYER_TAGS) -> DataFrame:
+    """The route of `planar_context` on the store's own `locations` and `map_layers`, as the loading jobs left them."""
+    locations, rows = store.read("locations").select(*LOCATION_COLUMNS), store.read(LAYERS_TABLE).where("NOT deleted")
+    run = _run(PLANAR, radii, tags, versions={name: store.version(name) for name in ("locations", LAYERS_TABLE)})
+    for kind, columns in store.notes(LAYERS_TABLE).items():
+        check_tags(kind, run["tags"][kind], columns)
+    layers = {kind: rows.where(f"geom_type = '{kind}'") for kind in KINDS}
+    return _planar_route(store, run, partial(enforce_key, locations, ["sensor_id"], "locations"), layers)
+
+
+def stored_context_job(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str,
+    out_dir: str | None = None,
     radii: Sequence[int] = RADII,
-    location_table: str = "sensor_locations",
+    tags: Tags = LAND_AND_WAY_TAGS,
 ) -> DataFrame:
-    """Finish a stopped run of `planar_context` in its own `out_dir`, skipping the kinds that are complete."""
+    """Import and upsert the locations, load the map and merge its edits, and measure context on what was stored."""
     store = Store(spark, out_dir)
-    if unfinished := [kind for kind in KINDS if not store.has(result_table(kind))]:
-        return planar_context(spark, data_dir, out_dir, unfinished, radii, location_table)
-    return store.read(CONTEXT_TABLE).drop("gid") if store.has(CONTEXT_TABLE) else _publish(store)
+
+    def load_locations() -> None:
+        location_csv_import(spark, data_dir, store.root)
+        location_upsert(spark, data_dir, store.root)
+
+    def load_map() -> None:
+        load_layers(spark, data_dir, store)
+        map_edits_merge(spark, data_dir, store.root)
+
+    side_by_side(spark, load_locations, load_map)
+    return stored_context(store, radii, tags)
+
+
+def _geodesic_route(
+    spark: SparkSession,
+    data_dir: str,
+    store: Store,
+    run: dict,
+    kinds: Sequence[str],
+    use_pairs: Callable[[DataFrame, str], DataFrame],
+) -> list[DataFrame]:
+    def measure(buffers: Buffers, locations: DataFrame, features: DataFrame, kind: str) -> DataFrame:
+        pairs = per_location(feature_pairs(buffers, features, kind), locations)
+        return use_pairs(store.replace(f"{kind}_pairs", pairs.select(*PAIR_COLUMNS)), kind)
+
+    both_sets = partial(location_sets_union, spark, data_dir, store.root)
+    return _for_each_kind(store, run, both_sets, _raw_layers(spark, data_dir, run, kinds), measure)
 
 
 def geodesic_pair_measures(
@@ -137,17 +274,11 @@ def geodesic_pair_measures(
     out_dir: str | None = None,
     kinds: Sequence[str] = KINDS,
     radii: Sequence[int] = RADII,
+    tags: Tags = LAYER_TAGS,
 ) -> DataFrame:
     """Store what each single feature contributes to each ground-metre buffer, in one table `<kind>_pairs` per kind."""
-    store = Store(spark, out_dir)
-    locations = location_sets_union(spark, data_dir, store.root).where(IN_RANGE)
-    buffers = _stored_buffers(locations, radii, GEODESIC, store)
-
-    def run(kind: str) -> DataFrame:
-        pairs = feature_pairs(buffers, build_layer_features(spark, data_dir, store, kind), kind)
-        return store.replace(f"{kind}_pairs", per_location(pairs, locations).select(*PAIR_COLUMNS))
-
-    return union_all(side_by_side(spark, *(partial(run, kind) for kind in check_kinds(kinds))))
+    run = _run(GEODESIC, radii, tags, files=_input_files(spark, data_dir, *LOCATION_SETS))
+    return union_all(_geodesic_route(spark, data_dir, Store(spark, out_dir), run, kinds, lambda pairs, kind: pairs))
 
 
 def geodesic_context(
@@ -156,19 +287,19 @@ def geodesic_context(
     out_dir: str | None = None,
     kinds: Sequence[str] = KINDS,
     radii: Sequence[int] = RADII,
+    tags: Tags = LAYER_TAGS,
 ) -> DataFrame:
     """The whole route in true ground units, for both location sets; a sensor with two positions adds up both.
 
     Kinds can be run on their own, as with `planar_context`.
     """
-    store = Store(spark, out_dir)
-    geodesic_pair_measures(spark, data_dir, store.root, kinds, radii)
+    store, run = Store(spark, out_dir), _run(GEODESIC, radii, tags, files=_input_files(spark, data_dir, *LOCATION_SETS))
 
-    def add_up(kind: str) -> None:
-        store.replace(result_table(kind), per_sensor(store.read(f"{kind}_pairs")))
+    def add_up(pairs: DataFrame, kind: str) -> DataFrame:
+        return store.replace(result_table(kind), per_sensor(pairs), notes={"run": run})
 
-    side_by_side(spark, *(partial(add_up, kind) for kind in kinds))
-    return _publish(store)
+    _geodesic_route(spark, data_dir, store, run, kinds, add_up)
+    return _publish(store, run)
 
 
 def planar_geodesic_gap(spark: SparkSession, data_dir: str) -> DataFrame:

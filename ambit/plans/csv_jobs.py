@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import geometry
-from ambit.operators.buffers import RADII
-from ambit.plans.context import CONTEXT_KEY, measure_context, per_sensor
+from ambit.operators.buffers import RADII, Buffers
+from ambit.plans.context import CONTEXT_KEY, context_in, measured_buffers, per_sensor
 from ambit.plans.features import build_layer_features
-from ambit.session import side_by_side
+from ambit.session import once, side_by_side
 from ambit.sources.database import Database, kind_of, read_feature_table
 from ambit.sources.location_csv import delivered_locations, read_location_csv, write_location_csv
 from ambit.sources.result_csv import RunFolder, merge_run_folders, read_result_csv, write_run_folder
@@ -46,21 +46,39 @@ def run_context_job(
 
     Repeated lines count once, and a sensor listed at several positions adds them up.
     """
-    kind, features = kind_of(feature_table), load_features(spark, source, feature_table)
+    features = load_features(spark, source, feature_table)
+    return _measure_into_folder(*_read_locations(spark, location_file, radii), features, feature_table, out_path)
+
+
+def _read_locations(spark: SparkSession, location_file: str, radii: Sequence[int]) -> tuple[Buffers, DataFrame]:
     locations = materialize(read_location_csv(spark, location_file).distinct())
-    context = per_sensor(measure_context(locations, features, radii, kind=kind))
+    return measured_buffers(locations, radii), locations
+
+
+def _measure_into_folder(
+    buffers: Buffers, locations: DataFrame, features: DataFrame, feature_table: str, out_path: str
+) -> RunFolder:
+    kind = kind_of(feature_table)
+    context = per_sensor(context_in(buffers, locations, features, kind))
     result = context.selectExpr(*CONTEXT_KEY, f"CAST(value AS {_value_type(kind)}) AS value")
     return write_run_folder(result, out_path, feature_table)
 
 
 def _run_on_deliveries(spark: SparkSession, data_dir: str, store: Store, kinds: Sequence[str]) -> list[RunFolder]:
     """Gather the delivered files into one location CSV, build the feature tables, and run a job per kind."""
-    location_file = store.next_version("location_csv")
-    delivered = delivered_locations(read_table(spark, data_dir, "location_lines")).where("defect IS NULL")
-    builds = (partial(build_layer_features, spark, data_dir, store, kind) for kind in kinds)
-    side_by_side(spark, partial(write_location_csv, delivered, location_file), *builds)
-    job = partial(run_context_job, spark, location_file, out_path=store.path("results"), source=store)
-    return side_by_side(spark, *(partial(job, f"{kind}_features") for kind in kinds))
+
+    @once
+    def located() -> tuple[Buffers, DataFrame]:
+        location_file = store.next_version("location_csv")
+        delivered = delivered_locations(read_table(spark, data_dir, "location_lines")).where("defect IS NULL")
+        write_location_csv(delivered, location_file)
+        return _read_locations(spark, location_file, RADII)
+
+    def job(kind: str) -> RunFolder:
+        features = build_layer_features(spark, data_dir, store, kind)
+        return _measure_into_folder(*located(), features, f"{kind}_features", store.path("results"))
+
+    return side_by_side(spark, located, *(partial(job, kind) for kind in kinds))[1:]
 
 
 def _context_job(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -> DataFrame:

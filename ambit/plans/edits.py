@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.geometry import from_hex
-from ambit.functions.sql import derive
+from ambit.functions.sql import derive, quoted
 from ambit.operators.joins import balanced_join
 from ambit.operators.ordering import last_per_key
+from ambit.plans.features import text_columns
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store
-from ambit.sources.tables import ALL_TAGS, KINDS, LAYER_TAGS, read_layers, read_table
+from ambit.sources.tables import ALL_TAGS, KINDS, LAYER_TAGS, ROW_KEY, read_table, read_whole_layer, union_all
 
-ROW_KEY = ("geom_type", "ogc_fid")
 EDIT_ORDER = "struct(edited_at, edit_id)"
 LAYERS_TABLE = "map_layers"
 
@@ -50,24 +50,29 @@ def apply_edits(layers: DataFrame, edits: DataFrame) -> DataFrame:
     packed = winners.selectExpr(*ROW_KEY, f"struct({', '.join(changed)}) AS edit")
     wins = f"edit IS NOT NULL AND struct(edit.edited_at, edit.edit_id) > {EDIT_ORDER}"
     updated = balanced_join(layers, packed, ROW_KEY, "left").selectExpr(
-        *layers.drop(*changed).columns, *(f"if({wins}, edit.{name}, {name}) AS {name}" for name in changed)
+        *map(quoted, layers.drop(*changed).columns),
+        *(f"if({wins}, edit.{name}, {name}) AS {name}" for name in changed),
     )
     return updated.unionByName(winners.join(layers, list(ROW_KEY), "left_anti"), allowMissingColumns=True)
 
 
-def edited_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the raw layers that exist after all edits."""
-    layers = apply_edits(unedited(read_layers(spark, data_dir)), read_table(spark, data_dir, "map_edits"))
-    return layers.where("NOT deleted")
+def load_layers(spark: SparkSession, data_dir: str, store: Store) -> None:
+    """Replace the stored `map_layers` by the raw ones. The table's notes list each layer's own text columns."""
+    layers = {kind: read_whole_layer(spark, data_dir, kind) for kind in KINDS}
+    notes = {kind: text_columns(layer) for kind, layer in layers.items()}
+    store.replace(LAYERS_TABLE, unedited(union_all(layers.values())), "geom_type", notes)
 
 
 def map_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored `map_layers`, one partition per layer, up to date. They start as the raw layers."""
+    """Bring the stored `map_layers`, one partition per layer, up to date.
+
+    They start as the raw layers with all their columns. A column that edits do not have keeps its value.
+    """
     store = Store(spark, out_dir)
     if not store.has(LAYERS_TABLE):
-        store.replace(LAYERS_TABLE, unedited(read_layers(spark, data_dir)), "geom_type")
-    edits = read_table(spark, data_dir, "map_edits")
-    merged = store.replace(LAYERS_TABLE, apply_edits(store.read(LAYERS_TABLE), edits), "geom_type")
+        load_layers(spark, data_dir, store)
+    edited = apply_edits(store.read(LAYERS_TABLE), read_table(spark, data_dir, "map_edits"))
+    merged = store.replace(LAYERS_TABLE, edited, "geom_type", store.notes(LAYERS_TABLE))
     return merged.where("NOT deleted").selectExpr(
         *ROW_KEY, "edit_id", *ALL_TAGS, "coalesce(upper(wkb_hex), hex(wkb_geometry)) AS wkb_hex"
     )

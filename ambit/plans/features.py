@@ -15,10 +15,12 @@ from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, frequent
 from ambit.operators.touching import touching_polygons
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
-from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers
+from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers, read_whole_layer
 
 # What context jobs read of a feature table.
 MEASURED_COLUMNS = ("ogc_fid", *FEATURE_TYPE, *GEOMETRY_COLUMNS)
+# The tags of a row of any layer, by default.
+LAYER_TAG_VALUES = column_tags(ALL_TAGS)
 MAJOR_ROADS = ("motorway", "trunk", "primary", "secondary")
 
 
@@ -40,8 +42,9 @@ def districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_of(layers: DataFrame) -> DataFrame:
-    """The features of all three layers together."""
-    return frequent_features(layers, column_tags(ALL_TAGS)).selectExpr(*MEASURED_COLUMNS)
+    """The features of one layer or of several together, by the usual tags."""
+    tags = column_tags([tag for tag in ALL_TAGS if tag in layers.columns])
+    return frequent_features(layers, tags).selectExpr(*MEASURED_COLUMNS)
 
 
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,28 +60,59 @@ def build_feature_table(layer: DataFrame, tags: Sequence[str], store: Store, nam
     return store.replace(name, with_gid(frequent_features(layer, column_tags(tags)).select(*columns)))
 
 
-def build_layer_features(spark: SparkSession, data_dir: str, store: Store, kind: str) -> DataFrame:
-    return build_feature_table(read_layers(spark, data_dir, [kind]), LAYER_TAGS[kind], store, f"{kind}_features")
+def text_columns(layer: DataFrame) -> list[str]:
+    return [name for name, kind in layer.dtypes if kind == "string" and name != "geom_type"]
 
 
-def point_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def check_tags(kind: str, tags: Sequence[str], columns: Sequence[str]) -> None:
+    """Any text column of a layer can be a tag; anything else is an error."""
+    if unknown := sorted(set(tags) - set(columns)):
+        raise ValueError(f"the {kind} layer has no text column {', '.join(unknown)}")
+
+
+def layer_with_tags(spark: SparkSession, data_dir: str, kind: str, tags: Sequence[str]) -> DataFrame:
+    """A raw layer that has the given tag columns. Its files are inspected only for other than the usual ones."""
+    if set(tags) <= set(LAYER_TAGS[kind]):
+        return read_layers(spark, data_dir, [kind])
+    layer = read_whole_layer(spark, data_dir, kind)
+    check_tags(kind, tags, text_columns(layer))
+    return layer
+
+
+def build_layer_features(
+    spark: SparkSession, data_dir: str, store: Store, kind: str, tags: Sequence[str] | None = None
+) -> DataFrame:
+    tags = LAYER_TAGS[kind] if tags is None else tags
+    return build_feature_table(layer_with_tags(spark, data_dir, kind, tags), tags, store, f"{kind}_features")
+
+
+def point_features_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tags: Sequence[str] = LAYER_TAGS["point"]
+) -> DataFrame:
     """Reshape the raw point layer into the stored table `point_features`."""
-    return build_layer_features(spark, data_dir, Store(spark, out_dir), "point").drop("geom_type", *GEOMETRY_COLUMNS)
+    features = build_layer_features(spark, data_dir, Store(spark, out_dir), "point", tags)
+    return features.drop("geom_type", *GEOMETRY_COLUMNS)
 
 
-def line_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def line_features_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tags: Sequence[str] = LAYER_TAGS["line"]
+) -> DataFrame:
     """Reshape the raw line layer into the stored table `line_features`."""
-    return build_layer_features(spark, data_dir, Store(spark, out_dir), "line").drop("geom_type", *GEOMETRY_COLUMNS)
+    features = build_layer_features(spark, data_dir, Store(spark, out_dir), "line", tags)
+    return features.drop("geom_type", *GEOMETRY_COLUMNS)
 
 
-def polygon_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def polygon_features_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tags: Sequence[str] = LAYER_TAGS["polygon"]
+) -> DataFrame:
     """Reshape the raw polygon layer into the stored table `polygon_features`."""
-    return build_layer_features(spark, data_dir, Store(spark, out_dir), "polygon").drop("geom_type", *GEOMETRY_COLUMNS)
+    features = build_layer_features(spark, data_dir, Store(spark, out_dir), "polygon", tags)
+    return features.drop("geom_type", *GEOMETRY_COLUMNS)
 
 
 def tag_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of every tag column, and show which ones the feature tables keep."""
-    return derive(count_tags(read_layers(spark, data_dir), column_tags(ALL_TAGS)), kept=is_kept("n_rows"))
+    return derive(count_tags(read_layers(spark, data_dir), LAYER_TAG_VALUES), kept=is_kept("n_rows"))
 
 
 def other_tags_features(spark: SparkSession, data_dir: str) -> DataFrame:

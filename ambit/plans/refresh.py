@@ -7,26 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.geometry import BOX
-from ambit.functions.metrics import PLANAR
 from ambit.functions.sql import aggregate, double
 from ambit.operators import clipping
 from ambit.operators.buffers import RADII, position_buffers
 from ambit.operators.joins import balanced_join
+from ambit.operators.ordering import last_per_key
 from ambit.operators.positions import per_location, positions_of
-from ambit.operators.tags import FEATURE_TYPE
-from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, claim_route, measure_context
-from ambit.plans.edits import ROW_KEY, edited_layers
-from ambit.plans.features import features_of, map_features
+from ambit.operators.tags import FEATURE_TYPE, count_tags, features_of_types, frequent_types
+from ambit.plans.context import CONTEXT_KEY, CONTEXT_TABLE, check_route, measure_context, planar_run
+from ambit.plans.edits import EDIT_ORDER, apply_edits, unedited
+from ambit.plans.features import LAYER_TAG_VALUES, MEASURED_COLUMNS, features_of, map_features
 from ambit.plans.locations import upserted
 from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
-from ambit.sources.tables import IN_RANGE, read_layers, read_sensors, read_table
+from ambit.sources.tables import IN_RANGE, ROW_KEY, read_layers, read_sensors, read_table
 
-# What the stored context was computed from. Each is replaced after the context table, so a refresh
-# that stops in between is simply done again.
+# What the stored context was computed from. The context table's commit names the versions of these
+# tables, so whatever a stopped refresh wrote to them is ignored by the next.
 BASIS_LOCATIONS = "context_locations"
 BASIS_FEATURES = "context_features"
+BASIS_EDITS = "context_edits"
 
 
 def context_of_few(sensors: DataFrame, features: DataFrame) -> DataFrame:
@@ -39,62 +40,90 @@ def _near_pairs(sensors: DataFrame, boxes: DataFrame) -> DataFrame:
     return position_buffers(sensors, [max(RADII)]).join(boxes.where("xmin IS NOT NULL"), BOX, clipping.box_near(*BOX))
 
 
-def refresh_sensors(store: Store, sensors: DataFrame, features: DataFrame) -> DataFrame:
-    """Compute the stored context of `sensors` anew, so that none of their old rows survives, and return the table."""
-    others = store.read(CONTEXT_TABLE).drop("gid").join(sensors, "sensor_id", "left_anti")
-    return store.replace(CONTEXT_TABLE, with_gid(others.unionByName(context_of_few(sensors, features)))).drop("gid")
-
-
 def affected_sensors(sensors: DataFrame, old_features: DataFrame, new_features: DataFrame) -> DataFrame:
-    """The sensors whose widest buffer reaches the box of a feature that only one of the two tables has.
-
-    That covers features which came, went, moved or changed type, and whole types that crossed the
-    frequency filter.
-    """
+    """The sensors whose widest buffer reaches the box of a feature that only one of the two tables has."""
     layout = "transform(parts, part -> size(part)), transform(flatten(parts), ring -> size(ring.xs))"
     identity = (*FEATURE_TYPE, "ogc_fid", *BOX, f"xxhash64(parts, {layout}) AS digest")
     both = old_features.selectExpr(*identity).unionByName(new_features.selectExpr(*identity))
-    changed = aggregate(both, both.columns, n_tables="count(*)").where("n_tables = 1").select(*BOX).distinct()
+    changed = _in_only_one(both).select(*BOX).distinct()
     return materialize(per_location(positions_of(_near_pairs(sensors, changed)), sensors).select(sensors.columns))
 
 
-def _basis(spark: SparkSession, data_dir: str, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The locations and features that the stored context stands for. A new store gets a full run on the raw tables."""
-    claim_route(store, RADII, PLANAR)
-    locations = read_table(spark, data_dir, "sensor_locations")
-    if store.has(BASIS_LOCATIONS):
-        locations = store.read(BASIS_LOCATIONS)
-    if not store.has(BASIS_FEATURES):
-        store.replace(BASIS_FEATURES, features_of(read_layers(spark, data_dir)))
-    features = store.read(BASIS_FEATURES)
-    if not store.has(CONTEXT_TABLE):
-        store.replace(CONTEXT_TABLE, with_gid(measure_context(locations.where(IN_RANGE), features)))
-    return locations, features
+def _in_only_one(two_sets: DataFrame) -> DataFrame:
+    return aggregate(two_sets, two_sets.columns, n_sets="count(*)").where("n_sets = 1").drop("n_sets")
+
+
+def feature_changes(layers: DataFrame, applied: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of the rows whose features may differ between two sets of edits, and their features after the second.
+
+    They are the rows with a new edit, and those with a tag value that crosses the frequency filter.
+    No other geometry is decoded.
+    """
+
+    def edited(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = apply_edits(unedited(layers), feed).where("NOT deleted")
+        return rows, materialize(frequent_types(count_tags(rows, LAYER_TAG_VALUES)))
+
+    (_, old_types), (rows, types) = side_by_side(layers.sparkSession, partial(edited, applied), partial(edited, edits))
+    tagged = rows.selectExpr(*ROW_KEY, f"inline({LAYER_TAG_VALUES})")
+    crossing = balanced_join(tagged, _in_only_one(old_types.unionByName(types)), FEATURE_TYPE, "left_semi")
+    newly_edited = edits.join(applied, "edit_id", "left_anti")
+    keys = materialize(crossing.select(*ROW_KEY).union(newly_edited.select(*ROW_KEY)).distinct())
+    features = features_of_types(balanced_join(rows, keys, ROW_KEY, "left_semi"), LAYER_TAG_VALUES, types)
+    return keys, materialize(features.select(*MEASURED_COLUMNS))
+
+
+def _notes(store: Store, run: dict) -> dict:
+    return {"run": run, "basis": {name: store.version(name) for name in (BASIS_LOCATIONS, BASIS_FEATURES, BASIS_EDITS)}}
+
+
+def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
+    """The store, with a context that stems from the raw tables and the basis tables that belong to that context.
+
+    If the context is absent or was made of other inputs, a full run comes first.
+    """
+    store, run = Store(spark, out_dir), planar_run(spark, data_dir)
+    check_route(store, run)
+    notes = store.notes(CONTEXT_TABLE)
+    if notes.get("run") == run and "basis" in notes:
+        store.rewind(notes["basis"])
+        return store
+    store.rewind({BASIS_EDITS: 0})
+    locations = store.replace(BASIS_LOCATIONS, read_table(spark, data_dir, "sensor_locations"))
+    features = store.replace(BASIS_FEATURES, features_of(read_layers(spark, data_dir)))
+    if notes.get("run") != run:
+        context = measure_context(locations.where(IN_RANGE), features)
+        store.replace(CONTEXT_TABLE, with_gid(context), notes=_notes(store, run))
+    return store
+
+
+def _recompute(store: Store, sensors: DataFrame) -> DataFrame:
+    """Store the context of `sensors` in place of all their old rows, as of the current basis, and return the table."""
+    last_gid = store.read(CONTEXT_TABLE).selectExpr("coalesce(max(gid), 0)").first()[0]
+    rows = with_gid(context_of_few(sensors, store.read(BASIS_FEATURES)), last_gid)
+    store.upsert(CONTEXT_TABLE, rows, ["sensor_id"], sensors, _notes(store, store.notes(CONTEXT_TABLE)["run"]))
+    return store.read(CONTEXT_TABLE).drop("gid")
 
 
 def context_refresh_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the second location set into the stored context, recomputing only new and moved sensors."""
-    store = Store(spark, out_dir)
-    locations, features = _basis(spark, data_dir, store)
-    merged = materialize(upserted(locations, read_table(spark, data_dir, "extra_locations")))
-    context = refresh_sensors(store, merged.where("outcome != 'unchanged'").drop("outcome"), features)
-    store.replace(BASIS_LOCATIONS, merged.drop("outcome"))
-    return context
+    """Merge the second location set into the stored context, recomputing and writing only new and moved sensors."""
+    store = _open(spark, data_dir, out_dir)
+    merged = upserted(store.read(BASIS_LOCATIONS), read_table(spark, data_dir, "extra_locations"))
+    changed = store.upsert(BASIS_LOCATIONS, merged.where("outcome != 'unchanged'").drop("outcome"), ["sensor_id"])
+    return _recompute(store, changed)
 
 
 def context_refresh_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored context up to date with the map edits, recomputing only the sensors they can affect."""
-    store = Store(spark, out_dir)
-    (locations, old_features), features = side_by_side(
-        spark, partial(_basis, spark, data_dir, store), partial(_edited_features, spark, data_dir)
-    )
-    context = refresh_sensors(store, affected_sensors(locations.where(IN_RANGE), old_features, features), features)
-    store.replace(BASIS_FEATURES, features)
-    return context
-
+    """Bring the stored context up to date with the map edits, recomputing and writing only the sensors they affect."""
+    store, feed = _open(spark, data_dir, out_dir), read_table(spark, data_dir, "map_edits")
+    applied, old_features = store.read(BASIS_EDITS, schema=feed.schema), store.read(BASIS_FEATURES)
+    winners = last_per_key(applied.unionByName(feed), ROW_KEY, EDIT_ORDER)
+    store.upsert(BASIS_EDITS, winners.join(applied, "edit_id", "left_anti"), ROW_KEY)
 
-def _edited_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(features_of(materialize(edited_layers(spark, data_dir))))
+    keys, features = feature_changes(read_layers(spark, data_dir), applied, store.read(BASIS_EDITS))
+    store.upsert(BASIS_FEATURES, features, ROW_KEY, keys)
+    replaced = balanced_join(old_features, keys, ROW_KEY, "left_semi")
+    return _recompute(store, affected_sensors(store.read(BASIS_LOCATIONS).where(IN_RANGE), replaced, features))
 
 
 def context_differences(old: DataFrame, new: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -112,7 +141,10 @@ def context_differences(old: DataFrame, new: DataFrame, tolerance: float = 0.01)
 
 def context_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context rows that really differ before and after the map edits."""
-    tables = side_by_side(spark, partial(map_features, spark, data_dir), partial(_edited_features, spark, data_dir))
-    sensors = affected_sensors(read_sensors(spark, data_dir), *tables)
-    old, new = side_by_side(spark, *(partial(measure_context, sensors, features) for features in tables))
+    edits = read_table(spark, data_dir, "map_edits")
+    changes = partial(feature_changes, read_layers(spark, data_dir), edits.limit(0), edits)
+    before, (keys, changed) = side_by_side(spark, partial(map_features, spark, data_dir), changes)
+    replaced, staying = (balanced_join(before, keys, ROW_KEY, how) for how in ("left_semi", "left_anti"))
+    measure = partial(measure_context, affected_sensors(read_sensors(spark, data_dir), replaced, changed))
+    old, new = side_by_side(spark, partial(measure, before), partial(measure, staying.unionByName(changed)))
     return context_differences(old, new)

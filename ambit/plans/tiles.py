@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import geometry
-from ambit.functions.sql import clamp, derive, double
+from ambit.operators import tiles
+from ambit.operators.buffers import RADII
+from ambit.operators.joins import balanced_join
 from ambit.operators.raster import measure_per_cell
-from ambit.operators.tags import FEATURE_TYPE
-from ambit.plans.features import map_features
+from ambit.operators.tags import FEATURE_TYPE, count_tags, features_of_types, frequent_types
+from ambit.plans.context import measure_context
+from ambit.plans.features import LAYER_TAG_VALUES, map_features
+from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
-from ambit.sources.store import Store
-from ambit.sources.tables import ALL_TAGS, read_layers
+from ambit.sources.store import Store, partitions_in
+from ambit.sources.tables import ALL_TAGS, ROW_KEY, read_layers, read_sensors, small_table
 
 TILE_TABLE = "map_tiles"
-TILES_ACROSS = 2**12
-# Each partition folder holds a block of this many tiles by as many, so there are at most 4096 folders.
-BLOCK_TILES = 64
+TAG_COUNTS_TABLE = "map_tag_counts"
+REGIONAL_TABLE = "regional_context"
+# A region is a square of so many tiles by as many.
+REGION_TILES = 8
+
+_REGIONS_ACROSS = tiles.TILES_ACROSS // REGION_TILES
 
 
 def cell_context(spark: SparkSession, data_dir: str, cell_size: float = 1000) -> DataFrame:
@@ -24,44 +34,63 @@ def cell_context(spark: SparkSession, data_dir: str, cell_size: float = 1000) ->
     return measure_per_cell(map_features(spark, data_dir), FEATURE_TYPE, cell_size).where("value >= 0.01D")
 
 
-def _tile(place: str) -> str:
-    return f"int({clamp(f'floor({place})', 0, TILES_ACROSS - 1)})"
-
-
-def _tile_x(lon: str) -> str:
-    return _tile(f"{TILES_ACROSS} * ({lon} + 180) / 360")
-
-
-def _tile_y(lat: str) -> str:
-    return _tile(f"{TILES_ACROSS // 2} * (1 - ln(tan(pi() / 4 + radians({clamp(lat, -89, 89)}) / 2)) / pi())")
-
-
 def feature_tile_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every valid shape under each zoom-12 tile of its bounding box, as `map_tiles`.
 
-    Files hold even, sorted ranges of tiles, so a crowded tile is split and a region skips most files.
+    `map_tag_counts` keeps how often each tag value occurs in the whole map, which no region could tell.
     """
-    shapes = geometry.valid_shapes(read_layers(spark, data_dir), "ogc_fid", *ALL_TAGS, "wkb_geometry")
-    shapes = materialize(shapes.drop("parts", "n_vertices"))
-    tiled = shapes.selectExpr("*", f"explode(sequence({_tile_x('xmin')}, {_tile_x('xmax')})) AS tile_x")
-    tiled = derive(
-        tiled.selectExpr("*", f"explode(sequence({_tile_y('ymax')}, {_tile_y('ymin')})) AS tile_y"),
-        is_home=f"tile_x = {_tile_x('xmin')} AND tile_y = {_tile_y('ymax')}",
-        block=f"int(tile_x div {BLOCK_TILES} * {TILES_ACROSS} + tile_y div {BLOCK_TILES})",
+    store, layers = Store(spark, out_dir), read_layers(spark, data_dir)
+    shapes = geometry.valid_shapes(layers, "ogc_fid", "osm_id", *ALL_TAGS, "wkb_geometry").drop("parts", "n_vertices")
+    stored, _ = side_by_side(
+        spark,
+        lambda: store.replace(TILE_TABLE, tiles.by_tile(shapes), "block"),
+        partial(store.replace, TAG_COUNTS_TABLE, count_tags(layers, LAYER_TAG_VALUES)),
     )
-    stored = Store(spark, out_dir).replace(TILE_TABLE, tiled.orderBy("block", "tile_x", "tile_y", "ogc_fid"), "block")
-    return stored.select("tile_x", "tile_y", "geom_type", "ogc_fid", "is_home")
+    return stored.select("tile_x", "tile_y", *ROW_KEY, "is_home")
 
 
 def read_region(store: Store, west: float, south: float, east: float, north: float) -> DataFrame:
     """The stored map rows whose bounding box meets a box in degrees, each once and without a shuffle."""
-    west, south, east, north = map(double, (west, south, east, north))
-    left, right, top, bottom = _tile_x(west), _tile_x(east), _tile_y(north), _tile_y(south)
-    conditions = (
-        f"block div {TILES_ACROSS} BETWEEN {left} div {BLOCK_TILES} AND {right} div {BLOCK_TILES}",
-        f"block % {TILES_ACROSS} BETWEEN {top} div {BLOCK_TILES} AND {bottom} div {BLOCK_TILES}",
-        f"tile_x BETWEEN {left} AND {right} AND tile_y BETWEEN {top} AND {bottom}",
-        f"xmin <= {east} AND xmax >= {west} AND ymin <= {north} AND ymax >= {south}",
-        f"tile_x = greatest({left}, {_tile_x('xmin')}) AND tile_y = greatest({top}, {_tile_y('ymax')})",
+    return tiles.in_box(store.read(TILE_TABLE), west, south, east, north)
+
+
+def _in_regions(sensors: DataFrame) -> DataFrame:
+    return sensors.selectExpr(
+        f"int({tiles.tile_x('lon')} div {REGION_TILES}) AS region_x",
+        f"int({tiles.tile_y('lat')} div {REGION_TILES}) AS region_y",
+        f"region_x * {_REGIONS_ACROSS} + region_y AS region",
+        "*",
     )
-    return store.read(TILE_TABLE).where(" AND ".join(conditions)).drop("block", "tile_x", "tile_y", "is_home")
+
+
+def regional_context(
+    store: Store, sensors: DataFrame, regions: Iterable[Sequence[int]], radii: Sequence[int] = RADII
+) -> DataFrame:
+    """Replace the rows of some regions (x, y) in `regional_context`, and return the whole table.
+
+    Of the map, only the stored tiles that the buffers of those regions' sensors reach are read.
+    """
+    numbers = {x * _REGIONS_ACROSS + y for x, y in regions}
+    wanted = small_table(store.spark, zip(numbers), "region int")
+    own = materialize(balanced_join(_in_regions(sensors), wanted, ["region"], "left_semi"))
+    rows = tiles.around(store.read(TILE_TABLE), own, max(radii), ROW_KEY)
+    features = features_of_types(rows, LAYER_TAG_VALUES, frequent_types(store.read(TAG_COUNTS_TABLE)))
+    store.replace_partitions(REGIONAL_TABLE, measure_context(own, materialize(features), radii), "region", numbers)
+    return store.read(REGIONAL_TABLE).drop("region")
+
+
+def regional_context_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, regions: Iterable[Sequence[int]] | None = None
+) -> DataFrame:
+    """Build the context table by region from the stored map tiles, so that a region can be redone on its own.
+
+    Without `regions`, the map is stored anew and every region is run. With them, a stored map is reused.
+    """
+    store, sensors = Store(spark, out_dir), read_sensors(spark, data_dir)
+    if regions is None or not (store.has(TILE_TABLE) and store.has(TAG_COUNTS_TABLE)):
+        feature_tile_store(spark, data_dir, store.root)
+    if regions is None:
+        earlier = store.read(REGIONAL_TABLE, schema="region int").select("region")
+        numbers = partitions_in(_in_regions(sensors).select("region").union(earlier), "region")
+        regions = [divmod(number, _REGIONS_ACROSS) for number in numbers]
+    return regional_context(store, sensors, regions)

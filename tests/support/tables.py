@@ -1,8 +1,13 @@
-"""Small DataFrames for tests of single operators."""
+"""Small tables for tests of single operators and rules."""
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ambit.functions import geometry
 from ambit.sources.scratch import materialize
-from ambit.sources.tables import small_table
+from ambit.sources.tables import SCHEMAS, small_table
 from tests.support import shapes
 
 
@@ -11,3 +16,11 @@ def shape_table(spark, geometries):
     rows = [(kind, number, shapes.to_wkb(kind, parts)) for number, (kind, parts) in enumerate(geometries)]
     raw = small_table(spark, rows, "geom_type string, ogc_fid bigint, wkb_geometry binary")
     return materialize(geometry.valid_shapes(raw, "ogc_fid"))
+
+
+def write_tables(folder, **tables):
+    """Make `folder` a data folder with the given rows, as dictionaries. All other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)

@@ -190,9 +190,9 @@ class World:
                     if (value := self.contribution(candidates[index], buffer)) is not None:
                         yield location, radius, candidates[index], value
 
-    def context(self, locations=None, edited=False, geodesic=False):
+    def context(self, locations=None, edited=False, geodesic=False, features=None):
         """The value for each (id, kind, tag, tag value, radius)."""
-        features, totals = self.features(edited), defaultdict(float)
+        features, totals = self.features(edited) if features is None else features, defaultdict(float)
         for location, radius, shape, value in self.pairs(
             self.locations() if locations is None else locations, features, RADII, geodesic
         ):

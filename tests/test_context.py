@@ -11,6 +11,15 @@ from ambit.sources.store import Store
 from tests.support.compare import assert_same, flattened
 
 
+def geodesic_pairs(world):
+    features, locations = world.features(), set(world.locations() + world.locations("extra_locations"))
+    return [
+        (*location, radius, shape.kind, shape.fid, *tag, value)
+        for location, radius, shape, value in world.pairs(locations, features, geodesic=True)
+        for tag in features[shape]
+    ]
+
+
 def test_planar_route_stores_its_tables_and_resumes_without_redoing_finished_kinds(spark, data_dir, world, tmp_path):
     store, expected = Store(spark, str(tmp_path)), flattened(world.context())
     points = context.planar_context(spark, data_dir, store.root, kinds=["point"])
@@ -30,7 +39,7 @@ def test_planar_route_stores_its_tables_and_resumes_without_redoing_finished_kin
 
 
 def test_geodesic_route_stores_pairs_and_adds_up_both_positions_of_a_sensor(spark, data_dir, world, tmp_path):
-    store, features = Store(spark, str(tmp_path)), world.features()
+    store = Store(spark, str(tmp_path))
     locations = set(world.locations() + world.locations("extra_locations"))
     assert_same(
         context.geodesic_context(spark, data_dir, store.root),
@@ -38,11 +47,7 @@ def test_geodesic_route_stores_pairs_and_adds_up_both_positions_of_a_sensor(spar
         5,
         1e-3,
     )
-    pairs = [
-        (*location, radius, shape.kind, shape.fid, *tag, value)
-        for location, radius, shape, value in world.pairs(locations, features, geodesic=True)
-        for tag in features[shape]
-    ]
+    pairs = geodesic_pairs(world)
     for kind in ("point", "line", "polygon"):
         assert_same(store.read(f"{kind}_pairs"), [pair for pair in pairs if pair[4] == kind], 7, 1e-3)
 
@@ -77,6 +82,23 @@ def test_point_job_counts_in_whole_numbers(spark, data_dir, world):
     )
 
 
+@pytest.mark.job(run=csv_jobs.line_context_job)
+def test_line_job(rows, world):
+    expected = flattened(world.context({line[1:] for line in world.good_lines}))
+    assert_same(rows, [row for row in expected if row[1] == "line"], 5, 1e-4)
+
+
+@pytest.mark.job(run=csv_jobs.polygon_context_job)
+def test_polygon_job(rows, world):
+    expected = flattened(world.context({line[1:] for line in world.good_lines}))
+    assert_same(rows, [row for row in expected if row[1] == "polygon"], 5, 1e-4)
+
+
+@pytest.mark.job(run=context.geodesic_pair_measures)
+def test_pair_measures(rows, world):
+    assert_same(rows, geodesic_pairs(world), 7, 1e-3)
+
+
 def test_unknown_feature_table_and_kind_are_rejected(spark, data_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown feature table"):
         csv_jobs.run_context_job(spark, "unread.csv", "raster_features", str(tmp_path), Store(spark, str(tmp_path)))
