@@ -1,8 +1,8 @@
 """Streaming jobs that keep stored tables current as files arrive.
 
 No row is ever dropped for arriving late, which rules out watermarks, and without them Spark's state
-store would grow for ever. The state lives in partitioned tables instead. Each micro-batch reads and
-rewrites only the partitions it touches, so its cost does not grow with the history.
+store would grow for ever. The state lives in sorted tables instead. Each micro-batch looks up the keys
+that it touches and writes only the rows that change. What it needs of the map is stored the same way.
 
 Every job takes an `interval` such as "1 minute" to run until it is stopped. Without one it works off
 the files that have arrived and returns; started again on the same `out_dir`, it takes up the new ones.

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ambit.functions import geometry, time
+from ambit.functions import geometry
 from ambit.functions.sql import aggregate, derive
-from ambit.operators.buffers import RADII, position_buffers
-from ambit.operators.joins import balanced_join, spread
+from ambit.operators import tiles
+from ambit.operators.buffers import RADII, Buffers, position_buffers
 from ambit.operators.ordering import last_per_key
 from ambit.operators.overlay import overlay
 from ambit.operators.positions import POSITION, per_location
-from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, is_kept
-from ambit.plans.context import CONTEXT_SCHEMA
-from ambit.plans.edits import EDIT_ORDER, ROW_KEY, layer_edits
-from ambit.plans.features import map_features
-from ambit.plans.refresh import context_of_few
+from ambit.operators.tags import FEATURE_TYPE, count_tags, is_kept
+from ambit.plans.context import CONTEXT_SCHEMA, measure_context
+from ambit.plans.edits import EDIT_ORDER, layer_edits, unedited
+from ambit.plans.features import LAYER_TAG_VALUES, features_of
 from ambit.sources.location_csv import LOCATION_COLUMNS, delivered_locations
 from ambit.sources.scratch import materialize
-from ambit.sources.store import Store, partitions_in
-from ambit.sources.tables import ALL_TAGS, read_layers, read_sensors, stream_table, union_all
-from ambit.streaming.runner import bucket_of, first_sightings, follow
+from ambit.sources.store import Store
+from ambit.sources.tables import ROW_KEY, read_layers, read_sensors, stream_table, union_all
+from ambit.streaming.runner import first_sightings, follow, look_up, write_changes
 
-LIVE_CONTEXT_SCHEMA = f"{CONTEXT_SCHEMA}, bucket int"
-STALE_SCHEMA = "sensor_id bigint, n_edits bigint, first_edited_at timestamp, last_edited_at timestamp, bucket int"
+STALE_SCHEMA = "sensor_id bigint, n_edits bigint, first_edited_at timestamp, last_edited_at timestamp"
 
-_TAGS = column_tags(ALL_TAGS)
+# The key of a map row, in the order in which tables for looking rows up are sorted.
+_BY_ID = ("ogc_fid", "geom_type")
+_ROW_TAGS = (*_BY_ID, f"{EDIT_ORDER} AS made", f"{LAYER_TAG_VALUES} AS tags")
 _STALE_TOTALS = {
     "n_edits": "sum(n_edits)",
     "first_edited_at": "min(first_edited_at)",
@@ -35,6 +36,12 @@ _STALE_TOTALS = {
 }
 
 
+def _on_first_start(store: Store, name: str, rows: Callable[[], DataFrame], partition_by: str | None = None) -> None:
+    """The map is read when a stream first starts. No batch and no restart reads it again."""
+    if not store.has(name):
+        store.replace(name, rows(), partition_by)
+
+
 def stream_location_context(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -42,95 +49,85 @@ def stream_location_context(
 
     Bad lines go to `quarantined_lines`.
     """
-    store = Store(spark, out_dir)
-    update = partial(_move_sensors, features=map_features(spark, data_dir))
-    follow(stream_table(spark, data_dir, "location_lines"), store, "live_context", update, interval)
-    return store.read("live_context", schema=LIVE_CONTEXT_SCHEMA).drop("bucket")
+    store, layers = Store(spark, out_dir), read_layers(spark, data_dir)
+    _on_first_start(store, "feature_tiles", lambda: tiles.by_tile(features_of(layers).where("n_vertices > 0")), "block")
+    follow(stream_table(spark, data_dir, "location_lines"), store, "live_context", _move_sensors, interval)
+    return store.read("live_context", schema=CONTEXT_SCHEMA)
 
 
-def _move_sensors(batch: DataFrame, store: Store, features: DataFrame) -> None:
+def _move_sensors(batch: DataFrame, store: Store) -> None:
     lines = materialize(delivered_locations(batch))
     store.append("quarantined_lines", lines.where("defect IS NOT NULL").selectExpr(*batch.columns, "defect AS reason"))
 
-    good = lines.where("defect IS NULL").select(*LOCATION_COLUMNS, "line_id")
-    arrived = derive(good, bucket=bucket_of(store, "sensor_id"))
-    buckets = partitions_in(arrived, "bucket")
-    known = store.read("live_locations", buckets, arrived.schema)
+    arrived = lines.where("defect IS NULL").select(*LOCATION_COLUMNS, "line_id")
+    known = look_up(store, "live_locations", arrived.select("sensor_id"), arrived.schema)
     newest = last_per_key(known.unionByName(arrived), ["sensor_id"], "line_id")
-    current = store.replace_partitions("live_locations", newest, "bucket")
+    changed = write_changes(store, "live_locations", known, newest, ["sensor_id"])
 
-    moved = materialize(current.join(known, list(LOCATION_COLUMNS), "left_anti").drop("line_id"))
-    unchanged = store.read("live_context", buckets, LIVE_CONTEXT_SCHEMA).join(moved, "sensor_id", "left_anti")
-    store.replace_partitions("live_context", unchanged.unionByName(context_of_few(moved, features)), "bucket", buckets)
+    moved = materialize(changed.join(known, list(LOCATION_COLUMNS), "left_anti").drop("line_id"))
+    near = tiles.around(store.read("feature_tiles"), moved, max(RADII), [*ROW_KEY, "geo_feature"])
+    store.upsert("live_context", measure_context(moved, materialize(near)), ["sensor_id"], moved)
 
 
 def stream_tag_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep `tag_counts` current under map edits, showing when a value crosses the frequency filter."""
-    store, layers = Store(spark, out_dir), read_layers(spark, data_dir)
-    if not store.has("tag_counts"):
-        initial = count_tags(layers, _TAGS).selectExpr(*FEATURE_TYPE, "n_rows AS n_before", "n_rows AS n_now")
-        _store_counts(store, initial)
-    update = partial(_recount_tags, layers=layers)
-    follow(stream_table(spark, data_dir, "map_edits"), store, "tag_counts", update, interval)
+    store, rows = Store(spark, out_dir), unedited(read_layers(spark, data_dir)).selectExpr(*_ROW_TAGS)
+    counts = count_tags(rows, "tags").selectExpr(*FEATURE_TYPE, "n_rows AS n_before", "n_rows AS n_now")
+    _on_first_start(store, "row_tags", lambda: rows.orderBy(*_BY_ID))
+    _on_first_start(store, "tag_counts", partial(_judged, counts))
+    follow(stream_table(spark, data_dir, "map_edits"), store, "tag_counts", _recount_tags, interval)
     return store.read("tag_counts")
 
 
-def _recount_tags(batch: DataFrame, store: Store, layers: DataFrame) -> None:
+def _recount_tags(batch: DataFrame, store: Store) -> None:
     """An edit newer than its row's state takes back that state's tags and adds its own; any other changes nothing."""
-    edits = layer_edits(batch).selectExpr(
-        *ROW_KEY, f"{EDIT_ORDER} AS made", f"{_TAGS} AS tags", f"{bucket_of(store, *ROW_KEY)} AS bucket"
-    )
-    arrived = materialize(last_per_key(edits, ROW_KEY, "made"))
-    known = store.read("edited_tags", partitions_in(arrived, "bucket"), arrived.schema)
-    newest = last_per_key(known.unionByName(arrived), ROW_KEY, "made")
-    current = store.replace_partitions("edited_tags", newest, "bucket")
-
-    first_edited = arrived.join(known, list(ROW_KEY), "left_anti").select(*ROW_KEY)
-    original = derive(balanced_join(layers, first_edited, ROW_KEY, "left_semi"), tags=_TAGS)
-    changes = (
-        rows.selectExpr("geom_type", "inline(tags)", "0L AS n_before", f"{sign}L AS n_now")
-        for rows, sign in ((current, 1), (known, -1), (original, -1))
+    arrived = layer_edits(batch).selectExpr(*_ROW_TAGS)
+    known = look_up(store, "row_tags", arrived.select(*_BY_ID))
+    changed = write_changes(store, "row_tags", known, last_per_key(known.unionByName(arrived), _BY_ID, "made"), _BY_ID)
+
+    steps = union_all(
+        rows.selectExpr("geom_type", "inline(tags)", f"{step}L AS step")
+        for rows, step in ((changed, 1), (known.join(changed, list(_BY_ID), "left_semi"), -1))
     )
-    everything = union_all([store.read("tag_counts"), *changes])
-    _store_counts(store, aggregate(everything, FEATURE_TYPE, n_before="sum(n_before)", n_now="sum(n_now)"))
+    gains = materialize(aggregate(steps, FEATURE_TYPE, gain="sum(step)").where("gain != 0"))
+    before = gains.join(store.read("tag_counts"), list(FEATURE_TYPE), "left").fillna(0)
+    after = before.selectExpr(*FEATURE_TYPE, "n_before", "n_now + gain AS n_now")
+    store.upsert("tag_counts", _judged(after), FEATURE_TYPE, gains)
 
 
-def _store_counts(store: Store, counts: DataFrame) -> None:
-    store.replace("tag_counts", derive(counts.where("n_before > 0 OR n_now > 0"), kept_now=is_kept("n_now")))
+def _judged(counts: DataFrame) -> DataFrame:
+    return derive(counts.where("n_before > 0 OR n_now > 0"), kept_now=is_kept("n_now"))
 
 
 def stream_stale_sensors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep `stale_sensors` current: those whose widest buffer meets an edit's new shape or its row's original one."""
-    store = Store(spark, out_dir)
-    update = partial(_mark_stale, sensors=read_sensors(spark, data_dir), layers=read_layers(spark, data_dir))
+    store, sensors, layers = Store(spark, out_dir), read_sensors(spark, data_dir), read_layers(spark, data_dir)
+    _on_first_start(store, "original_shapes", lambda: layers.select(*_BY_ID, "wkb_geometry").orderBy(*_BY_ID))
+    update = partial(_mark_stale, sensors=sensors, buffers=position_buffers(sensors, [max(RADII)]))
     follow(stream_table(spark, data_dir, "map_edits"), store, "stale_sensors", update, interval)
-    return store.read("stale_sensors", schema=STALE_SCHEMA).drop("bucket")
+    return store.read("stale_sensors", schema=STALE_SCHEMA)
 
 
-def _mark_stale(batch: DataFrame, store: Store, sensors: DataFrame, layers: DataFrame) -> None:
+def _mark_stale(batch: DataFrame, store: Store, sensors: DataFrame, buffers: Buffers) -> None:
     edits = layer_edits(batch).select("edit_id", "edited_at", *ROW_KEY, "wkb_geometry")
-    fresh, _ = first_sightings(derive(edits, day=time.day_of("edited_at")), store, "seen_edits", ["edit_id"])
     # Where a row's original shape meets a buffer, all its edits count; elsewhere, those whose own shape does.
     by_row = aggregate(
-        overlay(position_buffers(sensors, [max(RADII)]), _edit_shapes(fresh, layers)),
+        overlay(buffers, _edit_shapes(first_sightings(edits, store, "seen_edits", ["edit_id"]), store)),
         [*POSITION, *ROW_KEY],
         **{**_STALE_TOTALS, "n_edits": "if(bool_or(edit_id IS NULL), max(n_edits), sum(n_edits))"},
     )
-    affected = per_location(aggregate(by_row, POSITION, **_STALE_TOTALS), sensors).drop(*POSITION)
-    affected = materialize(derive(affected, bucket=bucket_of(store, "sensor_id")))
-    known = store.read("stale_sensors", partitions_in(affected, "bucket"), STALE_SCHEMA)
-    merged = aggregate(known.unionByName(affected), ["sensor_id", "bucket"], **_STALE_TOTALS)
-    store.replace_partitions("stale_sensors", merged, "bucket")
+    affected = materialize(per_location(aggregate(by_row, POSITION, **_STALE_TOTALS), sensors).drop(*POSITION))
+    known = look_up(store, "stale_sensors", affected.select("sensor_id"), STALE_SCHEMA)
+    store.upsert("stale_sensors", aggregate(known.unionByName(affected), ["sensor_id"], **_STALE_TOTALS), ["sensor_id"])
 
 
-def _edit_shapes(edits: DataFrame, layers: DataFrame) -> DataFrame:
+def _edit_shapes(edits: DataFrame, store: Store) -> DataFrame:
     """Each edit's own shape, and once per edited row its original one, with no `edit_id` but all its totals."""
     own = derive(edits, n_edits="1L", first_edited_at="edited_at", last_edited_at="edited_at")
-    totals = aggregate(own, ROW_KEY, **_STALE_TOTALS)
-    originals = balanced_join(layers.select(*ROW_KEY, "wkb_geometry"), totals, ROW_KEY)
-    both = spread(union_all([own, originals]), "edit_id", "ogc_fid")
+    originals = look_up(store, "original_shapes", edits.select(*_BY_ID))
+    both = union_all([own, originals.join(aggregate(own, ROW_KEY, **_STALE_TOTALS), list(ROW_KEY))])
     return materialize(geometry.valid_shapes(both, "ogc_fid", "edit_id", *_STALE_TOTALS))

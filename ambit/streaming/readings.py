@@ -6,20 +6,16 @@ runaway sensor has no more of them than any other.
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambit.functions import time
 from ambit.functions.sql import aggregate, derive
 from ambit.plans.air_quality import sensors_in_districts
-from ambit.plans.readings import GOOD, READING
+from ambit.plans.readings import GOOD
 from ambit.sources.scratch import materialize
-from ambit.sources.store import Store, partitions_in
-from ambit.sources.tables import stream_table, union_all
-from ambit.streaming.runner import bucket_of, first_sightings, follow
+from ambit.sources.store import Store
+from ambit.sources.tables import small_table, stream_table, union_all
+from ambit.streaming.runner import first_sightings, follow, look_up, write_changes
 
 TOO_LATE = f"{time.micros_between('observed_at', 'received_at')} > {24 * time.MICROS_PER_HOUR}"
 WINDOW_HOURS = 3
@@ -29,18 +25,16 @@ MIN_EPISODE_READINGS = 3
 # ends within an hour.
 MAX_PAUSE = 2 * time.MICROS_PER_HOUR
 
-HOURLY_SCHEMA = "sensor_id bigint, hour_start timestamp, day date, n_readings bigint, mean_pm25 double, max_pm25 double"
-WINDOWS_SCHEMA = (
-    "district_fid bigint, window_start timestamp, day date, n_sensors bigint, n_readings bigint, mean_pm25 double"
-)
-SPELLS_SCHEMA = (
-    "sensor_id bigint, bucket int, started_at timestamp, ended_at timestamp, n_readings bigint, peak_pm25 double"
-)
-OUTAGES_SCHEMA = "sensor_id bigint, last_seen_at timestamp, back_at timestamp, bucket int"
-# Open outages depend on the clock of the whole stream, so they have a partition of their own.
-OPEN_BUCKET = -1
+HOURLY_SCHEMA = "sensor_id bigint, hour_start timestamp, n_readings bigint, mean_pm25 double, max_pm25 double"
+WINDOWS_SCHEMA = "district_fid bigint, window_start timestamp, n_sensors bigint, n_readings bigint, mean_pm25 double"
+SPELLS_SCHEMA = "sensor_id bigint, started_at timestamp, ended_at timestamp, n_readings bigint, peak_pm25 double"
+OUTAGES_SCHEMA = "sensor_id bigint, last_seen_at timestamp, back_at timestamp"
 
+# Tables that grow with time are sorted by it, so that a batch reads only the hours that it has rows for.
+_READING = ("observed_at", "sensor_id", "pm25")
+_SPELL = ("sensor_id", "started_at")
 _MEAN_TOTALS = {"n_readings": "sum(n_readings)", "mean_pm25": "sum(n_readings * mean_pm25) / sum(n_readings)"}
+_HOUR_TOTALS = {**_MEAN_TOTALS, "max_pm25": "max(max_pm25)"}
 _SPELL_TOTALS = {
     "started_at": "min(started_at)",
     "ended_at": "max(ended_at)",
@@ -55,12 +49,14 @@ def stream_hourly_pm25(
     """Keep `hourly_pm25` current, counting resent copies once. Rows over a day late go to `late_readings`."""
     store = Store(spark, out_dir)
     follow(stream_table(spark, data_dir, "pm25_readings"), store, "hourly_pm25", _update_hours, interval)
-    return store.read("hourly_pm25", schema=HOURLY_SCHEMA).drop("day")
+    return store.read("hourly_pm25", schema=HOURLY_SCHEMA)
 
 
 def _update_hours(batch: DataFrame, store: Store) -> None:
     store.append("late_readings", batch.where(TOO_LATE))
-    _add_to_hours(batch.where(f"{GOOD} AND NOT {TOO_LATE}"), store, "hourly_pm25")
+    arrived, key = _new_hours(batch.where(f"{GOOD} AND NOT {TOO_LATE}"), store, "hourly"), ("hour_start", "sensor_id")
+    both = look_up(store, "hourly_pm25", arrived.select(*key), HOURLY_SCHEMA).unionByName(arrived)
+    store.upsert("hourly_pm25", aggregate(both, ["sensor_id", "hour_start"], **_HOUR_TOTALS), key)
 
 
 def stream_district_pm25(
@@ -68,26 +64,33 @@ def stream_district_pm25(
 ) -> DataFrame:
     """Keep `district_windows` current: three-hour means that start every hour, each sensor weighing the same."""
     store = Store(spark, out_dir)
-    update = partial(_update_windows, members=sensors_in_districts(spark, data_dir))
-    follow(stream_table(spark, data_dir, "pm25_readings"), store, "district_windows", update, interval)
-    return store.read("district_windows", schema=WINDOWS_SCHEMA).drop("day")
-
-
-def _update_windows(batch: DataFrame, store: Store, members: DataFrame) -> None:
-    days = _add_to_hours(batch.where(GOOD), store, "district_hours")
-    # Windows that start late on the day before reach into a changed day, and that day's reach into the next.
-    window_days = {day - timedelta(days=back) for day in days for back in (0, 1)}
-    hours = store.read("district_hours", window_days | {day + timedelta(days=1) for day in days})
-    windows = derive(hours.drop("day"), window_start=f"window(hour_start, '{WINDOW_HOURS} hours', '1 hour').start")
-    changed = derive(windows, day=time.day_of("window_start")).where(F.col("day").isin(window_days))
+    if not store.has("district_members"):
+        store.replace("district_members", sensors_in_districts(spark, data_dir).orderBy("sensor_id"))
+    follow(stream_table(spark, data_dir, "pm25_readings"), store, "district_windows", _update_windows, interval)
+    return store.read("district_windows", schema=WINDOWS_SCHEMA)
+
+
+def _update_windows(batch: DataFrame, store: Store) -> None:
+    """Where a sensor's own window changes, its districts take back the old mean and add the new one."""
+    windows = f"window(hour_start, '{WINDOW_HOURS} hours', '1 hour').start AS window_start"
+    arrived = _new_hours(batch.where(GOOD), store, "district").selectExpr(windows, "sensor_id", *_MEAN_TOTALS)
+    own, shared = ("window_start", "sensor_id"), ("window_start", "district_fid")
+    old = look_up(store, "sensor_windows", arrived.select(*own), arrived.schema)
+    new = store.upsert("sensor_windows", aggregate(old.unionByName(arrived), own, **_MEAN_TOTALS), own)
+
+    steps = union_all(
+        rows.selectExpr(*own, f"{sign}L AS n_sensors", f"{sign} * n_readings AS n_readings", "mean_pm25")
+        for rows, sign in ((new, 1), (old, -1))
+    )
+    steps = materialize(steps.join(look_up(store, "district_members", new.select("sensor_id")), "sensor_id"))
     by_district = aggregate(
-        aggregate(changed, ["sensor_id", "window_start", "day"], **_MEAN_TOTALS).join(members, "sensor_id"),
-        ["district_fid", "window_start", "day"],
-        n_sensors="count(*)",
+        union_all([look_up(store, "district_windows", steps.select(*shared), WINDOWS_SCHEMA), steps]),
+        ["district_fid", "window_start"],
+        n_sensors="sum(n_sensors)",
         n_readings="sum(n_readings)",
-        mean_pm25="avg(mean_pm25)",
+        mean_pm25="sum(n_sensors * mean_pm25) / sum(n_sensors)",
     )
-    store.replace_partitions("district_windows", by_district, "day")
+    store.upsert("district_windows", by_district, shared)
 
 
 def stream_pollution_episodes(
@@ -96,13 +99,13 @@ def stream_pollution_episodes(
     """Keep `episodes` current: each sensor's runs of three or more high readings at most two hours apart."""
     store = Store(spark, out_dir)
     follow(stream_table(spark, data_dir, "pm25_readings"), store, "episodes", _update_episodes, interval)
-    return store.read("episodes", schema=SPELLS_SCHEMA).drop("bucket")
+    return store.read("episodes", schema=SPELLS_SCHEMA)
 
 
 def _update_episodes(batch: DataFrame, store: Store) -> None:
-    fresh, _ = _new_readings(batch.where(HIGH), store, "high")
-    spells, _ = _add_to_spells(fresh, store, "high_spells")
-    store.replace_partitions("episodes", spells.where(f"n_readings >= {MIN_EPISODE_READINGS}"), "bucket")
+    old_and_new = _add_to_spells(_new_readings(batch.where(HIGH), store, "high"), store, "high_spells")
+    episodes = (spells.where(f"n_readings >= {MIN_EPISODE_READINGS}") for spells in old_and_new)
+    write_changes(store, "episodes", *episodes, _SPELL)
 
 
 def stream_sensor_outages(
@@ -111,54 +114,52 @@ def stream_sensor_outages(
     """Keep `outages` current: silences of over two hours, with a null `back_at` while they last."""
     store = Store(spark, out_dir)
     follow(stream_table(spark, data_dir, "pm25_readings"), store, "outages", _update_outages, interval)
-    return store.read("outages", schema=OUTAGES_SCHEMA).drop("bucket")
+    return store.read("outages", schema=OUTAGES_SCHEMA)
 
 
 def _update_outages(batch: DataFrame, store: Store) -> None:
-    spells, buckets = _add_to_spells(batch, store, "active_spells")
+    """Outages change for the sensors in the batch, and open for those whose silence the new clock makes too long."""
+    if (latest := batch.selectExpr("max(unix_micros(observed_at))").first()[0]) is None:
+        return
+    (earlier,) = store.read("clock", schema="micros bigint").first() or (latest,)
+    store.replace("clock", small_table(store.spark, [(clock := max(earlier, latest),)], "micros bigint"))
+    was_silent, is_silent = (f"last_seen_at < timestamp_micros({now - MAX_PAUSE})" for now in (earlier, clock))
+
+    _, spells = _add_to_spells(batch, store, "active_spells")
     back_at = "lead(started_at) OVER (PARTITION BY sensor_id ORDER BY started_at) AS back_at"
-    closed = spells.selectExpr("sensor_id", "ended_at AS last_seen_at", back_at, "bucket").where("back_at IS NOT NULL")
-
-    last_seen = aggregate(store.read("active_spells"), ["sensor_id"], last_seen_at="max(ended_at)")
-    still_open = (
-        last_seen.withColumn("clock", last_seen.selectExpr("max(last_seen_at)").scalar())
-        .where(f"{time.micros_between('last_seen_at', 'clock')} > {MAX_PAUSE}")
-        .selectExpr("sensor_id", "last_seen_at", f"{OPEN_BUCKET} AS bucket")
-    )
-    store.replace_partitions("outages", union_all([closed, still_open]), "bucket", [*buckets, OPEN_BUCKET])
+    pauses = materialize(spells.selectExpr("sensor_id", "ended_at AS last_seen_at", back_at))
+    senders = store.upsert("last_seen", pauses.where("back_at IS NULL"), ["sensor_id"]).select("sensor_id")
+    fallen_silent = store.read("last_seen").where(f"{is_silent} AND NOT {was_silent}")
+    outages = pauses.where(f"back_at IS NOT NULL OR {is_silent}").unionByName(fallen_silent)
+    known = look_up(store, "outages", senders, OUTAGES_SCHEMA)
+    write_changes(store, "outages", known, outages, ["sensor_id", "last_seen_at"])
 
 
-def _new_readings(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, list]:
-    readings = derive(rows.select(*READING), day=time.day_of("observed_at"))
-    return first_sightings(readings, store, f"{name}_readings", READING)
+def _new_readings(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    return first_sightings(rows.select(*_READING), store, f"{name}_readings", _READING)
 
 
-def _add_to_hours(rows: DataFrame, store: Store, name: str) -> list:
-    """Merge the readings not seen before into an hourly table, and return the days concerned."""
-    fresh, days = _new_readings(rows, store, name)
-    known = store.read(name, days, HOURLY_SCHEMA)
-    hour_start = time.hour_start(time.hour_number("observed_at"))
-    singles = derive(fresh, hour_start=hour_start, n_readings="1L", mean_pm25="pm25", max_pm25="pm25")
-    both = known.unionByName(singles.select(known.columns))
-    merged = aggregate(both, ["sensor_id", "hour_start", "day"], **_MEAN_TOTALS, max_pm25="max(max_pm25)")
-    store.replace_partitions(name, merged, "day")
-    return days
+def _new_hours(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """The totals per sensor and hour of the readings not seen before."""
+    singles = derive(_new_readings(rows, store, name), n_readings="1L", mean_pm25="pm25", max_pm25="pm25")
+    hour_start = f"{time.hour_start(time.hour_number('observed_at'))} AS hour_start"
+    return materialize(aggregate(singles, ["sensor_id", hour_start], **_HOUR_TOTALS))
 
 
-def _add_to_spells(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, list]:
+def _add_to_spells(rows: DataFrame, store: Store, name: str) -> tuple[DataFrame, DataFrame]:
     """Merge rows into a table of spells without a long pause; a late row may extend a spell or join two.
 
-    Returns the spells of the buckets concerned, and those buckets.
+    Returns the spells of the sensors concerned, before and after.
     """
     singles = derive(rows, started_at="observed_at", ended_at="observed_at", n_readings="1L", peak_pm25="pm25")
     hours = aggregate(singles, ["sensor_id", f"{time.hour_number('observed_at')} AS hour"], **_SPELL_TOTALS)
-    arrived = materialize(derive(hours.drop("hour"), bucket=bucket_of(store, "sensor_id")))
-    buckets = partitions_in(arrived, "bucket")
+    arrived = materialize(hours.drop("hour"))
+    known = look_up(store, name, arrived.select("sensor_id"), SPELLS_SCHEMA)
 
     in_order = "PARTITION BY sensor_id ORDER BY started_at, ended_at"
     ended_so_far = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    pieces = store.read(name, buckets, SPELLS_SCHEMA).unionByName(arrived)
-    pieces = derive(pieces, begins=f"{time.micros_between(ended_so_far, 'started_at')} > {MAX_PAUSE}")
-    numbered = derive(pieces, spell_no=f"count_if(begins) OVER ({in_order})")
-    spells = aggregate(numbered, ["sensor_id", "bucket", "spell_no"], **_SPELL_TOTALS).drop("spell_no")
-    return store.replace_partitions(name, spells, "bucket"), buckets
+    begins = f"{time.micros_between(ended_so_far, 'started_at')} > {MAX_PAUSE}"
+    numbered = derive(derive(known.unionByName(arrived), begins=begins), spell_no=f"count_if(begins) OVER ({in_order})")
+    spells = materialize(aggregate(numbered, ["sensor_id", "spell_no"], **_SPELL_TOTALS).drop("spell_no"))
+    write_changes(store, name, known, spells, _SPELL)
+    return known, spells

@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from ambit.sources.scratch import scratch_scope
-from ambit.sources.store import Store, partitions_in
+from ambit.functions.sql import aggregate
+from ambit.operators.joins import balanced_join, row_bytes
+from ambit.sources.files import OwnFolder
+from ambit.sources.scratch import materialize, scratch_scope
+from ambit.sources.store import Store
 
-MAX_BUCKETS = 4096
+# A lookup tells the scan at most so many ranges of keys to read.
+RANGES_PER_LOOKUP = 32
 
 
 def follow(
@@ -18,28 +23,58 @@ def follow(
     """Call `update(batch, store)` for every micro-batch.
 
     After a stop, Spark replays the unfinished batch, and the store hides what its first attempt wrote.
+    When a batch begins, all earlier ones are final, and the versions that this run wrote and has since
+    superseded are removed.
     """
+    made: list[tuple[str, OwnFolder]] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        tables = Store(store.spark, store.root, batch_id)
+        unused = {path for table in {table for table, _ in made} for path in tables.superseded(table)}
+        for table, folder in [entry for entry in made if entry[1].path in unused]:
+            folder.discard()
+            made.remove((table, folder))
         with scratch_scope():
-            update(batch, Store(store.spark, store.root, batch_id))
+            update(batch, tables)
+        made.extend(tables.made)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     writer.option("checkpointLocation", store.path(f"{name}_checkpoint")).start().awaitTermination()
 
 
-def bucket_of(store: Store, *key: str) -> str:
-    """SQL for the partition of a table that is keyed by ids. The first run fits their number to the cluster."""
-    n_buckets = store.remember("buckets", str(min(store.spark.sparkContext.defaultParallelism, MAX_BUCKETS)))
-    return f"int(pmod(xxhash64({', '.join(key)}), {int(n_buckets)}))"
+def look_up(store: Store, name: str, keys: DataFrame, schema: StructType | str | None = None) -> DataFrame:
+    """The stored rows that agree with a row of `keys`; none, with the given `schema`, if there is no table yet.
 
+    The first column of `keys`, an id or a time, is the one that the table is sorted by. Its values are
+    covered by a few ranges, and the scan skips the row groups and pages outside them.
+    """
+    if not store.has(name):
+        return store.read(name, schema=schema)
+    first, kind = keys.dtypes[0]
+    as_number, as_value = ("unix_micros", "timestamp_micros") if kind == "timestamp" else ("bigint", "bigint")
+    keys, number = materialize(keys.distinct()), f"{as_number}({first})"
+    low, high, n_bytes = keys.selectExpr(f"min({number})", f"max({number})", f"sum({row_bytes(keys)})").first()
+    if low is None:
+        return store.read(name).limit(0)
+    stretch = f"floor((double({number}) - ({low})) / {(high - low) // RANGES_PER_LOOKUP + 1})"
+    ranges = aggregate(keys, [stretch], low=f"min({number})", high=f"max({number})").collect()
+    within = " OR ".join(f"{first} BETWEEN {as_value}({row.low}) AND {as_value}({row.high})" for row in ranges)
 
-def first_sightings(rows: DataFrame, store: Store, name: str, key: Sequence[str]) -> tuple[DataFrame, list]:
-    """The distinct rows whose key no earlier batch had, and the values of `day` in the batch.
+    def choose(rows: DataFrame) -> DataFrame:
+        return balanced_join(rows.where(within), keys, keys.columns, "left_semi", n_bytes).select(rows.columns)
 
-    They are added to the table `name`. Copies agree in `day`, so only those days of it are searched.
-    """
-    days = partitions_in(rows, "day")
-    unseen = rows.distinct().join(store.read(name, days, rows.schema), list(key), "left_anti")
-    return store.append(name, unseen, "day"), days
+    return materialize(store.read_some(name, choose))
+
+
+def first_sightings(rows: DataFrame, store: Store, name: str, key: Sequence[str]) -> DataFrame:
+    """The distinct rows whose key no earlier batch had. Their keys are added to the table `name`."""
+    keys = rows.select(*key)
+    unseen = materialize(rows.distinct().join(look_up(store, name, keys, keys.schema), list(key), "left_anti"))
+    store.upsert(name, unseen.select(*key), key)
+    return unseen
+
+
+def write_changes(store: Store, name: str, old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Put `new` in the place of the stored rows `old`, each with one row per key. Return the rows that changed."""
+    return store.upsert(name, new.subtract(old.select(new.columns)), key, old.join(new, list(key), "left_anti"))

@@ -7,47 +7,61 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from ambit.sources import store as stored
 from ambit.sources.store import Store
-from ambit.sources.tables import SCHEMAS
+from ambit.sources.tables import KINDS, SCHEMAS
 from ambit.streaming import maps, readings
 from tests.support.compare import assert_same, flattened
+from tests.support.stops import stopping_after
+
+
+def empty_inbox(data_dir, tmp_path, table):
+    """A copy of the data in which one table is a folder that no file has arrived in yet."""
+    inbox = tmp_path / "inbox"
+    (inbox / f"{table}.parquet").mkdir(parents=True)
+    for name in SCHEMAS.keys() - {table}:
+        shutil.copyfile(f"{data_dir}/{name}.parquet", inbox / f"{name}.parquet")
+    return inbox
+
+
+def n_stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
 
 @pytest.fixture
-def run_roughly(spark, data_dir, tmp_path, monkeypatch):
-    """Deliver a table in two shuffled halves. The second batch fails once, just after writing `last_table`."""
-
-    def run(job, table, last_table):
-        inbox, out_dir = tmp_path / "inbox", str(tmp_path / "out")
-        (inbox / f"{table}.parquet").mkdir(parents=True)
-        for name in SCHEMAS.keys() - {table}:
-            shutil.copyfile(f"{data_dir}/{name}.parquet", inbox / f"{name}.parquet")
+def run_roughly(spark, data_dir, tmp_path):
+    """Deliver a table in two shuffled halves and two last rows.
+
+    The second batch fails once, just after writing `last_table`. The third may write at most
+    `most_written` rows, however many are stored by then, and may not read the map.
+    """
+
+    def run(job, table, last_table, most_written=20):
+        inbox, out_dir = empty_inbox(data_dir, tmp_path, table), str(tmp_path / "out")
         rows = pq.read_table(f"{data_dir}/{table}.parquet")
-        first, second = np.array_split(np.random.default_rng(0).permutation(len(rows)), 2)
+        first, second, third = np.split(np.random.default_rng(0).permutation(len(rows)), [len(rows) // 2, -2])
 
         pq.write_table(rows.take(first), inbox / f"{table}.parquet" / "first.parquet")
         job(spark, str(inbox), out_dir)
         pq.write_table(rows.take(second), inbox / f"{table}.parquet" / "second.parquet")
-        write = Store._write
-
-        def write_and_fail(store, name, *arguments):
-            written = write(store, name, *arguments)
-            if name == last_table:
-                raise RuntimeError("power cut")
-            return written
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Store, "_write", write_and_fail)
+        with stopping_after(last_table):
             job(spark, str(inbox), out_dir)
-        return job(spark, str(inbox), out_dir), Store(spark, out_dir)
+        job(spark, str(inbox), out_dir)
+
+        pq.write_table(rows.take(third), inbox / f"{table}.parquet" / "third.parquet")
+        for kind in KINDS:
+            (inbox / f"map_{kind}s.parquet").write_bytes(b"garbled for the test")
+        n_before = n_stored_rows(tmp_path / "out")
+        result = job(spark, str(inbox), out_dir)
+        assert n_stored_rows(tmp_path / "out") - n_before <= most_written
+        return result, Store(spark, out_dir)
 
     return run
 
 
 def test_location_context(run_roughly, world):
-    result, store = run_roughly(maps.stream_location_context, "location_lines", "live_locations")
+    result, store = run_roughly(maps.stream_location_context, "location_lines", "live_locations", most_written=80)
     newest = {line[1]: line[1:] for line in world.good_lines}
     assert_same(result, flattened(world.context(newest.values())), 5, 1e-4)
     n_lines = sum(row["line_no"] != 1 for row in world.table("location_lines"))
@@ -97,7 +111,7 @@ def test_district_windows(run_roughly, world):
         )
         for key, own in values.items()
     ]
-    assert_same(run_roughly(readings.stream_district_pm25, "pm25_readings", "district_hours")[0], expected, 2)
+    assert_same(run_roughly(readings.stream_district_pm25, "pm25_readings", "sensor_windows")[0], expected, 2)
 
 
 def test_pollution_episodes(run_roughly, stated_in_sql):
@@ -108,3 +122,16 @@ def test_pollution_episodes(run_roughly, stated_in_sql):
 def test_outages(run_roughly, stated_in_sql):
     result, _ = run_roughly(readings.stream_sensor_outages, "pm25_readings", "active_spells")
     assert_same(result, stated_in_sql(readings.stream_sensor_outages), 2)
+
+
+def test_a_running_stream_keeps_few_versions(spark, data_dir, stated_in_sql, tmp_path, limits, monkeypatch):
+    inbox, rows = empty_inbox(data_dir, tmp_path, "pm25_readings"), pq.read_table(f"{data_dir}/pm25_readings.parquet")
+    for number, some in enumerate(np.array_split(np.arange(len(rows)), 10)):
+        pq.write_table(rows.take(some), inbox / "pm25_readings.parquet" / f"{number}.parquet")
+    monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
+    with limits(bytesPerBatch=1):
+        result = readings.stream_hourly_pm25(spark, str(inbox), str(tmp_path / "out"))
+    assert_same(result, stated_in_sql(readings.stream_hourly_pm25), 2)
+    for table in ("hourly_pm25", "hourly_readings", "late_readings"):
+        assert Store(spark, str(tmp_path / "out")).version(table) > 10
+        assert len(list((tmp_path / "out" / table).iterdir())) <= 5
