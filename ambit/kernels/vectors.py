@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from ambit.kernels.shapes import unnest
+from ambit.kernels.graph import SCRAMBLE
+from ambit.kernels.shapes import offsets_of, unnest
 
 DISTANCES_AT_ONCE = 1 << 22
+ROWS_AT_ONCE = 2048
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,21 +41,70 @@ def closest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Ar
     return as_lists(closest(matrix(vectors), centres, count).astype(np.int32))
 
 
-def cluster_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per batch and centre: the `size`, vector `total` and squared distances (`cost`) of the vectors nearest to it."""
-    for batch in batches:
-        points = matrix(batch["vector"])
-        nearest = closest(points, centres, 1)[:, 0]
-        members = nearest == np.arange(len(centres))[:, None]
-        costs = members @ ((points - centres[nearest]) ** 2).sum(axis=1)
-        yield pa.record_batch(
-            {
-                "cluster": np.arange(len(centres)),
-                "size": members.sum(axis=1),
-                "cost": costs,
-                "total": as_lists(members @ points),
-            }
-        )
+def territories_within(vectors: pa.Array, bounds: pa.Array, centres: np.ndarray) -> pa.Array:
+    """For each vector, the centres that may be the nearest of some point within its bound.
+
+    All points of another centre lie beyond the plane halfway between it and the vector's own.
+    """
+    n_portions, sizes, numbers = 1 + len(vectors) * len(centres) // DISTANCES_AT_ONCE, [], []
+    for points, bound in zip(*(np.array_split(rows, n_portions) for rows in (matrix(vectors), bounds.to_numpy()))):
+        squares = squared_distances(points, centres)
+        apart = np.sqrt(squared_distances(centres[squares.argmin(1)], centres)) + 1e-6
+        within = squares - squares.min(1, keepdims=True) <= 2 * apart * (bound[:, None] + 1e-6)
+        sizes.append(within.sum(1))
+        numbers.append(np.nonzero(within)[1].astype(np.int32))
+    return pa.ListArray.from_arrays(offsets_of(np.concatenate(sizes)), np.concatenate(numbers))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+
+
+def task_total(batches: Iterator[pa.RecordBatch], term: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The entries (place, part) of the sum of `term` over a task's blocks of vectors."""
+    total = sum(term(matrix(block["vector"])) for block in _blocks(batches))
+    if np.ndim(total):
+        yield pa.record_batch({"place": np.arange(total.size), "part": total.ravel()})
+
+
+def scatter_product(points: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return points.T @ (points @ directions)
+
+
+def _to_each_start(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances by point, start and centre."""
+    return squared_distances(points, centres.reshape(-1, points.shape[1])).reshape(len(points), *centres.shape[:2])
+
+
+def draw_candidates(batches: Iterator[pa.RecordBatch], seeds: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """The task's leader in each of `count` races per start, which a vector wins in proportion to its squared gap.
+
+    A vector's luck comes from its `digest`, so the winners do not depend on how the rows are divided.
+    """
+    salts = np.random.default_rng(seeds.shape[1]).integers(2**64, size=len(seeds) * count, dtype=np.uint64)
+    paces, leaders = np.full(len(salts), -1.0), np.zeros((len(salts), seeds.shape[2]))
+    for block in _blocks(batches):
+        points = matrix(block["vector"])
+        mixed = (block["digest"].to_numpy().view(np.uint64)[:, None] ^ salts) * SCRAMBLE
+        luck = -np.log((((mixed ^ (mixed >> 32)) * SCRAMBLE >> 12) + 0.5) / 2**52)
+        gaps = _to_each_start(points, seeds).min(2).repeat(count, 1) if seeds.size else 1
+        ahead = (own := gaps / luck).max(0) > paces
+        paces[ahead], leaders[ahead] = own.max(0)[ahead], points[own.argmax(0)[ahead]]
+    if paces[0] >= 0:
+        yield pa.record_batch({"race": np.arange(len(salts)), "pace": paces, "vector": as_lists(leaders)})
+
+
+def candidate_costs(points: np.ndarray, seeds: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """By start and candidate, the squared distances to the nearest seed if the candidate became one."""
+    gaps = _to_each_start(points, seeds).min(2, keepdims=True, initial=np.inf)
+    return np.minimum(gaps, _to_each_start(points, candidates)).sum(0)
+
+
+def cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By start and centre: the number of the points nearest to it, their squared distances, and their total."""
+    distances = _to_each_start(points, centres)
+    members = (distances.argmin(2, keepdims=True) == np.arange(centres.shape[1])).astype(float)
+    return np.dstack([members.sum(0), (members * distances).sum(0), np.tensordot(members, points, (0, 0))])
 
 
 def best_matches(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:

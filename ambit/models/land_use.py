@@ -60,12 +60,12 @@ class ContextRegression:
         estimate = clamp("prediction", double(self.lowest), double(self.highest))
         return derive(self.model.transform(places), estimate=estimate).drop("prediction")
 
-    def as_table(self, spark: SparkSession, dictionary: Dictionary) -> DataFrame:
+    def as_table(self, dictionary: Dictionary) -> DataFrame:
         """The weight of the square root of each context column, beside the intercept and the range of the label."""
         weights = self.model.coefficients.toArray()[:-1] if self.model else np.zeros(len(dictionary))
         intercept = self.model.intercept if self.model else self.lowest
         constants = {"intercept": intercept, "lowest": self.lowest, "highest": self.highest}
-        table = dictionary.frame(spark, weight=weights)
+        table = dictionary.frame(weight=weights)
         return table.withColumns({name: F.lit(value).cast("double") for name, value in constants.items()})
 
 
@@ -93,7 +93,7 @@ def land_use_regression(spark: SparkSession, data_dir: str, out_dir: str | None
         return predicted.withColumn("baseline", F.lit(training.selectExpr("avg(level)").first()[0]).cast("double"))
 
     def store_model() -> None:
-        store.replace("land_use_model", ContextRegression.fit(examples).as_table(spark, dictionary))
+        store.replace("land_use_model", ContextRegression.fit(examples).as_table(dictionary))
 
     _, *folds = side_by_side(spark, store_model, *(partial(validate, fold) for fold in range(REGRESSION_FOLDS)))
     predictions = union_all(folds).selectExpr(

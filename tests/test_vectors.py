@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ambit.plans import air_quality, readings, vectors
+from ambit.sources.store import Store
 from tests.support.compare import assert_same
 
 
@@ -16,9 +17,11 @@ def is_quantile(estimate, values, quantile):
     return values[max(low, 1) - 1] - 1e-4 <= estimate <= values[min(high, len(values)) - 1] + 1e-4
 
 
-@pytest.mark.job(run=vectors.context_vectors)
-def test_vectors(rows, world):
-    present = Counter(key[0] for key in world.context())
+def test_vectors_and_their_stored_columns(spark, data_dir, world, tmp_path):
+    rows, present = vectors.context_vectors(spark, data_dir, str(tmp_path)), Counter(key[0] for key in world.context())
+    columns = zip(world.columns, world.vectors()[1].T)
+    expected = [(position, *column, values.mean(), values.std()) for position, (column, values) in enumerate(columns)]
+    assert_same(Store(spark, str(tmp_path)).read("context_columns"), expected, 1, 1e-4)
     assert_same(rows, [(number, present[number], vector) for number, vector in zip(*world.vectors())], 1, 1e-4)
 
 
@@ -40,6 +43,15 @@ def test_z_scores(rows, world):
     assert_same(rows, expected, 5, 1e-6)
 
 
+def test_z_scores_of_more_than_a_hundred_thousand_columns(spark):
+    sensors, key = spark.range(2).toDF("sensor_id"), ("'point' AS geom_type", "'tag' AS geo_feature")
+    context = spark.range(100_001).selectExpr(
+        "id % 2 AS sensor_id", *key, "string(id) AS feature_type", "100 AS buffer_size", "id + 1D AS value"
+    )
+    scores = vectors.z_scores(context, sensors, vectors.Dictionary.of(context, sensors).table)
+    assert dict(scores.groupBy("z_score").count().collect()) == {-1: 100_001, 1: 100_001}
+
+
 @pytest.mark.job(run=vectors.context_rings)
 def test_rings(rows, world):
     context, expected = world.context(), []
