@@ -7,6 +7,7 @@ from ambit.plans import (
     context,
     csv_jobs,
     edits,
+    exposure,
     features,
     locations,
     platforms,
@@ -44,11 +45,13 @@ _FUNCTIONS = (
     shapes.line_simplify,
     tiles.cell_context,
     tiles.feature_tile_store,
+    tiles.regional_context_job,
     edits.map_edits_merge,
     buffers.planar_buffers,
     buffers.geodesic_buffers,
     buffers.buffer_overlaps,
     context.planar_context,
+    context.stored_context_job,
     context.geodesic_pair_measures,
     context.geodesic_context,
     context.planar_geodesic_gap,
@@ -71,12 +74,15 @@ _FUNCTIONS = (
     surroundings.clipped_polygons,
     surroundings.land_use_mix,
     surroundings.enclosing_polygons,
+    surroundings.nearest_feature_distances,
+    surroundings.district_land_cover,
     surroundings.unmonitored_amenities,
     surroundings.green_cover_dissolved,
     surroundings.approx_wide_context,
     surroundings.approx_features_covered,
     roads.radius_sweep,
     roads.nearest_major_road,
+    roads.road_corridor_context,
     roads.district_road_lengths,
     roads.junction_counts,
     roads.road_components,
@@ -97,6 +103,8 @@ _FUNCTIONS = (
     air_quality.pm25_variogram,
     air_quality.pm25_hotspots,
     air_quality.context_pm25_correlation,
+    exposure.home_daily_exposure,
+    exposure.pm25_kriging_grid,
     grouping.pm25_pattern_clusters,
     grouping.context_site_types,
     grouping.context_components,

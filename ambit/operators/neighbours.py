@@ -11,6 +11,7 @@ from ambit.functions import sphere
 from ambit.functions.sql import aggregate, derive, double
 from ambit.operators.box_join import Grid, box_join
 from ambit.operators.joins import balanced_join, spread
+from ambit.operators.nearest import SITE, as_sites, nearest_sensors_to
 from ambit.operators.ordering import in_blocks
 from ambit.operators.positions import POSITION, per_location
 from ambit.sources.scratch import materialize
@@ -21,6 +22,7 @@ FROM_CENTRE = ("centre_lon AS lon", "centre_lat AS lat")
 DISTANCE_TO_CENTRE = sphere.distance(*CENTRE, *POSITION)
 
 _ANY_RADIUS = Grid(1e-5, ratio=4)
+_ANY_DISTANCE = double(sphere.HALF_CIRCUMFERENCE)
 _CELLS_PER_RADIUS = 8
 
 
@@ -75,26 +77,45 @@ def totals_within(sites: DataFrame, radius: float, columns: Sequence[str]) -> Da
 
 
 def nearest_neighbours(sensors: DataFrame, k: int) -> DataFrame:
-    """Each sensor's `k` nearest others at any distance, ties going to the lower `sensor_id`.
+    """Each sensor's `k` nearest others at any distance, ties going to the lower `sensor_id`."""
+    eligible = _lowest_per_position(sensors, k + 1)
+    without_itself = f"slice(filter(closest, other -> other.sensor_id != sensor_id), 1, {k})"
+    return (
+        per_location(_shortlists(_search_radii(eligible, k), eligible, k + 1), sensors)
+        .selectExpr("sensor_id", f"posexplode({without_itself}) AS (place, other)")
+        .selectExpr("sensor_id", "place + 1 AS neighbour_rank", "other.sensor_id AS neighbour_id", "other.distance")
+    )
 
-    The search runs once per position, and of the sensors at one position only the k + 1 lowest can be
-    anybody's neighbour.
+
+def closest_sensors(positions: DataFrame, sensors: DataFrame, k: int) -> DataFrame:
+    """For distinct positions, `closest`: the `k` nearest sensors at any distance, each with its `distance`.
+
+    They lie no farther than the way to one nearby sensor plus the radius that holds k around that one.
     """
+    eligible = _lowest_per_position(sensors, k)
+    hubs = as_sites(_search_radii(eligible, k - 1).selectExpr("sensor_id", *CENTRE, "bound AS radius", *FROM_CENTRE))
+    sites = materialize(as_sites(positions.selectExpr("*", "struct(lon, lat) AS own")))
+    via = nearest_sensors_to(sites.select(*SITE).distinct(), hubs).join(sites, list(SITE))
+    bound = f"least({sphere.distance(*CENTRE, 'own.lon', 'own.lat')} + radius, {_ANY_DISTANCE}) + 0.001D AS bound"
+    circles = via.selectExpr("own.lon AS centre_lon", "own.lat AS centre_lat", bound)
+    return _shortlists(materialize(circles), eligible, k)
+
+
+def _lowest_per_position(sensors: DataFrame, count: int) -> DataFrame:
+    """Of the sensors at one position, only those with the lowest ids can be among anybody's nearest."""
     ranked = derive(sensors, place="row_number() OVER (PARTITION BY lon, lat ORDER BY sensor_id)")
-    eligible = materialize(ranked.where(f"place <= {k + 1}"))
-    others = spread(eligible, "sensor_id").selectExpr("sensor_id AS neighbour_id", *POSITION)
+    return materialize(ranked.where(f"place <= {count}"))
+
+
+def _shortlists(circles: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
+    """The `closest` sensors to the centre (`lon`, `lat`) of each circle of radius `bound`, ties to the lower id."""
+    others = spread(eligible.drop("place"), "sensor_id")
     candidates = derive(
-        pairs_within(others, _search_radii(eligible, k), "bound"),
-        place=f"row_number() OVER (PARTITION BY {', '.join(CENTRE)} ORDER BY distance, neighbour_id)",
-    )
-    closest = "sort_array(collect_list(struct(distance, neighbour_id)))"
-    shortlists = aggregate(candidates.where(f"place <= {k + 1}"), FROM_CENTRE, closest=closest)
-    without_itself = f"slice(filter(closest, other -> other.neighbour_id != sensor_id), 1, {k})"
-    return (
-        per_location(shortlists, sensors)
-        .selectExpr("sensor_id", f"posexplode({without_itself}) AS (place, other)")
-        .selectExpr("sensor_id", "place + 1 AS neighbour_rank", "other.neighbour_id", "other.distance")
+        pairs_within(others, circles.select(*CENTRE, "bound"), "bound"),
+        place=f"row_number() OVER (PARTITION BY {', '.join(CENTRE)} ORDER BY distance, sensor_id)",
     )
+    closest = f"sort_array(collect_list(struct(distance, sensor_id, {', '.join(others.drop('sensor_id').columns)})))"
+    return aggregate(candidates.where(f"place <= {count}"), CENTRE, closest=closest).selectExpr(*FROM_CENTRE, "closest")
 
 
 def _search_radii(eligible: DataFrame, k: int) -> DataFrame:
@@ -108,5 +129,5 @@ def _search_radii(eligible: DataFrame, k: int) -> DataFrame:
     window = f"PARTITION BY block ORDER BY curve, sensor_id ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING"
     along_curve = derive(blocks, beside=f"collect_list(struct(lon, lat)) OVER ({window})").where("place = 1")
     distances = f"sort_array(transform(beside, other -> {sphere.distance(*POSITION, 'other.lon', 'other.lat')}))"
-    bound = f"coalesce(get({distances}, {k}), {double(sphere.HALF_CIRCUMFERENCE)}) + 1e-6D"
-    return materialize(along_curve.selectExpr(*AS_CENTRE, f"{bound} AS bound"))
+    bound = f"coalesce(get({distances}, {k}), {_ANY_DISTANCE}) + 1e-6D"
+    return materialize(along_curve.selectExpr("sensor_id", *AS_CENTRE, f"{bound} AS bound"))

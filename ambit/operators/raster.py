@@ -1,18 +1,23 @@
-"""Measures on regular lattices: exact totals per grid square, and covered shares along scan lines."""
+"""Measures on regular lattices: exact totals per grid square, and covered shares with a proven error."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ambit.functions import geometry, plane
-from ambit.functions.metrics import SIDE_ANGLE, buffer_area
+from ambit.functions.metrics import SIDE_ANGLE, Metric, buffer_area
 from ambit.functions.sql import aggregate, between_ends, clamp, derive, double
 from ambit.operators.buffers import Buffers
+from ambit.operators.joins import balanced_join, spread
 from ambit.operators.runs import EDGE, SHADOW_BOX, edges_of, split_edges, split_runs
+from ambit.sources.scratch import materialize
+from ambit.sources.tables import union_all
 
 _NEGLIGIBLE_METRES = "1e-6D"
+_ENDS = {"bottom": "least", "top": "greatest"}
 
 
 def measure_per_cell(shapes: DataFrame, labels: Sequence[str], cell_size: float) -> DataFrame:
@@ -62,40 +67,81 @@ def _cut(edges: DataFrame, axis: str, size: str) -> DataFrame:
     return strips.selectExpr(*edges.drop(*EDGE).columns, cell, *ends)
 
 
-def covered_share(buffers: Buffers, polygons: DataFrame, n_lines: int = 200) -> DataFrame:
-    """The `share` of each buffer under at least one polygon, for the buffers that have any.
+def covered_share(buffers: Buffers, polygons: DataFrame, tolerance: float = 0.019) -> DataFrame:
+    """The `share` of each buffer under at least one polygon, within `tolerance`; buffers far from all have no row.
 
-    The union is exact along `n_lines` evenly spaced west-east lines through the buffer: the depth rises
-    where a line enters a polygon and falls where it leaves one. Copies of a polygon merge into one step.
+    A buffer is cut into west-east bands, and the union is exact along the middle of each. That holds
+    for the band's whole height except where edges run through it, so those stretches bound the error.
+    A buffer whose bound is too large is done again with more bands.
     """
-    key = buffers.rows.columns
-    crossings = _scan_crossings(buffers, polygons, n_lines)
-    steps = aggregate(crossings, [*key, "line", "half_width", "east"], step="sum(if(y1 > y2, 1, -1))")
-    sweep = f"OVER (PARTITION BY {', '.join(key)}, line ORDER BY east)"
+    key, metric = buffers.rows.columns, buffers.metric
+    edges = split_edges(buffers.join(split_runs(polygons.select("geom_type", "parts")), SHADOW_BOX))
+    # Copies of an edge act as one with a larger step.
+    edges = aggregate(edges, [*key, "datum", "per_lon", *EDGE], n_copies="count(*)")
+    heights = {name: f"{metric.northing(f'{pick}(y1, y2)')} / buffer_size" for name, pick in _ENDS.items()}
+    edges = materialize(derive(edges, **heights).where("bottom < 1 AND top > -1"))
+
+    # Taking the rim as upright within each band adds an error of at most this, over the number of bands.
+    rim_error = 4 / buffer_area(1)
+    pending, shares = derive(edges, n_bands=f"{math.ceil(3 * rim_error / tolerance)}L"), []
+    while True:
+        swept = materialize(derive(_sweep_bands(pending, buffers), error=f"doubt + {double(rim_error)} / n_bands"))
+        shares.append(swept.where(f"error <= {double(tolerance)}").select(*key, "share"))
+        if (rough := swept.where(f"error > {double(tolerance)}")).isEmpty():
+            return union_all(shares)
+        finer = rough.selectExpr(*key, f"ceil(n_bands * 1.2D * error / {double(tolerance)}) AS n_bands")
+        pending = balanced_join(edges, finer, key)
+
+
+def _sweep_bands(edges: DataFrame, buffers: Buffers) -> DataFrame:
+    """Per buffer, the `share` that the middles of its bands find covered, and the share that is in `doubt`.
+
+    Along a middle, the depth rises where it enters a polygon and falls where it leaves one. Elsewhere in
+    the band the depth differs by at most the number of edges passing, so a greater one leaves no doubt.
+    """
+    key = [*buffers.rows.columns, "n_bands"]
+    changes = _band_changes(spread(edges, *key, *EDGE), buffers.metric, key)
+    steps = aggregate(changes, [*key, "band", "half_width", "east"], step="sum(step)", passing="sum(passing)")
+    sweep = f"OVER (PARTITION BY {', '.join(key)}, band ORDER BY east)"
     stretches = derive(
-        steps.where("step != 0"), depth=f"sum(step) {sweep}", width=f"coalesce(lead(east) {sweep}, half_width) - east"
+        steps,
+        depth=f"sum(step) {sweep}",
+        n_passing=f"sum(passing) {sweep}",
+        part=f"(coalesce(lead(east) {sweep}, half_width) - east) * {double(2 / buffer_area(1))} / n_bands",
+    )
+    return aggregate(
+        stretches,
+        key,
+        share="least(1D, sum(if(depth > 0, part, 0D)))",
+        doubt="sum(if(n_passing > 0 AND depth <= n_passing, part, 0D))",
     )
-    share = f"least(1D, sum(width) * {double(2 / n_lines / buffer_area(1))})"
-    return aggregate(stretches.where("depth > 0"), key, share=share)
 
 
-def _scan_crossings(buffers: Buffers, polygons: DataFrame, n_lines: int) -> DataFrame:
-    """How far `east` of the centre each edge crosses each scan `line`: in radii, and at most its `half_width`."""
-    metric, step = buffers.metric, double(SIDE_ANGLE)
+def _band_changes(edges: DataFrame, metric: Metric, key: list[str]) -> DataFrame:
+    """Where, in radii `east` of the centre, an edge crosses a band's middle, and where it begins and ends passing."""
 
-    def in_lines(lat: str) -> str:
-        return f"({metric.northing(lat)} / buffer_size + 1) * {double(n_lines / 2)} - 0.5D"
+    def band_of(height: str) -> str:
+        return clamp(f"floor(({height} + 1) * n_bands / 2)", 0, "n_bands - 1")
 
-    edges = derive(
-        split_edges(buffers.join(split_runs(polygons.select("geom_type", "parts")), SHADOW_BOX)),
-        lowest=f"greatest(ceil({in_lines('least(y1, y2)')}), 0)",
-        highest=f"least(ceil({in_lines('greatest(y1, y2)')}), {n_lines}) - 1",
-    )
-    crossing_lon = f"x1 + (x2 - x1) * ({metric.lat_at('(north * buffer_size)')} - y1) / (y2 - y1)"
-    return derive(
-        derive(edges, line="explode(CASE WHEN lowest <= highest THEN sequence(lowest, highest) END)"),
-        north=f"(line + 0.5D) * {double(2 / n_lines)} - 1",
-        facing=f"(floor(asin(north) / {step}) + 0.5D) * {step}",
-        half_width=f"(cos({step} / 2) - north * sin(facing)) / cos(facing)",
-        east=clamp(f"({crossing_lon} - lon) * per_lon", "-half_width", "half_width"),
+    def east_of(lon: str) -> str:
+        return clamp(f"({lon} - lon) * per_lon", "-half_width", "half_width")
+
+    def east_at(offset: int, if_level: str) -> str:
+        lat = metric.lat_at(f"((north + {offset} / n_bands) * buffer_size)")
+        return east_of(f"if(y1 = y2, {if_level}, x1 + (x2 - x1) * {clamp(f'({lat} - y1) / (y2 - y1)', '0D', '1D')})")
+
+    side = double(SIDE_ANGLE)
+    bands = derive(
+        derive(edges, band=f"explode(sequence({band_of('bottom')}, {band_of('top')}))"),
+        north="(2 * band + 1) / n_bands - 1",
+        facing=f"(floor(asin(north) / {side}) + 0.5D) * {side}",
+        half_width=f"(cos({side} / 2) - north * sin(facing)) / cos(facing)",
+        below=east_at(-1, "x1"),
+        middle=east_at(0, "x1"),
+        above=east_at(1, "x2"),
+        rise="if(bottom <= north AND north < top, if(y1 > y2, n_copies, -n_copies), 0L)",
+        width="if(below = above, 0L, n_copies)",
     )
+    changes = "stack(3, middle, rise, 0L, least(below, above), 0L, width, greatest(below, above), 0L, -width)"
+    stacked = bands.selectExpr(*key, "band", "half_width", f"{changes} AS (east, step, passing)")
+    return stacked.where("step != 0 OR passing != 0")

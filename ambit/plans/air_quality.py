@@ -164,11 +164,16 @@ def _weighted_sums(position_hours: DataFrame, weights: DataFrame, powers: Sequen
 
 
 def pm25_variogram(spark: SparkSession, data_dir: str, max_distance: int = 3000, bin_width: int = 250) -> DataFrame:
-    """How the differences between sensors' levels grow with distance, to choose buffer and interpolation radii.
+    """How the differences between sensors' levels grow with distance, to choose buffer and interpolation radii."""
+    return variogram(sensor_levels(spark, data_dir), max_distance, bin_width)
+
+
+def variogram(levels: DataFrame, max_distance: int = 3000, bin_width: int = 250) -> DataFrame:
+    """The pairs of sensors, their mean distance and the semivariance of their `level`, by bins of distance.
 
     The count, mean and variance at two positions give the sums over all pairs of their sensors.
     """
-    sites = aggregate(sensor_levels(spark, data_dir), POSITION, n="count(*)", mean="avg(level)", var="var_pop(level)")
+    sites = aggregate(levels, POSITION, n="count(*)", mean="avg(level)", var="var_pop(level)")
     centres = sites.selectExpr(*(f"{name} AS centre_{name}" for name in sites.columns))
     pairs = pairs_within(spread(sites, *POSITION), centres, max_distance)
     pairs = derive(

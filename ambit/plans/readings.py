@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import time
 from ambit.functions.sql import aggregate, derive
+from ambit.operators.joins import task_count
 from ambit.operators.ordering import in_blocks
 from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
@@ -26,6 +27,8 @@ MAX_BRIDGED_HOURS = 3
 SPIKE = "n_readings = 1 AND pm25 > 35 AND pm25 > 4 * before AND pm25 > 4 * after"
 STUCK = f"n_readings >= 6 AND {time.micros_between('started_at', 'ended_at')} >= {4 * time.MICROS_PER_HOUR}"
 
+_STRETCH_HOURS = 1000
+
 
 def good_readings(readings: DataFrame) -> DataFrame:
     """The plausible readings, each once however often it was sent."""
@@ -82,7 +85,12 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
         next_pm25=f"lead(pm25) {following}",
     )
     bridged = f"span <= {MAX_BRIDGED_HOURS + 1}"
-    return spans.selectExpr("*", "explode(sequence(0L, span - 1)) AS step").selectExpr(
+    # A stray timestamp can open a gap of millions of hours, whose stretches are shared out before they are filled.
+    firsts = f"explode(sequence(0L, span - 1, {_STRETCH_HOURS}))"
+    stretches = derive(spans.where(f"span > {_STRETCH_HOURS}"), first=firsts)
+    shared_out = stretches.repartition(task_count(spark), "sensor_id", "hour", "first")
+    stretches = derive(spans.where(f"span <= {_STRETCH_HOURS}"), first="0L").unionByName(shared_out)
+    return derive(stretches, step=f"explode(sequence(first, least(first + {_STRETCH_HOURS}, span) - 1))").selectExpr(
         "sensor_id",
         f"{time.hour_start('(hour + step)')} AS hour_start",
         "if(step = 0, n_readings, 0) AS n_readings",
