@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ambit.functions.sql import aggregate, derive, double, doubles, indexes
-from ambit.llm.rows import DOCUMENT_KEY, packed, with_sum_before
+from ambit.llm.rows import DOCUMENT_KEY, packed
 from ambit.llm.text import words
 from ambit.operators.joins import balanced_join
+from ambit.operators.ordering import with_sum_before
 from ambit.sources.scratch import materialize
 
 # One pass over the sources tries every midpoint that so many halvings of the interval could reach.
@@ -112,7 +113,7 @@ def _draws(docs: DataFrame, mix: Mix) -> DataFrame:
     sized = docs.selectExpr(f"{_KEY} AS key", f"greatest(bigint({mix.n_tokens}), 1) AS n_tokens")
     # As a struct, the null source matches itself in joins.
     units = materialize(derive(aggregate(sized, ["key"], n_tokens="sum(n_tokens)"), origin="struct(key.source)"))
-    lined_up = with_sum_before(units, "start", "n_tokens", ["key"], "origin")
+    lined_up = with_sum_before(units, "start", "n_tokens", ["key"], ["origin"])
     lined_up = materialize(derive(lined_up, block_no=f"start div {mix.block_tokens}"))
     blocks = materialize(aggregate(lined_up, ["origin", "block_no"], first="min(start)", block_tokens="sum(n_tokens)"))
     sources = source_weights(materialize(aggregate(blocks, ["origin"], source_tokens="sum(block_tokens)")), mix)
@@ -120,7 +121,7 @@ def _draws(docs: DataFrame, mix: Mix) -> DataFrame:
     epochs = f"explode({indexes('int(ceil(budget / source_tokens))')})"
     visits = derive(balanced_join(blocks, sources, ["origin"]), epoch=epochs)
     visits = derive(visits, turn=f"xxhash64({mix.seed}, origin, epoch, block_no)")
-    visits = with_sum_before(visits, "spent", "block_tokens", ["epoch", "turn", "block_no"], "origin")
+    visits = with_sum_before(visits, "spent", "block_tokens", ["epoch", "turn", "block_no"], ["origin"])
     # A block holds at most `block_tokens` documents, so this join has no hot key.
     drawn = lined_up.join(visits.where("spent < budget"), ["origin", "block_no"])
     return derive(drawn, source_offset="spent + start - first").where("2 * source_offset + n_tokens <= 2 * budget")

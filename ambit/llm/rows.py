@@ -1,15 +1,8 @@
-"""Steps on rows that several corpus operators share."""
+"""How the corpus operators tell rows apart."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ambit.functions.sql import aggregate, derive
-from ambit.operators.ordering import in_blocks
-from ambit.sources.scratch import materialize
 
 # What a decision about a document refers to. It tells texts with one id apart, and a struct matches null ids too.
 DOCUMENT_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS digest)"
@@ -23,23 +16,3 @@ def in_fold(n_folds: int, fold: int) -> str:
 def packed(docs: DataFrame, key: str = DOCUMENT_KEY) -> DataFrame:
     """Each row as its `key` and one struct `row`, which keeps the caller's columns out of the way of any others."""
     return docs.selectExpr(f"{key} AS key", "struct(*) AS row")
-
-
-def sum_before(amount: str, order: Sequence[str], within: Sequence[str] = ()) -> str:
-    """The window formula for the total of all earlier rows."""
-    partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    return f"sum({amount}) OVER ({partition} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING) - {amount}"
-
-
-def with_sum_before(rows: DataFrame, name: str, amount: str, order: Sequence[str], group: str) -> DataFrame:
-    """Add the total `amount` of the earlier rows of each row's group, however large the group is.
-
-    The sorted rows are cut into even blocks. Only the first group of a block can have rows in earlier
-    blocks, so there is at most one total to carry over for each block.
-    """
-    blocks = materialize(in_blocks(rows, group, *order))
-    totals = aggregate(blocks, ["block", group], total=f"sum({amount})")
-    carried = derive(totals, carried=sum_before("total", ["block"], [group])).where("carried != 0").drop("total")
-    joined = blocks.join(F.broadcast(carried), ["block", group], "left")
-    in_block = sum_before(amount, order, ["block", group])
-    return joined.selectExpr(*rows.columns, f"coalesce(carried, 0) + {in_block} AS {name}")

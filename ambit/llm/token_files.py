@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ambit.functions.sql import aggregate, derive
 from ambit.llm.kernels.batches import per_worker
 from ambit.llm.kernels.token_ids import Encoder, checksums, shard_rows
-from ambit.llm.rows import sum_before
+from ambit.operators.ordering import sum_before
 
 FILE_SCHEMA = "doc_id bigint, shard int, shard_start bigint, shard_end bigint, ids array<int>"
 
