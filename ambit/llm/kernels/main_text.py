@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate, batched, chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -13,24 +13,43 @@ from ambit.llm.kernels.markup import Page, PageParser
 from ambit.llm.kernels.words import decoded
 
 
-def candidates(page: Page) -> tuple[list[int], bool]:
-    """The numbers of the blocks that the markup leaves in question, and whether it marks them as the article."""
-    regions, titles = page.regions, {title.start for title in page.regions["title"]}
-    before = [0, *accumulate(len(block) - linked for block, linked in zip(page.blocks, page.linked))]
-    marked, anchors = set(chain(*regions["article"], *regions["main"])), titles | {m.start for m in regions["main"]}
+def _outermost(regions: Iterable[range]) -> list[range]:
+    """Those of some elements that lie in no other, so that deep nesting costs no more than the page is long."""
+    outer = []
+    for region in sorted(regions, key=lambda region: (region.start, -region.stop)):
+        if not outer or region.start >= outer[-1].stop:
+            outer.append(region)
+    return outer
+
+
+def _blocks_in(regions: Iterable[range]) -> set[int]:
+    return set().union(*_outermost(regions))
+
 
-    def wraps_the_page(region: range) -> bool:
-        return 2 * (before[region.stop] - before[region.start]) > before[-1] and not anchors.isdisjoint(region)
+def _totals(values: Iterable[float]) -> Callable[[range], float]:
+    """A function that adds up the values of any range of blocks at once."""
+    before = [0, *accumulate(values)]
+    return lambda region: before[region.stop] - before[region.start]
 
-    furniture = set(chain(*regions["furniture"], *(r for r in regions["suspect"] if not wraps_the_page(r))))
-    furniture.update(number for number in chain(*regions["header"]) if number not in marked)
+
+def candidates(page: Page) -> tuple[list[int], bool]:
+    """The numbers of the blocks that the markup leaves in question, and whether it marks them as the article."""
+    regions, whole = page.regions, range(len(page.blocks))
+    titles, marked = _blocks_in(regions["title"]), _blocks_in(regions["article"] + regions["main"])
+    anchors = titles | {main.start for main in regions["main"]}
+    n_chars = _totals(len(block) - linked for block, linked in zip(page.blocks, page.linked))
+    n_anchors = _totals(number in anchors for number in whole)
+
+    # An article within another may be a reader's comment. No suspect is furniture if it wraps title and text.
+    suspects = [*regions["suspect"], *(set(regions["article"]) - set(_outermost(regions["article"])))]
+    convicted = (region for region in suspects if not (n_anchors(region) and 2 * n_chars(region) > n_chars(whole)))
+    furniture = _blocks_in([*regions["furniture"], *convicted]) | (_blocks_in(regions["header"]) - marked)
     for role in ("article", "main"):
-        scopes = [scope for region in regions[role] if (scope := set(region) - furniture)]
-        if scopes:
+        if scopes := [scope for region in _outermost(regions[role]) if (scope := set(region) - furniture)]:
             # Beside an article with the page's title, further articles are teasers or comments.
             titled = [scope for scope in scopes if scope & titles]
             return sorted(set().union(*(titled or [*scopes, titles - furniture]))), role == "article"
-    return [number for number in range(len(page.blocks)) if number not in furniture], False
+    return [number for number in whole if number not in furniture], False
 
 
 def article_blocks(page: Page, n_pages: list[int], template_pages: float) -> list[int]:
@@ -57,12 +76,17 @@ def article_blocks(page: Page, n_pages: list[int], template_pages: float) -> lis
 
 
 def _container(page: Page, own_share: list[float], unique: set[int]) -> range:
-    """The smallest element with the page's title and, after it, a fair part of the page's own text."""
-    title = next((title for title in page.regions["title"] if title.start in unique), None)
-    before = [0.0, *accumulate(own_share)]
-    around = (region for region in page.regions["container"] if title and title.start in region)
-    fitting = (region for region in around if 3 * (before[region.stop] - before[title.stop]) > before[-1])
-    return min(fitting, key=len, default=range(len(page.blocks)))
+    """The smallest element with the page's title and, after it, a third of the page's own text.
+
+    Without a title, it is the smallest that is named as content and has several blocks and most of that text.
+    """
+    whole, own_text, regions = range(len(page.blocks)), _totals(own_share), page.regions
+    if title := next((title for title in regions["title"] if title.start in unique), None):
+        around = (region for region in regions["container"] + regions["content"] if title.start in region)
+        fitting = (region for region in around if 3 * own_text(range(title.stop, region.stop)) > own_text(whole))
+    else:
+        fitting = (region for region in regions["content"] if region[1:] and 2 * own_text(region) > own_text(whole))
+    return min(fitting, key=len, default=whole)
 
 
 def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,10 +38,15 @@ ROLES = {
 # Words in a class or id that suggest page furniture.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "crumbs discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
+# And words that suggest the article.
+CONTENT_WORDS = set("article content entry main post story".split())
 
+# Their classes and ids speak of the page or of a topic, not of the element.
+_NEVER_FURNITURE = set("html body h1 h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(
     r"""<(?: (script|style|title|textarea|noscript|iframe)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
            | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) (?:>|\Z)
@@ -66,15 +71,15 @@ def _role(name: str, attribute_text: str) -> str | None:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
         return "suspect"
     role = ROLES.get(attributes.get("role", "").lower()) or ROLES.get(name)
-    if role in ("furniture", "main", "title") or name in ("html", "body"):
+    if role in ("furniture", "main") or name in _NEVER_FURNITURE:
         return role
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", names)}
     if words & FURNITURE_WORDS:
         return "suspect"
     if "header" in words:
         return "header"
-    return "article" if attributes.get("itemprop") == "articleBody" else role
+    return "content" if role == "container" and words & CONTENT_WORDS else role
 
 
 class PageParser:
@@ -84,7 +89,7 @@ class PageParser:
         self._role = lru_cache(maxsize=4096)(_role)
 
     def parse(self, html: str) -> Page:
-        self._page = Page([], [], {role: [] for role in set(ROLES.values())})
+        self._page = Page([], [], {role: [] for role in (*ROLES.values(), "content")})
         self._open, self._n_open, self._pieces, self._n_linked = [], Counter(), [], 0
         parts, after_break = _MARKUP.split(html), False
         self._add(parts[0].removeprefix("\ufeff"))
