@@ -60,15 +60,16 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> LineCrf:
-    """The line classifier, learned from the labels of three quarters of `docs`."""
-    return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"))
+def quality_model(spark: SparkSession, data_dir: str) -> LineCrf:
+    """The line classifier, learned from three quarters of the labelled documents."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_quality_model(docs, labels.where(f"NOT {QUALITY_HELD_OUT}"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the share of its text that lies in good lines."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_quality(docs, quality_model(spark, data_dir, docs)).selectExpr(
+    return score_quality(docs, quality_model(spark, data_dir)).selectExpr(
         "doc_id",
         f"{QUALITY_HELD_OUT} AS held_out",
         "score",

@@ -17,8 +17,7 @@ LABELS = "doc_id bigint, quality int"
 
 @pytest.fixture(scope="module")
 def model(spark, samples):
-    folder = str(samples / "sf0.01")
-    return queries.quality_model(spark, folder, read_corpus_table(spark, folder, "documents"))
+    return queries.quality_model(spark, str(samples / "sf0.01"))
 
 
 def test_marginals_equal_enumerating_all_labellings():
@@ -56,8 +55,9 @@ def test_held_out_labels_teach_nothing(spark, samples, model, tmp_path):
     labels = read_corpus_table(spark, str(samples / "sf0.01"), "labels")
     flipped = labels.selectExpr("doc_id", f"if({queries.QUALITY_HELD_OUT}, 1 - quality, quality) AS quality")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    docs = read_corpus_table(spark, str(samples / "sf0.01"), "documents").repartition(3)
-    assert (queries.quality_model(spark, str(tmp_path), docs).weights == model.weights).all()
+    docs = read_corpus_table(spark, str(samples / "sf0.01"), "documents")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    assert (queries.quality_model(spark, str(tmp_path)).weights == model.weights).all()
 
 
 def test_lines_are_judged_one_by_one_and_count_by_length(spark, model):
