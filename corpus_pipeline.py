@@ -1,7 +1,8 @@
 """From raw documents to token files: filter by quality, deduplicate, decontaminate, mix and encode.
 
-Every stage takes (spark, docs, sf_dir), where `sf_dir` holds the tables `labels` and `benchmark`. All but
-the last return the columns of `documents`; any other column of `docs` is ignored. No documents give no rows.
+Every stage takes (spark, docs, sf_dir), where `sf_dir` holds the `benchmark`, and the `documents` and
+`labels` that the classifier learns from. All stages but the last return the columns of `documents`; any
+other column of `docs` is ignored. Texts of any length are read whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ambit.sources.store import Store
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the line classifier scores 0.7 or more. Null and empty texts go; repeated rows stay."""
-    return drop_low_quality(docs.select(*COLUMNS["documents"]), quality_model(spark, sf_dir, docs))
+    return drop_low_quality(docs.select(*COLUMNS["documents"]), quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
