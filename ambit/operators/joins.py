@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,13 +93,18 @@ def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
     return balanced_join(*keyed, ["everything"]).drop("everything")
 
 
-def join_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The rows that match an entry of a table of distinct values, which is costly to compute but usually short."""
-    head = vocabulary.limit(SHORT_VOCABULARY + 1).toArrow()
+def vocabulary_filter(vocabulary: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows matching a table of distinct texts, which is costly to compute but usually short.
+
+    The table is computed once, however often the step is used. A short one becomes a plain condition.
+    """
+    # With its length before each text, no two entries read the same.
+    entry = f"concat_ws(' ', {', '.join(f'length({name}), {name}' for name in vocabulary.columns)})"
+    head = vocabulary.selectExpr(f"hex({entry})").limit(SHORT_VOCABULARY + 1).toArrow()[0].to_pylist()
     if len(head) > SHORT_VOCABULARY:
-        return balanced_join(rows, materialize(vocabulary), vocabulary.columns, costly_left=True)
-    whole, n_bytes = rows.sparkSession.createDataFrame(head), head.nbytes + len(head) * 4 * ROW_OVERHEAD_BYTES
-    return balanced_join(rows, whole, vocabulary.columns, right_bytes=n_bytes, costly_left=True)
+        return partial(balanced_join, right=materialize(vocabulary), keys=vocabulary.columns, costly_left=True)
+    entries = ", ".join(["NULL", *(f"string(X'{digits}')" for digits in head)])
+    return lambda rows: rows.where(f"{entry} IN ({entries})")
 
 
 def _hot_keys(left: DataFrame, right_counts: DataFrame, split_right: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ambit.functions.geometry import valid_geometry
 from ambit.functions.sql import aggregate, quoted, text
-from ambit.operators.joins import join_vocabulary
+from ambit.operators.joins import vocabulary_filter
 
 FEATURE_TYPE = ("geom_type", "geo_feature", "feature_type")
 
@@ -68,10 +68,14 @@ def frequent_features(rows: DataFrame, tags: str, rare_up_to: int = RARE_UP_TO)
 
 
 def features_of_types(rows: DataFrame, tags: str, types: DataFrame) -> DataFrame:
-    """One row per map row with valid geometry and tag of one of the `types`, with the geometry decoded.
+    return vocabulary_filter(types)(tagged_shapes(rows, tags))
+
+
+def tagged_shapes(rows: DataFrame, tags: str) -> DataFrame:
+    """One row per map row with valid geometry and tag, with the geometry decoded.
 
     Each geometry is decoded once, however many tags it has, and not at all if none of them could be kept.
     """
     tagged = rows.selectExpr("geom_type", "ogc_fid", "osm_id", "wkb_geometry", f"{tags} AS tags")
     valid = valid_geometry(tagged.where(f"exists(tags, tag -> tag.feature_type != '{UNSPECIFIC}')"))
-    return join_vocabulary(valid.selectExpr("*", "inline(tags)").drop("tags"), types)
+    return valid.selectExpr("*", "inline(tags)").drop("tags")

@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.metrics import GEODESIC, PLANAR, Metric
 from ambit.functions.sql import aggregate, derive
-from ambit.operators.buffers import RADII, Buffers, position_buffers
+from ambit.operators.buffers import RADII, Buffers, draw_buffers, position_buffers
 from ambit.operators.constraints import enforce_key
 from ambit.operators.joins import table_bytes
 from ambit.operators.overlay import overlay, overlay_totals
-from ambit.operators.positions import per_location
+from ambit.operators.positions import per_location, positions_of
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.buffers import store_buffers
 from ambit.plans.edits import LAYERS_TABLE, load_layers, map_edits_merge
-from ambit.plans.features import MEASURED_COLUMNS, build_feature_table, check_tags, layer_with_tags, map_features
+from ambit.plans.features import (
+    MEASURED_COLUMNS,
+    Tags,
+    check_tags,
+    feature_table_builder,
+    layer_with_tags,
+    map_features,
+)
 from ambit.plans.locations import (
     LOCATION_SETS,
     checked_locations,
@@ -32,12 +39,10 @@ from ambit.plans.locations import (
 from ambit.session import once, side_by_side
 from ambit.sources.files import Files
 from ambit.sources.location_csv import LOCATION_COLUMNS
+from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
 from ambit.sources.tables import IN_RANGE, KINDS, LAYER_TAGS, check_kinds, read_sensors, union_all
 
-# The tag columns to use, by geometry kind.
-type Tags = Mapping[str, Sequence[str]]
-
 LAND_AND_WAY_TAGS = {
     "point": ("highway",),
     "line": ("highway", "waterway"),
@@ -73,7 +78,7 @@ def measure_context(
 
 def measured_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric = PLANAR) -> Buffers:
     """The buffers for `context_in`, with the sizes that its joins go by already measured."""
-    buffers = position_buffers(locations, radii, metric)
+    buffers = draw_buffers(materialize(positions_of(locations)), radii, metric)
     side_by_side(locations.sparkSession, lambda: buffers.gridded, partial(table_bytes, locations))
     return buffers
 
@@ -161,9 +166,10 @@ def _for_each_kind(
     metric = {PLANAR.name: PLANAR, GEODESIC.name: GEODESIC}[run["metric"]]
     located = once(lambda: locations().select(*LOCATION_COLUMNS).where(IN_RANGE))
     buffers = once(lambda: measured_buffers(located(), run["radii"], metric))
+    build_features = feature_table_builder(layers, run["tags"], store)
 
     def one_kind(kind: str) -> DataFrame:
-        features = build_feature_table(layers[kind], run["tags"][kind], store, f"{kind}_features")
+        features = build_features(kind)
         return measure(buffers(), located(), features, kind)
 
     steps = (partial(one_kind, kind) for kind in layers)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,25 @@ from ambit.functions.geometry import GEOMETRY_COLUMNS
 from ambit.functions.sql import derive
 from ambit.operators.components import with_components
 from ambit.operators.copies import with_copy_groups
-from ambit.operators.tags import FEATURE_TYPE, column_tags, count_tags, frequent_features, is_kept, listed_tags
+from ambit.operators.joins import vocabulary_filter
+from ambit.operators.tags import (
+    FEATURE_TYPE,
+    column_tags,
+    count_tags,
+    frequent_features,
+    frequent_types,
+    is_kept,
+    listed_tags,
+    tagged_shapes,
+)
 from ambit.operators.touching import touching_polygons
+from ambit.session import once
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
-from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers, read_whole_layer
+from ambit.sources.tables import ALL_TAGS, LAYER_TAGS, read_layers, read_whole_layer, union_all
+
+# The tag columns to use, by geometry kind.
+type Tags = Mapping[str, Sequence[str]]
 
 # What context jobs read of a feature table.
 MEASURED_COLUMNS = ("ogc_fid", *FEATURE_TYPE, *GEOMETRY_COLUMNS)
@@ -51,13 +66,21 @@ def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features_of(read_layers(spark, data_dir)))
 
 
-def build_feature_table(layer: DataFrame, tags: Sequence[str], store: Store, name: str) -> DataFrame:
-    """Replace a table with one row per valid geometry and frequent, specific value in the tag columns.
+def feature_table_builder(layers: Mapping[str, DataFrame], tags: Tags, store: Store) -> Callable[[str], DataFrame]:
+    """A step that replaces `<kind>_features`: one row per valid geometry and frequent, specific value of a tag.
 
-    The decoded geometry is stored beside the original bytes, so that later jobs stay in the JVM.
+    The tags of all layers are counted together, when the first table needs them. The decoded geometry
+    is stored beside the original bytes, so that later jobs stay in the JVM.
     """
+    counts = union_all(count_tags(layer, column_tags(tags[kind])) for kind, layer in layers.items())
+    keep_frequent = once(partial(vocabulary_filter, frequent_types(counts)))
     columns = ("ogc_fid", "osm_id", *FEATURE_TYPE, "wkb_geometry", *GEOMETRY_COLUMNS)
-    return store.replace(name, with_gid(frequent_features(layer, column_tags(tags)).select(*columns)))
+
+    def build(kind: str) -> DataFrame:
+        shapes = tagged_shapes(layers[kind], column_tags(tags[kind])).selectExpr(*columns)
+        return store.replace(f"{kind}_features", with_gid(keep_frequent()(shapes)))
+
+    return build
 
 
 def text_columns(layer: DataFrame) -> list[str]:
@@ -83,7 +106,7 @@ def build_layer_features(
     spark: SparkSession, data_dir: str, store: Store, kind: str, tags: Sequence[str] | None = None
 ) -> DataFrame:
     tags = LAYER_TAGS[kind] if tags is None else tags
-    return build_feature_table(layer_with_tags(spark, data_dir, kind, tags), tags, store, f"{kind}_features")
+    return feature_table_builder({kind: layer_with_tags(spark, data_dir, kind, tags)}, {kind: tags}, store)(kind)
 
 
 def point_features_build(
