@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from ambit.llm import queries
+from ambit.llm.__main__ import main
 from ambit.llm.tables import COLUMNS
 from ambit.sources.store import Store
 from tests.llm.support import documents, prose, stated_in_sql
@@ -31,3 +32,9 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir):
     docs = documents(spark, [(None, text), (None, text), (-1, None), (-2, ""), (-2, prose(6, 30_000))])
     assert [stage(spark, docs, corpus_dir).count() for _, stage in corpus_pipeline.STAGES] == [3, 3, 5, 5, 5]
     assert not any(stage(spark, documents(spark, []), corpus_dir).collect() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_the_command_line_writes_a_result_and_keeps_the_token_files(spark, corpus_dir, corpus, tmp_path):
+    main(["token_file_index", corpus_dir, str(tmp_path / "index"), "--out-dir", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "index")).count() == len(corpus("documents"))
+    assert list(tmp_path.glob("token_files/*/*.parquet"))
