@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from ambit.llm.kernels.batches import matrix_rows, offsets_of, owners, places, run_offsets, sums
+from ambit.llm.kernels.batches import matrix_rows, offsets_of, owners, run_offsets, sums
 from ambit.llm.kernels.words import text_bytes
 
 UNIT = np.dtype("<u2")
@@ -155,9 +155,13 @@ class LogBilinear:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`table[rows] += values` with repeated rows. Numpy has a fast way for that only in one dimension."""
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    """`table[rows] += values` with repeated rows.
+
+    Numpy does that fast only in one dimension, and only with its own dtype objects, not unpickled copies of them.
+    """
+    width, kind = table.shape[1], table.dtype.type
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    np.add.at(table.reshape(-1).view(kind), cells, values.astype(kind, copy=False).ravel().view(kind))
 
 
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
