@@ -22,7 +22,7 @@ from ambit.llm.kernels.words import SPACE, Memo, among, decoded, split_before, t
 VISIBLE_STARTS = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 CHUNKS_PER_CALL = 256
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
 
 class Encoder:

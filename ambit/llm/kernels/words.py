@@ -75,20 +75,38 @@ def _encoded(words: pa.Array, offsets: np.ndarray) -> Words:
 
 
 class Memo:
-    """Remembers what a costly function of chunks returned, forgetting the least recently used beyond `n_bytes`."""
+    """Remembers what a costly function of chunks returned. Beyond `n_bytes` it forgets the less recently used half."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], n_bytes: int = 32 << 20):
         self._compute, self._n_bytes = compute, n_bytes
-        nothing = pa.array([], pa.large_binary())
-        self._known = pa.record_batch({"chunk": nothing, "result": compute(nothing)})
+        self._known: list[pa.RecordBatch] = []
+        self._last_used: list[np.ndarray] = []
+        self._n_calls = 0
 
     def __call__(self, distinct_chunks: pa.Array) -> pa.Array:
-        asked_at = pc.index_in(self._known["chunk"], distinct_chunks)
-        hits = asked_at.drop_null().to_numpy()
+        if sum(batch.nbytes for batch in self._known) > self._n_bytes:
+            self._forget()
+        self._n_calls += 1
+        chunks = pa.chunked_array([batch["chunk"] for batch in self._known], distinct_chunks.type)
+        asked_at = pc.index_in(chunks, distinct_chunks).fill_null(-1).to_numpy()
+        results, hits = [], asked_at[asked_at >= 0]
+        asked = np.split(asked_at >= 0, offsets_of([len(batch) for batch in self._known])[1:])
+        for batch, last_used, wanted in zip(self._known, self._last_used, asked):
+            last_used[wanted] = self._n_calls
+            results.append(batch["result"].filter(wanted))
+
         misses = np.setdiff1d(np.arange(len(distinct_chunks)), hits, assume_unique=True)
-        new = distinct_chunks.take(misses)
-        computed = pa.record_batch({"chunk": new, "result": self._compute(new)})
-        used, unused = self._known.filter(asked_at.is_valid()), self._known.filter(asked_at.is_null())
-        known = pa.concat_batches([used, computed, unused])
-        self._known = known.slice(0, len(known) * self._n_bytes // max(known.nbytes, self._n_bytes))
-        return known["result"].take(np.argsort(np.concatenate([hits, misses])))
+        results.append(self._compute(new := distinct_chunks.take(misses)))
+        if len(new):
+            self._known.append(pa.record_batch({"chunk": new, "result": results[-1]}))
+            self._last_used.append(np.full(len(new), self._n_calls, np.int32))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate([hits, misses])))
+
+    def _forget(self) -> None:
+        """Batch by batch, so that the memory is never held twice."""
+        stale = np.median(np.concatenate(self._last_used))
+        for _ in range(len(self._known)):
+            batch, last_used = self._known.pop(0), self._last_used.pop(0)
+            if (fresh := last_used > stale).any():
+                self._known.append(batch.filter(fresh))
+                self._last_used.append(last_used[fresh])
