@@ -64,10 +64,15 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
     prints = materialize(keyed.select("key", simhash("text", shingle_words).alias("fingerprint")))
     least_key = "min(struct(key.doc_id IS NULL AS nameless, key)).key"
-    distinct = materialize(aggregate(prints, ["fingerprint"], key=least_key))
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
-    joined = with_components(distinct, "fingerprint", links, first=least_key)
-    return balanced_join(prints, materialize(joined.drop("key")), ["fingerprint"])
+    distinct = materialize(aggregate(prints, ["fingerprint"], key=least_key, n_rows="count(*)"))
+    links = materialize(fingerprint_links(distinct.select("fingerprint"), max_distance))
+
+    # Most documents are alone in their group, and take no part in the passes over the links.
+    linked = links.selectExpr("explode(array(a, b)) AS fingerprint", "true AS linked").distinct()
+    grouped = distinct.join(linked, "fingerprint", "left").where("linked OR n_rows > 1").select("fingerprint", "key")
+    firsts = materialize(with_components(grouped, "fingerprint", links, first=least_key).drop("key"))
+    joined = balanced_join(prints, firsts, ["fingerprint"], "left")
+    return joined.selectExpr("key", "fingerprint", "coalesce(first, key) AS first")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, job_size: int = FINGERPRINTS_PER_JOB) -> DataFrame:
