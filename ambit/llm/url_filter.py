@@ -13,6 +13,7 @@ from ambit.functions.sql import aggregate, derive
 from ambit.llm.text import lower_ascii, url_host, url_path
 from ambit.operators.joins import balanced_join
 from ambit.sources.scratch import materialize
+from ambit.sources.tables import union_all
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -29,17 +30,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     one without path every path, and one without verdict is ignored. Repeated pages stay repeated.
     """
     located = pages.selectExpr("page_id", f"{url_host('url')} AS host", f"{url_path('url')} AS path")
-    addresses = materialize(located.select("host", "path").distinct())
-    tokens = derive(addresses, token=f"explode({_tokens('host', 'path')})")
+    tokens = derive(located, token=f"explode({_tokens('host', 'path')})")
     candidates = balanced_join(tokens, rule_index(rules, tokens), ["token"])
-    winners = aggregate(
-        candidates.where("regexp_instr(host || path, pattern) > 0"),
-        ["host", "path"],
-        best="min(struct(-length(rule) AS shortness, verdict != 'block' AS lenient, rule, verdict))",
-    )
-    decided = materialize(winners.select("host", "path", "best.rule", "best.verdict"))
-    judged = balanced_join(located, decided, ["host", "path"], "left")
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    ranked = "struct(-length(rule) AS shortness, verdict != 'block' AS lenient, rule, verdict) AS fit"
+    fits = candidates.where("regexp_instr(host || path, pattern) > 0").selectExpr(*located.columns, ranked)
+
+    # Grouping the pages together with their fits takes one shuffle, and nothing needs to be joined back.
+    judged = aggregate(union_all([located, fits]), located.columns, best="min(fit)", n_rows="count_if(fit IS NULL)")
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return derive(judged, copy="explode(sequence(1L, n_rows))").select(*located.columns, "best.rule", verdict)
 
 
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
