@@ -19,7 +19,9 @@ from ambit.llm.text import url_host
 from ambit.operators.joins import balanced_join, task_count
 from ambit.sources.scratch import materialize
 
+# A shard fits in memory, and is also small enough for every task to get several.
 TOKENS_PER_SHARD = 100_000
+SHARDS_PER_TASK = 2
 
 _PAGE_KEY = "struct(bigint(page_id) AS page_id, xxhash64(url, html) AS digest)"
 _KEY_FIELD = "key struct<page_id bigint, digest bigint>"
@@ -74,8 +76,9 @@ def host_repeats(pages: DataFrame, min_run_chars: int, shard_tokens: int) -> Dat
 
 def _sharded(streams: DataFrame, shard_tokens: int) -> DataFrame:
     """Each distinct page once, in a shard of its host. Of the pages with one content, the first is `counted`."""
-    contents = aggregate(streams, ["host", "content"], key="min(key)", n_tokens="sum(size(sizes) + 1)")
-    contents = materialize(contents)
+    contents = materialize(aggregate(streams, ["host", "content"], key="min(key)", n_tokens="sum(size(sizes) + 1)"))
+    n_tokens = contents.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
+    shard_tokens = min(shard_tokens, n_tokens // (SHARDS_PER_TASK * task_count(streams.sparkSession)) + 1)
     hosts = aggregate(contents, ["host"], host_pages="count(*)", n_shards=f"ceil(sum(n_tokens) / {shard_tokens})")
     marked = streams.dropDuplicates(["key"]).join(contents.selectExpr("key", "true AS counted"), "key", "left")
     return balanced_join(marked, materialize(hosts), ["host"], costly_left=True).selectExpr(
