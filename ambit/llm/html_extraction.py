@@ -25,8 +25,8 @@ SHARDS_PER_TASK = 2
 
 _PAGE_KEY = "struct(bigint(page_id) AS page_id, xxhash64(url, html) AS digest)"
 _KEY_FIELD = "key struct<page_id bigint, digest bigint>"
-_STREAMS = f"{_KEY_FIELD}, host bigint, content bigint, tokens array<bigint>, sizes array<int>"
-_RUNS = f"{_KEY_FIELD}, host_pages bigint, first bigint, end bigint, n_pages bigint, vote bigint, digest bigint"
+_STREAMS = f"{_KEY_FIELD}, host long, content long, tokens array<long>, sizes array<int>, in_question array<boolean>"
+_RUNS = f"{_KEY_FIELD}, host_pages long, first long, end long, n_pages long, vote long, matters boolean, digest long"
 
 
 def extract_main_text(
@@ -70,7 +70,7 @@ def host_repeats(pages: DataFrame, min_run_chars: int, shard_tokens: int) -> Dat
 
     divided = runs.where("digest IS NOT NULL").drop("n_pages")
     totals = materialize(aggregate(divided, ["digest"], n_pages="sum(vote)").where("n_pages > 1"))
-    repeated = runs.where("digest IS NULL").unionByName(balanced_join(divided, totals, ["digest"]))
+    repeated = runs.where("digest IS NULL").unionByName(balanced_join(divided.where("matters"), totals, ["digest"]))
     return aggregate(repeated, ["key", "host_pages"], runs="flatten(collect_list(array(first, end, n_pages)))")
 
 
@@ -89,4 +89,5 @@ def _sharded(streams: DataFrame, shard_tokens: int) -> DataFrame:
         "n_shards > 1 AS divided",
         "tokens",
         "sizes",
+        "in_question",
     )

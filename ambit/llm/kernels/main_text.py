@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate, batched, compress
 
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -93,15 +93,18 @@ def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Replace the `html` of rows (key, host, html) by one token and size for each block, and a digest of its content.
 
     Tokens are hashes seeded with the host's, so that pages of different hosts have none in common.
+    `in_question` marks the `candidates`, which make up the content.
     """
     parser = PageParser()
     for rows in portions(batches, "html"):
-        contents, tokens, sizes = [], [], []
+        contents, tokens, sizes, in_question = [], [], [], []
         for host, html in zip(rows["host"].to_numpy().view("uint64").tolist(), decoded(rows["html"])):
             page = parser.parse(html)
             tokens.append([xxh3_64_intdigest(block.encode(), host) >> 1 for block in page.blocks])
             sizes.append(list(map(len, page.blocks)))
-            contents.append(hash(tuple(tokens[-1][number] for number in candidates(page)[0])))
+            numbers = set(candidates(page)[0])
+            in_question.append([number in numbers for number in range(len(page.blocks))])
+            contents.append(hash(tuple(compress(tokens[-1], in_question[-1]))))
         yield pa.record_batch(
             {
                 "key": rows["key"],
@@ -109,6 +112,7 @@ def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "content": pa.array(contents, pa.int64()),
                 "tokens": pa.array(tokens, pa.list_(pa.int64())),
                 "sizes": pa.array(sizes, pa.list_(pa.int32())),
+                "in_question": pa.array(in_question, pa.list_(pa.bool_())),
             }
         )
 

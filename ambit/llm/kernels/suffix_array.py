@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from ambit.kernels.graph import SCRAMBLE
-from ambit.llm.kernels.batches import list_values, owners, places, whole_groups
+from ambit.llm.kernels.batches import list_values, offsets_of, owners, places, whole_groups
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,16 +30,19 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iterator[pa.RecordBatch]:
     """From each token of each page, the shortest run of `min_run_chars`, if other pages may have it too.
 
-    The rows are pages (shard, key, host_pages, counted, divided, tokens, sizes), sorted by shard. Suffixes
-    that begin with the same run are neighbours in the suffix array. `n_pages` is the number of counted
-    pages among them, and `vote` is 1 for one occurrence on each such page. If the host is divided over
-    several shards, all its runs are reported, so that Spark can add up the votes by `digest`.
+    The rows are token streams with `shard`, `host_pages`, `counted` and `divided`, sorted by shard.
+    Suffixes that begin with the same run are neighbours in the suffix array. `n_pages` is the number of
+    counted pages among them, and `vote` is 1 for one occurrence on each such page. A run `matters` if it
+    covers a block in question. If the host is divided over several shards, all its runs are reported, so
+    that Spark can add up the votes by `digest`.
     """
     for pages in whole_groups(batches, "shard"):
-        (tokens, offsets), (sizes, _) = list_values(pages["tokens"]), list_values(pages["sizes"])
+        tokens, offsets = list_values(pages["tokens"])
         # Tokens are not negative, so these marks keep any match from running past the end of a page.
         symbols = np.insert(tokens, offsets[1:], -1 - np.arange(len(pages)))
-        chars_before = np.cumulative_sum(np.insert(sizes, offsets[1:], 0), dtype=int, include_initial=True)
+        chars_before, open_before = (
+            offsets_of(np.insert(list_values(pages[name])[0], offsets[1:], 0)) for name in ("sizes", "in_question")
+        )
         offsets = offsets + np.arange(len(offsets))
 
         starts, common = suffix_array(symbols)
@@ -50,8 +53,9 @@ def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iter
         votes[first_on_page] = pages["counted"].to_numpy()[page[first_on_page]]
         n_pages = np.bincount(run, votes).astype(np.int64)[run]
 
+        matters = open_before[np.minimum(starts + lengths, len(symbols))] > open_before[starts]
         divided = pages["divided"].to_numpy()[page]
-        wanted = np.flatnonzero((starts + lengths < offsets[page + 1]) & (divided | (n_pages > 1)))
+        wanted = np.flatnonzero((starts + lengths < offsets[page + 1]) & (divided | matters & (n_pages > 1)))
         wanted = wanted[np.argsort(starts[wanted])]
         firsts = places(offsets)[starts[wanted]]
         columns = {
@@ -61,6 +65,7 @@ def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iter
             "end": firsts + lengths[wanted],
             "n_pages": n_pages[wanted],
             "vote": votes[wanted],
+            "matters": matters[wanted],
             "digest": pa.array(_digests(symbols, starts[wanted], lengths[wanted]), mask=~divided[wanted]),
         }
         yield from pa.table(columns).to_batches()
