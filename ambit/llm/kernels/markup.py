@@ -55,6 +55,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses numbers with thousands of digits, and eight are already beyond the last character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Page(NamedTuple):
@@ -91,7 +93,7 @@ class PageParser:
     def parse(self, html: str) -> Page:
         self._page = Page([], [], {role: [] for role in (*ROLES.values(), "content")})
         self._open, self._n_open, self._pieces, self._n_linked = [], Counter(), [], 0
-        parts, after_break = _MARKUP.split(html), False
+        parts, after_break = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html)), False
         self._add(parts[0].removeprefix("\ufeff"))
         for closing, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             name = name and name.lower()

@@ -57,11 +57,12 @@ def test_the_sample_pages_give_their_articles(spark, corpus_dir, corpus):
         ("<div><a href=/>Home</a></div><div><h1>T</h1><p>the text</div><div>who</div>", ["T", "the text"]),
         ("<article><h1>T</h1>the text<article>a comment</article></article>", ["T", "the text"]),
         ("<div>who</div><div class=post-body><h2>T</h2>the text</div><div>when</div>", ["T", "the text"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;&#xD800;", ["\ufffdA\ufffd"]),
         ("<nav>only a menu", []),
         ("<p>kept" * 50_000 + "<div class=comment>c" * 50_000, ["kept"] * 50_000),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000 + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup(source, blocks):
     assert by_markup_alone(source) == blocks
