@@ -24,13 +24,18 @@ LINES_PER_CHAIN = 32
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_lines: int = 150_000, penalty: float = 10.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 10_000,
+    max_lines_per_document: int = 500,
+    max_lines: int = 150_000,
+    penalty: float = 10.0,
 ) -> LineCrf:
     """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, quality) marks with 0 or 1.
 
     The field is fitted on a sample, chosen by a hash of the ids, of at most `max_documents` labelled
-    documents and `max_lines` of their lines; the ends of the longest documents give way first. Only the
-    features of those lines leave the executors.
+    documents, `max_lines_per_document` of each so that none outweighs the rest, and `max_lines` in all; the
+    ends of the longest documents give way first. Only the features of those lines leave the executors.
 
     Null ids and null labels are left out, and an id with both labels counts as bad. Repeated rows count
     once. With no labelled line at all, nothing is known to be bad: the model calls every line good.
@@ -46,6 +51,7 @@ def fit_quality_model(
     )
     turn, order = "xxhash64(document, if(document % 2 = 0, 0, line_no))", ["stretch", "turn", "line_no"]
     strung = derive(lines, stretch=f"line_no div {LINES_PER_CHAIN}", turn=turn)
+    strung = strung.where(f"line_no < {max_lines_per_document}")
     sample = strung.orderBy(order).limit(max_lines).toArrow().sort_by([(name, "ascending") for name in order])
     chains = np.append(np.arange(0, len(sample), LINES_PER_CHAIN), len(sample))
     model = fit_crf(feature_matrix(sample["features"]), sample["label"].to_numpy(), chains, penalty)
