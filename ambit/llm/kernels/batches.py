@@ -60,16 +60,6 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def owners(offsets: np.ndarray) -> np.ndarray:
-    """For each element, the number of its stretch."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
-def places(offsets: np.ndarray) -> np.ndarray:
-    """For each element, its place within its stretch."""
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
-
-
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The total of each stretch in 64 bits; 0 for an empty one."""
     totals = np.zeros(len(offsets) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
@@ -85,7 +75,3 @@ def list_values(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

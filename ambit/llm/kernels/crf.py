@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ambit.llm.kernels.batches import list_array, places, sums
+from ambit.kernels.shapes import places_of
+from ambit.llm.kernels.batches import list_array, sums
 from ambit.llm.kernels.line_features import describe_lines
 
 # A line's evidence is held within this range of log-odds, so that no product of odds overflows.
@@ -55,7 +56,7 @@ def _normalized(values: np.ndarray) -> np.ndarray:
 
 def _forward(evidence: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """P(label | the lines so far), by doubling the reach of the products of the steps: log n rounds for n lines."""
-    place = places(offsets)
+    place = places_of(offsets)
     steps = np.where(place > 0, np.exp(transitions)[:, :, None], 1.0)
     steps[:, 1] *= np.exp(evidence)
     for reach in 1 << np.arange(int(place.max()).bit_length()):
@@ -80,7 +81,7 @@ def fit_crf(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penal
         return LineCrf(np.zeros(n_features), np.ones(n_features), np.zeros((4, n_features)), np.zeros((2, 2)), 0.0)
     mean, scale = features.mean(0, float), np.maximum(features.std(0, float), 0.05)
     standardised, neighbours = (features - mean) / scale, _neighbours(offsets)
-    inner = np.flatnonzero(places(offsets))
+    inner = np.flatnonzero(places_of(offsets))
     seen_steps = np.bincount(2 * labels[inner - 1] + labels[inner], minlength=4)
 
     def model(vector: np.ndarray) -> LineCrf:

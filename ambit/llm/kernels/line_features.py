@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ambit.llm.kernels.batches import list_array, list_values, matrix_rows, offsets_of, owners
+from ambit.kernels.shapes import owners_of
+from ambit.kernels.vectors import as_lists
+from ambit.llm.kernels.batches import list_array, list_values, offsets_of
 from ambit.llm.kernels.words import WHITE_SPACE, split_words, text_bytes, translated
 
 # The kinds of bytes whose shares are features. Lower-case letters and all the rest are a further kind.
@@ -60,14 +62,14 @@ def describe_lines(texts: pa.Array) -> Lines:
     visible = sizes - by_kind[:, _KIND_OF[ord(" ")]]
 
     _, codes, word_offsets = split_words(lines)
-    line_of, n_words = owners(word_offsets), np.maximum(np.diff(word_offsets), 1)
+    line_of, n_words = owners_of(word_offsets), np.maximum(np.diff(word_offsets), 1)
     follows = np.flatnonzero(line_of[1:] == line_of[:-1])
     before, after = codes[follows].astype(np.uint32), codes[follows + 1].astype(np.uint32)
     stuttered = np.bincount(line_of[follows[before == after]], minlength=len(lines))
     repeated_words = _n_repeats(line_of, codes, len(lines))
     repeated_pairs = _n_repeats(line_of[follows], before * np.uint32(0x9E3779B1) + after, len(lines))
 
-    same_line = np.unique_all((owners(text_offsets) << 32) | pc.dictionary_encode(lines).indices.to_numpy())
+    same_line = np.unique_all((owners_of(text_offsets) << 32) | pc.dictionary_encode(lines).indices.to_numpy())
     padded = np.append(kinds, np.uint8(0))
     columns = [
         np.log1p(sizes),
@@ -90,7 +92,7 @@ def _n_repeats(line_of: np.ndarray, values: np.ndarray, n_lines: int) -> np.ndar
 def feature_lists(texts: pa.Array) -> pa.Array:
     """For each text, the list of its lines' features."""
     lines = describe_lines(texts)
-    return list_array(matrix_rows(lines.features), lines.offsets)
+    return list_array(as_lists(lines.features), lines.offsets)
 
 
 def feature_matrix(rows: pa.ChunkedArray) -> np.ndarray:

@@ -13,7 +13,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from ambit.llm.kernels.batches import matrix_rows, offsets_of, owners, run_offsets, sums
+from ambit.kernels.shapes import owners_of
+from ambit.kernels.vectors import as_lists
+from ambit.llm.kernels.batches import offsets_of, run_offsets, sums
 from ambit.llm.kernels.words import text_bytes
 
 UNIT = np.dtype("<u2")
@@ -37,7 +39,7 @@ class LogBilinear:
     def __init__(self, mass: np.ndarray, weights: np.ndarray):
         self.mass, self.weights, self.n_units = mass, weights, len(mass)
         self.class_offsets = self._classes(mass)
-        self.class_of = owners(self.class_offsets).astype(np.uint16)
+        self.class_of = owners_of(self.class_offsets).astype(np.uint16)
         self.n_nodes = self.n_units + len(self.class_offsets) - 1
         self.context_size = len(weights) - self.n_nodes - self.n_units - 1
 
@@ -114,7 +116,7 @@ class LogBilinear:
         classes = self.class_of[units][shuffled]
         by_class = np.split(shuffled[np.argsort(classes, kind="stable")], np.cumsum(np.bincount(classes))[:-1])
         padded = [np.pad(tokens, (0, -len(tokens) % GROUP), constant_values=-1) for tokens in by_class]
-        return np.concatenate(padded).reshape(-1, GROUP), owners(offsets_of([len(some) // GROUP for some in padded]))
+        return np.concatenate(padded).reshape(-1, GROUP), owners_of(offsets_of([len(some) // GROUP for some in padded]))
 
     def _rivals(self, classes: np.ndarray, n_noise: int, random: np.random.Generator) -> np.ndarray:
         """For each group, as nodes: its class, noise classes, and noise units of its class, drawn by frequency."""
@@ -179,4 +181,4 @@ def train_shard(shard: pa.Table, model: LogBilinear, seed: list[int], **options:
     units, offsets = _units(shard.sort_by("units")["units"].combine_chunks())
     weights = model.trained(units, offsets, seed=[*seed, shard["shard"][0].as_py()], **options)
     n_tokens = np.full(len(weights), len(units))
-    return pa.table({"row": np.arange(len(weights)), "n_tokens": n_tokens, "weights": matrix_rows(weights)})
+    return pa.table({"row": np.arange(len(weights)), "n_tokens": n_tokens, "weights": as_lists(weights)})

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from ambit.llm.kernels.batches import list_array, offsets_of, owners, places, portions
+from ambit.kernels.shapes import owners_of, places_of
+from ambit.llm.kernels.batches import list_array, offsets_of, portions
 from ambit.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words
 
 # An odd multiplier, by which the hash of a shingle depends on the order of its words.
@@ -48,8 +49,8 @@ def shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
     n_words = np.diff(words.offsets)
     widths = np.clip(n_words, 1, shingle_words)
     offsets = offsets_of(n_words - widths + 1)
-    texts_of = owners(offsets)
-    starts, shingles = words.offsets[texts_of] + places(offsets), np.zeros(offsets[-1], np.uint64)
+    texts_of = owners_of(offsets)
+    starts, shingles = words.offsets[texts_of] + places_of(offsets), np.zeros(offsets[-1], np.uint64)
     for width, hashes in _hashes_by_width(words, shingle_words):
         chosen = widths[texts_of] == width
         shingles[chosen] = hashes[starts[chosen]]
@@ -83,10 +84,10 @@ def postings(texts: pa.Array, wanted: Callable[[], ShingleFilter], reach: int) -
     words = split_words(texts, NOT_ALPHANUMERIC)
     starts, shingles = _search(words, wanted())
     offsets = np.searchsorted(starts, words.offsets)
-    text_starts, text_ends = words.offsets[owners(offsets)], words.offsets[owners(offsets) + 1]
+    text_starts, text_ends = words.offsets[owners_of(offsets)], words.offsets[owners_of(offsets) + 1]
     firsts = np.maximum(starts - reach, text_starts)
     around = offsets_of(np.minimum(starts + reach + 1, text_ends) - firsts)
-    context = words.vocabulary.take(words.codes[firsts[owners(around)] + places(around)]).cast(pa.binary())
+    context = words.vocabulary.take(words.codes[firsts[owners_of(around)] + places_of(around)]).cast(pa.binary())
     found = {
         "shingle": shingles,
         "place": starts - text_starts,

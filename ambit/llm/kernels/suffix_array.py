@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from ambit.kernels.graph import SCRAMBLE
-from ambit.llm.kernels.batches import list_values, offsets_of, owners, places, whole_groups
+from ambit.kernels.shapes import owners_of, places_of
+from ambit.llm.kernels.batches import list_values, offsets_of, whole_groups
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +48,7 @@ def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iter
 
         starts, common = suffix_array(symbols)
         lengths = np.searchsorted(chars_before, chars_before[starts] + min_run_chars) - starts
-        run, page = np.cumsum(common < lengths), owners(offsets)[starts]
+        run, page = np.cumsum(common < lengths), owners_of(offsets)[starts]
         votes = np.zeros(len(starts), np.int64)
         first_on_page = np.unique(run * len(pages) + page, return_index=True)[1]
         votes[first_on_page] = pages["counted"].to_numpy()[page[first_on_page]]
@@ -57,7 +58,7 @@ def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iter
         divided = pages["divided"].to_numpy()[page]
         wanted = np.flatnonzero((starts + lengths < offsets[page + 1]) & (divided | matters & (n_pages > 1)))
         wanted = wanted[np.argsort(starts[wanted])]
-        firsts = places(offsets)[starts[wanted]]
+        firsts = places_of(offsets)[starts[wanted]]
         columns = {
             "key": pages["key"].take(page[wanted]),
             "host_pages": pages["host_pages"].take(page[wanted]),
