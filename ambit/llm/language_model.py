@@ -25,6 +25,7 @@ from ambit.llm.kernels.batches import per_worker
 from ambit.llm.kernels.log_bilinear import LogBilinear, text_scores, train_shard
 from ambit.llm.kernels.word_counts import SMOOTHING, FrequentWords, encoded_texts, partial_counts
 from ambit.llm.text import map_texts
+from ambit.operators.joins import task_count
 from ambit.sources.scratch import materialize
 
 _ENCODED = (
@@ -112,7 +113,8 @@ def train(texts: DataFrame, mass: np.ndarray, n_tokens: int, training: Training)
     n_shards = math.ceil(n_tokens / training.tokens_per_shard)
     for epoch in range(training.epochs if n_tokens else 0):
         shards = texts.selectExpr(f"int(pmod(xxhash64({epoch}, doc_id, units), {n_shards})) AS shard", "units")
-        model = LogBilinear(mass, _mean_weights(shards.repartitionById(n_shards, "shard"), model, training, epoch))
+        dealt = shards.repartitionById(min(n_shards, task_count(texts.sparkSession)), "shard")
+        model = LogBilinear(mass, _mean_weights(dealt, model, training, epoch))
     return model
 
 
