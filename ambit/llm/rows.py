@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # What a decision about a document refers to. It tells texts with one id apart, and a struct matches null ids too.
-DOCUMENT_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS digest)"
+# The cast gives it the type that it has when stored, so that a join can reuse a partitioning by it.
+DOCUMENT_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, digest: bigint>)"
 
 
 def in_fold(n_folds: int, fold: int) -> str:
