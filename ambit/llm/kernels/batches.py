@@ -21,6 +21,8 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = PORT
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // n_bytes)):
             yield batch.slice(start, end - start)
+        # Workers are reused, and what Arrow keeps for later is lost to numpy in the next task.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

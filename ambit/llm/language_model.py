@@ -78,7 +78,7 @@ def score_documents(docs: DataFrame, learn_from: str = "true", training: Trainin
     n_learned, n_distinct = counts.selectExpr("coalesce(sum(n_learned), 0)", "count_if(n_learned > 0)").first()
     frequent = _frequent_words(counts, training)
     encode = partial(encoded_texts, frequent_words=per_worker(spark, partial(FrequentWords, *frequent)))
-    encoded = texts.select("doc_id", "learned", map_texts(encode, _ENCODED, portion_bytes=8 << 20).alias("text"))
+    encoded = texts.select("doc_id", "learned", map_texts(encode, _ENCODED, portion_bytes=3 << 20).alias("text"))
     encoded = materialize(encoded.selectExpr("monotonically_increasing_id() AS row", "doc_id", "learned", "text.*"))
 
     all_mass = n_learned + SMOOTHING * (n_distinct + 1)
