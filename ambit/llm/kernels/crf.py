@@ -55,7 +55,7 @@ def _normalized(values: np.ndarray) -> np.ndarray:
 
 
 def _forward(evidence: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """P(label | the lines so far), by doubling the reach of the products of the steps: log n rounds for n lines."""
+    """P(label | the lines so far), by doubling the reach of the products of the steps: log n passes for n lines."""
     place = places_of(offsets)
     steps = np.where(place > 0, np.exp(transitions)[:, :, None], 1.0)
     steps[:, 1] *= np.exp(evidence)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from xxhash import xxh64_digest
 
 from ambit.kernels.graph import component_roots
+from ambit.kernels.shapes import owners_of
 from ambit.llm.kernels.batches import run_offsets, sums, whole_groups
 
 BITS = 64
@@ -40,12 +41,13 @@ def error_budget(depth: int, max_distance: int) -> int:
     return (depth * (max_distance + 1) - 1) // BITS
 
 
-def close_pairs(keys: np.ndarray, nodes: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of keys within `max_distance` bits, one from each node of a pair, that stay within the budget.
+def connect_close(keys: np.ndarray, numbers: np.ndarray, nodes: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each of the fingerprints that `numbers` name, the lowest that close pairs within the budget connect it to.
 
     A node of the trie is a range of sorted, distinct `keys`. Each column of `nodes` is a pair: the start
     and end of one node, then those of the same or a later one. The walk is depth first over bounded
-    bundles of pairs, so its memory does not depend on how many are close.
+    bundles of pairs, so its memory does not depend on how many are close. It also gives up a pair whose
+    keys are all connected already, which spares it most of the pairs in a crowd.
     """
 
     @cache
@@ -53,14 +55,18 @@ def close_pairs(keys: np.ndarray, nodes: np.ndarray, max_distance: int) -> Itera
         bit = (keys >> np.uint64(BITS - 1 - depth)) & np.uint64(1)
         return np.cumulative_sum(bit, dtype=np.int32, include_initial=True)
 
+    roots, labels, stretch = np.arange(numbers.max() + 1), numbers, np.arange(len(keys))
     bundles = [(0, np.vstack([nodes, np.zeros_like(nodes[0])]).astype(np.int32))]
     while bundles:
         depth, pairs = bundles.pop()
+        each_connected = (stretch[pairs[0]] == stretch[pairs[1] - 1]) & (stretch[pairs[2]] == stretch[pairs[3] - 1])
+        pairs = pairs[:, ~each_connected | (labels[pairs[0]] != labels[pairs[2]])]
         # Below two single keys the tries no longer branch, so the remaining bits are compared at once.
         at_leaves = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
         a, b = pairs[0, at_leaves], pairs[2, at_leaves]
-        if (close := (a != b) & (np.bitwise_count(keys[a] ^ keys[b]) <= max_distance)).any():
-            yield a[close], b[close]
+        if (close := np.bitwise_count(keys[a] ^ keys[b]) <= max_distance).any():
+            roots = component_roots(len(roots), labels[a[close]], labels[b[close]])[roots]
+            stretch = owners_of(run_offsets(labels := roots[numbers]))
         if at_leaves.all():
             continue
         a_start, a_end, b_start, b_end, errors = pairs[:, ~at_leaves]
@@ -70,8 +76,11 @@ def close_pairs(keys: np.ndarray, nodes: np.ndarray, max_distance: int) -> Itera
         pairs = np.hstack([[*a_cuts[i : i + 2], *b_cuts[j : j + 2], errors + (i ^ j)] for i in (0, 1) for j in (0, 1)])
         exists = (pairs[0] < pairs[1]) & (pairs[2] < pairs[3]) & (pairs[0] <= pairs[2])
         pairs = pairs[:, exists & (pairs[4] <= error_budget(depth + 1, max_distance))]
+        # The pairs with the fewest errors are walked first, since they connect the most.
+        pairs = pairs[:, np.argsort(-pairs[4].astype(np.int8), kind="stable")]
         for start in range(0, pairs.shape[1], NODE_PAIRS_AT_ONCE):
             bundles.append((depth + 1, pairs[:, start : start + NODE_PAIRS_AT_ONCE]))
+    return roots
 
 
 def spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -88,8 +97,6 @@ def spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iter
         middles = ends - sums(sides, offsets)
         nodes = np.array([starts, middles, np.where(middles < ends, middles, starts), ends])
         fingerprints, numbers = np.unique(rows["fingerprint"].to_numpy()[order], return_inverse=True)
-        roots = np.arange(len(fingerprints))
-        for a, b in close_pairs(keys[order], nodes, max_distance):
-            roots = component_roots(len(roots), roots[numbers[a]], roots[numbers[b]])[roots]
+        roots = connect_close(keys[order], numbers, nodes, max_distance)
         linked = roots != np.arange(len(roots))
         yield pa.record_batch({"a": fingerprints[linked], "b": fingerprints[roots[linked]]})
