@@ -53,7 +53,7 @@ def _positions(rows: pa.Table, prefix: str = "") -> np.ndarray:
 def shortest_paths(seeds: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
     """Extend each `start`'s known distances to nodes (lon, lat) along the arcs, up to `limit`.
 
-    All starts advance together: each round relaxes the arcs out of every node that has just come closer to one.
+    All starts advance together: each step relaxes the arcs out of every node that has just come closer to one.
     """
     mentioned = np.concatenate([_positions(arcs), _positions(arcs, "next_"), _positions(seeds)])
     positions, numbers = np.unique(mentioned, return_inverse=True)

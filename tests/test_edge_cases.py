@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from ambit.plans import air_quality, edits, features, locations, readings, siting, surroundings
+from ambit.plans import air_quality, buffers, edits, features, locations, readings, siting, surroundings
 from ambit.sources.store import Store
 from ambit.streaming import maps as map_streams
 from ambit.streaming import readings as reading_streams
@@ -100,6 +100,72 @@ def test_distances_between_a_few_sensors(spark, tmp_path):
     assert_same(nearest, [(3, 1, 1, 300.0), (3, 2, 2, 300.0), (3, 3, 4, 3001.0)], 2, 1e-6)
 
 
+def test_interpolation_weighs_by_distance_but_never_by_less_than_a_metre(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        sensor_locations=along_the_equator(0, 2, 1003),
+        grid_points=along_the_equator(0, 2500, key="grid_id"),
+        pm25_readings=[reading(n, at(0), level) for n, level in enumerate((10.0, 20.0, 99.0), 1)],
+    )
+    assert_same(air_quality.pm25_idw_grid(spark, folder), [(1, at(0), 2, 12.0)], 2, 1e-6)
+    errors = [(power, START.date(), 2, 10.0, 10.0) for power in (1, 2, 3)]
+    assert_same(air_quality.idw_leave_one_out(spark, folder), errors, 2, 1e-6)
+
+
+def test_neighbourhoods_of_four_sensors_and_a_lone_one(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        sensor_locations=along_the_equator(0, 0, 400, 899, 5000),
+        pm25_readings=[reading(n, at(0), level) for n, level in enumerate((10.0, 10.0, 10.0, 10.0, 60.0), 1)],
+    )
+    assert_same(air_quality.neighbour_agreement(spark, folder), [(n, 1, 10.0, 10.0, 1.0) for n in range(1, 5)], 1)
+    spots = [*((n, 4, -2.0, "cold") for n in range(1, 5)), (5, 1, 2.0, "hot")]
+    assert_same(air_quality.pm25_hotspots(spark, folder), spots, 1)
+    roles = [(1, "border", 3), (2, "border", 3), (3, "core", 3), (4, "border", 3), (5, "noise", None)]
+    assert_same(siting.sensor_density_clusters(spark, folder), roles, 1)
+
+
+def test_a_spike_is_over_fourfold_and_a_stuck_value_lasts_four_hours(spark, tmp_path):
+    rows = [reading(1, at(hour), value) for hour, value in enumerate((99.0, 10.0, 40.0, 10.0, 40.5, 10.0))]
+    for sensor_id, last in ((2, at(4)), (3, at(4) - TICK)):
+        rows += [reading(sensor_id, instant, 7.0) for instant in (*map(at, (0, 0.5, 1, 2, 3)), last)]
+    faults = readings.reading_faults(spark, write_tables(tmp_path, pm25_readings=rows))
+    assert_same(faults, [(1, "spike", at(4), at(4), 40.5, 1), (2, "stuck", at(0), at(4), 7.0, 6)], 3)
+
+
+def test_each_delivered_line_gets_the_first_verdict_that_applies(spark, tmp_path):
+    verdicts = {
+        "1,180,85": "ok",
+        " ": "blank",
+        "1,,3,4": "field_count",
+        "x,,3": "missing_value",
+        "1.0,200,3": "bad_number",
+        "1,180,85.001": "out_of_range",
+        '"1", 1.8e2 ,85\r': "repeated_row",
+        "1,0,0": "key_conflict",
+    }
+    texts = enumerate(["sensor_id,lon,lat", *verdicts], 1)
+    lines = [{"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": text} for n, text in texts]
+    folder = write_tables(tmp_path, location_lines=lines)
+    expected = [("a.csv", verdict, 1, n) for n, verdict in enumerate(verdicts.values(), 2)]
+    assert_same(locations.location_constraint_report(spark, folder), expected, 2)
+    assert_same(locations.location_csv_import(spark, folder), [(1, 180.0, 85.0, "a.csv", 2)], 1)
+
+
+def test_two_location_sets_and_their_buffers_on_the_equator(spark, tmp_path):
+    first, second = along_the_equator(0, 0), along_the_equator(0, 1, 0)
+    folder = write_tables(tmp_path, sensor_locations=first, extra_locations=second)
+    outcomes = locations.location_upsert(spark, folder).select("sensor_id", "outcome")
+    assert_same(outcomes, [(1, "unchanged"), (2, "moved"), (3, "inserted")], 1)
+    assert_same(locations.location_sets_union(spark, folder), [(1, 0, 0), (2, 0, 0), (2, METRE, 0), (3, 0, 0)], 3)
+    assert_same(locations.location_key_report(spark, folder), [(2, 2)], 1)
+    # A degree along the equator has 111,319.4908 metres, and one across it 110,574.2758.
+    for job, across in ((buffers.planar_buffers, 111_319.4908), (buffers.geodesic_buffers, 110_574.2758)):
+        corners = job(spark, folder).where("sensor_id = 1 AND buffer_size = 100 AND vertex_no IN (0, 8)")
+        expected = [(0, 100 / 111_319.4908, 0.0), (8, 0.0, 100 / across)]
+        assert_same(corners.select("vertex_no", "vertex_lon", "vertex_lat"), expected, 1, 1e-11)
+
+
 @pytest.mark.parametrize("width", [4, 1])
 def test_thin_green_strips_count_wherever_the_sensor_stands(spark, tmp_path, width):
     def in_degrees(x, y):
