@@ -13,11 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ambit.functions.sql import aggregate, derive
-from ambit.llm.kernels.main_text import main_texts, token_streams
+from ambit.llm.kernels.main_text import drafts, main_texts, token_streams
 from ambit.llm.kernels.suffix_array import repeated_runs
-from ambit.llm.text import url_host
+from ambit.llm.text import map_texts, url_host
 from ambit.operators.joins import balanced_join, task_count
-from ambit.sources.scratch import materialize
+from ambit.sources.scratch import materialize, materialize_only
 
 # A shard fits in memory, and is also small enough for every task to get several.
 TOKENS_PER_SHARD = 100_000
@@ -26,6 +26,7 @@ SHARDS_PER_TASK = 2
 _PAGE_KEY = "struct(bigint(page_id) AS page_id, xxhash64(url, html) AS digest)"
 _KEY_FIELD = "key struct<page_id bigint, digest bigint>"
 _STREAMS = f"{_KEY_FIELD}, host long, content long, tokens array<long>, sizes array<int>, in_question array<boolean>"
+_DRAFT = "blocks array<string>, linked array<int>, regions array<struct<role string, start int, stop int>>"
 _RUNS = f"{_KEY_FIELD}, host_pages long, first long, end long, n_pages long, vote long, matters boolean, digest long"
 
 
@@ -52,8 +53,11 @@ def extract_main_text(
     if min_run_chars < 1:
         raise ValueError("min_run_chars must be at least 1")
     keyed = pages.selectExpr(f"{_PAGE_KEY} AS key", "url", "html")
-    repeats = materialize(host_repeats(keyed, min_run_chars, shard_tokens))
-    informed = balanced_join(keyed, repeats, ["key"], "left").select("key.page_id", "url", "html", "host_pages", "runs")
+    repeats = materialize_only(partial(host_repeats, keyed, min_run_chars, shard_tokens))
+    # Pages are parsed again rather than stored, and before the join, so that it never moves markup or furniture.
+    drafted = keyed.select("key", "url", map_texts(drafts, _DRAFT, "html").alias("draft"))
+    joined = balanced_join(drafted, repeats, ["key"], "left")
+    informed = joined.select("key.page_id", "url", "draft", "host_pages", "runs")
     extract = partial(main_texts, template_share=template_share, min_template_pages=min_template_pages)
     return informed.mapInArrow(extract, "page_id bigint, url string, text string")
 

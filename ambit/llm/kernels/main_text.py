@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, batched, compress
+from itertools import accumulate, batched, compress, repeat
+from typing import NamedTuple
 
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -12,6 +14,9 @@ from ambit.llm.kernels.batches import portions
 from ambit.llm.kernels.markup import Page, PageParser
 from ambit.llm.kernels.words import decoded
 
+_REGION = pa.struct({"role": pa.string(), "start": pa.int32(), "stop": pa.int32()})
+_DRAFT = pa.struct({"blocks": pa.list_(pa.string()), "linked": pa.list_(pa.int32()), "regions": pa.list_(_REGION)})
+
 
 def _outermost(regions: Iterable[range]) -> list[range]:
     """Those of some elements that lie in no other, so that deep nesting costs no more than the page is long."""
@@ -32,7 +37,7 @@ def _totals(values: Iterable[float]) -> Callable[[range], float]:
     return lambda region: before[region.stop] - before[region.start]
 
 
-def candidates(page: Page) -> tuple[list[int], bool]:
+def candidates(page: Page) -> tuple[set[int], bool]:
     """The numbers of the blocks that the markup leaves in question, and whether it marks them as the article."""
     regions, whole = page.regions, range(len(page.blocks))
     titles, marked = _blocks_in(regions["title"]), _blocks_in(regions["article"] + regions["main"])
@@ -48,39 +53,60 @@ def candidates(page: Page) -> tuple[list[int], bool]:
         if scopes := [scope for region in _outermost(regions[role]) if (scope := set(region) - furniture)]:
             # Beside an article with the page's title, further articles are teasers or comments.
             titled = [scope for scope in scopes if scope & titles]
-            return sorted(set().union(*(titled or [*scopes, titles - furniture]))), role == "article"
-    return [number for number in whole if number not in furniture], False
+            return set().union(*(titled or [*scopes, titles - furniture])), role == "article"
+    return set(whole) - furniture, False
+
+
+class Draft(NamedTuple):
+    """What is left to decide of a page: its `blocks`, of which those not in question are empty.
+
+    If the markup names no article, `linked` and the `regions` (role, start, stop) help to find it.
+    """
+
+    blocks: list[str]
+    linked: list[int] | None
+    regions: list[dict] | None
+
+
+def draft_of(page: Page) -> Draft:
+    numbers, is_marked = candidates(page)
+    blocks = [block if number in numbers else "" for number, block in enumerate(page.blocks)]
+    if is_marked:
+        return Draft(blocks, None, None)
+    spans = ((role, region) for role in ("title", "container", "content") for region in page.regions[role])
+    return Draft(blocks, page.linked, [{"role": role, "start": span.start, "stop": span.stop} for role, span in spans])
 
 
-def article_blocks(page: Page, n_pages: list[int], template_pages: float) -> list[int]:
-    """The numbers of the blocks to keep, where `n_pages` says on how many distinct pages each block's run occurs.
+def article_blocks(page: Draft, n_pages: list[int], template_pages: float) -> list[str]:
+    """The blocks to keep, where `n_pages` says on how many distinct pages each block's run occurs.
 
     A block is repeated if it is on more pages than the bulk of the page's own text, so that a page is not
     lost to its near copies. Repeated blocks go if they are on at least `template_pages`. Where the markup
     names no article, lists of links and repeated blocks also go from around the unique text.
     """
-    numbers, is_marked = candidates(page)
-    own_share = [0.0] * len(page.blocks)
-    for number in numbers:
-        own_share[number] = (len(page.blocks[number]) - page.linked[number]) / n_pages[number]
+    numbers = [number for number, block in enumerate(page.blocks) if block]
+    weighed = zip(page.blocks, page.linked or repeat(0), n_pages)
+    own_share = [max(len(block) - linked, 0) / n for block, linked, n in weighed]
     by_rarity, half = sorted(numbers, key=n_pages.__getitem__), sum(own_share) / 2
     reached = zip(by_rarity, accumulate(own_share[number] for number in by_rarity))
     n_copies = next((n_pages[number] for number, total in reached if total >= half), 1)
 
-    if not is_marked:
+    if page.regions is not None:
         unique = [n for n in numbers if n_pages[n] <= n_copies and 2 * page.linked[n] <= len(page.blocks[n])]
         container = _container(page, own_share, set(unique))
         unique = [number for number in unique if number in container]
         numbers = [number for number in numbers if unique and unique[0] <= number <= unique[-1]]
-    return [number for number in numbers if n_pages[number] <= n_copies or n_pages[number] < template_pages]
+    return [page.blocks[n] for n in numbers if n_pages[n] <= n_copies or n_pages[n] < template_pages]
 
 
-def _container(page: Page, own_share: list[float], unique: set[int]) -> range:
+def _container(page: Draft, own_share: list[float], unique: set[int]) -> range:
     """The smallest element with the page's title and, after it, a third of the page's own text.
 
     Without a title, it is the smallest that is named as content and has several blocks and most of that text.
     """
-    whole, own_text, regions = range(len(page.blocks)), _totals(own_share), page.regions
+    whole, own_text, regions = range(len(page.blocks)), _totals(own_share), defaultdict(list)
+    for region in page.regions:
+        regions[region["role"]].append(range(region["start"], region["stop"]))
     if title := next((title for title in regions["title"] if title.start in unique), None):
         around = (region for region in regions["container"] + regions["content"] if title.start in region)
         fitting = (region for region in around if 3 * own_text(range(title.stop, region.stop)) > own_text(whole))
@@ -102,7 +128,7 @@ def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             page = parser.parse(html)
             tokens.append([xxh3_64_intdigest(block.encode(), host) >> 1 for block in page.blocks])
             sizes.append(list(map(len, page.blocks)))
-            numbers = set(candidates(page)[0])
+            numbers, _ = candidates(page)
             in_question.append([number in numbers for number in range(len(page.blocks))])
             contents.append(hash(tuple(compress(tokens[-1], in_question[-1]))))
         yield pa.record_batch(
@@ -117,18 +143,22 @@ def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def drafts(html: pa.Array) -> pa.Array:
+    parser = PageParser()
+    return pa.array([draft_of(parser.parse(source))._asdict() for source in decoded(html)], _DRAFT)
+
+
 def main_texts(
     batches: Iterator[pa.RecordBatch], template_share: float, min_template_pages: int
 ) -> Iterator[pa.RecordBatch]:
-    """page_id, url and `text` for rows (page_id, url, html, host_pages, runs), the last two null without repeats."""
-    parser = PageParser()
-    for rows in portions(batches, "html"):
+    """page_id, url and `text` for rows (page_id, url, draft, host_pages, runs), the last two null without repeats."""
+    for rows in batches:
         texts = []
-        for html, host_pages, runs in zip(decoded(rows["html"]), rows["host_pages"].to_pylist(), rows["runs"]):
-            page = parser.parse(html)
+        for draft, host_pages, runs in zip(rows["draft"], rows["host_pages"].to_pylist(), rows["runs"]):
+            page = Draft(**draft.as_py())
             n_pages = [1] * len(page.blocks)
             for first, end, n in batched(runs.as_py() or (), 3):
                 n_pages[first:end] = [max(n, known) for known in n_pages[first:end]]
-            kept = article_blocks(page, n_pages, max(min_template_pages, template_share * (host_pages or 0)))
-            texts.append("\n\n".join(page.blocks[number] for number in kept))
+            template_pages = max(min_template_pages, template_share * (host_pages or 0))
+            texts.append("\n\n".join(article_blocks(page, n_pages, template_pages)))
         yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

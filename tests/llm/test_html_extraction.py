@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ambit.llm import queries
 from ambit.llm.html_extraction import extract_main_text
-from ambit.llm.kernels.main_text import article_blocks
+from ambit.llm.kernels.main_text import article_blocks, draft_of
 from ambit.llm.kernels.markup import PageParser
 from ambit.llm.kernels.suffix_array import suffix_array
 from ambit.sources.tables import small_table
@@ -21,8 +21,8 @@ def pages(spark, rows):
 
 
 def by_markup_alone(source):
-    page = PageParser().parse(source)
-    return [page.blocks[number] for number in article_blocks(page, [1] * len(page.blocks), 5)]
+    page = draft_of(PageParser().parse(source))
+    return article_blocks(page, [1] * len(page.blocks), 5)
 
 
 @given(st.lists(st.integers(0, 2), max_size=40))
@@ -68,8 +68,8 @@ def test_markup(source, blocks):
     assert by_markup_alone(source) == blocks
 
 
-@pytest.mark.parametrize("shard_tokens", [100_000, 20])
-def test_runs_that_a_host_repeats_go_even_without_telling_markup(spark, shard_tokens):
+@pytest.mark.parametrize("divided", [False, True])
+def test_runs_that_a_host_repeats_go_even_without_telling_markup(spark, limits, divided):
     menu, notice, quote = "<p>Home<p>World<p>Sport<p>Culture<p>Weather<p>Travel", prose(100, 80), prose(101, 12)
     rows, expected = [], {}
     for n in range(12):
@@ -84,7 +84,11 @@ def test_runs_that_a_host_repeats_go_even_without_telling_markup(spark, shard_to
     for n, url in [(20, "http://other.test/"), (21, None), (22, "nowhere")]:
         rows.append((n, url, f"<p>{notice}<p>{n}"))
         expected[n] = f"{notice}\n\n{n}"
-    found = extract_main_text(pages(spark, rows), shard_tokens=shard_tokens)
+    # Beside so long a page of another host, all the pages above are a small share of the work and stay together.
+    rows.append((30, "http://long.test/", "<p>word" * 5000))
+    expected[30] = "\n\n".join(["word"] * 5000)
+    with limits(broadcastBytes=0 if divided else 10**8):
+        found = extract_main_text(pages(spark, rows), shard_tokens=20 if divided else 100_000)
     assert dict(found.select("page_id", "text").collect()) == expected
 
 
