@@ -20,7 +20,7 @@ from ambit.sources import store as stored
 from ambit.sources.database import Database, read_feature_table
 from ambit.sources.location_csv import read_location_csv
 from ambit.sources.result_csv import merge_run_folders, read_result_csv, write_run_folder
-from ambit.sources.scratch import materialize, scratch_scope
+from ambit.sources.scratch import materialize, materialize_only, scratch_scope
 from ambit.sources.store import Store
 from ambit.sources.tables import read_checked_table, read_layers, read_table, small_table
 from tests.support import odd_rows, shapes
@@ -160,6 +160,16 @@ def test_scratch_space_is_released_with_its_scope_and_no_sooner(spark):
     assert not inside.exists() and outside.count() == 3
 
 
+def test_only_the_result_of_a_step_is_kept(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch_scope():
+        steps = []
+        result = materialize_only(lambda: steps.append(materialize(spark.range(3))) or steps[0])
+        kept, dropped = (Path(table.inputFiles()[0].removeprefix("file://")) for table in (result, steps[0]))
+        assert kept.is_relative_to(folder) and result.count() == 3 and not dropped.exists()
+    assert not kept.exists()
+
+
 def test_wrong_input_schema_is_reported(spark, tmp_path):
     spark.range(1).selectExpr("string(id) AS sensor_id").write.parquet(str(tmp_path / "pm25_readings.parquet"))
     with pytest.raises(ValueError, match="sensor_id is string, not bigint; observed_at is absent"):
