@@ -25,9 +25,14 @@ class Files:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def state(self, path: str) -> list:
-        """The full path, size and time of change of a file or folder, by which to tell whether it is still the same."""
-        status = self._fs.getFileStatus(self._path(path))
-        return [status.getPath().toString(), self.size(path), status.getModificationTime()]
+        """A few facts that change when a file or folder is rewritten or added to.
+
+        They are the number and size of its files, and the name and time of the first. Object stores keep
+        no time for a folder itself.
+        """
+        summary, files = self._fs.getContentSummary(self._path(path)), self._fs.listFiles(self._path(path), True)
+        first = [(file := files.next()).getPath().toString(), file.getModificationTime()] if files.hasNext() else []
+        return [summary.getFileCount(), summary.getLength(), *first]
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """Full paths below `folder` that match `pattern`, sorted."""

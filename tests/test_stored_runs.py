@@ -29,6 +29,15 @@ def test_a_run_is_never_merged_with_the_kinds_of_an_earlier_one(spark, data_dir,
     assert store.version("point_geographic_features") == store.version("line_geographic_features") == 2
 
 
+def test_a_run_on_changed_files_is_another_run(spark, tmp_path):
+    sensors, folder = spark.range(3).toDF("sensor_id"), str(tmp_path)
+    runs = []
+    for mode in ("append", "ignore", "append", "overwrite"):
+        sensors.write.mode(mode).parquet(f"{folder}/sensor_locations.parquet")
+        runs.append(str(context.planar_run(spark, folder)))
+    assert runs[0] == runs[1] and len(set(runs)) == 3
+
+
 def test_refreshes_follow_the_stored_context_and_write_only_the_sensors_concerned(spark, data_dir, world, tmp_path):
     store, first_set = Store(spark, str(tmp_path)), world.locations()
     incoming = world.locations("extra_locations")
