@@ -14,6 +14,9 @@ from ambit.llm.kernels.batches import portions
 from ambit.llm.kernels.markup import Page, PageParser
 from ambit.llm.kernels.words import decoded
 
+# Any page may have a line or two of its own outside the article, which must not outweigh a very short one.
+STRAY_CHARS = 200
+
 _REGION = pa.struct({"role": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _DRAFT = pa.struct({"blocks": pa.list_(pa.string()), "linked": pa.list_(pa.int32()), "regions": pa.list_(_REGION)})
 
@@ -82,7 +85,7 @@ def article_blocks(page: Draft, n_pages: list[int], template_pages: float) -> li
 
     A block is repeated if it is on more pages than the bulk of the page's own text, so that a page is not
     lost to its near copies. Repeated blocks go if they are on at least `template_pages`. Where the markup
-    names no article, lists of links and repeated blocks also go from around the unique text.
+    names no article, it reaches from the first to the last of the `_certain_blocks`.
     """
     numbers = [number for number, block in enumerate(page.blocks) if block]
     weighed = zip(page.blocks, page.linked or repeat(0), n_pages)
@@ -91,28 +94,33 @@ def article_blocks(page: Draft, n_pages: list[int], template_pages: float) -> li
     reached = zip(by_rarity, accumulate(own_share[number] for number in by_rarity))
     n_copies = next((n_pages[number] for number, total in reached if total >= half), 1)
 
+    numbers = [number for number in numbers if n_pages[number] <= n_copies or n_pages[number] < template_pages]
     if page.regions is not None:
-        unique = [n for n in numbers if n_pages[n] <= n_copies and 2 * page.linked[n] <= len(page.blocks[n])]
-        container = _container(page, own_share, set(unique))
-        unique = [number for number in unique if number in container]
-        numbers = [number for number in numbers if unique and unique[0] <= number <= unique[-1]]
-    return [page.blocks[n] for n in numbers if n_pages[n] <= n_copies or n_pages[n] < template_pages]
+        prose = {n: max(n_pages[n], n_copies) for n in numbers if 2 * page.linked[n] <= len(page.blocks[n])}
+        ends = _certain_blocks(page, own_share, prose, n_copies)
+        numbers = [number for number in numbers if ends and ends[0] <= number <= ends[-1]]
+    return [page.blocks[number] for number in numbers]
 
 
-def _container(page: Draft, own_share: list[float], unique: set[int]) -> range:
-    """The smallest element with the page's title and, after it, a third of the page's own text.
+def _certain_blocks(page: Draft, own_share: list[float], prose: dict[int, int], n_copies: int) -> list[int]:
+    """Blocks that surely belong to the article, out of the `prose` ones, which come with their numbers of pages.
 
-    Without a title, it is the smallest that is named as content and has several blocks and most of that text.
+    The article lies in the smallest element that has the page's rarest title and, after it, a third of
+    its own text; without a title, in the smallest that is named as content and has most of that text. An
+    element that opens with the title is the article itself. In any other, only the unique blocks are sure.
     """
     whole, own_text, regions = range(len(page.blocks)), _totals(own_share), defaultdict(list)
     for region in page.regions:
         regions[region["role"]].append(range(region["start"], region["stop"]))
-    if title := next((title for title in regions["title"] if title.start in unique), None):
+    if title := min((t for t in regions["title"] if t.start in prose), key=lambda t: prose[t.start], default=None):
         around = (region for region in regions["container"] + regions["content"] if title.start in region)
-        fitting = (region for region in around if 3 * own_text(range(title.stop, region.stop)) > own_text(whole))
+        needed = max(own_text(whole) - STRAY_CHARS, 0) / 3
+        fitting = (region for region in around if own_text(range(title.stop, region.stop)) > needed)
     else:
         fitting = (region for region in regions["content"] if region[1:] and 2 * own_text(region) > own_text(whole))
-    return min(fitting, key=len, default=whole)
+    element = min(fitting, key=len, default=whole)
+    is_article = title and element.start == title.start and element != whole
+    return [number for number, n in prose.items() if number in element and (is_article or n == n_copies)]
 
 
 def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,6 +92,26 @@ def test_runs_that_a_host_repeats_go_even_without_telling_markup(spark, limits,
     assert dict(found.select("page_id", "text").collect()) == expected
 
 
+@pytest.mark.parametrize("names", ["menu post sidebar comments footer", "x1 x2 x3 x4 x5"])
+def test_real_texts_come_back_from_pages_of_plain_divisions(spark, corpus, names):
+    rows, expected = [], {}
+    for n, doc in enumerate(corpus("documents")[:200]):
+        lines = [" ".join(line.split()) for line in doc["text"].split("\n") if line.strip()]
+        blocks, host = [lines[0][:60].strip(), *lines], n % 8
+        parts = (
+            "".join(f"<div><a href=/>{word}</a></div>" for word in prose(host, 6).split()),
+            f"<h1>{html.escape(blocks[0])}</h1>" + "".join(f"<div>{html.escape(line)}</div>" for line in lines),
+            f"<div>{prose(100 + host, 40)}</div><div>{prose(200 + n % 50, 12)}</div>",
+            "".join(f"<div>{prose(1000 + 3 * n + k, 8)}</div>" for k in range(n % 3)),
+            prose(300 + host, 30),
+        )
+        source = "".join(f"<div class={name}>{part}</div>" for name, part in zip(names.split(), parts))
+        rows.append((n, f"http://site{host}.test/{n}", f"<div>{source}</div>"))
+        expected[n] = "\n\n".join(blocks)
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert np.mean([row.text == expected[row.page_id] for row in found]) >= 0.97
+
+
 def test_odd_rows_and_no_pages(spark):
     text, url = prose(1, 30), "http://a.test/"
     rows = [(None, url, f"<p>{text}")] * 6 + [(None, url, "<p>other"), (1, url, None), (1, url, "")]
