@@ -1,7 +1,8 @@
 """The main text of web pages: what is left when markup and the host's own repetitions are taken away.
 
-A page is a stream of tokens, one for each block of text. The streams of a host are concatenated, and a
-suffix array finds the long runs that distinct pages share. Only hashes take part in that, never text.
+A page is a stream of tokens, one for each sentence, heading or menu item. The streams of a host are
+concatenated, and a suffix array finds the long runs that distinct pages share, wherever in a paragraph they
+start or end. Only hashes take part in that, never text.
 A host too large for one array is divided into shards, and Spark adds up their counts, so the result is
 the same as that of a single array.
 """
@@ -27,7 +28,7 @@ _PAGE_KEY = "struct(bigint(page_id) AS page_id, xxhash64(url, html) AS digest)"
 _KEY_FIELD = "key struct<page_id bigint, digest bigint>"
 _STREAMS = f"{_KEY_FIELD}, host long, content long, tokens array<long>, sizes array<int>, in_question array<boolean>"
 _DRAFT = "blocks array<string>, linked array<int>, regions array<struct<role string, start int, stop int>>"
-_RUNS = f"{_KEY_FIELD}, host_pages long, first long, end long, n_pages long, vote long, matters boolean, digest long"
+_RUNS = f"{_KEY_FIELD}, host_pages long, first long, end long, n_pages long, vote long, digest long"
 
 
 def extract_main_text(
@@ -44,7 +45,8 @@ def extract_main_text(
     headers, footers, sidebars, notices, adverts, forms or comments are left out. So are runs of at least
     `min_run_chars` characters that other pages of the host repeat: around the unique text of a page if
     any other page has them, and within an article if they belong to the host's template, that is, to
-    `template_share` of its pages and at least `min_template_pages`. A tie with a limit reaches it.
+    `template_share` of its pages and at least `min_template_pages`. The rest of a paragraph that holds such
+    a run stays. A tie with a limit reaches it.
 
     Pages with the same content count as one, so copies and repeated rows all keep their text. Null or
     empty HTML gives an empty text. A page whose URL is null or has no host is judged by its markup alone.
@@ -65,7 +67,8 @@ def extract_main_text(
 def host_repeats(pages: DataFrame, min_run_chars: int, shard_tokens: int) -> DataFrame:
     """For each page (key, url, html) with repeats: the distinct pages of its host, `host_pages`, and its `runs`.
 
-    Each three numbers of `runs` are a first block, the block after the last, and how many distinct pages have the run.
+    Each three numbers of `runs` are a first phrase, the one after the last, and on how many distinct pages they occur.
+    Only the phrases that the markup leaves in question are numbered.
     """
     hosted = derive(pages, name=url_host("url")).where("name != ''").selectExpr("key", "xxhash64(name) AS host", "html")
     shards = _sharded(materialize(hosted.mapInArrow(token_streams, _STREAMS)), shard_tokens)
@@ -74,8 +77,23 @@ def host_repeats(pages: DataFrame, min_run_chars: int, shard_tokens: int) -> Dat
 
     divided = runs.where("digest IS NOT NULL").drop("n_pages")
     totals = materialize(aggregate(divided, ["digest"], n_pages="sum(vote)").where("n_pages > 1"))
-    repeated = runs.where("digest IS NULL").unionByName(balanced_join(divided.where("matters"), totals, ["digest"]))
-    return aggregate(repeated, ["key", "host_pages"], runs="flatten(collect_list(array(first, end, n_pages)))")
+    added_up = balanced_join(divided.where("first < end"), totals, ["digest"])
+    return _merged(runs.where("digest IS NULL").unionByName(added_up))
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """Gather each page's runs, and join those that touch and are on equally many pages. None lies within another."""
+
+    def apart(earlier: str, later: str) -> str:
+        return f"({earlier}.n_pages = {later}.n_pages AND {earlier}.end >= {later}.first) IS NOT TRUE"
+
+    pages = derive(
+        aggregate(runs, ["key", "host_pages"], ordered="sort_array(collect_list(struct(n_pages, first, end)))"),
+        opening=f"filter(ordered, (run, i) -> {apart('get(ordered, i - 1)', 'run')})",
+        closing=f"filter(ordered, (run, i) -> {apart('run', 'get(ordered, i + 1)')})",
+        runs="flatten(zip_with(opening, closing, (a, b) -> array(a.first, b.end, a.n_pages)))",
+    )
+    return pages.select("key", "host_pages", "runs")
 
 
 def _sharded(streams: DataFrame, shard_tokens: int) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Which blocks of a page are its article, given its markup and how often its host repeats each block."""
+"""Which text of a page is its article, given its markup and how often its host repeats each phrase."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, batched, compress, repeat
+from itertools import accumulate, batched, chain, compress, repeat
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,11 +18,20 @@ from ambit.llm.kernels.words import decoded
 
 # Any page may have a line or two of its own outside the article, which must not outweigh a very short one.
 STRAY_CHARS = 200
+# What ends a sentence, or an item of a list that is written in one line.
+PHRASE_ENDS = (". ", "! ", "? ", "| ", "· ", "• ", "。", "！", "？")
 
 _REGION = pa.struct({"role": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 _DRAFT = pa.struct({"blocks": pa.list_(pa.string()), "linked": pa.list_(pa.int32()), "regions": pa.list_(_REGION)})
 
 
+def phrases(block: str) -> list[str]:
+    """The sentences and list items that add up to a block, which holds no line feed."""
+    for end in PHRASE_ENDS:
+        block = block.replace(end, f"{end}\n")
+    return list(filter(None, block.split("\n")))
+
+
 def _outermost(regions: Iterable[range]) -> list[range]:
     """Those of some elements that lie in no other, so that deep nesting costs no more than the page is long."""
     outer = []
@@ -80,26 +91,46 @@ def draft_of(page: Page) -> Draft:
     return Draft(blocks, page.linked, [{"role": role, "start": span.start, "stop": span.stop} for role, span in spans])
 
 
-def article_blocks(page: Draft, n_pages: list[int], template_pages: float) -> list[str]:
-    """The blocks to keep, where `n_pages` says on how many distinct pages each block's run occurs.
+def article_blocks(page: Draft, runs: Iterable[tuple[int, int, int]], template_pages: float) -> list[str]:
+    """The text to keep, where each of the `runs` (first, end, n) says that those phrases occur on n distinct pages.
 
-    A block is repeated if it is on more pages than the bulk of the page's own text, so that a page is not
-    lost to its near copies. Repeated blocks go if they are on at least `template_pages`. Where the markup
-    names no article, it reaches from the first to the last of the `_certain_blocks`.
+    A phrase is repeated if it is on more pages than the bulk of the page's own text, so that a page is not
+    lost to its near copies. Repeated phrases are cut out if they are on at least `template_pages`. Where the
+    markup names no article, it reaches from the first to the last of the `_certain_blocks`. For that, a
+    block is as rare as its rarest phrase, unless most of it was cut out.
     """
-    numbers = [number for number, block in enumerate(page.blocks) if block]
-    weighed = zip(page.blocks, page.linked or repeat(0), n_pages)
-    own_share = [max(len(block) - linked, 0) / n for block, linked, n in weighed]
-    by_rarity, half = sorted(numbers, key=n_pages.__getitem__), sum(own_share) / 2
-    reached = zip(by_rarity, accumulate(own_share[number] for number in by_rarity))
-    n_copies = next((n_pages[number] for number, total in reached if total >= half), 1)
-
-    numbers = [number for number in numbers if n_pages[number] <= n_copies or n_pages[number] < template_pages]
+    counted = _counted_phrases(page.blocks, runs)
+    own = [
+        [(n, len(phrase) * (1 - linked / len(block)) / n) for phrase, n in parts]
+        for parts, block, linked in zip(counted, page.blocks, page.linked or repeat(0))
+    ]
+    n_copies = _weighted_median(chain.from_iterable(own))
+    kept = ["".join(phrase for phrase, n in parts if n <= n_copies or n < template_pages).strip() for parts in counted]
     if page.regions is not None:
-        prose = {n: max(n_pages[n], n_copies) for n in numbers if 2 * page.linked[n] <= len(page.blocks[n])}
-        ends = _certain_blocks(page, own_share, prose, n_copies)
-        numbers = [number for number in numbers if ends and ends[0] <= number <= ends[-1]]
-    return [page.blocks[number] for number in numbers]
+        prose = {}
+        for number, (text, block, linked) in enumerate(zip(kept, page.blocks, page.linked)):
+            if text and 2 * linked <= len(block):
+                pick = min if 2 * len(text) >= len(block) else max
+                prose[number] = max(pick(n for _, n in counted[number]), n_copies)
+        ends = _certain_blocks(page, [sum(share for _, share in parts) for parts in own], prose, n_copies)
+        kept = kept[ends[0] : ends[-1] + 1] if ends else []
+    return list(filter(None, kept))
+
+
+def _counted_phrases(blocks: list[str], runs: Iterable[tuple[int, int, int]]) -> list[list[tuple[str, int]]]:
+    """The phrases of each block, each with the most pages that have a run over it."""
+    divided = list(map(phrases, blocks))
+    n_pages = [1] * sum(map(len, divided))
+    for first, end, n in sorted(runs, key=itemgetter(2)):
+        n_pages[first:end] = [n] * (end - first)
+    in_order = iter(n_pages)
+    return [list(zip(parts, in_order)) for parts in divided]
+
+
+def _weighted_median(weighed: Iterable[tuple[int, float]]) -> int:
+    ordered = sorted(weighed, key=itemgetter(0))
+    totals = list(accumulate(map(itemgetter(1), ordered)))
+    return ordered[bisect_left(totals, totals[-1] / 2)][0] if ordered else 1
 
 
 def _certain_blocks(page: Draft, own_share: list[float], prose: dict[int, int], n_copies: int) -> list[int]:
@@ -124,20 +155,21 @@ def _certain_blocks(page: Draft, own_share: list[float], prose: dict[int, int],
 
 
 def token_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the `html` of rows (key, host, html) by one token and size for each block, and a digest of its content.
+    """Replace the `html` of rows (key, host, html) by a token and size for each phrase, and a digest of its content.
 
     Tokens are hashes seeded with the host's, so that pages of different hosts have none in common.
-    `in_question` marks the `candidates`, which make up the content.
+    `in_question` marks the phrases of the `candidates`, which make up the content.
     """
     parser = PageParser()
     for rows in portions(batches, "html"):
         contents, tokens, sizes, in_question = [], [], [], []
         for host, html in zip(rows["host"].to_numpy().view("uint64").tolist(), decoded(rows["html"])):
             page = parser.parse(html)
-            tokens.append([xxh3_64_intdigest(block.encode(), host) >> 1 for block in page.blocks])
-            sizes.append(list(map(len, page.blocks)))
-            numbers, _ = candidates(page)
-            in_question.append([number in numbers for number in range(len(page.blocks))])
+            divided, (numbers, _) = list(map(phrases, page.blocks)), candidates(page)
+            stream = list(map(str.strip, chain.from_iterable(divided)))
+            tokens.append([xxh3_64_intdigest(phrase.encode(), host) >> 1 for phrase in stream])
+            sizes.append(list(map(len, stream)))
+            in_question.append([number in numbers for number, parts in enumerate(divided) for _ in parts])
             contents.append(hash(tuple(compress(tokens[-1], in_question[-1]))))
         yield pa.record_batch(
             {
@@ -163,10 +195,7 @@ def main_texts(
     for rows in batches:
         texts = []
         for draft, host_pages, runs in zip(rows["draft"], rows["host_pages"].to_pylist(), rows["runs"]):
-            page = Draft(**draft.as_py())
-            n_pages = [1] * len(page.blocks)
-            for first, end, n in batched(runs.as_py() or (), 3):
-                n_pages[first:end] = [max(n, known) for known in n_pages[first:end]]
             template_pages = max(min_template_pages, template_share * (host_pages or 0))
-            texts.append("\n\n".join(article_blocks(page, n_pages, template_pages)))
+            blocks = article_blocks(Draft(**draft.as_py()), batched(runs.as_py() or (), 3), template_pages)
+            texts.append("\n\n".join(blocks))
         yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from ambit.kernels.graph import SCRAMBLE
-from ambit.kernels.shapes import owners_of, places_of
+from ambit.kernels.shapes import owners_of
 from ambit.llm.kernels.batches import list_values, offsets_of, whole_groups
 
 
@@ -29,13 +29,12 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iterator[pa.RecordBatch]:
-    """From each token of each page, the shortest run of `min_run_chars`, if other pages may have it too.
+    """The `_shortest_runs` of each page that other pages may have too.
 
-    The rows are token streams with `shard`, `host_pages`, `counted` and `divided`, sorted by shard.
-    Suffixes that begin with the same run are neighbours in the suffix array. `n_pages` is the number of
-    counted pages among them, and `vote` is 1 for one occurrence on each such page. A run `matters` if it
-    covers a block in question. If the host is divided over several shards, all its runs are reported, so
-    that Spark can add up the votes by `digest`.
+    The rows are token streams with `shard`, `host_pages`, `counted` and `divided`, sorted by shard. A run
+    reaches from `first` to `end`, which number only the page's tokens in question. `n_pages` is the number of
+    counted pages that have it, and `vote` is 1 for one occurrence on each such page. If the host is divided
+    over several shards, all its runs are reported, so that Spark can add up the votes by `digest`.
     """
     for pages in whole_groups(batches, "shard"):
         tokens, offsets = list_values(pages["tokens"])
@@ -46,32 +45,50 @@ def repeated_runs(batches: Iterator[pa.RecordBatch], min_run_chars: int) -> Iter
         )
         offsets = offsets + np.arange(len(offsets))
 
-        starts, common = suffix_array(symbols)
-        lengths = np.searchsorted(chars_before, chars_before[starts] + min_run_chars) - starts
-        run, page = np.cumsum(common < lengths), owners_of(offsets)[starts]
-        votes = np.zeros(len(starts), np.int64)
+        page, starts, ends = _shortest_runs(chars_before, offsets, min_run_chars)
+        run = _numbered_alike(symbols, starts, ends - starts)
+        votes = np.zeros(len(run), np.int64)
         first_on_page = np.unique(run * len(pages) + page, return_index=True)[1]
         votes[first_on_page] = pages["counted"].to_numpy()[page[first_on_page]]
         n_pages = np.bincount(run, votes).astype(np.int64)[run]
 
-        matters = open_before[np.minimum(starts + lengths, len(symbols))] > open_before[starts]
+        first, end = open_before[[starts, ends]] - open_before[offsets[page]]
         divided = pages["divided"].to_numpy()[page]
-        wanted = np.flatnonzero((starts + lengths < offsets[page + 1]) & (divided | matters & (n_pages > 1)))
-        wanted = wanted[np.argsort(starts[wanted])]
-        firsts = places_of(offsets)[starts[wanted]]
+        wanted = np.flatnonzero(np.where(divided, (first < end) | (votes > 0), (first < end) & (n_pages > 1)))
         columns = {
             "key": pages["key"].take(page[wanted]),
             "host_pages": pages["host_pages"].take(page[wanted]),
-            "first": firsts,
-            "end": firsts + lengths[wanted],
+            "first": first[wanted],
+            "end": end[wanted],
             "n_pages": n_pages[wanted],
             "vote": votes[wanted],
-            "matters": matters[wanted],
-            "digest": pa.array(_digests(symbols, starts[wanted], lengths[wanted]), mask=~divided[wanted]),
+            "digest": pa.array(_digests(symbols, starts[wanted], (ends - starts)[wanted]), mask=~divided[wanted]),
         }
         yield from pa.table(columns).to_batches()
 
 
+def _shortest_runs(chars_before: np.ndarray, offsets: np.ndarray, min_chars: int) -> np.ndarray:
+    """The page, start and end of the shortest runs of `min_chars` that begin, and that end, with each token.
+
+    Those that lie within any longer stretch of tokens cover the whole of it.
+    """
+    page, place = owners_of(offsets), np.arange(offsets[-1])
+    ends = np.searchsorted(chars_before, chars_before[:-1] + min_chars)
+    starts = np.searchsorted(chars_before, chars_before[1:] - min_chars, "right") - 1
+    backward = np.array([page, starts, place + 1])[:, ends[starts] != place + 1]
+    page, starts, ends = runs = np.hstack([[page, place, ends], backward])
+    return runs[:, (offsets[page] <= starts) & (ends < offsets[page + 1])]
+
+
+def _numbered_alike(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One number for all runs of the same symbols, whose suffixes are neighbours in the suffix array."""
+    order, common = suffix_array(symbols)
+    ranks, intervals = np.argsort(order)[starts], np.zeros(len(starts), int)
+    for length in np.unique(lengths):
+        intervals[lengths == length] = np.cumsum(common < length)[ranks[lengths == length]]
+    return np.unique_inverse(lengths * len(symbols) + intervals).inverse_indices
+
+
 def _digests(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     digests = np.zeros(len(starts), np.uint64)
     for step in range(lengths.max(initial=0)):

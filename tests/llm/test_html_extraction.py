@@ -1,5 +1,6 @@
 import html
 import re
+from itertools import batched, combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -8,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ambit.llm import queries
-from ambit.llm.html_extraction import extract_main_text
-from ambit.llm.kernels.main_text import article_blocks, draft_of
+from ambit.llm.html_extraction import extract_main_text, host_repeats
+from ambit.llm.kernels.main_text import article_blocks, draft_of, phrases
 from ambit.llm.kernels.markup import PageParser
 from ambit.llm.kernels.suffix_array import suffix_array
 from ambit.sources.tables import small_table
@@ -21,8 +22,7 @@ def pages(spark, rows):
 
 
 def by_markup_alone(source):
-    page = draft_of(PageParser().parse(source))
-    return article_blocks(page, [1] * len(page.blocks), 5)
+    return article_blocks(draft_of(PageParser().parse(source)), [], 5)
 
 
 @given(st.lists(st.integers(0, 2), max_size=40))
@@ -34,6 +34,52 @@ def test_the_suffix_array_equals_sorting_all_suffixes(symbols):
     assert common.tolist() == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
 
 
+@given(st.text("a .!|·。", max_size=30))
+def test_phrases_add_up_to_their_block(block):
+    assert "".join(phrases(block)) == block
+
+
+def test_phrases_end_with_sentences_but_not_within_numbers_or_addresses():
+    expected = ["See a.test/x?y. ", "It is 3.5! ", "好。", "Home | ", "End"]
+    assert phrases("".join(expected)) == expected
+
+
+@pytest.mark.parametrize("shard_tokens", [30, 100_000])
+def test_every_long_substring_on_several_pages_is_covered_and_nothing_else(spark, shard_tokens):
+    random, alphabet, min_chars = np.random.default_rng(0), ["a.", "bb.", "cccc.", "ddddddddd."], 9
+    streams = [random.choice(alphabet, n % 14, p=[0.4, 0.3, 0.2, 0.1]).tolist() for n in range(40)]
+    texts = {f" {' '.join(stream)} " for stream in streams}
+    expected = {}
+    for page, stream in enumerate(streams):
+        for first, end in combinations(range(len(stream) + 1), 2):
+            n = sum(f" {' '.join(stream[first:end])} " in text for text in texts)
+            if n > 1 and len("".join(stream[first:end])) >= min_chars:
+                expected |= {(page, k): max(n, expected.get((page, k), 0)) for k in range(first, end)}
+
+    rows = [(page, "http://a.test/", " ".join(stream)) for page, stream in enumerate(streams)]
+    # Beside so long a page of another host, these pages stay together unless `shard_tokens` divides them.
+    keyed = pages(spark, [*rows, (99, "http://long.test/", "<p>word" * 20_000)]).selectExpr(
+        "struct(page_id, 0L AS digest) AS key", "url", "html"
+    )
+    found = {}
+    for (page, _), _, runs in host_repeats(keyed, min_chars, shard_tokens).collect():
+        for first, end, n in batched(runs, 3):
+            found |= {(page, k): max(n, found.get((page, k), 0)) for k in range(first, end)}
+    assert found == expected
+
+
+def test_the_template_is_cut_out_of_paragraphs_that_are_otherwise_unique(spark):
+    plea, quote = "Subscribe to our letter for more of this. Thanks!", "Only two of these pages quote this sentence."
+    rows, expected = [], {}
+    for n in range(8):
+        a, b, c = (f"{prose(10 * n + k, 20)}." for k in range(3))
+        middle = f"{quote} {b}" if n < 2 else b
+        footer = f"Seen {n} times | All rights are reserved by the publisher | Imprint"
+        rows.append((n, f"http://news.test/{n}", f"<p>{a} {plea} {middle}<p>{c} {plea}<p>{footer}"))
+        expected[n] = f"{a} {middle}\n\n{c}"
+    assert dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect()) == expected
+
+
 def test_the_sample_pages_give_their_articles(spark, corpus_dir, corpus):
     expected = []
     for page in corpus("pages"):
