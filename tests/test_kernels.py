@@ -93,3 +93,32 @@ def test_repair_goes_on_until_the_shape_is_valid(jts, monkeypatch):
 def test_component_roots(links):
     expected = components(range(20), links)
     assert component_roots(20, *np.array(links).T).tolist() == [expected[node][0] for node in range(20)]
+
+
+def loop(*corners):
+    return [(*start, *end) for start, end in zip(corners, corners[1:] + corners[:1])]
+
+
+@given(st.randoms(), st.integers(0, 12))
+def test_loose_edges_are_assembled_in_whatever_order_they_come(random, n_pieces):
+    square, hole = loop((0, 0), (9, 0), (9, 9), (0, 9)), loop((1, 1), (1, 2), (2, 1))
+    apart, touching = loop((20, 0), (21, 0), (20, 1)), loop((9, 9), (12, 9), (12, 12))
+    arch = loop(*((x, x * x) for x in range(33)))
+    cases = [
+        (square, [[square]]),
+        (arch, [[arch]]),
+        (square + [(9, 0, 9, 0)], [[square]]),
+        (square + loop((9, 0), (11, 0)), [[square]]),
+        (square + hole, [[square, hole]]),
+        (square + apart, [[apart], [square]]),
+        (square + touching, [[touching], [square]]),
+        (square[:3], []),
+        (hole, []),
+        ([], []),
+    ]
+    chosen = random.choices(cases, k=n_pieces)
+    edge_lists = pa.list_(pa.struct(dict.fromkeys(("x1", "y1", "x2", "y2"), pa.float64())))
+    pieces = rings.assemble(pa.array([random.sample(edges, len(edges)) for edges, _ in chosen], edge_lists))
+    for parts, (_, expected) in zip(pieces.to_pylist(), chosen, strict=True):
+        found = [[sorted(zip(r["xs"], r["ys"], r["xs"][1:], r["ys"][1:])) for r in part] for part in parts]
+        assert found == [list(map(sorted, part)) for part in expected]
