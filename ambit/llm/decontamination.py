@@ -4,6 +4,9 @@ Every window of a benchmark item is a set of word shingles, ordered from the rar
 most common. A document must contain the whole set, so the prefix that it has to share is one shingle
 long: the rarest. Only the occurrences of those prefix shingles leave the scan of the corpus. They are
 joined with the windows, held to the length and position bounds, and verified word for word.
+
+A window that many items share, such as a standard prompt, is searched for once. Its items are looked up
+afterwards, once for each document that has it, and only if they are asked for.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from ambit.llm.text import lower_ascii, map_texts
 from ambit.operators.joins import balanced_join
 from ambit.operators.ordering import first_per_key
 from ambit.sources.scratch import materialize
+from ambit.sources.tables import union_all
 
 # The filter that every task gets has at most so many slots of 8 bytes. A full one only lets more through to the join.
 MAX_FILTER_SLOTS = 1 << 23
@@ -48,7 +52,13 @@ def find_contamination(
     with a null id hit words without being listed. Repeated documents each get the same result.
     `shingle_words`, and ties in rarity, change only the amount of work.
     """
-    scanned, hits = _scan(docs, benchmark, window_words, shingle_words)
+    windows = _windows(benchmark, window_words)
+    scanned, occurrences = _scan(docs, windows, shingle_words)
+    occurrences = materialize(occurrences)
+    items = balanced_join(occurrences.drop("span").distinct(), windows.drop("words").distinct(), ["window"])
+    hits = aggregate(
+        union_all([occurrences, items]), ["key"], windows="collect_set(span)", item_ids="collect_set(item_id)"
+    )
     found = derive(
         scanned.select("key", "n_words").join(hits, "key", "left"),
         covered="flatten(transform(windows, window -> sequence(window.first, window.last)))",
@@ -69,44 +79,50 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds nothing, including those with a null or empty text."""
-    _, hits = _scan(docs, benchmark, window_words, shingle_words)
-    return balanced_join(packed(docs), materialize(hits.select("key")), ["key"], "left_anti").select("row.*")
-
-
-def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's `key` and `n_words`, and for the keys with a hit the occurring `windows` and their `item_ids`."""
-    if window_words < 1 or shingle_words < 1:
-        raise ValueError("windows and shingles need at least one word")
-    prefixes = materialize(_prefixes(_windows(benchmark, window_words), docs.select("text"), shingle_words))
-    search = map_texts(partial(postings, wanted=_filter_of(prefixes), reach=window_words - 1), _POSTINGS)
+    _, occurrences = _scan(docs, _windows(benchmark, window_words), shingle_words)
+    hit = materialize(occurrences.select("key").distinct())
+    return balanced_join(packed(docs), hit, ["key"], "left_anti").select("row.*")
+
+
+def _scan(docs: DataFrame, windows: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's `key` and `n_words`, and each occurrence of a window as `key`, `window` and `span` (first, last)."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    prefixes = materialize(_prefixes(windows.drop("item_id").distinct(), docs.select("text"), shingle_words))
+    extents = aggregate(prefixes, ["width"], before="max(offset)", onward="max(size(words) - offset)").collect()
+    reach = {width: (before, onward) for width, before, onward in extents}
+    search = map_texts(partial(postings, wanted=_filter_of(prefixes), reach=reach), _POSTINGS)
     scanned = materialize(docs.select(F.expr(DOCUMENT_KEY).alias("key"), search.alias("s")).select("key", "s.*"))
 
     candidates = balanced_join(scanned.selectExpr("key", "n_words", "inline(postings)"), prefixes, ["shingle"])
     within_bounds = candidates.where("size(words) <= n_words AND place - offset BETWEEN 0 AND n_words - size(words)")
     verified = within_bounds.where(
-        "place >= offset AND slice(context, int(n_before - offset) + 1, size(words)) = CAST(words AS array<binary>)"
+        "n_before >= offset AND slice(context, int(n_before - offset) + 1, size(words)) = CAST(words AS array<binary>)"
     )
-    occurrence = "struct(place - offset AS first, place - offset + size(words) - 1 AS last)"
-    return scanned, aggregate(verified, ["key"], windows=f"collect_set({occurrence})", item_ids="collect_set(item_id)")
+    span = "struct(place - offset AS first, place - offset + size(words) - 1 AS last) AS span"
+    return scanned, verified.selectExpr("key", "window", span)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each window of each `item_id`, as its `words` and their digest `window`."""
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
     items = benchmark.selectExpr("item_id", f"regexp_extract_all({lower_ascii('text')}, r'{_WORD}', 0) AS item")
     starts = f"explode(sequence(1, greatest(size(item) - {window_words} + 1, 1)))"
-    windows = derive(items.where("size(item) > 0"), start=starts)
-    return windows.selectExpr("item_id", f"slice(item, start, {window_words}) AS words").distinct()
+    windows = derive(derive(items.where("size(item) > 0"), start=starts), words=f"slice(item, start, {window_words})")
+    return windows.selectExpr("item_id", "words", "unhex(left(sha2(array_join(words, ' '), 256), 32)) AS window")
 
 
 def _prefixes(windows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Add to each window its `shingle` that is rarest in all `texts`, with its `width` and `offset` in words."""
     joined = derive(windows, text="array_join(words, ' ')", width=f"least(size(words), {shingle_words})")
     hashes = map_texts(partial(shingle_lists, shingle_words=shingle_words), "array<bigint>")
-    shingles = materialize(joined.select("item_id", "words", "width", F.posexplode(hashes).alias("offset", "shingle")))
+    shingles = materialize(joined.select("window", "words", "width", F.posexplode(hashes).alias("offset", "shingle")))
     partial_counts = texts.mapInArrow(partial(shingle_counts, wanted=_filter_of(shingles)), "shingle bigint, n bigint")
     counts = materialize(aggregate(partial_counts, ["shingle"], n="sum(n)"))
     ranked = balanced_join(shingles, counts, ["shingle"], "left")
     # Breaking ties by the hash makes overlapping windows choose the same shingle.
-    return first_per_key(ranked, ["item_id", "words"], "struct(coalesce(n, 0), shingle, offset)").drop("n")
+    return first_per_key(ranked, ["window"], "struct(coalesce(n, 0), shingle, offset)").drop("n")
 
 
 def _filter_of(shingles: DataFrame) -> Callable[[], ShingleFilter]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -57,16 +57,16 @@ def shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
     return list_array(shingles.view(np.int64), offsets)
 
 
-def _search(words: Words, wanted: ShingleFilter) -> tuple[np.ndarray, np.ndarray]:
-    """The first words, in ascending order, and the hashes of the shingles that pass the filter."""
-    starts, shingles = [np.empty(0, int)], [np.empty(0, np.uint64)]
+def _search(words: Words, wanted: ShingleFilter) -> np.ndarray:
+    """Three rows: the first words, in ascending order, the hashes and the widths of the shingles that pass."""
+    columns = [np.empty((3, 0), np.int64)]
     for width, hashes in _hashes_by_width(words, max(wanted.widths, default=0)):
         if width in wanted.widths:
             found = wanted.passing(hashes)
-            starts.append(found[found + width <= words.offsets[np.searchsorted(words.offsets, found, "right")]])
-            shingles.append(hashes[starts[-1]])
-    order = np.argsort(starts := np.concatenate(starts), kind="stable")
-    return starts[order], np.concatenate(shingles)[order].view(np.int64)
+            starts = found[found + width <= words.offsets[np.searchsorted(words.offsets, found, "right")]]
+            columns.append([starts, hashes[starts].view(np.int64), np.full(len(starts), width)])
+    passed = np.hstack(columns)
+    return passed.take(np.argsort(passed[0], kind="stable"), axis=1)
 
 
 def shingle_counts(batches: Iterator[pa.RecordBatch], wanted: Callable[[], ShingleFilter]) -> Iterator[pa.RecordBatch]:
@@ -76,17 +76,19 @@ def shingle_counts(batches: Iterator[pa.RecordBatch], wanted: Callable[[], Shing
         yield pa.record_batch({"shingle": shingles, "n": n})
 
 
-def postings(texts: pa.Array, wanted: Callable[[], ShingleFilter], reach: int) -> pa.Array:
+def postings(texts: pa.Array, wanted: Callable[[], ShingleFilter], reach: Mapping[int, tuple[int, int]]) -> pa.Array:
     """For each text, its number of words and the shingles that pass the filter, with the words around each.
 
-    `context` holds a shingle's first word and up to `reach` on each side, of which `n_before` precede it.
+    For each width, `reach` says how many words are needed before a shingle's first word, and from it on.
+    `context` holds those that the text has, of which `n_before` precede the shingle.
     """
     words = split_words(texts, NOT_ALPHANUMERIC)
-    starts, shingles = _search(words, wanted())
+    starts, shingles, widths = _search(words, wanted())
+    before, onward = np.array([reach.get(width, (0, 0)) for width in range(max(reach, default=0) + 1)])[widths].T
     offsets = np.searchsorted(starts, words.offsets)
     text_starts, text_ends = words.offsets[owners_of(offsets)], words.offsets[owners_of(offsets) + 1]
-    firsts = np.maximum(starts - reach, text_starts)
-    around = offsets_of(np.minimum(starts + reach + 1, text_ends) - firsts)
+    firsts = np.maximum(starts - before, text_starts)
+    around = offsets_of(np.minimum(starts + onward, text_ends) - firsts)
     context = words.vocabulary.take(words.codes[firsts[owners_of(around)] + places_of(around)]).cast(pa.binary())
     found = {
         "shingle": shingles,

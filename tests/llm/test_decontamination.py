@@ -48,6 +48,22 @@ def test_a_window_is_looked_up_by_the_shingle_that_is_rarest_in_the_corpus(spark
     assert prefix.offset == 1
 
 
+def test_a_window_that_many_items_share_is_verified_once_and_lists_them_all(spark, limits):
+    benchmark = items(spark, [(n, f"pick the best answer q{n}") for n in range(300)])
+    docs = documents(spark, [(1, "Pick the best answer. " * 200)])
+    assert decontamination._scan(docs, decontamination._windows(benchmark, 4), 3)[1].count() == 200
+    with limits(broadcastBytes=0, rowsPerTask=50):
+        [found] = find_contamination(docs, benchmark, window_words=4).collect()
+    assert found == (1, 800, 800, [(0, 799)], list(range(300)))
+
+
+def test_a_frequent_short_item_takes_no_surrounding_words_out_of_the_scan(spark):
+    windows = decontamination._windows(items(spark, [(1, "yes"), (2, "a b c d e f g h i j")]), 10)
+    scanned, occurrences = decontamination._scan(documents(spark, [(1, "oh yes " * 100)]), windows, 3)
+    assert bag(scanned.selectExpr("inline(postings)").selectExpr("size(context)")) == {(1,): 100}
+    assert occurrences.count() == 100
+
+
 def test_no_documents_or_no_items(spark):
     assert not find_contamination(documents(spark, []), items(spark, [(1, "a")])).collect()
     assert find_contamination(documents(spark, [(1, "a")]), items(spark, [])).collect() == [(1, 1, 0, [], [])]
