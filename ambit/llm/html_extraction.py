@@ -70,11 +70,7 @@ def host_repeats(pages: DataFrame, min_run_chars: int, shard_tokens: int) -> Dat
     Each three numbers of `runs` are a first phrase, the one after the last, and on how many distinct pages they occur.
     Only the phrases that the markup leaves in question are numbered.
     """
-    hosted = derive(pages, name=url_host("url")).where("name != ''").selectExpr("key", "xxhash64(name) AS host", "html")
-    shards = _sharded(materialize(hosted.mapInArrow(token_streams, _STREAMS)), shard_tokens)
-    dealt = shards.repartition(task_count(pages.sparkSession), "shard").sortWithinPartitions("shard")
-    runs = materialize(dealt.mapInArrow(partial(repeated_runs, min_run_chars=min_run_chars), _RUNS))
-
+    runs = materialize_only(partial(_runs_by_shard, pages, min_run_chars, shard_tokens))
     divided = runs.where("digest IS NOT NULL").drop("n_pages")
     totals = materialize(aggregate(divided, ["digest"], n_pages="sum(vote)").where("n_pages > 1"))
     added_up = balanced_join(divided.where("first < end"), totals, ["digest"])
@@ -88,7 +84,7 @@ def _merged(runs: DataFrame) -> DataFrame:
         return f"({earlier}.n_pages = {later}.n_pages AND {earlier}.end >= {later}.first) IS NOT TRUE"
 
     pages = derive(
-        aggregate(runs, ["key", "host_pages"], ordered="sort_array(collect_list(struct(n_pages, first, end)))"),
+        aggregate(runs, ["key", "host_pages"], ordered="sort_array(collect_set(struct(n_pages, first, end)))"),
         opening=f"filter(ordered, (run, i) -> {apart('get(ordered, i - 1)', 'run')})",
         closing=f"filter(ordered, (run, i) -> {apart('run', 'get(ordered, i + 1)')})",
         runs="flatten(zip_with(opening, closing, (a, b) -> array(a.first, b.end, a.n_pages)))",
@@ -96,18 +92,28 @@ def _merged(runs: DataFrame) -> DataFrame:
     return pages.select("key", "host_pages", "runs")
 
 
+def _runs_by_shard(pages: DataFrame, min_run_chars: int, shard_tokens: int) -> DataFrame:
+    hosted = derive(pages, name=url_host("url")).where("name != ''").selectExpr("key", "xxhash64(name) AS host", "html")
+    streams = materialize(derive(hosted.mapInArrow(token_streams, _STREAMS), row="monotonically_increasing_id()"))
+    dealt = _sharded(streams, shard_tokens).repartition(task_count(pages.sparkSession), "shard")
+    return dealt.sortWithinPartitions("shard").mapInArrow(partial(repeated_runs, min_run_chars=min_run_chars), _RUNS)
+
+
 def _sharded(streams: DataFrame, shard_tokens: int) -> DataFrame:
-    """Each distinct page once, in a shard of its host. Of the pages with one content, the first is `counted`."""
-    contents = materialize(aggregate(streams, ["host", "content"], key="min(key)", n_tokens="sum(size(sizes) + 1)"))
+    """Deal the rows evenly over the shards of their host. Of the rows with one content, the first is `counted`."""
+    same = ["host", "content"]
+    contents = materialize(
+        aggregate(streams, same, first="min(struct(key, row)).row", n_rows="count(*)", n_tokens="sum(size(sizes) + 1)")
+    )
     n_tokens = contents.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
     shard_tokens = min(shard_tokens, n_tokens // (SHARDS_PER_TASK * task_count(streams.sparkSession)) + 1)
     hosts = aggregate(contents, ["host"], host_pages="count(*)", n_shards=f"ceil(sum(n_tokens) / {shard_tokens})")
-    marked = streams.dropDuplicates(["key"]).join(contents.selectExpr("key", "true AS counted"), "key", "left")
-    return balanced_join(marked, materialize(hosts), ["host"], costly_left=True).selectExpr(
-        "xxhash64(host, pmod(xxhash64(key), n_shards)) AS shard",
+    hosted = balanced_join(streams, materialize(hosts), ["host"])
+    return balanced_join(hosted, contents.where("n_rows > 1").select(*same, "first"), same, "left").selectExpr(
+        "xxhash64(host, pmod(xxhash64(row), n_shards)) AS shard",
         "key",
         "host_pages",
-        "counted IS NOT NULL AS counted",
+        "coalesce(row = first, true) AS counted",
         "n_shards > 1 AS divided",
         "tokens",
         "sizes",

@@ -72,7 +72,7 @@ def test_the_template_is_cut_out_of_paragraphs_that_are_otherwise_unique(spark):
     plea, quote = "Subscribe to our letter for more of this. Thanks!", "Only two of these pages quote this sentence."
     rows, expected = [], {}
     for n in range(8):
-        a, b, c = (f"{prose(10 * n + k, 20)}." for k in range(3))
+        a, b, c = (prose(10 * n + k, 20) for k in range(3))
         middle = f"{quote} {b}" if n < 2 else b
         footer = f"Seen {n} times | All rights are reserved by the publisher | Imprint"
         rows.append((n, f"http://news.test/{n}", f"<p>{a} {plea} {middle}<p>{c} {plea}<p>{footer}"))
