@@ -27,13 +27,17 @@ _CELLS_PER_RADIUS = 8
 
 
 def pairs_within(
-    points: DataFrame, centres: DataFrame, radius: float | str, typical_radius: float | None = None
+    points: DataFrame,
+    centres: DataFrame,
+    radius: float | str,
+    typical_radius: float | None = None,
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """The points (`lon`, `lat`) at most `radius` metres from each centre (`centre_lon`, `centre_lat`).
 
     Gives the columns of both and their `distance`. The radius may be a formula on the centres' columns,
     best with a `typical_radius`. Callers pass one row per distinct position on at least one side, so
-    that a crowd at one spot does not pair up with itself.
+    that a crowd at one spot does not pair up with itself. Pairs must agree in the columns `on`.
     """
     if not isinstance(radius, str):
         radius, typical_radius = double(radius), radius
@@ -48,8 +52,8 @@ def pairs_within(
     middles = f"if({wraps}, array(centre_lon, centre_lon - 360 * signum(centre_lon)), array(centre_lon))"
     box = ("middle - half_width", "centre_lat - half_height", "middle + half_width", "centre_lat + half_height")
     grid = Grid(1.5 * math.degrees(typical_radius / sphere.MEAN_RADIUS)) if typical_radius else _ANY_RADIUS
-    pairs = box_join(points, POSITION, derive(boxed, middle=f"explode({middles})"), box, grid)
-    measured = pairs.selectExpr(*centres.columns, *points.columns, f"{DISTANCE_TO_CENTRE} AS distance")
+    pairs = box_join(points, POSITION, derive(boxed, middle=f"explode({middles})"), box, grid, on)
+    measured = pairs.selectExpr(*centres.drop(*on).columns, *points.columns, f"{DISTANCE_TO_CENTRE} AS distance")
     return measured.where(f"distance <= {radius}")
 
 

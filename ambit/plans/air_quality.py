@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import time
 from ambit.functions.sql import aggregate, clamp, derive, double
+from ambit.operators.interpolation import inverse_distance_sums
 from ambit.operators.joins import balanced_join, spread
 from ambit.operators.medians import median_without, middle_values_by_slot
-from ambit.operators.neighbours import AS_CENTRE, CENTRE, FROM_CENTRE, pairs_within, totals_within
+from ambit.operators.neighbours import AS_CENTRE, pairs_within, totals_within
 from ambit.operators.ordering import first_per_key
 from ambit.operators.polygons import points_in_polygons
 from ambit.operators.positions import POSITION, per_location, positions_of
+from ambit.operators.series import HOUR_OF_SLOT, weekly_series
 from ambit.plans.context import CONTEXT_COLUMN, measure_context
 from ambit.plans.features import districts, map_features
 from ambit.plans.readings import hourly_means, located_hourly_means, sensor_levels
@@ -101,12 +103,14 @@ def _hourly_middles(means: DataFrame, sensors: DataFrame, neighbourhoods: DataFr
 
 def pm25_idw_grid(spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES) -> DataFrame:
     """Hourly PM2.5 on the prediction grid by inverse squared distance: the baseline that uses no map context."""
-    grid, sensors = read_grid(spark, data_dir), read_sensors(spark, data_dir)
-    means, weights = side_by_side(
-        spark, partial(located_hourly_means, spark, data_dir), partial(_distance_weights, sensors, grid, radius, [2])
-    )
-    return per_location(_weighted_sums(_position_hours(means), weights, [2]), grid).selectExpr(
-        "grid_id", f"{time.hour_start('hour')} AS hour_start", "n_sensors", "total_2 / weight_2 AS pm25"
+    grid = read_grid(spark, data_dir)
+    sums = inverse_distance_sums(positions_of(grid), located_hourly_means(spark, data_dir), radius, [2])
+    hourly = per_location(sums, grid).selectExpr("*", "posexplode(n_sensors) AS (slot, n)").where("n > 0")
+    return hourly.selectExpr(
+        "grid_id",
+        f"{time.hour_start(HOUR_OF_SLOT)} AS hour_start",
+        "bigint(n) AS n_sensors",
+        "(total_2[slot] + total_here[slot]) / (weight_2[slot] + n_here[slot]) AS pm25",
     )
 
 
@@ -114,52 +118,24 @@ def idw_leave_one_out(
     spark: SparkSession, data_dir: str, radius: int = NEIGHBOUR_METRES, powers: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """Daily errors of inverse-distance interpolation for several powers, predicting each sensor from the others."""
-    sensors, key = read_sensors(spark, data_dir), [*POSITION, "hour"]
-    means, weights = side_by_side(
-        spark,
-        partial(located_hourly_means, spark, data_dir),
-        partial(_distance_weights, sensors, sensors, radius, powers),
-    )
-    here = _position_hours(means)
-    elsewhere = _weighted_sums(here, weights.where("lon != centre_lon OR lat != centre_lat"), powers)
+    means = located_hourly_means(spark, data_dir)
+    own = weekly_series(means, ["sensor_id", *POSITION], pm25="max(pm25)", n_copies="int(count(*))")
+    sums = inverse_distance_sums(own.drop("sensor_id"), means, radius, powers)
+    hourly = sums.selectExpr("* EXCEPT (slot, pm25, n_copies)", "inline(arrays_zip(slot, pm25, n_copies))")
 
     def error(power: int) -> str:
         """The other sensors at a sensor's own position have weight 1."""
-        total = f"coalesce(total_{power}, 0) + (total - pm25)"
-        return f"{power}, try_divide({total}, coalesce(weight_{power}, 0) + (n_sensors - 1)) - pm25"
+        total = f"total_{power}[slot] + (total_here[slot] - pm25)"
+        return f"{power}, try_divide({total}, weight_{power}[slot] + (n_here[slot] - 1)) - pm25"
 
-    sums = here.join(elsewhere.drop("n_sensors"), key, "left")
-    errors = balanced_join(sums, means, key, costly_left=True).selectExpr(
-        "hour", f"stack({len(powers)}, {', '.join(map(error, powers))}) AS (idw_power, error)"
-    )
+    stacked = f"stack({len(powers)}, {', '.join(map(error, powers))}) AS (idw_power, error)"
+    errors = hourly.selectExpr(f"{HOUR_OF_SLOT} AS hour", "n_copies", stacked)
     return aggregate(
         errors.where("error IS NOT NULL"),
         ["idw_power", f"{time.day_of_hour('hour')} AS observed_day"],
-        n_predictions="count(*)",
-        mae="avg(abs(error))",
-        rmse="sqrt(avg(error * error))",
-    )
-
-
-def _position_hours(means: DataFrame) -> DataFrame:
-    return aggregate(means, [*POSITION, "hour"], n_sensors="count(*)", total="sum(pm25)")
-
-
-def _distance_weights(sensors: DataFrame, targets: DataFrame, radius: int, powers: Sequence[int]) -> DataFrame:
-    """For each sensor position and target position near it, the weight `w<power>`."""
-    pairs = pairs_within(spread(positions_of(sensors), *POSITION), positions_of(targets).selectExpr(*AS_CENTRE), radius)
-    weights = (f"pow(greatest(distance, 1D), {-power}) AS w{power}" for power in powers)
-    return materialize(pairs.selectExpr(*CENTRE, *POSITION, *weights))
-
-
-def _weighted_sums(position_hours: DataFrame, weights: DataFrame, powers: Sequence[int]) -> DataFrame:
-    """Per target position and hour: `n_sensors`, and for each power the sums `weight_<power>` and `total_<power>`."""
-    return aggregate(
-        balanced_join(spread(position_hours, "hour", "floor(lon * 20)", "floor(lat * 20)"), weights, POSITION),
-        [*FROM_CENTRE, "hour"],
-        n_sensors="sum(n_sensors)",
-        **{f"weight_{power}": f"sum(n_sensors * w{power})" for power in powers},
-        **{f"total_{power}": f"sum(total * w{power})" for power in powers},
+        n_predictions="sum(n_copies)",
+        mae="sum(n_copies * abs(error)) / sum(n_copies)",
+        rmse="sqrt(sum(n_copies * error * error) / sum(n_copies))",
     )
 
 
