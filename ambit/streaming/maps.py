@@ -107,7 +107,7 @@ def stream_stale_sensors(
     """Keep `stale_sensors` current: those whose widest buffer meets an edit's new shape or its row's original one."""
     store, sensors, layers = Store(spark, out_dir), read_sensors(spark, data_dir), read_layers(spark, data_dir)
     _on_first_start(store, "original_shapes", lambda: layers.select(*_BY_ID, "wkb_geometry").orderBy(*_BY_ID))
-    update = partial(_mark_stale, sensors=sensors, buffers=position_buffers(sensors, [max(RADII)]))
+    update = partial(_mark_stale, sensors=sensors, buffers=position_buffers(sensors, [max(RADII)]).prepared())
     follow(stream_table(spark, data_dir, "map_edits"), store, "stale_sensors", update, interval)
     return store.read("stale_sensors", schema=STALE_SCHEMA)
 
