@@ -11,8 +11,9 @@ from ambit.functions import geometry, plane
 from ambit.functions.metrics import SIDE_ANGLE, Metric, buffer_area
 from ambit.functions.sql import aggregate, between_ends, clamp, derive, double
 from ambit.operators.buffers import Buffers
-from ambit.operators.joins import balanced_join, spread
+from ambit.operators.joins import balanced_join, partitioned
 from ambit.operators.runs import EDGE, SHADOW_BOX, edges_of, split_edges, split_runs
+from ambit.operators.site_blocks import BLOCK
 from ambit.sources.scratch import materialize
 from ambit.sources.tables import union_all
 
@@ -77,7 +78,7 @@ def covered_share(buffers: Buffers, polygons: DataFrame, tolerance: float = 0.01
     key, metric = buffers.rows.columns, buffers.metric
     edges = split_edges(buffers.join(split_runs(polygons.select("geom_type", "parts")), SHADOW_BOX))
     # Copies of an edge act as one with a larger step.
-    edges = aggregate(edges, [*key, "datum", "per_lon", *EDGE], n_copies="count(*)")
+    edges = aggregate(edges, [BLOCK, *key, "datum", "per_lon", *EDGE], n_copies="count(*)").drop(BLOCK)
     heights = {name: f"{metric.northing(f'{pick}(y1, y2)')} / buffer_size" for name, pick in _ENDS.items()}
     edges = materialize(derive(edges, **heights).where("bottom < 1 AND top > -1"))
 
@@ -98,9 +99,12 @@ def _sweep_bands(edges: DataFrame, buffers: Buffers) -> DataFrame:
 
     Along a middle, the depth rises where it enters a polygon and falls where it leaves one. Elsewhere in
     the band the depth differs by at most the number of edges passing, so a greater one leaves no doubt.
+    A buffer's edges are brought together first, so that the far more numerous changes are never shuffled.
     """
-    key = [*buffers.rows.columns, "n_bands"]
-    changes = _band_changes(spread(edges, *key, *EDGE), buffers.metric, key)
+    key = ["buffer_no", *buffers.rows.columns, "n_bands"]
+    edges = derive(edges, buffer_no=f"xxhash64({', '.join(buffers.rows.columns)})")
+    n_changes = edges.selectExpr("3 * sum((least(top, 1) - greatest(bottom, -1)) * n_bands / 2 + 1)").first()[0]
+    changes = _band_changes(partitioned(edges, n_changes or 0, "buffer_no"), buffers.metric, key)
     steps = aggregate(changes, [*key, "band", "half_width", "east"], step="sum(step)", passing="sum(passing)")
     sweep = f"OVER (PARTITION BY {', '.join(key)}, band ORDER BY east)"
     stretches = derive(
