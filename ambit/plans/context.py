@@ -68,12 +68,13 @@ def measure_context(
     radii: Sequence[int] = RADII,
     metric: Metric = PLANAR,
     kind: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The context rows of each row of `locations`, whose columns other than `lon` and `lat` come first.
 
-    Name the `kind` if all features are of one.
+    Name the `kind` if all features are of one. Features that differ in the further columns `by` are summed apart.
     """
-    return context_in(position_buffers(locations, radii, metric), locations, features, kind)
+    return context_in(position_buffers(locations, radii, metric), locations, features, kind, by)
 
 
 def measured_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric = PLANAR) -> Buffers:
@@ -83,10 +84,13 @@ def measured_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric
     return buffers
 
 
-def context_in(buffers: Buffers, locations: DataFrame, features: DataFrame, kind: str | None) -> DataFrame:
+def context_in(
+    buffers: Buffers, locations: DataFrame, features: DataFrame, kind: str | None, by: Sequence[str] = ()
+) -> DataFrame:
     """`measure_context` with the buffers around the positions of `locations` given, so that calls can share them."""
-    totals = overlay_totals(buffers, features.selectExpr(*MEASURED_COLUMNS), FEATURE_TYPE, kind)
-    return per_location(totals, locations).selectExpr(*locations.drop("lon", "lat").columns, *CONTEXT_COLUMN, "value")
+    totals = overlay_totals(buffers, features.selectExpr(*MEASURED_COLUMNS, *by), [*FEATURE_TYPE, *by], kind)
+    columns = (*locations.drop("lon", "lat").columns, *CONTEXT_COLUMN, *by, "value")
+    return per_location(totals, locations).selectExpr(*columns)
 
 
 def per_sensor(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.geometry import BOX
-from ambit.functions.sql import aggregate, double
+from ambit.functions.sql import aggregate, derive, double
 from ambit.operators import clipping
 from ambit.operators.buffers import RADII, position_buffers
 from ambit.operators.joins import balanced_join
@@ -140,11 +140,22 @@ def context_differences(old: DataFrame, new: DataFrame, tolerance: float = 0.01)
 
 
 def context_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The context rows that really differ before and after the map edits."""
+    """The context rows that really differ before and after the map edits.
+
+    The features that both runs have are measured once, and count in both.
+    """
     edits = read_table(spark, data_dir, "map_edits")
     changes = partial(feature_changes, read_layers(spark, data_dir), edits.limit(0), edits)
     before, (keys, changed) = side_by_side(spark, partial(map_features, spark, data_dir), changes)
-    replaced, staying = (balanced_join(before, keys, ROW_KEY, how) for how in ("left_semi", "left_anti"))
-    measure = partial(measure_context, affected_sensors(read_sensors(spark, data_dir), replaced, changed))
-    old, new = side_by_side(spark, partial(measure, before), partial(measure, staying.unionByName(changed)))
+    marked = balanced_join(before, derive(keys, only_in="'old'"), ROW_KEY, "left").fillna("", ["only_in"])
+    features = materialize(marked.unionByName(derive(changed, only_in="'new'")))
+    sensors = affected_sensors(read_sensors(spark, data_dir), features.where("only_in = 'old'"), changed)
+    runs = aggregate(
+        measure_context(materialize(with_gid(sensors)), features, by=["only_in"]),
+        ["gid", *CONTEXT_KEY],
+        old="sum(value) FILTER (WHERE only_in != 'new')",
+        new="sum(value) FILTER (WHERE only_in != 'old')",
+    )
+    unequal = materialize(runs.where("old IS DISTINCT FROM new"))
+    old, new = (unequal.selectExpr(*CONTEXT_KEY, f"{run} AS value").dropna(subset="value") for run in ("old", "new"))
     return context_differences(old, new)
