@@ -57,19 +57,23 @@ def feature_changes(layers: DataFrame, applied: DataFrame, edits: DataFrame) ->
     """The keys of the rows whose features may differ between two sets of edits, and their features after the second.
 
     They are the rows with a new edit, and those with a tag value that crosses the frequency filter.
-    No other geometry is decoded.
+    No other geometry is shuffled or decoded.
     """
 
-    def edited(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows = apply_edits(unedited(layers), feed).where("NOT deleted")
+    def edited(rows: DataFrame, feed: DataFrame) -> DataFrame:
+        return apply_edits(unedited(rows), feed).where("NOT deleted")
+
+    def typed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = edited(layers, feed)
         return rows, materialize(frequent_types(count_tags(rows, LAYER_TAG_VALUES)))
 
-    (_, old_types), (rows, types) = side_by_side(layers.sparkSession, partial(edited, applied), partial(edited, edits))
+    (_, old_types), (rows, types) = side_by_side(layers.sparkSession, partial(typed, applied), partial(typed, edits))
     tagged = rows.selectExpr(*ROW_KEY, f"inline({LAYER_TAG_VALUES})")
     crossing = balanced_join(tagged, _in_only_one(old_types.unionByName(types)), FEATURE_TYPE, "left_semi")
     newly_edited = edits.join(applied, "edit_id", "left_anti")
     keys = materialize(crossing.select(*ROW_KEY).union(newly_edited.select(*ROW_KEY)).distinct())
-    features = features_of_types(balanced_join(rows, keys, ROW_KEY, "left_semi"), LAYER_TAG_VALUES, types)
+    chosen = partial(balanced_join, right=keys, keys=ROW_KEY, how="left_semi")
+    features = features_of_types(chosen(edited(chosen(layers), edits)), LAYER_TAG_VALUES, types)
     return keys, materialize(features.select(*MEASURED_COLUMNS))
 
 
