@@ -1,7 +1,7 @@
 """Context results as headed CSV, for tools outside Spark.
 
-Each result is a single file, so its last step is one writing task. All work before that stays
-parallel; results too large for one file belong in the Parquet tables of `ambit.plans.context`.
+Each result is a single file, so the parts that tasks write in parallel are joined as bytes in one
+stream. Results too large for one file belong in the Parquet tables of `ambit.plans.context`.
 """
 
 from __future__ import annotations
@@ -12,9 +12,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ambit.functions.sql import aggregate, derive
+from ambit.operators.ordering import sum_before, with_sum_before
 from ambit.session import side_by_side
 from ambit.sources.files import Files, literal_pattern
+from ambit.sources.tables import union_all
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A line with an odd number of quotes begins or ends a row that spans several lines.
+_UNEVEN = """(length(value) - length(replace(value, '"'))) % 2"""
 
 
 @dataclass(frozen=True)
@@ -52,19 +58,50 @@ def write_run_folder(result: DataFrame, out_path: str, feature_table: str, now:
     """Write one file to `<feature_table>_<stamp>`. An existing folder is an error and stays as it is."""
     path = f"{out_path}/{feature_table}_{int((time.time() if now is None else now) // SECONDS_PER_STAMP)}"
     started = time.perf_counter()
-    result.repartition(1).write.mode("errorifexists").options(**_DIALECT).csv(path)
+    files = Files(result.sparkSession, out_path)
+    # A partitioned write of no rows claims the folder and leaves no file in it.
+    claim = result.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    claim.mode("errorifexists").partitionBy(result.columns[0]).csv(path)
+    draft = files.new_temporary_folder(out_path, "writing")
+    result.write.options(**_DIALECT).csv(f"{draft.path}/parts", header=False)
+    files.concatenate(f"{','.join(result.columns)}\n", files.glob(draft.path, "parts/*.csv"), f"{draft.path}/whole")
+    files.publish(f"{draft.path}/whole", f"{path}/part-00000.csv")
+    files.write_text(f"{path}/_SUCCESS", "")
+    draft.discard()
     folder = RunFolder(path, time.perf_counter() - started)
     log.info("wrote %s in %.2f seconds", folder.path, folder.write_seconds)
     return folder
 
 
-def read_result_csv(
-    spark: SparkSession, paths: list[str], value_type: str = "double", multi_line: bool = True
-) -> DataFrame:
+def read_result_csv(spark: SparkSession, paths: list[str], value_type: str = "double") -> DataFrame:
+    """The rows of result files or run folders. However large a file is, tasks share it."""
     schema = f"{_KEY_SCHEMA}, value {value_type}"
-    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     # Text columns are never null, so what Spark reads as null is the empty string.
-    return reader.csv([literal_pattern(path) for path in paths], schema).fillna("")
+    return union_all(_read_rows(spark, literal_pattern(path), schema) for path in paths).fillna("")
+
+
+def _read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Spark would give a file with line feeds in its values to one task, so such rows are put together here."""
+    multi_line = not spark.read.text(path).where(f"{_UNEVEN} = 1").isEmpty()
+    rows = spark.read.options(multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT).csv(path, schema)
+    if not multi_line:
+        return rows
+    # Reading the first row checks the header.
+    rows.first()
+    split = {"file": "_metadata.file_path", "start": "_metadata.file_block_start"}
+    lines = derive(spark.read.text(path, lineSep="\n"), **split, line="monotonically_increasing_id()", uneven=_UNEVEN)
+    splits = with_sum_before(aggregate(lines, split, n="sum(uneven)"), "earlier", "n", list(split))
+    lines = derive(
+        lines.join(F.broadcast(splits), list(split)),
+        n_uneven=f"earlier + {sum_before('uneven', ['line'], list(split))}",
+        is_header=f"start = 0 AND {sum_before('1', ['line'], list(split))} = 0",
+    ).where("NOT is_header")
+    spanning = "uneven = 1 OR n_uneven % 2 = 1"
+    whole_row = "array_join(sort_array(collect_list(struct(start, line, value))).value, '\\n')"
+    joined = aggregate(lines.where(spanning), ["n_uneven div 2"], value=whole_row)
+    texts = lines.where(f"NOT ({spanning}) AND trim(value) != ''").select("value").union(joined.select("value"))
+    options = {"escape": _DIALECT["escape"], "mode": "FAILFAST"}
+    return texts.select(F.inline(F.array(F.from_csv("value", schema, options))))
 
 
 def merge_run_folders(spark: SparkSession, result_path: str) -> MergedFile:
@@ -93,10 +130,5 @@ def merge_run_folders(spark: SparkSession, result_path: str) -> MergedFile:
 
 
 def _convert(spark: SparkSession, path: str, folder: str) -> None:
-    """Check one result file against the schema, and write its rows as parts without a header.
-
-    Tasks can share a file unless some quoted value goes on beyond the end of a line.
-    """
-    lines = spark.read.text(literal_pattern(path))
-    multi_line = not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
-    read_result_csv(spark, [path], multi_line=multi_line).write.options(**_DIALECT).csv(folder, header=False)
+    """Check one result file against the schema, and write its rows as parts without a header."""
+    read_result_csv(spark, [path]).write.options(**_DIALECT).csv(folder, header=False)
