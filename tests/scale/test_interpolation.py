@@ -36,3 +36,12 @@ def test_leaving_one_out_stores_no_pairs_of_a_crowd(spark, crowd):
             expected.append((power, hour.date(), len(MEANS), abs(errors).mean(), np.sqrt((errors**2).mean())))
     assert_same(found, expected, 2)
     assert cost.rows + cost.rows_written < 20 * MEANS.size
+
+
+def test_the_grid_stores_no_pairs_of_a_crowd(spark, crowd):
+    with measured(spark) as cost:
+        found = rows_of(air_quality.pm25_idw_grid(spark, crowd))
+    weights = (DISTANCES <= 1000) / np.maximum(DISTANCES, 1) ** 2
+    averages, counts = np.ndenumerate(weights @ MEANS / weights.sum(1, keepdims=True)), (weights > 0).sum(1)
+    assert_same(found, [(n, HOURS[hour].replace(tzinfo=None), counts[n], pm25) for (n, hour), pm25 in averages], 2)
+    assert cost.rows + cost.rows_written < 20 * MEANS.size
