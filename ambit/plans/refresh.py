@@ -10,7 +10,7 @@ from ambit.functions.geometry import BOX
 from ambit.functions.sql import aggregate, derive, double
 from ambit.operators import clipping
 from ambit.operators.buffers import RADII, position_buffers
-from ambit.operators.joins import balanced_join
+from ambit.operators.joins import balanced_join, table_bytes
 from ambit.operators.ordering import last_per_key
 from ambit.operators.positions import per_location, positions_of
 from ambit.operators.tags import FEATURE_TYPE, count_tags, features_of_types, frequent_types
@@ -19,6 +19,7 @@ from ambit.plans.edits import EDIT_ORDER, apply_edits, unedited
 from ambit.plans.features import LAYER_TAG_VALUES, MEASURED_COLUMNS, features_of, map_features
 from ambit.plans.locations import upserted
 from ambit.session import side_by_side
+from ambit.settings import setting
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, with_gid
 from ambit.sources.tables import IN_RANGE, ROW_KEY, read_layers, read_sensors, read_table
@@ -31,9 +32,15 @@ BASIS_EDITS = "context_edits"
 
 
 def context_of_few(sensors: DataFrame, features: DataFrame) -> DataFrame:
-    """`measure_context` for sensors that reach a small part of the map, which is picked out by its boxes first."""
-    near = _near_pairs(sensors, features.select(*ROW_KEY, *BOX)).select(*ROW_KEY).distinct()
-    return measure_context(sensors, materialize(balanced_join(features, materialize(near), ROW_KEY, "left_semi")))
+    """`measure_context` for sensors that reach a small part of the map, which is picked out by its boxes first.
+
+    If they reach too much for its keys to be broadcast, picking would cost a shuffle of the map and is left out.
+    """
+    boxes = features.select(*ROW_KEY, *BOX).where("xmin IS NOT NULL")
+    near = materialize(position_buffers(sensors).gridded.join(boxes, BOX).select(*ROW_KEY))
+    if table_bytes(near) <= setting(sensors.sparkSession, "broadcastBytes"):
+        features = balanced_join(features, near, ROW_KEY, "left_semi")
+    return measure_context(sensors, materialize(features))
 
 
 def _near_pairs(sensors: DataFrame, boxes: DataFrame) -> DataFrame:
