@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 
 from ambit.functions import mercator
 from ambit.functions.sql import aggregate, cells_around, derive, double
-from ambit.kernels.graph import shortest_paths
-from ambit.operators.joins import balanced_join, task_count
+from ambit.kernels.graph import STARTS_AT_ONCE, shortest_paths, travelled_totals
+from ambit.operators.joins import balanced_join, partitioned, task_count
 from ambit.operators.ordering import in_blocks
 from ambit.operators.runs import edges_of
 from ambit.settings import setting
 from ambit.sources.scratch import materialize, release
 
-_STARTS_PER_TEAM = 32
+_STARTS_PER_TEAM = 1024
+_LIMITS_PER_TILE = 6
+_TOTALS = "start bigint, buffer_size int, n_nodes bigint, road_length double"
 _TILE = ("tile_x", "tile_y")
+_EVERY_TEAM = "explode(sequence(0L, n_teams - 1))"
 _ARC = ("lon", "lat", "next_lon", "next_lat")
 
 
@@ -32,8 +35,29 @@ def network_totals(starts: DataFrame, arcs: DataFrame, radii: Sequence[int]) ->
     """For each `start` and `buffer_size`: `n_nodes` and `road_length` within that distance along the arcs.
 
     An edge is travelled from both its ends with whatever distance is left there, up to its length.
+
+    `starts` has a unique `start` and its node's `lon` and `lat`. No path leaves the circle around its
+    start, so a team of starts from one tile and the arcs in and around that tile make a task, which
+    returns only the totals. A tile with too many arcs for one task is cut into strips, which hand their
+    distances to each other until none improves.
     """
-    reached = materialize(reachable_nodes(starts, arcs, max(radii)))
+    radii, task = sorted(set(radii)), (*_TILE, "team")
+    tiles, known, nearby = _in_tiles(starts, arcs, radii[-1])
+    n_arcs, any_crowded = tiles.selectExpr("sum(if(crowded, 0, n_arcs * n_teams))", "bool_or(crowded)").first()
+    seeds = known.where("NOT crowded").selectExpr(*task, "bigint(start) AS start", "lon", "lat", "distance")
+    roads = derive(nearby.where("NOT crowded"), team=_EVERY_TEAM).select(*task, *_ARC, "length")
+    left, right = (partitioned(rows.toDF(*rows.columns), n_arcs or 0, *task).groupBy(*task) for rows in (seeds, roads))
+    search = partial(travelled_totals, radii=radii)
+    totals = left.cogroup(right).applyInArrow(lambda own, near: search(own, near), _TOTALS)
+    if not any_crowded:
+        return totals
+    strips = materialize(in_blocks(nearby.where("crowded"), *_TILE, *_ARC))
+    reached = _extend_across_strips(known.where("crowded").select(seeds.columns), strips, radii[-1])
+    return totals.unionByName(_totals_of(reached.drop(*task), arcs, radii))
+
+
+def _totals_of(reached: DataFrame, arcs: DataFrame, radii: Sequence[int]) -> DataFrame:
+    """The totals from each start's `distance` to the nodes that it reaches."""
     ends = "struct(lon AS x, lat AS y), struct(next_lon AS x, next_lat AS y)"
     edges = aggregate(
         balanced_join(reached, arcs, ["lon", "lat"]),
@@ -42,43 +66,31 @@ def network_totals(starts: DataFrame, arcs: DataFrame, radii: Sequence[int]) ->
         near="min(distance)",
         far="if(count(*) = 2, max(distance), double('inf'))",
     )
-    key, sizes = ["start", "buffer_size"], f"explode(array({', '.join(map(str, sorted(set(radii))))}))"
+    key, sizes = ["start", "buffer_size"], f"explode(array({', '.join(map(str, radii))}))"
     travelled = "least(length, greatest(buffer_size - near, 0D) + greatest(buffer_size - far, 0D))"
     lengths = aggregate(derive(edges, buffer_size=sizes), key, road_length=f"sum({travelled})")
     counts = aggregate(derive(reached, buffer_size=sizes), key, n_nodes="count_if(distance <= buffer_size)")
     return counts.join(lengths, key)
 
 
-def reachable_nodes(starts: DataFrame, arcs: DataFrame, limit: float) -> DataFrame:
-    """(`start`, `lon`, `lat`, `distance`) for every node within `limit` of a start node along the arcs.
-
-    `starts` has a unique `start` and its node's `lon` and `lat`. No path leaves the circle around its
-    start, so a team of a few starts from one tile and the arcs in and around that tile make a task. A
-    tile with too many arcs for one task is cut into strips, which hand their distances to each other
-    until none improves.
-    """
-    width, x, y = 2 * limit, mercator.x("lon"), mercator.y("lat")
+def _in_tiles(starts: DataFrame, arcs: DataFrame, limit: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tiles that hold a start, the starts with their tile and `team`, and the arcs within `limit` of each tile."""
+    width, x, y = _LIMITS_PER_TILE * limit, mercator.x("lon"), mercator.y("lat")
     homes = derive(starts, tile_x=f"floor({x} / {double(width)})", tile_y=f"floor({y} / {double(width)})")
     nearby = derive(arcs, tile_x=f"explode({cells_around(x, 1.001 * limit, width)})")
     nearby = derive(nearby, tile_y=f"explode({cells_around(y, 1.001 * limit, width)})")
-    teams = aggregate(homes, _TILE, n_teams=f"ceil(count(*) / {_STARTS_PER_TEAM})")
-    loads = aggregate(nearby, _TILE, crowded=f"count(*) > {setting(arcs.sparkSession, 'rowsInMemory')}")
-    tiles = materialize(teams.join(loads, list(_TILE)))
-
+    loads = aggregate(homes, _TILE, n_starts="count(*)").join(aggregate(nearby, _TILE, n_arcs="count(*)"), list(_TILE))
+    crowded = f"n_arcs > {setting(arcs.sparkSession, 'rowsInMemory')}"
+    n_teams = f"ceil(n_starts / if(crowded, {STARTS_AT_ONCE}, {_STARTS_PER_TEAM}))"
+    tiles = materialize(derive(loads, crowded=crowded, n_teams=n_teams))
     known = derive(balanced_join(homes, tiles, _TILE), team="pmod(xxhash64(start), n_teams)", distance="0D")
-    nearby = balanced_join(nearby, tiles, _TILE)
-    reached = _extend(*(derive(rows.where("NOT crowded"), block="0") for rows in (known, nearby)), limit)
-    if not tiles.where("crowded").isEmpty():
-        strips = materialize(in_blocks(nearby.where("crowded"), *_TILE, *_ARC))
-        seeds = known.where("crowded").select(reached.columns)
-        reached = reached.unionByName(_extend_across_strips(seeds, strips, limit))
-    return reached.drop(*_TILE, "team")
+    return tiles, known, balanced_join(nearby, tiles, _TILE)
 
 
 def _extend(known: DataFrame, arcs: DataFrame, limit: float) -> DataFrame:
     task = (*_TILE, "team", "block")
     seeds = known.select(*task, "start", "lon", "lat", "distance")
-    arcs = derive(arcs, team="explode(sequence(0L, n_teams - 1))").select(*task, *_ARC, "length")
+    arcs = derive(arcs, team=_EVERY_TEAM).select(*task, *_ARC, "length")
     # Fresh column ids keep the two sides apart, which descend from the same tables.
     left, right = (
         rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession), *task).groupBy(*task)
