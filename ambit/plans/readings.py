@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions import time
 from ambit.functions.sql import aggregate, derive
-from ambit.operators.joins import task_count
+from ambit.operators.joins import balanced_join, partitioned, task_count
 from ambit.operators.ordering import in_blocks
 from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
@@ -30,22 +30,26 @@ STUCK = f"n_readings >= 6 AND {time.micros_between('started_at', 'ended_at')} >=
 _STRETCH_HOURS = 1000
 
 
-def good_readings(readings: DataFrame) -> DataFrame:
-    """The plausible readings, each once however often it was sent."""
-    return readings.where(GOOD).select(*READING).distinct()
+def good_readings(readings: DataFrame, *derived: str) -> DataFrame:
+    """The plausible readings, each once however often it was sent, with any columns `derived` from them."""
+    return readings.where(GOOD).select(*READING, *derived).distinct()
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`n_readings` and mean `pm25` per `sensor_id` and `hour`, counted from 1970."""
-    good = good_readings(read_table(spark, data_dir, "pm25_readings"))
-    key = ["sensor_id", f"{time.hour_number('observed_at')} AS hour"]
+    """`n_readings` and mean `pm25` per `sensor_id` and `hour`, counted from 1970.
+
+    The readings are shuffled once, by sensor and hour, to as many tasks as their number needs.
+    """
+    readings = derive(read_table(spark, data_dir, "pm25_readings"), hour=time.hour_number("observed_at"))
+    key = ["sensor_id", "hour"]
+    good = good_readings(partitioned(readings, readings.count(), *key), "hour")
     return aggregate(good, key, n_readings="count(*)", pm25="avg(pm25)")
 
 
 def located_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly means of the sensors with a usable position, with `lon` and `lat`."""
     means = hourly_means(spark, data_dir).drop("n_readings")
-    return materialize(means.join(read_sensors(spark, data_dir), "sensor_id"))
+    return materialize(balanced_join(means, read_sensors(spark, data_dir), ["sensor_id"], costly_left=True))
 
 
 def sensor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
