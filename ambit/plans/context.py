@@ -15,9 +15,8 @@ from ambit.functions.metrics import GEODESIC, PLANAR, Metric
 from ambit.functions.sql import aggregate, derive
 from ambit.operators.buffers import RADII, Buffers, draw_buffers, position_buffers
 from ambit.operators.constraints import enforce_key
-from ambit.operators.joins import table_bytes
 from ambit.operators.overlay import overlay, overlay_totals
-from ambit.operators.positions import per_location, positions_of
+from ambit.operators.positions import per_location, sites_of
 from ambit.operators.tags import FEATURE_TYPE
 from ambit.plans.buffers import store_buffers
 from ambit.plans.edits import LAYERS_TABLE, load_layers, map_edits_merge
@@ -74,14 +73,12 @@ def measure_context(
 
     Name the `kind` if all features are of one. Features that differ in the further columns `by` are summed apart.
     """
-    return context_in(position_buffers(locations, radii, metric), locations, features, kind, by)
+    return context_in(draw_buffers(sites_of(locations), radii, metric), locations, features, kind, by)
 
 
 def measured_buffers(locations: DataFrame, radii: Sequence[int], metric: Metric = PLANAR) -> Buffers:
     """The buffers for `context_in`, with the sizes that its joins go by already measured."""
-    buffers = draw_buffers(materialize(positions_of(locations)), radii, metric)
-    side_by_side(locations.sparkSession, lambda: buffers.gridded, partial(table_bytes, locations))
-    return buffers
+    return draw_buffers(sites_of(locations), radii, metric).prepared()
 
 
 def context_in(
