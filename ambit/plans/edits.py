@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.geometry import from_hex
 from ambit.functions.sql import derive, quoted
-from ambit.operators.joins import balanced_join
+from ambit.operators.joins import balanced_join, split_off_unmatched
 from ambit.operators.ordering import last_per_key
 from ambit.plans.features import text_columns
 from ambit.sources.scratch import materialize
@@ -44,16 +44,18 @@ def apply_edits(layers: DataFrame, edits: DataFrame) -> DataFrame:
     """The layers with each row's latest edit applied, ties going to the highest `edit_id`.
 
     Deleted rows stay, marked `deleted`, so that an older edit arriving in a later feed cannot revive them.
+    Rows without an edit bypass the join, so the map is not shuffled when the edits outgrow a broadcast.
     """
     winners = materialize(last_per_key(layer_edits(edits), ROW_KEY, EDIT_ORDER))
     changed = [name for name in winners.columns if name not in ROW_KEY]
     packed = winners.selectExpr(*ROW_KEY, f"struct({', '.join(changed)}) AS edit")
     wins = f"edit IS NOT NULL AND struct(edit.edited_at, edit.edit_id) > {EDIT_ORDER}"
-    updated = balanced_join(layers, packed, ROW_KEY, "left").selectExpr(
+    touched, untouched = split_off_unmatched(layers, winners, ROW_KEY)
+    updated = balanced_join(touched, packed, ROW_KEY, "left").selectExpr(
         *map(quoted, layers.drop(*changed).columns),
         *(f"if({wins}, edit.{name}, {name}) AS {name}" for name in changed),
     )
-    return updated.unionByName(winners.join(layers, list(ROW_KEY), "left_anti"), allowMissingColumns=True)
+    return union_all([updated, untouched, winners.join(touched, list(ROW_KEY), "left_anti")])
 
 
 def load_layers(spark: SparkSession, data_dir: str, store: Store) -> None:
