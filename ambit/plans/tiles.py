@@ -14,7 +14,7 @@ from ambit.operators.joins import balanced_join
 from ambit.operators.raster import measure_per_cell
 from ambit.operators.tags import FEATURE_TYPE, count_tags, features_of_types, frequent_types
 from ambit.plans.context import measure_context
-from ambit.plans.features import LAYER_TAG_VALUES, map_features
+from ambit.plans.features import LAYER_TAG_VALUES, MEASURED_COLUMNS, map_features
 from ambit.session import side_by_side
 from ambit.sources.scratch import materialize
 from ambit.sources.store import Store, partitions_in
@@ -75,7 +75,8 @@ def regional_context(
     own = materialize(balanced_join(_in_regions(sensors), wanted, ["region"], "left_semi"))
     rows = tiles.around(store.read(TILE_TABLE), own, max(radii), ROW_KEY)
     features = features_of_types(rows, LAYER_TAG_VALUES, frequent_types(store.read(TAG_COUNTS_TABLE)))
-    store.replace_partitions(REGIONAL_TABLE, measure_context(own, materialize(features), radii), "region", numbers)
+    features = materialize(features.select(*MEASURED_COLUMNS))
+    store.replace_partitions(REGIONAL_TABLE, measure_context(own, features, radii), "region", numbers)
     return store.read(REGIONAL_TABLE).drop("region")
 
 
