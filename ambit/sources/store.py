@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ambit.functions.sql import aggregate, derive, quoted
 from ambit.sources.files import Files, OwnFolder
-from ambit.sources.scratch import temporary_folder
+from ambit.sources.scratch import COMPRESSION, temporary_folder
 
 COMMIT_FILE = "_commit.json"
 MAX_UPSERT_FOLDERS = 8
@@ -178,7 +178,7 @@ class Store:
         previous = self._last_commit(name).get("folders", ())
         target = self._files.new_folder(self.next_version(name))
         self.made.append((name, target))
-        rows.write.mode("append").parquet(target.path, partitionBy=partition_by)
+        rows.write.mode("append").parquet(target.path, partitionBy=partition_by, compression=COMPRESSION)
         folders = [version := target.path.rsplit("/", 1)[1]]
         if partition_by:
             folders = [f"{version}/{leaf}" for leaf in self._files.names(target.path, f"{partition_by}=*")]
