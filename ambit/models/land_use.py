@@ -7,11 +7,12 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambit.functions.sparse import model_vector
 from ambit.functions.sql import aggregate, clamp, derive, double
 from ambit.models.evaluation import errors_beside_baseline, report
 from ambit.operators.medians import exact_median
@@ -34,8 +35,8 @@ LOGISTIC_PENALTY = 0.3
 def with_predictors(vectors: DataFrame) -> DataFrame:
     """Replace `features` by `predictors`: their square roots, which tame the long tails of counts and areas."""
     # The closing zero keeps the vector from being empty where the map has no features.
-    roots = F.expr("transform(array_append(features, 0D), value -> if(value < 0.001D, 0D, sqrt(value)))")
-    return vectors.withColumn("predictors", array_to_vector(roots)).drop("features")
+    roots = model_vector(vectors, "if(value < 0.001D, 0D, sqrt(value))", padding=1)
+    return vectors.withColumn("predictors", roots).drop("features")
 
 
 @dataclass(frozen=True)
@@ -70,9 +71,9 @@ class ContextRegression:
 
 
 def levels_with_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dictionary]:
-    """The reporting sensors with their `level` and `features`, and the dictionary of those vectors."""
+    """The reporting sensors with their `level` and sparse `features`, and the dictionary of those vectors."""
     (vectors, dictionary), levels = side_by_side(
-        spark, partial(sensor_vectors, spark, data_dir), partial(sensor_levels, spark, data_dir)
+        spark, partial(sensor_vectors, spark, data_dir, sparse=True), partial(sensor_levels, spark, data_dir)
     )
     return levels.join(vectors.select("sensor_id", "features"), "sensor_id"), dictionary
 
