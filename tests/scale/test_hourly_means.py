@@ -38,3 +38,18 @@ def test_levels_shuffle_the_readings_once(spark, readings):
         found = rows_of(sensor_levels(spark, readings).select("sensor_id", "level"))
     assert_same(found, list(enumerate(PM25.mean((1, 2)))), 1)
     assert cost.rows < 1.1 * PM25.size
+
+
+def test_more_tasks_do_not_multiply_the_partial_levels_of_ordinary_sensors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PARTITION", 500)
+    sensors = [{"sensor_id": n, "lon": 10.0, "lat": 50.0} for n in range(400)]
+    rows = [
+        {"sensor_id": n, "observed_at": START + timedelta(hours=hour), "pm25": float(n + hour % 2)}
+        for n in range(len(sensors))
+        for hour in range(20 if n else 2000)
+    ]
+    folder = write_tables(tmp_path, sensor_locations=sensors, pm25_readings=rows + rows[::100])
+    with measured(spark) as cost:
+        found = rows_of(sensor_levels(spark, folder).select("sensor_id", "level"))
+    assert_same(found, [(n, n + 0.5) for n in range(len(sensors))], 1)
+    assert cost.rows < 1.2 * len(rows)
