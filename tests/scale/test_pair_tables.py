@@ -1,3 +1,5 @@
+import numpy as np
+
 from ambit.plans.context import geodesic_pair_measures
 from tests.support import shapes
 from tests.support.compare import assert_same, rows_of
@@ -19,3 +21,17 @@ def test_pairs_are_written_once_and_not_shuffled_when_locations_outgrow_a_broadc
     ]
     assert_same(found, expected, 7)
     assert cost.rows + cost.rows_written < 1.5 * len(found)
+
+
+def test_pairs_in_a_dense_town_take_little_room_however_the_map_is_ordered(spark, tmp_path):
+    random, corner, size = np.random.default_rng(3), np.array([10.0, 50.0]), np.array([0.02, 0.0125])
+    sites, places = ((corner + random.random((count, 2)) * size).tolist() for count in (150, 12_000))
+    sensors = [{"sensor_id": n, "lon": lon, "lat": lat} for n, (lon, lat) in enumerate(sites)]
+    points = [
+        {"ogc_fid": n, "highway": "stop", "wkb_geometry": shapes.to_wkb("point", [[[tuple(place)]]])}
+        for n, place in enumerate(places)
+    ]
+    folder = write_tables(tmp_path, sensor_locations=sensors, map_points=points)
+    n_pairs = geodesic_pair_measures(spark, folder, str(tmp_path / "out"), kinds=["point"], radii=[500]).count()
+    n_bytes = sum(file.stat().st_size for file in (tmp_path / "out/point_pairs").rglob("*.parquet"))
+    assert n_bytes < 0.75 * n_pairs
